@@ -5,10 +5,9 @@ import sys
 from pyspark import cloudpickle
 
 from heatledger.settings import MissingSettingError, RunSettings
-from heatledger.sources.store import Store
-from heatledger.sources.tables import TableFolder
+from heatledger.sources.store import Store, open_tables
 
-__all__ = ["MissingSettingError", "RunSettings", "Store", "TableFolder"]
+__all__ = ["MissingSettingError", "RunSettings", "Store", "open_tables"]
 
 # Python tasks carry the code that they use with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

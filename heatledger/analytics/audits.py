@@ -12,7 +12,7 @@ from heatledger.operators.aliases import copy_readings
 from heatledger.operators.degree_days import DAILY_TIME
 from heatledger.operators.joins import join_points, narrow_to_points
 from heatledger.operators.points import duplicate_points
-from heatledger.schemas import POINT_DAY, READING_KEY
+from heatledger.schemas import POINT_DAY, READING_ORDER
 
 # Stored degree days may be off by this much before they are reported.
 DEGREE_DAY_TOLERANCE = 1
@@ -86,13 +86,13 @@ def alias_drift(alias_routes: DataFrame, readings: DataFrame) -> DataFrame:
     stored = (
         join_points(readings, targets)
         .where(F.col("site_id") == F.col("own_site_id"))
-        .selectExpr(*READING_KEY, "numeric_value AS stored_value", "true AS stored")
+        .selectExpr(*READING_ORDER, "numeric_value AS stored_value", "true AS stored")
     )
     is_expected, is_stored = F.col("source_point_id").isNotNull(), F.col("stored").isNotNull()
     equal = F.col("numeric_value").eqNullSafe(F.col("stored_value"))
     return (
         copy_readings(alias_routes, readings)
-        .join(stored, list(READING_KEY), "full_outer")
+        .join(stored, list(READING_ORDER), "full_outer")
         .groupBy(*POINT_DAY)
         .agg(
             F.count_if(~is_stored).alias("missing"),

@@ -13,6 +13,7 @@ from heatledger.functions.degrees import cooling_degrees, heating_degrees
 from heatledger.operators.blocks import block_of, in_blocks
 from heatledger.operators.joins import join_points, narrow_to_points
 from heatledger.schemas import POINT_DAY, READING_KEY
+from heatledger.sources.workspace import materialize
 
 
 def building_stations(aliases: DataFrame, stations: DataFrame) -> DataFrame:
@@ -40,6 +41,10 @@ def _meters(points: DataFrame) -> DataFrame:
     return points.where(F.col("point_class") == METER_CLASS).select("point_id", "building_id")
 
 
+def _source_points(assigned: DataFrame) -> DataFrame:
+    return assigned.selectExpr("source_point_id AS point_id")
+
+
 def _latest_temperatures(moments: DataFrame, series: DataFrame) -> DataFrame:
     """For each distinct ``point_id`` and ``second``, the point's last temperature if it is recent enough."""
     temps = in_blocks(series, look_back=TEMPERATURE_LIFETIME).withColumn("temp_second", F.col("second"))
@@ -65,11 +70,11 @@ def meter_readings_with_temperature(
 
     The as-of lookup runs once per station and distinct time, however many meters report at that time.
     """
-    meters = _meters(points).join(building_stations(aliases, stations), "building_id", "left")
+    meters = materialize(_meters(points).join(building_stations(aliases, stations), "building_id", "left"), "meters")
     values = readings.select(*READING_KEY, F.col("numeric_value").alias("energy"))
     metered = join_points(values, meters).withColumn("second", wall_seconds())
     moments = metered.selectExpr("source_point_id AS point_id", "second").dropna().distinct()
-    latest = _latest_temperatures(moments, temperature_series(stations, readings))
+    latest = _latest_temperatures(moments, temperature_series(_source_points(meters), readings))
     return metered.join(
         latest.withColumnRenamed("point_id", "source_point_id"), ["source_point_id", "second"], "left"
     ).select(*READING_KEY, "building_id", "energy", "station_id", "temp_time", "temp")
@@ -77,11 +82,9 @@ def meter_readings_with_temperature(
 
 def sensor_bias(points: DataFrame, aliases: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
     """How each building's own outdoor sensor differs from its station, over the clock hours both have."""
-    sensors = (
-        points.where((F.col("point_class") == TEMPERATURE_CLASS) & ~F.col("point_type").eqNullSafe(ALIAS_TYPE))
-        .where(F.col("building_id").isNotNull())
-        .select("point_id", "building_id")
-    )
+    own = points.where((F.col("point_class") == TEMPERATURE_CLASS) & ~F.col("point_type").eqNullSafe(ALIAS_TYPE))
+    assigned = own.select("point_id", "building_id").join(building_stations(aliases, stations), "building_id")
+    sensors = materialize(assigned, "sensors")
     hour = clock_hour().alias("hour")
     sensor_hours = (
         narrow_to_points(readings.where(F.col("numeric_value").isNotNull()), sensors)
@@ -89,13 +92,13 @@ def sensor_bias(points: DataFrame, aliases: DataFrame, stations: DataFrame, read
         .agg(F.avg("numeric_value").alias("sensor_temp"))
     )
     station_hours = (
-        temperatures(stations, readings)
+        temperatures(_source_points(sensors), readings)
         .groupBy(F.col("point_id").alias("source_point_id"), "date_value", hour)
         .agg(F.avg("temp").alias("station_temp"))
     )
     difference = F.col("sensor_temp") - F.col("station_temp")
     return (
-        sensor_hours.join(sensors.join(building_stations(aliases, stations), "building_id"), "point_id")
+        sensor_hours.join(sensors, "point_id")
         .join(station_hours, ["source_point_id", "date_value", "hour"])
         .groupBy("point_id", "building_id", "station_id")
         .agg(

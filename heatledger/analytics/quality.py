@@ -9,7 +9,7 @@ from heatledger.codes import ELEMENT_CLASSES, PLAUSIBLE_RANGES, TEMPERATURE_CLAS
 from heatledger.functions.clock import HOUR, from_seconds, time_text, wall_seconds
 from heatledger.functions.evaluation import evaluate_once
 from heatledger.functions.text import first_number
-from heatledger.operators.blocks import block_of, block_order, in_blocks, is_own
+from heatledger.operators.blocks import block_of, in_blocks, is_own
 from heatledger.operators.joins import join_points
 from heatledger.operators.points import at_weather_site
 from heatledger.schemas import READINGS
@@ -20,6 +20,9 @@ STUCK_READINGS = 6
 STUCK_SECONDS = 3 * HOUR
 RAW_VALUE_TOLERANCE = 1e-6
 
+# Differences count as rounded to six decimals, so that 15.000000000000007 is not more than 15.
+_HALF_A_MILLIONTH = 5e-7
+
 
 def raw_value_findings(readings: DataFrame) -> DataFrame:
     """Readings whose stored number is not the one in their raw text."""
@@ -45,32 +48,37 @@ def _in_plausible_range() -> Column:
     return F.expr(f"CASE point_class {cases} END")
 
 
-def _spikes(temperatures: DataFrame) -> DataFrame:
-    second, value, order = F.col("second"), F.col("numeric_value"), block_order()
-    sides = (F.lag, F.lead)
-    near_before, near_after = (F.abs(second - side(second).over(order)) <= SPIKE_REACH for side in sides)
-    rises = {f"rise_{side.__name__}": value - side(value).over(order) for side in sides}
-    excess = F.greatest(F.least(*rises), -F.greatest(*rises))
-    series = temperatures.select("point_id", "point_class", wall_seconds().alias("second"), value)
-    return (
-        in_blocks(series, SPIKE_REACH, SPIKE_REACH)
-        .withColumns({"flanked": near_before & near_after, **rises})
-        .where(is_own() & F.col("flanked") & (excess > SPIKE_DEGREES) & (F.round(excess, 6) > SPIKE_DEGREES))
-        .withColumns({"date_value": from_seconds(second).cast("date"), "time_value": time_text(from_seconds(second))})
-    )
-
-
 def implausible_readings(points: DataFrame, readings: DataFrame) -> DataFrame:
     """Weather readings that are ``out_of_range``, and possible temperatures that are a lone ``spike``.
 
     A spike lies more than 15 degrees above or below both its neighbours, each at most six hours away.
     """
     checked = points.where(F.col("point_class").isin(*ELEMENT_CLASSES.values())).select("point_id", "point_class")
-    values = join_points(at_weather_site(readings), checked)
-    temperatures = values.where((F.col("point_class") == TEMPERATURE_CLASS) & _in_plausible_range())
-    columns = ("point_id", "date_value", "time_value", "point_class", "numeric_value")
-    out_of_range = values.where(~_in_plausible_range()).select(*columns, F.lit("out_of_range").alias("finding"))
-    return out_of_range.union(_spikes(temperatures).select(*columns, F.lit("spike")))
+    second, value, in_range = F.col("second"), F.col("numeric_value"), F.col("in_range")
+    suspects = (
+        join_points(at_weather_site(readings).where(value.isNotNull()), checked)
+        .withColumn("in_range", _in_plausible_range())
+        .where((F.col("point_class") == TEMPERATURE_CLASS) | ~in_range)
+        .select("point_id", "point_class", wall_seconds().alias("second"), value, in_range)
+    )
+    order = Window.partitionBy("point_id", "block", in_range).orderBy(second)
+    longer_step = F.greatest(second - F.lag(second).over(order), F.lead(second).over(order) - second)
+    rises = {"over_previous": value - F.lag(value).over(order), "over_next": value - F.lead(value).over(order)}
+    excess = F.greatest(F.least(*rises), -F.greatest(*rises))
+    flanked = F.col("over_previous").isNotNull() & F.col("over_next").isNotNull() & F.col("close")
+    return (
+        in_blocks(suspects, SPIKE_REACH, SPIKE_REACH)
+        .withColumns({"close": longer_step <= SPIKE_REACH, **rises})
+        .where(is_own() & (~in_range | flanked & (excess >= SPIKE_DEGREES + _HALF_A_MILLIONTH)))
+        .select(
+            "point_id",
+            from_seconds(second).cast("date").alias("date_value"),
+            time_text(from_seconds(second)).alias("time_value"),
+            "point_class",
+            value,
+            F.when(in_range, "spike").otherwise("out_of_range").alias("finding"),
+        )
+    )
 
 
 def _runs_within_blocks(series: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def revisions(responses: DataFrame) -> DataFrame:
     pairs = with_preceding_value(ids, STATION_DAY, response_id, response_id, "previous_response_id").dropna()
 
     def side(id_column: str, name: str) -> DataFrame:
-        values = records.select(response_id.alias(id_column), "date_value", "time_value", F.struct(*ELEMENTS).alias(name))
-        return values.join(pairs, id_column)
+        values = F.struct(*ELEMENTS).alias(name)
+        return records.select(response_id.alias(id_column), "date_value", "time_value", values).join(pairs, id_column)
 
     by_element = ", ".join(f"'{name}', old.{name}, new.{name}" for name in ELEMENTS)
     return (
@@ -61,7 +61,8 @@ def revisions(responses: DataFrame) -> DataFrame:
 def field_census(responses: DataFrame) -> DataFrame:
     """Every field name and kind of value in the usable responses' hourly records, expected or not."""
     kinds = F.create_map(*(F.lit(text) for pair in _JSON_KINDS.items() for text in pair))
-    kind = F.coalesce(kinds[F.substring(F.to_json("value"), 1, 1)], F.when(F.col("value").isNull(), "null"), F.lit("number"))
+    first_character = F.substring(F.coalesce(F.to_json("value"), F.lit("null")), 1, 1)
+    kind = F.coalesce(kinds[first_character], F.lit("number"))
     return (
         parse_responses(responses, keep=("fetched_at", "body"))
         .where(F.col("problem").isNull())

@@ -22,38 +22,52 @@ STATION_WEATHER = Table(
 SLOTS_PER_DAY = 24 * len(ELEMENTS)
 
 
-def _link_records(points: DataFrame, readings: DataFrame) -> DataFrame:
-    values = (F.expr(f"max(if(element = '{name}', numeric_value, NULL)) AS {name}") for name in ELEMENTS)
-    elements = join_points(at_weather_site(readings), element_points(points))
-    return elements.groupBy("link", "date_value", "time_value").agg(*values)
+def _station_elements(stations: DataFrame, points: DataFrame) -> DataFrame:
+    """The ``point_id`` of each ``element`` that a station has a point for."""
+    return stations.select("station_id", "link").join(element_points(points), "link").drop("link")
 
 
-def _for_stations(by_link: DataFrame, stations: DataFrame) -> DataFrame:
-    return stations.select("station_id", "link").join(by_link, "link").drop("link")
+def _value_of(element: str) -> str:
+    return f"if(element = '{element}', numeric_value, NULL)"
 
 
 def wide_records(stations: DataFrame, points: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per station and time at which any element has a reading, with a column for each element."""
-    return _for_stations(_link_records(points, readings), stations)
+    values = (F.expr(f"max({_value_of(name)}) AS {name}") for name in ELEMENTS)
+    elements = _station_elements(stations, points)
+    return join_points(at_weather_site(readings), elements).groupBy(*STATION_WEATHER.key).agg(*values)
 
 
 def daily_weather(stations: DataFrame, points: DataFrame, readings: DataFrame) -> DataFrame:
-    """Daily temperature range, rain and humidity, and the wind averaged as a vector."""
-    speed, direction = F.col("windspeed"), F.radians("winddir")
-    days = (
-        _link_records(points, readings)
-        .groupBy("link", "date_value")
+    """Daily temperature range, rain and humidity, and the wind averaged as a vector.
+
+    Only wind speed and direction must meet time by time; all else is summed by day before the shuffle.
+    """
+    parts = {
+        "temp": ("min", "max", "sum", "count"),
+        "precip": ("sum",),
+        "humidity": ("sum", "count"),
+        "windspeed": ("max",),
+        "winddir": ("max",),
+    }
+    elements = _station_elements(stations, points).where(F.col("element").isin(*parts))
+    wind_time = F.when(F.col("element").isin("windspeed", "winddir"), F.col("time_value"))
+    speed, direction = F.col("windspeed_max"), F.radians("winddir_max")
+    return (
+        join_points(at_weather_site(readings), elements)
+        .groupBy("station_id", "date_value", wind_time)
+        .agg(*(F.expr(f"{part}({_value_of(name)}) AS {name}_{part}") for name in parts for part in parts[name]))
+        .groupBy("station_id", "date_value")
         .agg(
-            F.min("temp").alias("temp_min"),
-            F.max("temp").alias("temp_max"),
-            F.avg("temp").alias("temp_mean"),
-            F.sum("precip").alias("precip_total"),
-            F.avg("humidity").alias("humidity_mean"),
+            F.min("temp_min").alias("temp_min"),
+            F.max("temp_max").alias("temp_max"),
+            F.try_divide(F.sum("temp_sum"), F.sum("temp_count")).alias("temp_mean"),
+            F.sum("precip_sum").alias("precip_total"),
+            F.try_divide(F.sum("humidity_sum"), F.sum("humidity_count")).alias("humidity_mean"),
             F.avg(speed * F.sin(direction)).alias("wind_east"),
             F.avg(speed * F.cos(direction)).alias("wind_north"),
         )
     )
-    return _for_stations(days, stations)
 
 
 def incomplete_days(stations: DataFrame, points: DataFrame, readings: DataFrame, run: RunSettings) -> DataFrame:
@@ -65,7 +79,7 @@ def incomplete_days(stations: DataFrame, points: DataFrame, readings: DataFrame,
         .agg(F.bit_count(F.bit_or(hour_bit.otherwise(0))).alias("hours"))
     )
     enabled = enabled_stations(stations)
-    elements = enabled.select("station_id", "link").join(element_points(points), "link").drop("link")
+    elements = _station_elements(enabled, points)
     station_points = elements.unionByName(enabled.select("station_id", "point_id"), allowMissingColumns=True)
 
     is_reference = F.col("element").isNull()

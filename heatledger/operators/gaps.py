@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from heatledger.codes import REQUEST_ELEMENTS, REQUEST_INCLUDE
 from heatledger.functions.clock import timestamp_literal
+from heatledger.functions.evaluation import evaluate_once
 from heatledger.functions.text import plain_decimal
-from heatledger.operators.joins import narrow_to_points
 from heatledger.operators.ordering import with_preceding_total
 from heatledger.operators.points import at_weather_site, enabled_stations
 from heatledger.settings import RunSettings
@@ -20,8 +20,36 @@ def in_window(rows: DataFrame, run: RunSettings) -> DataFrame:
 
 
 def window_dates(calendar: DataFrame, run: RunSettings) -> Column:
-    """The calendar's dates in the window as one sorted array, which the look-back keeps short."""
-    return in_window(calendar, run).select(F.sort_array(F.collect_list("date_value"))).scalar()
+    """The calendar's dates in the window as a sorted array constant, which the look-back keeps short."""
+    dates = sorted(day.isoformat() for (day,) in in_window(calendar, run).select("date_value").collect())
+    return F.expr(f"CAST(array({', '.join(map(repr, dates))}) AS array<date>)")
+
+
+def _bit_of(day: Column, run: RunSettings) -> tuple[Column, Column]:
+    """Which 64-bit word stands for a date, and which bit in it."""
+    offset = F.datediff(day, F.lit(run.first_date))
+    return F.shiftright(offset, 6), offset.bitwiseAND(63)
+
+
+def presence(run: RunSettings) -> Column:
+    """An aggregate that notes the window's dates that occur, as one bit each in an array of words.
+
+    However many readings a point has, it leaves each task as a single short row.
+    """
+    word, bit = _bit_of(F.col("date_value"), run)
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = max((run.last_date - run.first_date).days, 0) // 64 + 1
+    return F.array(*(F.bit_or(F.when(word == number, flag)) for number in range(words)))
+
+
+def absent_dates(dates: Column | str, present: Column | str, run: RunSettings) -> Column:
+    """Those of the window's ``dates`` that a :func:`presence` array lacks; all of them if it is null."""
+
+    def is_absent(day: Column) -> Column:
+        word, bit = _bit_of(day, run)
+        return ~F.getbit(F.get(present, word), bit).eqNullSafe(1)
+
+    return F.filter(dates, is_absent)
 
 
 def with_missing_dates(rows: DataFrame, calendar: DataFrame, readings: DataFrame, run: RunSettings) -> DataFrame:
@@ -30,15 +58,9 @@ def with_missing_dates(rows: DataFrame, calendar: DataFrame, readings: DataFrame
     A day is present as soon as the point has any reading on it at the weather site, even one without a
     value. A null point misses every day.
     """
-    present = (
-        narrow_to_points(in_window(at_weather_site(readings), run), rows)
-        .select("point_id", "date_value")
-        .distinct()
-        .groupBy("point_id")
-        .agg(F.collect_list("date_value").alias("present_dates"))
-    )
-    missing = F.array_except(window_dates(calendar, run), F.coalesce("present_dates", F.array()))
-    return rows.join(present, "point_id", "left").withColumn("missing_dates", missing).drop("present_dates")
+    present = in_window(at_weather_site(readings), run).groupBy("point_id").agg(presence(run).alias("present"))
+    missing = absent_dates(window_dates(calendar, run), "present", run)
+    return rows.join(present, "point_id", "left").select(*rows.columns, evaluate_once(missing_dates=missing))
 
 
 def station_gaps(stations: DataFrame, calendar: DataFrame, readings: DataFrame, run: RunSettings) -> DataFrame:

@@ -1,45 +1,153 @@
-"""Joins of the large reading tables with lookups that may be small but grow with the data.
+"""Joins of the large dated tables with lookups that may be small but grow with the data.
 
 A lookup is broadcast only after its rows have been counted; each function has another way for larger ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.heatledger.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 2_000_000
 
-# A point has at most 86,400 readings a day per site, so this many lanes tame decades of a fast logger.
+# A series has at most 86,400 readings a day, so this many lanes tame even a decade of a fast logger.
 _DATE_LANES = 32
 
+_TARGETS_PER_BUNDLE = 64
+
 
-def fits_broadcast(lookup: DataFrame, rows: int | None = None) -> bool:
-    """Whether a lookup of a few fixed-width columns may be broadcast. Counts it unless told its size."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return (lookup.count() if rows is None else rows) <= limit
+def _broadcast_limit(lookup: DataFrame) -> int:
+    return int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def sized(lookup: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a lookup for a broadcast join if it is small enough, and for a sort-merge join if not."""
-    return F.broadcast(lookup) if fits_broadcast(lookup, rows) else lookup.hint("merge")
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Count a lookup of a few short columns and tell whether it may be broadcast."""
+    return lookup.count() <= _broadcast_limit(lookup)
 
 
-def narrow_to_points(readings: DataFrame, points: DataFrame) -> DataFrame:
-    """Drop the readings of other points, but only if that takes no shuffle.
+def narrow_to_points(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """Drop the rows of other points, but only if that takes no shuffle.
 
-    For use ahead of an aggregation whose result is joined with the points anyway: with many points it is
-    cheaper to shuffle a few needless aggregates than all readings.
+    For use ahead of a step that is followed by a join with the points anyway. With many points it is
+    cheaper, say, to shuffle some needless aggregates than all readings.
     """
     ids = points.select("point_id")
-    return readings.join(F.broadcast(ids), "point_id", "left_semi") if fits_broadcast(ids) else readings
+    return rows.join(F.broadcast(ids), "point_id", "left_semi") if fits_broadcast(ids) else rows
+
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """A shuffle join in which the dates of one key go to different tasks."""
+    if "date_value" in on:
+        return rows.join(lookup.hint("merge"), on, how)
+    salted = rows.withColumn("date_lane", F.pmod(F.unix_date("date_value"), F.lit(_DATE_LANES)))
+    copies = lookup.withColumn("date_lane", F.explode(F.sequence(F.lit(0), F.lit(_DATE_LANES - 1))))
+    return salted.join(copies.hint("merge"), [*on, "date_lane"], how).drop("date_lane")
 
-def join_points(readings: DataFrame, points: DataFrame, how: str = "inner") -> DataFrame:
+
+def join_points(rows: DataFrame, points: DataFrame, how: str = "inner") -> DataFrame:
     """Join dated rows with a lookup on ``point_id`` without sending a busy point to a single task."""
     if fits_broadcast(points):
-        return readings.join(F.broadcast(points), "point_id", how)
-    salted = readings.withColumn("date_lane", F.pmod(F.unix_date("date_value"), F.lit(_DATE_LANES)))
-    copies = points.withColumn("date_lane", F.explode(F.sequence(F.lit(0), F.lit(_DATE_LANES - 1))))
-    return salted.join(copies.hint("merge"), ["point_id", "date_lane"], how).drop("date_lane")
+        return rows.join(F.broadcast(points), "point_id", how)
+    return _salted_join(rows, points, ["point_id"], how)
+
+
+def fan_out(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Copy dated rows to every target of their ``source_point_id``, and of their date if targets have one.
+
+    Spark sizes tasks by their input and cannot see that a popular source's few rows are about to be
+    multiplied. So its targets are packed into bundles of bounded size, and the copies are made only after
+    each bundle and day has been dealt out as a unit of work. ``targets`` is read several times.
+    """
+    on = [name for name in ("source_point_id", "date_value") if name in targets.columns]
+    counts = targets.groupBy(*on).agg(F.ceil(F.count("*") / _TARGETS_PER_BUNDLE).alias("bundles"))
+    bundles = (
+        targets.join(counts.where("bundles > 1"), on, "left")
+        .groupBy(*on, F.pmod(F.xxhash64("point_id"), "bundles").alias("bundle"))
+        .agg(F.collect_list(F.struct(*(name for name in targets.columns if name not in on))).alias("targets"))
+    )
+    addressed = rows.join(F.broadcast(bundles), on) if fits_broadcast(targets) else _salted_join(rows, bundles, on)
+    spread = addressed.repartition("source_point_id", "date_value", "bundle")
+    return spread.select(*rows.columns, F.inline("targets"))
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """Keys by which to filter a large table, and their extent, which decides how that is done.
+
+    Few keys are broadcast. Many take a shuffle, but most rows are spared it: changes reach far back for
+    few series and touch only the last days of all others. So the first dates of those few are broadcast,
+    and only rows from their series' first date on are shuffled.
+
+    Attributes:
+        keys: The keys, named like the columns that they match. Repeats do no harm.
+        count: The number of rows in ``keys``.
+        first: Their earliest ``date_value`` as ISO text, if they have one.
+        last: Their latest.
+    """
+
+    keys: DataFrame
+    count: int
+    first: str | None = None
+    last: str | None = None
+
+    @staticmethod
+    def extent(columns: Sequence[str]) -> dict[str, Column]:
+        """The aggregates that measure keys of these columns."""
+        dated = {"first": "string(min(date_value))", "last": "string(max(date_value))"}
+        texts = {"count": "count(*)"} | (dated if "date_value" in columns else {})
+        return {name: F.expr(text) for name, text in texts.items()}
+
+    @classmethod
+    def measure(cls, keys: DataFrame) -> KeySet:
+        return cls(keys, *keys.select(*cls.extent(keys.columns).values()).first())
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, and any others that only a shuffle could rule out."""
+        if self.first:
+            rows = rows.where(f"date_value BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
+        if self._is_small:
+            return self.join(rows, "left_semi")
+        return self._screen(rows, in_reach=True) if self.first else rows
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the keys."""
+        return self.narrow(rows) if self._is_small else self.join(self.narrow(rows), "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have none of the keys. With many keys, ``rows`` is read twice."""
+        if self._is_small or not self.first:
+            return self.join(rows, "left_anti")
+        unmatched = self.join(self._screen(rows, in_reach=True), "left_anti")
+        return unmatched.unionByName(self._screen(rows, in_reach=False))
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """A plain join with the keys, by broadcast if they are few."""
+        keys = F.broadcast(self.keys) if self._is_small else self.keys.hint("merge")
+        return rows.join(keys, self.keys.columns, how)
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return self.count <= _broadcast_limit(self.keys)
+
+    @cached_property
+    def _reach(self) -> tuple[DataFrame, date]:
+        """The first dates of as many series as may be broadcast, and a date before which no other starts."""
+        series = [name for name in self.keys.columns if name != "date_value"]
+        starts = self.keys.groupBy(*series).agg(F.min("date_value").alias("reach"))
+        days, counts = zip(*sorted(starts.groupBy("reach").count().collect()))
+        limit = _broadcast_limit(self.keys)
+        horizon = next((day for day, total in zip(days, accumulate(counts)) if total > limit), date.max)
+        return F.broadcast(starts.where(F.col("reach") < horizon)), horizon
+
+    def _screen(self, rows: DataFrame, in_reach: bool) -> DataFrame:
+        early_series, horizon = self._reach
+        reached = F.col("date_value") >= F.coalesce("reach", F.lit(horizon))
+        dated = rows.join(early_series, early_series.columns[:-1], "left")
+        return dated.where(reached if in_reach else ~reached).drop("reach")

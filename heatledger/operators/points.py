@@ -75,10 +75,10 @@ def highest_point_id(points: DataFrame, others: Sequence[DataFrame] = ()) -> Col
 
 
 def with_point_details(rows: DataFrame, points: DataFrame, points_before: DataFrame) -> DataFrame:
-    """Add each dated row's point name and building, and an ``earlier_point_id`` that is null for new points."""
-    earlier = points_before.selectExpr("point_id", "point_id AS earlier_point_id")
-    details = points.select("point_id", "point_name", "building_id").join(earlier, "point_id", "left")
-    return rows.join(details, "point_id", "left")
+    """Add each row's point name and building, and an ``earlier_point_id`` that is null for new points."""
+    earlier_id = F.when(F.col("point_id") <= highest_point_id(points_before), F.col("point_id"))
+    details = points.select("point_id", "point_name", "building_id")
+    return rows.join(details, "point_id", "left").withColumn("earlier_point_id", earlier_id)
 
 
 def duplicate_points(points: DataFrame) -> DataFrame:

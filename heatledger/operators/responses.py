@@ -14,7 +14,7 @@ from heatledger.functions.evaluation import evaluate_once
 from heatledger.functions.text import plain_decimal
 from heatledger.operators.calls import call_failed
 from heatledger.operators.points import element_points
-from heatledger.operators.upsert import latest_per_key
+from heatledger.schemas import POINT_DAY
 
 RESPONSE_COLUMNS = ("response_id", "station_id", "request_date")
 
@@ -127,14 +127,30 @@ def local_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _by_element(records: DataFrame, name: str) -> DataFrame:
+    """Turn the twelve element columns into rows of ``element`` and ``name``, leaving out nulls."""
+    others = [column for column in records.columns if column not in ELEMENTS]
+    return records.unpivot(others, list(ELEMENTS), "element", name).where(F.col(name).isNotNull())
+
+
 def local_readings(parsed: DataFrame) -> DataFrame:
     """One row per response, wall time and ``element`` that has a ``value``."""
-    return (
-        local_records(parsed)
-        .unpivot([*RESPONSE_COLUMNS, "date_value", "time_value"], list(ELEMENTS), "element", "value")
-        .where(F.col("value").isNotNull())
-        .select(*RESPONSE_COLUMNS, "element", "date_value", "time_value", "value")
+    readings = _by_element(local_records(parsed), "value")
+    return readings.select(*RESPONSE_COLUMNS, "element", "date_value", "time_value", "value")
+
+
+def winning_readings(records: DataFrame, owner: str, precedence: tuple[str, ...] = ()) -> DataFrame:
+    """Per ``owner``, wall time and element, the ``value`` of the greatest local record that has one.
+
+    Records are compared by the ``precedence`` columns and then by ``response_id``, which are kept. They
+    compete before they are split into elements, so that twelve times fewer rows are shuffled.
+    """
+    order = ", ".join((*precedence, "response_id"))
+    contenders = (f"if({name} IS NULL, NULL, struct({order}, {name} AS value))" for name in ELEMENTS)
+    winners = records.groupBy(owner, "date_value", "time_value").agg(
+        *(F.expr(f"max({contender}) AS {name}") for contender, name in zip(contenders, ELEMENTS))
     )
+    return _by_element(winners, "winner").select(owner, "element", "date_value", "time_value", "winner.*")
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -155,21 +171,38 @@ def rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
-def point_readings(
-    readings: DataFrame, stations: DataFrame, points: DataFrame, precedence: tuple[str, ...]
-) -> DataFrame:
-    """Address local readings to their stations' weather points, as rows of the trend table.
+def _with_links(records: DataFrame, stations: DataFrame) -> DataFrame:
+    return records.join(stations.select("station_id", "link"), "station_id")
 
-    Readings without a point are left out. Of several for one point and time, that which is greatest in
-    the ``precedence`` columns wins; these columns are kept.
-    """
-    targets = stations.select("station_id", "link").join(element_points(points), "link").drop("link")
-    key = ("point_id", "date_value", "time_value")
-    addressed = readings.join(targets, ["station_id", "element"]).select(*key, *precedence, "value")
-    return latest_per_key(addressed, key, precedence).select(
-        F.lit(WEATHER_SITE).cast("bigint").alias("site_id"),
-        *key,
+
+def _weather_site() -> Column:
+    return F.lit(WEATHER_SITE).cast("bigint").alias("site_id")
+
+
+def as_readings(values: DataFrame) -> DataFrame:
+    """A response's ``value`` for a weather point and time, as a row of the trend table."""
+    return values.select(
+        _weather_site(),
+        *POINT_DAY,
+        "time_value",
         plain_decimal(F.col("value")).alias("rd_value"),
         F.col("value").alias("numeric_value"),
-        *precedence,
+        F.col("response_id").alias("origin_id"),
     )
+
+
+def point_readings(
+    records: DataFrame, stations: DataFrame, points: DataFrame, precedence: tuple[str, ...] = ()
+) -> DataFrame:
+    """The :func:`winning_readings` of the stations' weather points, as rows of the trend table.
+
+    Stations that share a link compete for its points. Elements without a point are left out.
+    """
+    readings = winning_readings(_with_links(records, stations), "link", precedence)
+    return as_readings(readings.join(element_points(points), ["link", "element"]))
+
+
+def point_days(records: DataFrame, stations: DataFrame, points: DataFrame) -> DataFrame:
+    """The series-days in which :func:`point_readings` can fall, found without looking at any value."""
+    days = _with_links(records.select("station_id", "date_value").distinct(), stations)
+    return days.join(element_points(points), "link").select(_weather_site(), *POINT_DAY)

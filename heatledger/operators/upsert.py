@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,17 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return winners.select(*key, "winner.*")
 
 
+def not_older(*version: str) -> str:
+    """The condition for :func:`merge_rows` that the incoming row is not less in the ``version`` columns."""
+    incoming = ", ".join(f"incoming_{name} AS {name}" for name in version)
+    return f"struct({incoming}) >= struct({', '.join(version)})"
+
+
 def merge_rows(
     stored: DataFrame,
     incoming: DataFrame,
     key: Sequence[str],
-    version: Sequence[str] = (),
+    overwrite_if: str = "true",
     measure: str | None = None,
 ) -> DataFrame:
     """Upsert ``incoming`` into ``stored``. Both have one row per key, and no nulls in it.
@@ -34,7 +40,7 @@ def merge_rows(
     value on an update and are null on an insert.
 
     Args:
-        version: If given, a stored row that is greater in these columns is not overwritten.
+        overwrite_if: When a stored row is overwritten, as SQL over its columns and ``incoming_<column>``.
         measure: If given, ``old_value`` holds this column's stored value for every incoming key.
 
     Returns:
@@ -45,20 +51,21 @@ def merge_rows(
     old = stored.selectExpr(*key, *values, "true AS was_stored")
     new = incoming.selectExpr(*key, *(f"{name} AS incoming_{name}" for name in offered), "true AS arrived")
 
-    was_stored, arrived = F.col("was_stored").isNotNull(), F.col("arrived").isNotNull()
-    wins = arrived
-    if version:
-        incoming_version = F.struct(*(F.col(f"incoming_{name}").alias(name) for name in version))
-        wins = arrived & (incoming_version >= F.struct(*version))
-
-    merged = [
-        F.when(wins, F.col(f"incoming_{name}")).otherwise(F.col(name)).alias(name) if name in offered else name
-        for name in values
-    ]
-    report = [F.when(~wins, KEPT).when(was_stored, UPDATE).otherwise(INSERT).alias("action")]
+    wins = f"arrived AND (was_stored IS NULL OR {overwrite_if})"
+    columns = [f"if({wins}, incoming_{name}, {name}) AS {name}" if name in offered else name for name in stored.columns]
+    columns.append(f"if({wins}, if(was_stored, '{UPDATE}', '{INSERT}'), '{KEPT}') AS action")
+    if measure:
+        columns.append(f"if(arrived, {measure}, NULL) AS old_value")
+    return old.join(new, list(key), "full_outer").selectExpr(*columns)
+
+
+def insert_rows(incoming: DataFrame, types: Mapping[str, str], measure: str | None = None) -> DataFrame:
+    """What :func:`merge_rows` gives for an empty table with columns of these types, without the join."""
+    columns = [name if name in incoming.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
+    columns.append(f"'{INSERT}' AS action")
     if measure:
-        report.append(F.when(arrived, F.col(measure)).alias("old_value"))
-    return old.join(new, list(key), "full_outer").select(*key, *merged, *report)
+        columns.append(f"CAST(NULL AS {types[measure]}) AS old_value")
+    return incoming.selectExpr(*columns)
 
 
 def written_rows(merged: DataFrame) -> DataFrame:

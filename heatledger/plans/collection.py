@@ -7,23 +7,16 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.clock import timestamp_literal
 from heatledger.operators import calls, gaps, responses
-from heatledger.operators.joins import sized
+from heatledger.operators.joins import KeySet
 from heatledger.operators.ordering import with_new_ids
-from heatledger.operators.points import at_weather_site
 from heatledger.plans.catalog import create_weather_points
 from heatledger.plans.trends import upsert_readings
-from heatledger.schemas import CALL_LOG, READINGS, RESPONSE_QUARANTINE, RESPONSES, STATIONS, Table
+from heatledger.schemas import CALL_LOG, READINGS, REPLAY_LOG, RESPONSE_QUARANTINE, RESPONSES, STATIONS
 from heatledger.settings import RunSettings, require
 from heatledger.sources.store import Store
 from heatledger.sources.tables import TableSource
 from heatledger.sources.weather_service import WeatherService, call_service
-from heatledger.sources.workspace import cached, materialize
-
-REPLAY_LOG = Table(
-    "replay_log",
-    "point_id bigint, date_value date, time_value string, change string, old_value double, "
-    "new_value double, response_id bigint",
-)
+from heatledger.sources.workspace import cached, materialize, side_by_side
 
 
 def find_gaps(tables: TableSource, run: RunSettings) -> DataFrame:
@@ -50,7 +43,7 @@ def fetch_missing_days(
     planned = service.prepare(gaps.requests(find_gaps(store, run)))
     if metered:
         planned = gaps.within_allowance(planned, run.calls_per_run)
-    newest = store.responses.select(F.coalesce(F.max("response_id"), F.lit(0))).scalar()
+    newest = store.read(RESPONSES).select(F.coalesce(F.max("response_id"), F.lit(0))).scalar()
     numbered = with_new_ids(planned, "response_id", calls.STATION_DAY, newest)
     return store.append(RESPONSES, call_service(numbered, service, access_key))
 
@@ -60,24 +53,37 @@ def logged_calls(store: Store, run: RunSettings) -> DataFrame:
     return store.read(CALL_LOG).where(F.col("run_at") == timestamp_literal(run.as_of)).drop("run_at")
 
 
+def _log_missing_days(store: Store, run: RunSettings) -> DataFrame:
+    outcomes = calls.judge_missing_days(gaps.missing_days(find_gaps(store, run)), store.responses)
+    return store.append(CALL_LOG, outcomes.withColumn("run_at", timestamp_literal(run.as_of)))
+
+
+def decode_and_quarantine(store: Store, landed: DataFrame) -> DataFrame:
+    """Parse responses once, quarantine what is unusable, and return their local records."""
+    with cached(responses.parse_responses(landed)) as parsed:
+        records, _ = side_by_side(
+            store.spark,
+            lambda: materialize(responses.local_records(parsed), "records"),
+            lambda: store.append_new(RESPONSE_QUARANTINE, responses.rejects(parsed)),
+        )
+    return records
+
+
 def collect_weather(store: Store, run: RunSettings) -> DataFrame:
     """Fill the stations' missing days from the landed responses, and return the readings written.
 
-    The missing days and their outcomes are logged before anything else changes. Absent weather points are
+    The missing days and their outcomes are logged before any reading changes. Absent weather points are
     created, what cannot be stored is quarantined, and stations that had missing days are stamped.
     """
-    missing = gaps.missing_days(find_gaps(store, run))
-    judged = calls.judge_missing_days(missing, store.responses)
-    outcomes = store.append(CALL_LOG, judged.withColumn("run_at", timestamp_literal(run.as_of)))
-    create_weather_points(store)
-    stamp_stations(store, outcomes, run)
-
-    with cached(responses.parse_responses(calls.accepted_responses(store.responses, outcomes))) as parsed:
-        store.append_new(RESPONSE_QUARANTINE, responses.rejects(parsed))
-        readings = responses.point_readings(
-            responses.local_readings(parsed), store.stations, store.points, ("station_id", "request_date")
-        )
-        return upsert_readings(store, readings.select(*READINGS.columns), "collect", run)
+    outcomes, _ = side_by_side(store.spark, lambda: _log_missing_days(store, run), lambda: create_weather_points(store))
+    records, _ = side_by_side(
+        store.spark,
+        lambda: decode_and_quarantine(store, calls.accepted_responses(store.responses, outcomes)),
+        lambda: stamp_stations(store, outcomes, run),
+    )
+    stations, points = store.stations, store.points
+    readings = responses.point_readings(records, stations, points, precedence=("station_id", "request_date"))
+    return upsert_readings(store, readings, "collect", run, responses.point_days(records, stations, points))
 
 
 def replay_responses(store: Store, run: RunSettings) -> DataFrame:
@@ -88,19 +94,19 @@ def replay_responses(store: Store, run: RunSettings) -> DataFrame:
     Returns:
         The changes, as added to the replay log.
     """
-    landed = responses.local_readings(responses.parse_responses(store.responses))
-    newest = materialize(responses.point_readings(landed, store.stations, store.points, ("response_id",)), "replay")
-    stored = (
-        at_weather_site(store.readings)
-        .join(sized(newest.select(*READINGS.unit).distinct()), list(READINGS.unit), "left_semi")
-        .selectExpr(*READINGS.key, "numeric_value AS old_value", "'revise' AS change")
+    records = materialize(responses.local_records(responses.parse_responses(store.responses)), "records")
+    stations, points = store.stations, store.points
+    days = KeySet.measure(responses.point_days(records, stations, points))
+    stored = store.read(READINGS, only=days).selectExpr(
+        *READINGS.key, "numeric_value AS old_value", "'revise' AS change"
     )
     changes = (
-        newest.join(stored, list(READINGS.key), "left")
-        .where(~F.col("numeric_value").eqNullSafe(F.col("old_value")))
+        responses.point_readings(records, stations, points)
+        .join(stored, list(READINGS.key), "left")
+        .where("numeric_value IS DISTINCT FROM old_value")
         .fillna("insert", ["change"])
+        .withColumnsRenamed({"numeric_value": "new_value", "origin_id": "response_id"})
     )
-    with cached(changes):
-        upsert_readings(store, changes.select(*READINGS.columns), "replay", run, days=changes)
-        entries = changes.withColumnRenamed("numeric_value", "new_value")
-        return store.append(REPLAY_LOG, entries.select(*REPLAY_LOG.columns))
+    logged = store.append(REPLAY_LOG, changes.select(*REPLAY_LOG.columns))
+    upsert_readings(store, responses.as_readings(logged.withColumnRenamed("new_value", "value")), "replay", run)
+    return logged

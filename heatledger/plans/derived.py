@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from heatledger.operators import aliases, degree_days
+from heatledger.operators.joins import KeySet, narrow_to_points
 from heatledger.plans.catalog import create_alias_points
 from heatledger.plans.trends import upsert_readings
-from heatledger.schemas import DEGREE_DAY_HISTORY
+from heatledger.schemas import DEGREE_DAY_HISTORY, READINGS
 from heatledger.settings import RunSettings
 from heatledger.sources.store import Store
 from heatledger.sources.tables import TableSource
@@ -15,8 +16,8 @@ from heatledger.sources.workspace import materialize
 
 
 def degree_day_pairs(tables: TableSource) -> DataFrame:
-    """The degree-day points with their stations, computed once for the several joins that they enter."""
-    return materialize(degree_days.dependencies(tables.degree_day_points, tables.stations, tables.points), "pairs")
+    """The degree-day points with their enabled stations."""
+    return degree_days.dependencies(tables.degree_day_points, tables.stations, tables.points)
 
 
 def degree_day_bases(tables: TableSource) -> DataFrame:
@@ -24,9 +25,15 @@ def degree_day_bases(tables: TableSource) -> DataFrame:
     return degree_days.base_temperatures(tables.degree_day_points, tables.metadata)
 
 
+def stale_degree_days(tables: TableSource) -> DataFrame:
+    """The days on which a degree-day point is behind one of its stations."""
+    return degree_days.stale_days(materialize(degree_day_pairs(tables), "pairs"), tables.markers)
+
+
 def degree_day_history(tables: TableSource) -> DataFrame:
     """The degree days that all readings give, whatever the markers say."""
-    return degree_days.all_degree_days(degree_day_pairs(tables), degree_day_bases(tables), tables.readings)
+    readings = narrow_to_points(tables.readings, tables.stations)
+    return degree_days.all_degree_days(degree_day_pairs(tables), degree_day_bases(tables), readings)
 
 
 def alias_sources(tables: TableSource) -> DataFrame:
@@ -39,11 +46,16 @@ def existing_alias_pairs(tables: TableSource) -> DataFrame:
     return materialize(aliases.alias_pairs(alias_sources(tables), tables.points), "alias-pairs")
 
 
+def source_readings(store: Store, days: DataFrame) -> DataFrame:
+    """At least the readings of each ``source_point_id`` on its date, so that work follows what has changed."""
+    keys = days.selectExpr("source_point_id AS point_id", "date_value")
+    return store.read(READINGS, only=KeySet.measure(keys), exactly=False)
+
+
 def refresh_degree_days(store: Store, run: RunSettings) -> DataFrame:
     """Recompute the stale degree days, upsert their numbers and return the readings written."""
-    pairs = degree_day_pairs(store)
-    stale = materialize(degree_days.stale_days(pairs, store.markers), "stale-days")
-    fresh = degree_days.degree_days_on(stale, pairs, degree_day_bases(store), store.readings)
+    stale = materialize(stale_degree_days(store), "stale-days")
+    fresh = degree_days.degree_days_on(stale, degree_day_bases(store), source_readings(store, stale))
     return upsert_readings(store, degree_days.as_readings(fresh), "degree_days", run, stale.dropna(subset="site_id"))
 
 
@@ -57,8 +69,9 @@ def propagate_aliases(store: Store, run: RunSettings) -> DataFrame:
 
     New alias points have no markers yet, so they receive their source's whole history in the same run.
     """
-    sources = materialize(alias_sources(store), "alias-sources")
+    sources = alias_sources(store)
     create_alias_points(store, sources)
-    routes = aliases.routes(aliases.alias_pairs(sources, store.points))
+    routes = materialize(aliases.routes(aliases.alias_pairs(sources, store.points)), "routes")
     due = materialize(aliases.due_days(routes, store.markers), "due-days")
-    return upsert_readings(store, aliases.copy_readings(due, store.readings), "alias", run, days=due)
+    copies = aliases.copy_readings(due, source_readings(store, due))
+    return upsert_readings(store, copies.withColumnRenamed("source_point_id", "origin_id"), "alias", run, days=due)

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.clock import timestamp_literal
 from heatledger.operators.updates import invalid_updates, newest_updates, update_markers, valid_updates
-from heatledger.operators.upsert import INSERT, UPDATE, written_rows
+from heatledger.operators.upsert import INSERT, UPDATE, not_older, written_rows
 from heatledger.schemas import MARKERS, READINGS, UPDATE_QUARANTINE
 from heatledger.settings import RunSettings
 from heatledger.sources.store import Store
+from heatledger.sources.workspace import side_by_side
+
+UPDATE_WRITER = "update"
 
 
 def upsert_readings(
@@ -35,15 +38,21 @@ def merge_updates(store: Store, updates: DataFrame, keep_raw_text: bool = False)
     Returns:
         All readings of the touched series-days, with ``action`` and ``old_value``.
     """
-    newest = newest_updates(updates).selectExpr("*", "'update' AS written_by", "received_at AS written_at")
-    incoming = newest.drop("rd_value") if keep_raw_text else newest
-    return store.upsert(READINGS, incoming, version=["update_id"], units=valid_updates(updates))
+    values = ("numeric_value",) if keep_raw_text else ("rd_value", "numeric_value")
+    provenance = (f"'{UPDATE_WRITER}' AS written_by", "received_at AS written_at", "update_id AS origin_id")
+    incoming = newest_updates(updates).selectExpr(*READINGS.key, *values, *provenance)
+    not_superseded = f"written_by IS DISTINCT FROM '{UPDATE_WRITER}' OR incoming_origin_id >= origin_id"
+    return store.upsert(READINGS, incoming, not_superseded, units=valid_updates(updates))
 
 
 def apply_updates(store: Store, updates: DataFrame, keep_raw_text: bool = False) -> DataFrame:
     """Quarantine the invalid updates, once each, and pass the rest to :func:`merge_updates`."""
-    store.append_new(UPDATE_QUARANTINE, invalid_updates(updates))
-    return merge_updates(store, updates, keep_raw_text)
+    merged, _ = side_by_side(
+        store.spark,
+        lambda: merge_updates(store, updates, keep_raw_text),
+        lambda: store.append_new(UPDATE_QUARANTINE, invalid_updates(updates)),
+    )
+    return merged
 
 
 def advance_markers(store: Store, updates: DataFrame) -> DataFrame:
@@ -52,6 +61,6 @@ def advance_markers(store: Store, updates: DataFrame) -> DataFrame:
     Returns:
         Each such day with its marker before and after. A marker never goes down.
     """
-    merged = store.upsert(MARKERS, update_markers(updates), version=["new_records"])
+    merged = store.upsert(MARKERS, update_markers(updates), not_older("new_records"))
     action = F.when(F.col("action") == INSERT, INSERT).otherwise(UPDATE)
     return merged.select(*MARKERS.key, F.col("old_value").alias("old_marker"), "new_records", action.alias("action"))

@@ -12,7 +12,7 @@ from heatledger.plans import catalog, derived
 from heatledger.queries.defaults import RUN, new_store
 from heatledger.schemas import ALIASES, BUILDINGS, MARKERS, POINTS, READINGS, STATIONS
 from heatledger.settings import RunSettings
-from heatledger.sources.tables import TableFolder
+from heatledger.sources.store import open_tables
 
 
 def provision_alias_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def propagate_alias_values(spark: SparkSession, data_dir: str, run: RunSettings
         "site_id",
         "building_id",
         F.col("earlier_point_id").alias("point_id"),
-        "source_point_id",
+        F.col("origin_id").alias("source_point_id"),
         "date_value",
         "time_value",
         "rd_value",
@@ -45,11 +45,11 @@ def propagate_alias_values(spark: SparkSession, data_dir: str, run: RunSettings
 
 def alias_source_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weather points feed each alias point, which of them wins, and how many days wait."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return aliases.describe_pairs(derived.existing_alias_pairs(tables), tables.markers)
 
 
 def reconcile_alias_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an alias point has drifted from its sources, whatever the markers say."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return alias_drift(aliases.routes(derived.existing_alias_pairs(tables)), tables.readings)

@@ -1,9 +1,9 @@
--- The readings copied into alias points. New points go by negative ids here.
+-- The readings copied into alias points. New points have ids from 2**62 on here.
 WITH targets AS (
     SELECT point_id, point_name, building_id, point_class, false AS is_new
     FROM points WHERE point_type = 7 AND hidden = 0
     UNION ALL
-    SELECT -2 * row_number() OVER (ORDER BY building_id, station_id, source_point_id),
+    SELECT (1::BIGINT << 62) + row_number() OVER (ORDER BY building_id, station_id, source_point_id),
         point_name, building_id, point_class, true
     FROM {{ new_alias_points }}
 ), copies AS (

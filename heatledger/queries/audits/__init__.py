@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from heatledger.analytics import audits, quality, weather
 from heatledger.queries.defaults import RUN
 from heatledger.settings import RunSettings
-from heatledger.sources.tables import TableFolder
+from heatledger.sources.store import open_tables
 
 
 def catalog_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken links among stations, points, buildings and readings."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return audits.catalog_findings(
         tables.stations, tables.points, tables.buildings, tables.aliases, tables.degree_day_points, tables.readings
     )
@@ -20,28 +20,28 @@ def catalog_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_point_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose change marker and readings do not go together."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return audits.marker_findings(tables.markers, tables.readings)
 
 
 def raw_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose raw text and stored number disagree."""
-    return quality.raw_value_findings(TableFolder(spark, data_dir).readings)
+    return quality.raw_value_findings(open_tables(spark, data_dir).readings)
 
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather readings that are physically impossible or lone temperature spikes."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return quality.implausible_readings(tables.points, tables.readings)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a temperature point reports the very same value."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return quality.stuck_runs(tables.points, tables.readings)
 
 
 def incomplete_station_days(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
     """Days that count as present although hours or whole elements are missing."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return weather.incomplete_days(tables.stations, tables.points, tables.readings, run)

@@ -10,35 +10,35 @@ from heatledger.plans import catalog, collection
 from heatledger.queries.defaults import RUN, new_store
 from heatledger.schemas import CALENDAR, POINTS, READINGS, RESPONSES, STATIONS
 from heatledger.settings import RunSettings
-from heatledger.sources.tables import TableFolder
+from heatledger.sources.store import open_tables
 from heatledger.sources.weather_service import ArchivedService, WeatherService
 from heatledger.sources.workspace import materialize
 
 
 def missing_days(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
     """The days of the look-back window on which an enabled station has no reading."""
-    return gaps.missing_days(collection.find_gaps(TableFolder(spark, data_dir), run))
+    return gaps.missing_days(collection.find_gaps(open_tables(spark, data_dir), run))
 
 
 def missing_day_ranges(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
     """Consecutive missing days as outages, each of which could be requested as one range."""
-    return gaps.outages(collection.find_gaps(TableFolder(spark, data_dir), run), run)
+    return gaps.outages(collection.find_gaps(open_tables(spark, data_dir), run), run)
 
 
 def request_plan(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
     """The service request for every missing day, and the run in whose allowance it falls."""
-    return gaps.plan_requests(collection.find_gaps(TableFolder(spark, data_dir), run), run)
+    return gaps.plan_requests(collection.find_gaps(open_tables(spark, data_dir), run), run)
 
 
 def missing_day_outcomes(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
     """For every missing day, whether its landed response is taken."""
-    return calls.judge_missing_days(missing_days(spark, data_dir, run), TableFolder(spark, data_dir).responses)
+    return calls.judge_missing_days(missing_days(spark, data_dir, run), open_tables(spark, data_dir).responses)
 
 
 def run_status(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
     """What the night's calls achieve per station, and whether the run must be reported as failed."""
     outcomes = materialize(missing_day_outcomes(spark, data_dir, run), "outcomes")
-    return calls.summarise_calls(TableFolder(spark, data_dir).stations, outcomes)
+    return calls.summarise_calls(open_tables(spark, data_dir).stations, outcomes)
 
 
 def fetch_missing_days(
@@ -51,7 +51,7 @@ def fetch_missing_days(
 ) -> DataFrame:
     """Ask a service for the missing days and land its answers; by default, replay the archived ones."""
     if service is None:
-        service, access_key = ArchivedService(TableFolder(spark, data_dir).responses), "unused-by-the-archive"
+        service, access_key = ArchivedService(open_tables(spark, data_dir).responses), "unused-by-the-archive"
     store = new_store(spark, data_dir, STATIONS, CALENDAR, READINGS)
     landed = collection.fetch_missing_days(store, run, service, access_key, metered)
     store.commit()
@@ -95,9 +95,11 @@ def repair_reference_points(spark: SparkSession, data_dir: str, run: RunSettings
     store = new_store(spark, data_dir, STATIONS, POINTS, READINGS, CALENDAR)
     repairs = catalog.repair_reference_points(store)
     store.commit()
-    both_points = repairs.select("*", F.posexplode(F.array("old_point_id", F.coalesce("new_point_id", "old_point_id"))))
-    counted = gaps.with_missing_dates(both_points.withColumnRenamed("col", "point_id"), store.calendar, store.readings, run)
+    before_and_after = F.array("old_point_id", F.coalesce("new_point_id", "old_point_id"))
+    both = repairs.select("*", F.posexplode(before_and_after).alias("step", "point_id"))
     missing = F.size("missing_dates").cast("bigint")
-    return counted.groupBy(*repairs.columns).agg(
-        F.min_by(missing, "pos").alias("missing_before"), F.max_by(missing, "pos").alias("missing_after")
+    return (
+        gaps.with_missing_dates(both, store.calendar, store.readings, run)
+        .groupBy(*repairs.columns)
+        .agg(F.min_by(missing, "step").alias("missing_before"), F.max_by(missing, "step").alias("missing_after"))
     )

@@ -31,4 +31,6 @@ def after_year(year: int) -> Column:
 
 def new_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store in the shared folder that starts from the given input tables."""
-    return Store.over(spark, new_folder(spark, "store"), data_dir, tables)
+    store = Store.over(spark, new_folder(spark, "store"), data_dir, tables)
+    store.require(*tables)
+    return store

@@ -5,25 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.analytics import audits, temperatures
-from heatledger.operators import degree_days
 from heatledger.plans import derived
 from heatledger.queries.defaults import RUN, new_store
 from heatledger.schemas import DEGREE_DAY_POINTS, MARKERS, METADATA, POINTS, READINGS, STATIONS
 from heatledger.settings import RunSettings
-from heatledger.sources.tables import TableFolder
+from heatledger.sources.store import open_tables
 from heatledger.sources.workspace import materialize
 
 
 def base_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each degree-day point's base temperature, read out of hand-typed metadata."""
-    return derived.degree_day_bases(TableFolder(spark, data_dir))
+    return derived.degree_day_bases(open_tables(spark, data_dir))
 
 
 def stale_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose degree days are older than their station's readings."""
-    tables = TableFolder(spark, data_dir)
-    pairs = degree_days.dependencies(tables.degree_day_points, tables.stations, tables.points)
-    stale = degree_days.stale_days(pairs, tables.markers)
+    stale = derived.stale_degree_days(open_tables(spark, data_dir))
     return stale.select("point_id", "station_id", "date_value", "source_marker", "target_marker")
 
 
@@ -45,22 +42,22 @@ def rebuild_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored degree days that a fresh computation does not bear out."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return audits.degree_day_drift(materialize(derived.degree_day_history(tables), "history"), tables.readings)
 
 
 def year_to_date_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running degree-day totals beside those of the last thirty days and of the year before."""
-    return temperatures.running_degree_days(derived.degree_day_history(TableFolder(spark, data_dir)))
+    return temperatures.running_degree_days(derived.degree_day_history(open_tables(spark, data_dir)))
 
 
 def degree_days_by_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly degree days for the base temperatures 50 to 75."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return temperatures.degree_days_by_base(tables.stations, tables.readings)
 
 
 def time_weighted_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily degree days from how long each temperature lasted."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return temperatures.time_weighted_degree_days(tables.stations, tables.readings)

@@ -11,31 +11,31 @@ from heatledger.analytics import energy
 from heatledger.models import baselines, hourly_load
 from heatledger.models.robust import fit_robust
 from heatledger.queries.defaults import LOAD_TRAINING_ENDS, TRAINING_YEAR, after_year, in_year, new_store
-from heatledger.sources.tables import TableFolder
+from heatledger.sources.store import open_tables
 from heatledger.sources.workspace import materialize
 
 
 def meter_readings_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter reading with the latest outdoor temperature known at its time."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return energy.meter_readings_with_temperature(tables.points, tables.aliases, tables.stations, tables.readings)
 
 
 def onsite_sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far buildings' own temperature sensors are from their weather stations."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return energy.sensor_bias(tables.points, tables.aliases, tables.stations, tables.readings)
 
 
 def building_energy_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's daily energy beside its station's mean temperature and degree days."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return energy.building_days(tables.buildings, tables.points, tables.aliases, tables.stations, tables.readings)
 
 
 def monthly_energy_and_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly energy and heating and cooling demand per building, per site and for the portfolio."""
-    return energy.monthly_report(building_energy_days(spark, data_dir), TableFolder(spark, data_dir).buildings)
+    return energy.monthly_report(building_energy_days(spark, data_dir), open_tables(spark, data_dir).buildings)
 
 
 def energy_degree_day_fit(spark: SparkSession, data_dir: str, year: int = TRAINING_YEAR) -> DataFrame:
@@ -66,7 +66,7 @@ def robust_energy_fit(spark: SparkSession, data_dir: str, year: int = TRAINING_Y
 
 def best_station_for_building(spark: SparkSession, data_dir: str, year: int = TRAINING_YEAR) -> DataFrame:
     """Whether a neighbour of a building's station explains its energy use better than the station does."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     readings = tables.readings.where(in_year(year))
     used = energy.daily_energy(tables.buildings, tables.points, readings)
     candidates = energy.candidate_stations(tables.aliases, tables.stations)

@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatledger.operators.joins import KeySet
 from heatledger.operators.points import with_point_details
 from heatledger.plans.nightly import FailedCallsError, NightlyRun
 from heatledger.queries.defaults import RUN
-from heatledger.schemas import MARKERS, POINT_DAY
+from heatledger.schemas import MARKERS, POINT_DAY, READINGS
 from heatledger.settings import RunSettings
 from heatledger.sources.store import Store
 from heatledger.sources.workspace import new_folder
@@ -51,10 +52,11 @@ def nightly_collection_with_markers(spark: SparkSession, data_dir: str, run: Run
     night = NightlyRun.open(spark, run, data_dir, new_folder(spark, "store"), keep_markers=True)
     store, points_before = night.store, night.store.points
     _finish(night)
+    marked = KeySet.measure(store.read_patched(MARKERS).where(F.col("new_records") == run.marker).select(*POINT_DAY))
     days = (
-        store.readings.groupBy(*POINT_DAY)
+        store.read(READINGS, only=marked)
+        .groupBy(*POINT_DAY)
         .agg(F.count("*").alias("readings"), F.avg("numeric_value").alias("mean_value"))
-        .join(store.read_patched(MARKERS).hint("shuffle_hash"), list(POINT_DAY), "left_semi")
     )
     return with_point_details(days, store.points, points_before).select(
         F.col("earlier_point_id").alias("point_id"),

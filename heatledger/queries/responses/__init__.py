@@ -10,33 +10,41 @@ from heatledger.functions.clock import from_seconds, wall_seconds
 from heatledger.operators.responses import hourly_records, local_readings, parse_responses, rejects
 from heatledger.plans.collection import replay_responses
 from heatledger.queries.defaults import RUN, new_store
-from heatledger.schemas import POINTS, READINGS, RESPONSE_QUARANTINE, RESPONSES, STATIONS
+from heatledger.schemas import (
+    LOADED_RESPONSES,
+    POINTS,
+    READINGS,
+    RESPONSE_QUARANTINE,
+    RESPONSE_READINGS,
+    RESPONSES,
+    STATIONS,
+)
 from heatledger.settings import RunSettings
 from heatledger.sources.landing import land_responses, landed_stream
-from heatledger.sources.tables import TableFolder
+from heatledger.sources.store import open_tables
 from heatledger.sources.workspace import new_folder
-from heatledger.streaming.responses import LOADED_RESPONSES, RESPONSE_READINGS, start_response_archive
+from heatledger.streaming.responses import start_response_archive
 
 
 def decode_hourly_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed hourly records of all usable responses."""
-    return hourly_records(parse_responses(TableFolder(spark, data_dir).responses))
+    return hourly_records(parse_responses(open_tables(spark, data_dir).responses))
 
 
 def hourly_local_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per response, station-local time and element."""
-    return local_readings(parse_responses(TableFolder(spark, data_dir).responses))
+    return local_readings(parse_responses(open_tables(spark, data_dir).responses))
 
 
 def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses, records and measurements that cannot be stored, and why."""
-    return rejects(parse_responses(TableFolder(spark, data_dir).responses))
+    return rejects(parse_responses(open_tables(spark, data_dir).responses))
 
 
 def ingest_response_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses as JSON files, load that folder, and count what was stored for each response."""
     folder, store = new_folder(spark, "landing"), new_store(spark, data_dir)
-    land_responses(TableFolder(spark, data_dir).responses, folder)
+    land_responses(open_tables(spark, data_dir).responses, folder)
     start_response_archive(store, landed_stream(spark, folder, RESPONSES, "json")).awaitTermination()
 
     loaded = store.reopen()
@@ -65,19 +73,19 @@ def replay_response_archive(spark: SparkSession, data_dir: str, run: RunSettings
 
 def response_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that changed when a station-day was fetched again."""
-    return service.revisions(TableFolder(spark, data_dir).responses)
+    return service.revisions(open_tables(spark, data_dir).responses)
 
 
 def response_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and kinds of value the hourly records really hold, to notice schema drift."""
-    return service.field_census(TableFolder(spark, data_dir).responses)
+    return service.field_census(open_tables(spark, data_dir).responses)
 
 
 def clock_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses with a clock change, repeated hours or records of another date."""
-    return service.irregular_days(TableFolder(spark, data_dir).responses)
+    return service.irregular_days(open_tables(spark, data_dir).responses)
 
 
 def call_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's runs of failed calls, and when it recovered."""
-    return service.failure_episodes(TableFolder(spark, data_dir).responses)
+    return service.failure_episodes(open_tables(spark, data_dir).responses)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger import schemas
+from heatledger.plans.trends import UPDATE_WRITER
 from heatledger.queries.defaults import new_store
 from heatledger.schemas import POINTS, READINGS, RESPONSES, STATIONS, UPDATES, Table
 from heatledger.sources.store import Store
@@ -23,22 +24,29 @@ def _drain(spark: SparkSession, data_dir: str, job: StreamJob, source: Table, *o
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest value per station, element and local time, kept current as responses land."""
-    return _drain(spark, data_dir, responses.start_station_readings, RESPONSES).read(responses.STATION_READINGS)
+    return _drain(spark, data_dir, responses.start_station_readings, RESPONSES).read(schemas.STATION_READINGS)
 
 
 def stream_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, failures and throttling of the weather service in sliding ten-minute windows."""
-    return _drain(spark, data_dir, responses.start_call_health, RESPONSES).read(responses.CALL_HEALTH)
+    return _drain(spark, data_dir, responses.start_call_health, RESPONSES).read(schemas.CALL_HEALTH)
 
 
 def stream_trend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stream of updates into the trend table, and total every series-day that it touched."""
     store = _drain(spark, data_dir, updates.start_trend_upsert, UPDATES, READINGS)
-    return store.read_patched(READINGS).groupBy(*schemas.SERIES_DAY).agg(
-        F.count("*").alias("readings"),
-        F.count("rd_value").alias("raw_texts"),
-        F.count("numeric_value").alias("valued"),
-        F.sum("numeric_value").alias("value_sum"),
+    return (
+        store.read_patched(READINGS)
+        .groupBy(*schemas.SERIES_DAY)
+        .agg(
+            F.count("*").alias("readings"),
+            F.count("rd_value").alias("raw_texts"),
+            F.count("numeric_value").alias("valued"),
+            F.sum("numeric_value").alias("value_sum"),
+            F.bool_or(F.col("written_by") == UPDATE_WRITER).alias("updated"),
+        )
+        .where("updated")
+        .drop("updated")
     )
 
 
@@ -52,14 +60,14 @@ def stream_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alias_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming station readings as copied to all alias points that depend on them."""
     catalog = (schemas.ALIASES, schemas.BUILDINGS, STATIONS, POINTS)
-    return _drain(spark, data_dir, updates.start_alias_fanout, UPDATES, *catalog).read(updates.ALIAS_READINGS)
+    return _drain(spark, data_dir, updates.start_alias_fanout, UPDATES, *catalog).read(schemas.ALIAS_READINGS)
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known value of every series, unmoved by late backfills."""
-    return _drain(spark, data_dir, updates.start_current_conditions, UPDATES).read(updates.CURRENT_CONDITIONS)
+    return _drain(spark, data_dir, updates.start_current_conditions, UPDATES).read(schemas.CURRENT_CONDITIONS)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans in which each point was sending, and the silences between them."""
-    return _drain(spark, data_dir, sessions.start_reporting_sessions, UPDATES).read(sessions.SESSIONS)
+    return _drain(spark, data_dir, sessions.start_reporting_sessions, UPDATES).read(schemas.SESSIONS)

@@ -16,7 +16,7 @@ from heatledger.schemas import MARKERS, POINTS, READINGS, STATIONS, UPDATES
 from heatledger.settings import RunSettings
 from heatledger.sources.database import Database, DatabaseTable, embedded_database
 from heatledger.sources.export import write_export
-from heatledger.sources.tables import TableFolder
+from heatledger.sources.store import open_tables
 from heatledger.sources.workspace import materialize, new_folder
 
 
@@ -54,7 +54,7 @@ def merge_duplicate_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_trend_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the trend table as text, load that into a store, and give monthly control totals."""
-    source, folder = TableFolder(spark, data_dir).readings, new_folder(spark, "export")
+    source, folder = open_tables(spark, data_dir).readings, new_folder(spark, "export")
     write_export(source, folder)
     store = new_store(spark, data_dir)
     transfer.load_export(store, folder, expected_rows=source.count())
@@ -86,18 +86,18 @@ def database_trend_sync(spark: SparkSession, data_dir: str, database: Database |
     table = DatabaseTable(READINGS)
     with nullcontext(database) if database else embedded_database(spark) as target:
         target.create_table(table)
-        transfer.send_updates(target, TableFolder(spark, data_dir).updates, table)
+        transfer.send_updates(target, open_tables(spark, data_dir).updates, table)
         return materialize(target.read(table), "database-readings")
 
 
 def daily_point_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, extremes and last value of every series and day."""
-    return series.daily_summaries(TableFolder(spark, data_dir).readings)
+    return series.daily_summaries(open_tables(spark, data_dir).readings)
 
 
 def point_coverage(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
     """Gap detection for every point, to show which have fallen silent."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return series.coverage(tables.points, tables.readings, tables.calendar, run)
 
 

@@ -12,7 +12,7 @@ from heatledger.plans.collection import find_gaps
 from heatledger.queries.defaults import RUN, TRAINING_YEAR, after_year, in_year, new_store
 from heatledger.schemas import POINTS, READINGS, STATIONS
 from heatledger.settings import RunSettings
-from heatledger.sources.tables import TableFolder
+from heatledger.sources.store import open_tables
 from heatledger.sources.workspace import materialize
 
 
@@ -26,41 +26,41 @@ def station_weather_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily temperature range, rain, humidity and mean wind vector."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return weather.daily_weather(tables.stations, tables.points, tables.readings)
 
 
 def fill_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolated temperatures for the whole hours that short gaps leave open."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return temperatures.interpolate_hours(tables.stations, tables.readings)
 
 
 def temperature_bin_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that each station spends per year in five-degree bands."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return temperatures.bin_hours(tables.stations, tables.readings)
 
 
 def design_temperatures_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each station's extreme and median temperatures, for sizing heating and cooling."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return temperatures.design_temperatures(tables.stations, tables.readings)
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's three closest enabled neighbours within 50 km."""
-    return neighbours.nearest_stations(TableFolder(spark, data_dir).stations)
+    return neighbours.nearest_stations(open_tables(spark, data_dir).stations)
 
 
 def station_call_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stations linked by steps of at most 2 km, which one call a day could serve."""
-    return call_groups(TableFolder(spark, data_dir).stations)
+    return call_groups(open_tables(spark, data_dir).stations)
 
 
 def fill_missing_days_from_neighbours(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
     """Each missing station-day's mean temperature, estimated from nearby stations without a call."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     missing = gaps.missing_days(find_gaps(tables, run))
     return neighbours.estimate_missing_days(missing, tables.stations, tables.readings)
 

@@ -41,6 +41,10 @@ class Table:
     def stored_schema(self) -> str:
         return f"{self.schema}, {self.provenance}" if self.provenance else self.schema
 
+    @property
+    def stored_types(self) -> dict[str, str]:
+        return dict(field.split() for field in self.stored_schema.split(","))
+
     @property
     def unit_schema(self) -> str:
         return ", ".join(f"{name} {self.types[name]}" for name in self.unit)
@@ -48,16 +52,20 @@ class Table:
 
 POINT_DAY = ("point_id", "date_value")
 SERIES_DAY = ("site_id", "point_id", "date_value")
-READING_KEY = ("site_id", "point_id", "date_value", "time_value")
+READING_KEY = (*SERIES_DAY, "time_value")
+
+# The same key for joins and windows. Spark sorts fastest if the first column tells most rows apart.
+READING_ORDER = ("point_id", "date_value", "time_value", "site_id")
 
+# A stored reading also tells which job last wrote it, when, and from which update, response or source point.
 READINGS = Table(
     "trend_readings",
     "site_id bigint, point_id bigint, date_value date, time_value string, rd_value string, "
     "numeric_value double",
-    key=READING_KEY,
+    key=READING_ORDER,
     unit=SERIES_DAY,
     measure="numeric_value",
-    provenance="written_by string, written_at timestamp_ntz, update_id bigint, source_point_id bigint",
+    provenance="written_by string, written_at timestamp_ntz, origin_id bigint",
 )
 UPDATES = Table(
     "trend_updates",
@@ -131,3 +139,66 @@ DEGREE_DAY_HISTORY = Table(
     "point_id bigint, date_value date, readings bigint, mean_temp double, base double, degree_days double",
     key=POINT_DAY,
 )
+REPLAY_LOG = Table(
+    "replay_log",
+    "point_id bigint, date_value date, time_value string, change string, old_value double, "
+    "new_value double, response_id bigint",
+)
+RESPONSE_READINGS = Table(
+    "response_readings",
+    "response_id bigint, station_id bigint, request_date date, element string, date_value date, "
+    "time_value string, value double",
+    key=("response_id", "element", "date_value", "time_value"),
+)
+LOADED_RESPONSES = Table(
+    "loaded_responses", "response_id bigint, station_id bigint, request_date date", key=("response_id",)
+)
+STATION_READINGS = Table(
+    "station_readings",
+    "station_id bigint, element string, date_value date, time_value string, value double, response_id bigint",
+    key=("station_id", "element", "date_value", "time_value"),
+    unit=("station_id", "date_value"),
+)
+CALL_HEALTH = Table(
+    "call_health",
+    "window_start timestamp_ntz, calls bigint, failures bigint, throttled bigint, failure_share double",
+    key=("window_start",),
+)
+ALIAS_READINGS = Table(
+    "alias_readings",
+    "site_id bigint, point_id bigint, date_value date, time_value string, numeric_value double, "
+    "source_point_id bigint, update_id bigint",
+    key=READING_ORDER,
+    unit=SERIES_DAY,
+)
+CURRENT_CONDITIONS = Table(
+    "current_conditions",
+    "site_id bigint, point_id bigint, local_time timestamp_ntz, numeric_value double, update_id bigint, "
+    "received_at timestamp_ntz",
+    key=("site_id", "point_id"),
+)
+SESSIONS = Table(
+    "reporting_sessions",
+    "point_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, updates bigint, silent_seconds bigint",
+    key=("point_id", "started_at"),
+    unit=("point_id",),
+)
+
+# The tables that gain a folder with every night or batch, and so profit from being compacted now and then.
+GROWING_TABLES = (
+    READINGS,
+    POINTS,
+    MARKERS,
+    CALL_LOG,
+    RESPONSE_QUARANTINE,
+    UPDATE_QUARANTINE,
+    DEGREE_DAY_HISTORY,
+    REPLAY_LOG,
+    RESPONSE_READINGS,
+    LOADED_RESPONSES,
+    STATION_READINGS,
+    CALL_HEALTH,
+    ALIAS_READINGS,
+    CURRENT_CONDITIONS,
+    SESSIONS,
+)

@@ -17,21 +17,19 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from datetime import date
 from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heatledger.functions.clock import month_start
-from heatledger.operators.joins import sized
-from heatledger.operators.upsert import merge_rows
+from heatledger.operators.joins import KeySet
+from heatledger.operators.upsert import insert_rows, merge_rows
 from heatledger.schemas import INPUT_TABLES, Table
 from heatledger.settings import require
 from heatledger.sources.files import Files
-from heatledger.sources.tables import TableSource
-from heatledger.sources.workspace import cached, write_and_measure, write_and_read
+from heatledger.sources.tables import TableFolder, TableSource
+from heatledger.sources.workspace import write_and_measure, write_and_read
 
 # Each patch costs readers one join, so more than this many are folded into one.
 MAX_PATCHES = 8
@@ -42,11 +40,15 @@ class ConcurrentCommitError(RuntimeError):
 
 
 class Patch(NamedTuple):
-    """The folders of an upsert's rows and of the units that they replace."""
+    """The folders of an upsert's rows and of the units that they replace, and the extent of those units."""
 
     rows: str
     units: str
-    unit_count: int
+    extent: dict[str, Any]
+
+
+# Folders of rows, and the later patches that override units of theirs.
+Layer = tuple[Sequence[str], Sequence[Patch]]
 
 
 class Store(TableSource):
@@ -68,21 +70,20 @@ class Store(TableSource):
         self.progress: dict[str, Any] = state.get("progress", {})
 
     @classmethod
-    def over(
-        cls, spark: SparkSession, root: str, input_folder: str, tables: Sequence[Table] = INPUT_TABLES
-    ) -> Store:
-        """Open a store in which the tables that it lacks start out as those of ``input_folder``.
+    def over(cls, spark: SparkSession, root: str, input_folder: str, tables: Sequence[Table] = INPUT_TABLES) -> Store:
+        """Open a store in which those of ``tables`` that it lacks start out as in ``input_folder``.
 
-        Their files are read in place, never copied or changed, and must stay until :meth:`compact`.
+        That is a folder of ``<table>.parquet`` or another store. Its files are read in place, never copied
+        or changed, and must stay until the table is compacted.
         """
         require(store_folder=root, input_folder=input_folder)
-        store, inputs = cls(spark, root), Files(spark, input_folder)
-        for table in tables:
-            if not store.has(table):
-                name = f"{table.name}.parquet"
-                if not inputs.exists(name):
-                    raise FileNotFoundError(f"{input_folder}/{name}")
-                store.adopt(table, inputs.absolute(name))
+        store, inputs = cls(spark, root), cls(spark, input_folder)
+        for table in (table for table in tables if not store.has(table)):
+            if inputs.has(table):
+                store._bases[table.name] = inputs._bases.get(table.name, [])
+                store._patches[table.name] = inputs._patches.get(table.name, [])
+            elif inputs._files.exists(f"{table.name}.parquet"):
+                store.adopt(table, f"{inputs.root}/{table.name}.parquet")
         return store
 
     def reopen(self) -> Store:
@@ -92,25 +93,29 @@ class Store(TableSource):
     def has(self, table: Table) -> bool:
         return bool(self._bases.get(table.name) or self._patches.get(table.name))
 
-    def read(self, table: Table, dates: tuple[date, date] | None = None) -> DataFrame:
+    def require(self, *tables: Table) -> None:
+        """Refuse to go on without input tables, which would otherwise pass for empty ones."""
+        if absent := [table.name for table in tables if not self.has(table)]:
+            raise FileNotFoundError(f"neither {self.root} nor its input folder has {', '.join(absent)}")
+
+    def read(self, table: Table, only: KeySet | None = None, exactly: bool = True) -> DataFrame:
         """The current rows of a table; none if it was never written.
 
         Args:
-            dates: The first and last date wanted. Folders of other months are then not opened at all.
+            only: Keys to which to restrict the rows. Folders of other months are then not even opened.
+            exactly: If false, other rows may come along where that saves a shuffle.
         """
-        rows = self._scan(table, self._bases.get(table.name, []), dates)
-        if patches := self._patches.get(table.name):
-            rows = self._outside(rows, table, patches).union(self.read_patched(table))
-        return rows.where(F.col("date_value").between(*dates)) if dates else rows
+        bases, patches = self._bases.get(table.name, []), self._patches.get(table.name, [])
+        # The first folder may be partitioned, which Spark only discovers when reading it alone.
+        return self._union(table, [(bases[:1], patches), (bases[1:], patches), *_layers(patches)], only, exactly)
+
+    def read_input(self, table: Table) -> DataFrame:
+        self.require(table)
+        return self.read(table)
 
     def read_patched(self, table: Table) -> DataFrame:
         """The current rows of just those units that were rewritten since the table was last compacted."""
-        patches = self._patches.get(table.name, [])
-        layers = [
-            self._outside(self._scan(table, [patch.rows]), table, patches[index + 1 :])
-            for index, patch in enumerate(patches)
-        ]
-        return reduce(DataFrame.union, layers) if layers else self._scan(table, [])
+        return self._union(table, _layers(self._patches.get(table.name, [])))
 
     def new_path(self, table: Table) -> str:
         """An unused folder for files of a table."""
@@ -158,38 +163,34 @@ class Store(TableSource):
         return self.append(table, rows)
 
     def upsert(
-        self, table: Table, rows: DataFrame, version: Sequence[str] = (), units: DataFrame | None = None
+        self, table: Table, rows: DataFrame, overwrite_if: str = "true", units: DataFrame | None = None
     ) -> DataFrame:
         """Merge rows, one per key, into a table by the rules of :func:`merge_rows`.
 
         Args:
-            version: Columns that keep an older row from overwriting a newer one.
-            units: Rows that name every unit of ``rows``, if the caller has them at less cost.
+            units: Rows that name every unit of ``rows``. Without them ``rows`` is computed twice.
 
         Returns:
             All rows of the touched units as stored, with their ``action``.
         """
-        if units is None:
-            with cached(rows):
-                return self.upsert(table, rows, version, rows)
-
-        path, metrics = self.new_path(table), {"count": F.count("*")}
-        if "date_value" in table.unit:
-            metrics |= {"first": F.min("date_value"), "last": F.max("date_value")}
-        touched, extent = write_and_measure(units.select(*table.unit).distinct(), f"{path}/units", **metrics)
-        dates = (extent["first"], extent["last"]) if extent.get("first") else None
-        stored = self.read(table, dates).join(sized(touched, extent["count"]), list(table.unit), "left_semi")
-        merged = write_and_read(merge_rows(stored, rows, table.key, version, table.measure), f"{path}/rows")
-        self._add_patch(table, Patch(f"{path}/rows", f"{path}/units", extent["count"]))
+        if not self.has(table):
+            return self.rewrite(table, insert_rows(rows, table.stored_types, table.measure))
+        path = self.new_path(table)
+        touched, extent = self._write_units(table, rows if units is None else units, path)
+        stored = self.read(table, only=KeySet(touched, **extent))
+        merged = write_and_read(merge_rows(stored, rows, table.key, overwrite_if, table.measure), f"{path}/rows")
+        self._add_patch(table, Patch(f"{path}/rows", f"{path}/units", extent))
         return merged
 
-    def rewrite(self, table: Table, rows: DataFrame, units: DataFrame | None = None) -> None:
-        """Make ``rows`` the whole content of their units, whatever these held before.
+    def rewrite(self, table: Table, rows: DataFrame, units: DataFrame | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of their units, whatever these held before. Returns them as stored.
 
         Args:
             units: Rows that name the units of ``rows`` and any others, which are thereby emptied.
         """
-        self._add_patch(table, self._write_patch(table, rows, units))
+        stored, patch = self._write_patch(table, rows, units)
+        self._add_patch(table, patch)
+        return stored
 
     def compact(self, table: Table) -> None:
         """Rewrite a table into one folder of the store, organised by month if it is a dated table."""
@@ -208,42 +209,62 @@ class Store(TableSource):
             raise ConcurrentCommitError(f"{self.root} has moved past version {self.version}") from error
         self.version += 1
 
-    def _scan(self, table: Table, paths: Sequence[str], dates: tuple[date, date] | None = None) -> DataFrame:
-        fields = dict(field.split() for field in table.stored_schema.split(","))
-        if not paths:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
-        rows = self.spark.read.schema(table.stored_schema).parquet(*paths, recursiveFileLookup=len(paths) > 1)
-        if dates and ("month", "date") in rows.dtypes:
-            rows = rows.where(F.col("month").between(month_start(F.lit(dates[0])), dates[1]))
-        return rows.selectExpr(*fields)
-
-    def _units(self, table: Table, patches: Sequence[Patch]) -> DataFrame:
-        return self.spark.read.schema(table.unit_schema).parquet(*(patch.units for patch in patches))
-
-    def _outside(self, rows: DataFrame, table: Table, patches: Sequence[Patch]) -> DataFrame:
-        """The rows whose units none of ``patches`` has rewritten."""
-        if not patches:
-            return rows
-        units = sized(self._units(table, patches), sum(patch.unit_count for patch in patches))
-        return rows.join(units, list(table.unit), "left_anti").selectExpr(*rows.columns)
-
-    def _write_patch(self, table: Table, rows: DataFrame, units: DataFrame | None) -> Patch:
+    def _read_layer(self, table: Table, layer: Layer, only: KeySet | None, exactly: bool) -> DataFrame:
+        paths, later_patches = layer
+        rows = self.spark.read.schema(table.stored_schema).parquet(*paths)
+        if only is None:
+            return self._units(table, later_patches).drop(rows) if later_patches else rows
+        if only.first and ("month", "date") in rows.dtypes:
+            rows = rows.where(f"month BETWEEN trunc(DATE '{only.first}', 'month') AND DATE '{only.last}'")
+        wanted = only.keep(rows) if exactly else only.narrow(rows)
+        return self._units(table, later_patches).join(wanted, "left_anti") if later_patches else wanted
+
+    def _union(
+        self, table: Table, layers: Sequence[Layer], only: KeySet | None = None, exactly: bool = True
+    ) -> DataFrame:
+        filled = (layer for layer in layers if layer[0])
+        parts = [self._read_layer(table, layer, only, exactly).selectExpr(*table.stored_types) for layer in filled]
+        if parts:
+            return reduce(DataFrame.union, parts)
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.stored_types.items())
+        return self.spark.sql(f"SELECT {nulls} WHERE false")
+
+    def _units(self, table: Table, patches: Sequence[Patch]) -> KeySet:
+        keys = self.spark.read.schema(table.unit_schema).parquet(*(patch.units for patch in patches))
+        dates = [patch.extent[end] for patch in patches for end in ("first", "last") if end in patch.extent]
+        count = sum(patch.extent["count"] for patch in patches)
+        return KeySet(keys, count, min(dates, default=None), max(dates, default=None))
+
+    def _write_units(self, table: Table, rows: DataFrame, path: str) -> tuple[DataFrame, dict[str, Any]]:
+        units = rows.selectExpr(*table.unit).distinct()
+        return write_and_measure(units, f"{path}/units", **KeySet.extent(table.unit))
+
+    def _write_patch(self, table: Table, rows: DataFrame, units: DataFrame | None) -> tuple[DataFrame, Patch]:
         path = self.new_path(table)
         if units is None and table.unit == table.key:
-            _, extent = write_and_measure(rows, path, count=F.count("*"))
-            return Patch(path, path, extent["count"])
+            stored, extent = write_and_measure(rows, path, **KeySet.extent(table.unit))
+            return stored, Patch(path, path, extent)
         stored = write_and_read(rows, f"{path}/rows")
-        touched = (stored if units is None else units).selectExpr(*table.unit).distinct()
-        _, extent = write_and_measure(touched, f"{path}/units", count=F.count("*"))
-        return Patch(f"{path}/rows", f"{path}/units", extent["count"])
+        _, extent = self._write_units(table, stored if units is None else units, path)
+        return stored, Patch(f"{path}/rows", f"{path}/units", extent)
 
     def _add_patch(self, table: Table, patch: Patch) -> None:
         patches = self._patches.setdefault(table.name, [])
-        if patch.unit_count:
+        if patch.extent["count"]:
             patches.append(patch)
         if len(patches) > MAX_PATCHES:
-            patches[:] = [self._write_patch(table, self.read_patched(table), self._units(table, patches))]
+            _, folded = self._write_patch(table, self.read_patched(table), self._units(table, patches).keys)
+            patches[:] = [folded]
+
+
+def open_tables(spark: SparkSession, folder: str) -> TableSource:
+    """The tables in a folder, whether that is a store or holds one ``<table>.parquet`` each."""
+    store = Store(spark, folder)
+    return store if store.version else TableFolder(spark, folder)
+
+
+def _layers(patches: Sequence[Patch]) -> list[Layer]:
+    return [([patch.rows], patches[index + 1 :]) for index, patch in enumerate(patches)]
 
 
 def _commit_file(version: int) -> str:

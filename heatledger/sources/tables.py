@@ -1,4 +1,4 @@
-"""Reading tables by their declared schemas, and the layout of tables that are organised by date."""
+"""Reading the input tables by their declared schemas."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from heatledger.settings import require
 
 
 def _shortcut(table: Table) -> property:
-    return property(lambda source: source.read(table), doc=f"The ``{table.name}`` table.")
+    return property(lambda source: source.read_input(table), doc=f"The ``{table.name}`` table.")
 
 
 class TableSource(ABC):
@@ -31,8 +31,8 @@ class TableSource(ABC):
     calendar = _shortcut(schemas.CALENDAR)
 
     @abstractmethod
-    def read(self, table: Table) -> DataFrame:
-        """The rows of a table, with its declared types."""
+    def read_input(self, table: Table) -> DataFrame:
+        """The rows of a table that must exist, with its declared types."""
 
 
 class TableFolder(TableSource):
@@ -43,6 +43,6 @@ class TableFolder(TableSource):
         self.spark = spark
         self.folder = folder
 
-    def read(self, table: Table) -> DataFrame:
+    def read_input(self, table: Table) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
         return rows.selectExpr(*table.columns)

@@ -8,41 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.codes import STATUS_THROTTLED
 from heatledger.operators.calls import call_failed
-from heatledger.operators.responses import local_readings, parse_responses, rejects
-from heatledger.operators.upsert import latest_per_key
-from heatledger.schemas import RESPONSE_QUARANTINE, Table
+from heatledger.operators.responses import local_readings, parse_responses, rejects, winning_readings
+from heatledger.operators.upsert import not_older
+from heatledger.plans.collection import decode_and_quarantine
+from heatledger.schemas import CALL_HEALTH, LOADED_RESPONSES, RESPONSE_QUARANTINE, RESPONSE_READINGS, STATION_READINGS
 from heatledger.sources.store import Store
-from heatledger.sources.workspace import cached
+from heatledger.sources.workspace import cached, side_by_side
 from heatledger.streaming.runner import start_job
 
-RESPONSE_READINGS = Table(
-    "response_readings",
-    "response_id bigint, station_id bigint, request_date date, element string, date_value date, "
-    "time_value string, value double",
-    key=("response_id", "element", "date_value", "time_value"),
-)
-LOADED_RESPONSES = Table(
-    "loaded_responses", "response_id bigint, station_id bigint, request_date date", key=("response_id",)
-)
-STATION_READINGS = Table(
-    "station_readings",
-    "station_id bigint, element string, date_value date, time_value string, value double, response_id bigint",
-    key=("station_id", "element", "date_value", "time_value"),
-    unit=("station_id", "date_value"),
-)
-CALL_HEALTH = Table(
-    "call_health",
-    "window_start timestamp_ntz, calls bigint, failures bigint, throttled bigint, failure_share double",
-    key=("window_start",),
-)
-
 
 def _archive_batch(store: Store, batch: DataFrame) -> None:
     unseen = batch.join(store.read(LOADED_RESPONSES), "response_id", "left_anti")
     with cached(parse_responses(unseen)) as parsed:
-        store.append(RESPONSE_READINGS, local_readings(parsed))
-        store.append_new(RESPONSE_QUARANTINE, rejects(parsed))
-        store.append(LOADED_RESPONSES, parsed.select(*LOADED_RESPONSES.columns))
+        side_by_side(
+            store.spark,
+            lambda: store.append(RESPONSE_READINGS, local_readings(parsed)),
+            lambda: store.append_new(RESPONSE_QUARANTINE, rejects(parsed)),
+            lambda: store.append(LOADED_RESPONSES, parsed.select(*LOADED_RESPONSES.columns)),
+        )
 
 
 def start_response_archive(store: Store, responses: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -54,11 +37,8 @@ def start_response_archive(store: Store, responses: DataFrame, every: str | None
 
 
 def _upsert_station_readings(store: Store, batch: DataFrame) -> None:
-    with cached(parse_responses(batch)) as parsed:
-        store.append_new(RESPONSE_QUARANTINE, rejects(parsed))
-        readings = local_readings(parsed).select(*STATION_READINGS.columns)
-        newest = latest_per_key(readings, STATION_READINGS.key, ["response_id"])
-        store.upsert(STATION_READINGS, newest, version=["response_id"], units=readings)
+    records = decode_and_quarantine(store, batch)
+    store.upsert(STATION_READINGS, winning_readings(records, "station_id"), not_older("response_id"), units=records)
 
 
 def start_station_readings(store: Store, responses: DataFrame, every: str | None = None) -> StreamingQuery:

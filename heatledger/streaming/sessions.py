@@ -13,20 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.clock import seconds_between, to_seconds
-from heatledger.schemas import Table
+from heatledger.schemas import SESSIONS
 from heatledger.sources.store import Store
 from heatledger.sources.workspace import materialize
 from heatledger.streaming.runner import start_job
 
 LONGEST_PAUSE = timedelta(hours=2)
 
-SESSIONS = Table(
-    "reporting_sessions",
-    "point_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, updates bigint, silent_seconds bigint",
-    key=("point_id", "started_at"),
-    unit=("point_id",),
-)
-
 
 def arrival_spans(arrivals: DataFrame) -> DataFrame:
     """One span per point and time slot. A slot is as long as the longest pause, so none holds a break."""

@@ -10,26 +10,19 @@ from heatledger.functions.clock import from_seconds, wall_seconds
 from heatledger.operators import aliases, degree_days
 from heatledger.operators.points import at_weather_site
 from heatledger.operators.updates import newest_updates, valid_updates
-from heatledger.plans.derived import degree_day_bases, degree_day_pairs, existing_alias_pairs
+from heatledger.operators.upsert import not_older
+from heatledger.plans.derived import degree_day_bases, degree_day_pairs, existing_alias_pairs, source_readings
 from heatledger.plans.trends import apply_updates
-from heatledger.schemas import DEGREE_DAY_HISTORY, POINT_DAY, READING_KEY, SERIES_DAY, Table
+from heatledger.schemas import ALIAS_READINGS, CURRENT_CONDITIONS, DEGREE_DAY_HISTORY, POINT_DAY
 from heatledger.sources.store import Store
-from heatledger.sources.workspace import materialize
+from heatledger.sources.workspace import materialize, side_by_side
 from heatledger.streaming.runner import start_job
 
-ALIAS_READINGS = Table(
-    "alias_readings",
-    "site_id bigint, point_id bigint, date_value date, time_value string, numeric_value double, "
-    "source_point_id bigint, update_id bigint",
-    key=READING_KEY,
-    unit=SERIES_DAY,
-)
-CURRENT_CONDITIONS = Table(
-    "current_conditions",
-    "site_id bigint, point_id bigint, local_time timestamp_ntz, numeric_value double, update_id bigint, "
-    "received_at timestamp_ntz",
-    key=("site_id", "point_id"),
-)
+
+def _touched_days(pairs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each pair with every date on which updates touch its ``source_point_id`` at the weather site."""
+    touched = at_weather_site(valid_updates(updates)).selectExpr("point_id AS source_point_id", "date_value")
+    return pairs.join(touched.distinct(), "source_point_id")
 
 
 def start_trend_upsert(store: Store, updates: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -43,14 +36,16 @@ def start_degree_days(store: Store, updates: DataFrame, every: str | None = None
     Each such day is recomputed from the merged readings, so a correction replaces the value it corrects.
     The catalog is read once, when the job starts.
     """
-    pairs, bases = degree_day_pairs(store), materialize(degree_day_bases(store), "bases")
+    pairs, bases = materialize(degree_day_pairs(store), "pairs"), materialize(degree_day_bases(store), "bases")
 
     def merge_and_recompute(latest: Store, batch: DataFrame) -> None:
-        apply_updates(latest, batch)
-        touched = at_weather_site(valid_updates(batch)).selectExpr("point_id AS source_point_id", "date_value")
-        affected = pairs.join(touched.distinct(), "source_point_id").select(*POINT_DAY).distinct()
-        days = pairs.join(affected, "point_id")
-        fresh = degree_days.degree_days_on(days, pairs, bases, latest.readings)
+        affected = _touched_days(pairs, batch).select(*POINT_DAY).distinct()
+        days, _ = side_by_side(
+            latest.spark,
+            lambda: materialize(pairs.join(affected, "point_id"), "affected-days"),
+            lambda: apply_updates(latest, batch),
+        )
+        fresh = degree_days.degree_days_on(days, bases, source_readings(latest, days))
         latest.rewrite(DEGREE_DAY_HISTORY, fresh.select(*DEGREE_DAY_HISTORY.columns))
 
     return start_job(store, "degree_days", updates, merge_and_recompute, every)
@@ -62,7 +57,7 @@ def start_alias_fanout(store: Store, updates: DataFrame, every: str | None = Non
 
     def copy(latest: Store, batch: DataFrame) -> None:
         copies = aliases.copy_readings(routes, newest_updates(batch), version=["update_id"])
-        latest.upsert(ALIAS_READINGS, copies, version=["source_point_id", "update_id"])
+        latest.upsert(ALIAS_READINGS, copies, not_older("source_point_id", "update_id"), _touched_days(routes, batch))
 
     return start_job(store, "alias_fanout", updates, copy, every)
 
