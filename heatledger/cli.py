@@ -37,6 +37,8 @@ JOBS = {
     "refresh-degree-days": lambda store, options: derived.refresh_degree_days(store, _settings(options)),
     "rebuild-degree-days": lambda store, _: derived.rebuild_degree_days(store),
     "propagate-aliases": lambda store, options: derived.propagate_aliases(store, _settings(options)),
+    "repair-aliases": lambda store, options: derived.repair_aliases(store, _settings(options)),
+    "repair-markers": lambda store, options: trends.repair_markers(store, _settings(options)),
     "repair-reference-points": lambda store, _: catalog.repair_reference_points(store),
     "merge-duplicate-points": lambda store, _: catalog.merge_duplicate_points(store),
     "compact": lambda store, _: [store.compact(table) for table in schemas.GROWING_TABLES if store.has(table)],
@@ -104,6 +106,12 @@ def _load_export(options: argparse.Namespace) -> None:
     store.commit()
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders of a store that its latest version does not need."""
+    for folder in _store(options).unused_folders():
+        print(folder)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them as Parquet."""
     query = all_queries()[options.name]
@@ -163,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--input", required=True, help="a folder of <table>.parquet, or a store")
     query.add_argument("--output", help="a new folder for the result")
 
+    command("unused", _unused, store)
     command("list", _list)
     return parser
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.codes import REQUEST_ELEMENTS, REQUEST_INCLUDE
 from heatledger.functions.clock import timestamp_literal
+from heatledger.functions.day_set import DaySet
 from heatledger.functions.evaluation import evaluate_once
 from heatledger.functions.text import plain_decimal
 from heatledger.operators.ordering import with_preceding_total
@@ -19,37 +22,9 @@ def in_window(rows: DataFrame, run: RunSettings) -> DataFrame:
     return rows.where(F.col("date_value").between(run.first_date, run.last_date))
 
 
-def window_dates(calendar: DataFrame, run: RunSettings) -> Column:
-    """The calendar's dates in the window as a sorted array constant, which the look-back keeps short."""
-    dates = sorted(day.isoformat() for (day,) in in_window(calendar, run).select("date_value").collect())
-    return F.expr(f"CAST(array({', '.join(map(repr, dates))}) AS array<date>)")
-
-
-def _bit_of(day: Column, run: RunSettings) -> tuple[Column, Column]:
-    """Which 64-bit word stands for a date, and which bit in it."""
-    offset = F.datediff(day, F.lit(run.first_date))
-    return F.shiftright(offset, 6), offset.bitwiseAND(63)
-
-
-def presence(run: RunSettings) -> Column:
-    """An aggregate that notes the window's dates that occur, as one bit each in an array of words.
-
-    However many readings a point has, it leaves each task as a single short row.
-    """
-    word, bit = _bit_of(F.col("date_value"), run)
-    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    words = max((run.last_date - run.first_date).days, 0) // 64 + 1
-    return F.array(*(F.bit_or(F.when(word == number, flag)) for number in range(words)))
-
-
-def absent_dates(dates: Column | str, present: Column | str, run: RunSettings) -> Column:
-    """Those of the window's ``dates`` that a :func:`presence` array lacks; all of them if it is null."""
-
-    def is_absent(day: Column) -> Column:
-        word, bit = _bit_of(day, run)
-        return ~F.getbit(F.get(present, word), bit).eqNullSafe(1)
-
-    return F.filter(dates, is_absent)
+def window_dates(calendar: DataFrame, run: RunSettings) -> list[date]:
+    """The calendar's dates in the window, in order. The look-back bounds their number."""
+    return sorted(day for (day,) in in_window(calendar, run).select("date_value").collect())
 
 
 def with_missing_dates(rows: DataFrame, calendar: DataFrame, readings: DataFrame, run: RunSettings) -> DataFrame:
@@ -58,9 +33,10 @@ def with_missing_dates(rows: DataFrame, calendar: DataFrame, readings: DataFrame
     A day is present as soon as the point has any reading on it at the weather site, even one without a
     value. A null point misses every day.
     """
-    present = in_window(at_weather_site(readings), run).groupBy("point_id").agg(presence(run).alias("present"))
-    missing = absent_dates(window_dates(calendar, run), "present", run)
-    return rows.join(present, "point_id", "left").select(*rows.columns, evaluate_once(missing_dates=missing))
+    days = DaySet(window_dates(calendar, run))
+    present = in_window(at_weather_site(readings), run).groupBy("point_id").agg(days.seen().alias("seen"))
+    missing = evaluate_once(missing_dates=days.absent("seen"))
+    return rows.join(present, "point_id", "left").select(*rows.columns, missing)
 
 
 def station_gaps(stations: DataFrame, calendar: DataFrame, readings: DataFrame, run: RunSettings) -> DataFrame:
@@ -73,7 +49,7 @@ def missing_days(gaps: DataFrame) -> DataFrame:
     return gaps.select("station_id", "point_id", F.explode("missing_dates").alias("date_value"))
 
 
-def date_ranges(dates: Column) -> Column:
+def _date_ranges(dates: Column) -> Column:
     """The maximal runs of consecutive days in a sorted array: ``first_date``, ``last_date`` and ``days``."""
     firsts = F.filter(dates, lambda day, index: ~F.get(dates, index - 1).eqNullSafe(F.date_sub(day, 1)))
     lasts = F.filter(dates, lambda day, index: ~F.get(dates, index + 1).eqNullSafe(F.date_add(day, 1)))
@@ -87,7 +63,7 @@ def date_ranges(dates: Column) -> Column:
 
 def outages(gaps: DataFrame, run: RunSettings) -> DataFrame:
     """Each station's runs of missing days; one that reaches the end of the window is ``ongoing``."""
-    ranges = gaps.select("station_id", F.inline(date_ranges(F.col("missing_dates"))))
+    ranges = gaps.select("station_id", F.inline(_date_ranges(F.col("missing_dates"))))
     return ranges.withColumn("ongoing", F.col("last_date") == run.last_date)
 
 

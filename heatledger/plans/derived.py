@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from heatledger.analytics.audits import alias_drift
 from heatledger.operators import aliases, degree_days
 from heatledger.operators.joins import KeySet, narrow_to_points
+from heatledger.operators.upsert import INSERT
 from heatledger.plans.catalog import create_alias_points
 from heatledger.plans.trends import upsert_readings
-from heatledger.schemas import DEGREE_DAY_HISTORY, READINGS
+from heatledger.schemas import DEGREE_DAY_HISTORY, POINT_DAY, READINGS
 from heatledger.settings import RunSettings
 from heatledger.sources.store import Store
 from heatledger.sources.tables import TableSource
@@ -64,6 +66,11 @@ def rebuild_degree_days(store: Store) -> DataFrame:
     return store.replace(DEGREE_DAY_HISTORY, degree_day_history(store).select(*DEGREE_DAY_HISTORY.columns))
 
 
+def _copy_days(store: Store, due: DataFrame, writer: str, run: RunSettings) -> DataFrame:
+    copies = aliases.copy_readings(due, source_readings(store, due))
+    return upsert_readings(store, copies.withColumnRenamed("source_point_id", "origin_id"), writer, run, days=due)
+
+
 def propagate_aliases(store: Store, run: RunSettings) -> DataFrame:
     """Create the absent alias points, copy all due days into alias points, and return the readings written.
 
@@ -72,6 +79,20 @@ def propagate_aliases(store: Store, run: RunSettings) -> DataFrame:
     sources = alias_sources(store)
     create_alias_points(store, sources)
     routes = materialize(aliases.routes(aliases.alias_pairs(sources, store.points)), "routes")
-    due = materialize(aliases.due_days(routes, store.markers), "due-days")
-    copies = aliases.copy_readings(due, source_readings(store, due))
-    return upsert_readings(store, copies.withColumnRenamed("source_point_id", "origin_id"), "alias", run, days=due)
+    return _copy_days(store, materialize(aliases.due_days(routes, store.markers), "due-days"), "alias", run)
+
+
+def repair_aliases(store: Store, run: RunSettings) -> DataFrame:
+    """Copy again every day on which an alias point lacks or contradicts a reading of its sources.
+
+    Markers play no role, so this mends what the nightly run cannot see. Readings that only the alias point
+    has are left alone.
+
+    Returns:
+        The readings that were inserted or got another number.
+    """
+    routes = aliases.routes(existing_alias_pairs(store))
+    drifted = alias_drift(routes, store.readings).where("missing + different > 0").select(*POINT_DAY)
+    due = materialize(routes.join(drifted, "point_id"), "drifted-days")
+    written = _copy_days(store, due, "alias_repair", run)
+    return written.where(f"action = '{INSERT}' OR numeric_value IS DISTINCT FROM old_value")

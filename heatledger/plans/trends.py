@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.analytics.audits import marker_findings
 from heatledger.functions.clock import timestamp_literal
 from heatledger.operators.updates import invalid_updates, newest_updates, update_markers, valid_updates
 from heatledger.operators.upsert import INSERT, UPDATE, not_older, written_rows
@@ -64,3 +65,12 @@ def advance_markers(store: Store, updates: DataFrame) -> DataFrame:
     merged = store.upsert(MARKERS, update_markers(updates), not_older("new_records"))
     action = F.when(F.col("action") == INSERT, INSERT).otherwise(UPDATE)
     return merged.select(*MARKERS.key, F.col("old_value").alias("old_marker"), "new_records", action.alias("action"))
+
+
+def repair_markers(store: Store, run: RunSettings) -> DataFrame:
+    """Mark with the run time, and return, the days that have readings but no usable marker.
+
+    The next night then carries these days into degree-day and alias points.
+    """
+    unmarked = marker_findings(store.markers, store.readings).where(F.col("readings") > 0)
+    return store.rewrite(MARKERS, unmarked.withColumn("new_records", F.lit(run.marker).cast("bigint")))

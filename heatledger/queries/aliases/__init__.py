@@ -53,3 +53,11 @@ def reconcile_alias_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an alias point has drifted from its sources, whatever the markers say."""
     tables = open_tables(spark, data_dir)
     return alias_drift(aliases.routes(derived.existing_alias_pairs(tables)), tables.readings)
+
+
+def repair_alias_values(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
+    """Mend the readings that existing alias points lack or hold wrongly, and show each with its old value."""
+    store = new_store(spark, data_dir, ALIASES, BUILDINGS, STATIONS, POINTS, READINGS)
+    mended = derived.repair_aliases(store, run)
+    store.commit()
+    return mended.select(*READINGS.columns, "action", "old_value")

@@ -72,7 +72,8 @@ def nightly_collection_restart(spark: SparkSession, data_dir: str, run: RunSetti
     """Rehearse recovery: abandon the night twice, resume it, and total the final trend table by day.
 
     The first attempt ends after committing the collected readings, the second with alias values written
-    but not committed. Each attempt knows only what the store tells it.
+    but not committed. The third completes the night, and a fourth finds nothing left to do. Each attempt
+    knows only what the store tells it.
     """
     folder = new_folder(spark, "store")
     NightlyRun.open(spark, run, data_dir, folder).advance()
@@ -81,6 +82,7 @@ def nightly_collection_restart(spark: SparkSession, data_dir: str, run: RunSetti
     second_attempt.advance()
     second_attempt.write_next_stage()
 
+    _finish(NightlyRun.open(spark, run, data_dir, folder))
     _finish(NightlyRun.open(spark, run, data_dir, folder))
     totals = {
         "readings": F.count("*"),

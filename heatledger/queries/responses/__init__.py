@@ -42,10 +42,14 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_response_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the responses as JSON files, load that folder, and count what was stored for each response."""
+    """Land the responses as JSON files, load that folder, and count what was stored for each response.
+
+    The folder is loaded a second time to pick up anything that landed meanwhile; known files are skipped.
+    """
     folder, store = new_folder(spark, "landing"), new_store(spark, data_dir)
     land_responses(open_tables(spark, data_dir).responses, folder)
-    start_response_archive(store, landed_stream(spark, folder, RESPONSES, "json")).awaitTermination()
+    for _ in range(2):
+        start_response_archive(store, landed_stream(spark, folder, RESPONSES, "json")).awaitTermination()
 
     loaded = store.reopen()
     readings = loaded.read(RESPONSE_READINGS).groupBy("response_id").agg(

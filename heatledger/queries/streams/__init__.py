@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def stream_trend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degree days of every day whose temperatures the stream of updates has changed."""
     catalog = (schemas.DEGREE_DAY_POINTS, STATIONS, POINTS, schemas.METADATA)
-    store = _drain(spark, data_dir, updates.start_degree_days, UPDATES, READINGS, *catalog)
+    store = _drain(spark, data_dir, partial(updates.start_degree_days, fill_points=False), UPDATES, READINGS, *catalog)
     return store.read(schemas.DEGREE_DAY_HISTORY).drop("base")
 
 

@@ -5,10 +5,8 @@ from __future__ import annotations
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heatledger.analytics import series
-from heatledger.functions.clock import month_start
 from heatledger.operators.upsert import written_rows
 from heatledger.plans import catalog, transfer, trends
 from heatledger.queries.defaults import RUN, new_store
@@ -44,6 +42,14 @@ def refresh_point_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return advanced
 
 
+def repair_change_markers(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
+    """Give a marker to the days that lack one, so that they reach their derived points at last."""
+    store = new_store(spark, data_dir, MARKERS, READINGS)
+    marked = trends.repair_markers(store, run)
+    store.commit()
+    return marked
+
+
 def merge_duplicate_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold weather points that exist twice into one, and show what became of their readings."""
     store = new_store(spark, data_dir, POINTS, READINGS, STATIONS)
@@ -59,23 +65,16 @@ def load_trend_export(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, data_dir)
     transfer.load_export(store, folder, expected_rows=source.count())
     store.commit()
+    return series.control_totals(store.readings)
 
-    text = F.col("rd_value")
-    totals = {
-        "readings": F.count("*"),
-        "points": F.lit(1),
-        "null_texts": F.count_if(text.isNull()),
-        "empty_texts": F.count_if(text == ""),
-        "null_values": F.count_if(F.col("numeric_value").isNull()),
-        "text_length": F.sum(F.coalesce(F.length(text), F.lit(0))),
-        "value_sum": F.sum("numeric_value"),
-    }
-    return (
-        store.readings.groupBy(month_start().alias("month"), "point_id")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .groupBy("month")
-        .agg(*(F.sum(name).alias(name) for name in totals))
-    )
+
+def compact_trend_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the waiting updates, rewrite the trend table as one folder by month, and give control totals."""
+    store = new_store(spark, data_dir, UPDATES, READINGS)
+    trends.apply_updates(store, store.updates)
+    store.compact(READINGS)
+    store.commit()
+    return series.control_totals(store.readings)
 
 
 def database_trend_sync(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

@@ -28,6 +28,10 @@ class Files:
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._path(name))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full addresses of the matches of a glob pattern."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
+
     def last_match(self, pattern: str) -> str | None:
         """The file name that sorts last among the matches of a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

@@ -117,6 +117,18 @@ class Store(TableSource):
         """The current rows of just those units that were rewritten since the table was last compacted."""
         return self._union(table, _layers(self._patches.get(table.name, [])))
 
+    def units_ever_held(self, table: Table) -> DataFrame:
+        """The unit columns of all rows, with repeats and superseded rows, which saves :meth:`read` its joins."""
+        bases, patches = self._bases.get(table.name, []), self._patches.get(table.name, [])
+        layers = [(bases[:1], ()), (bases[1:], ()), ([patch.units for patch in patches], ())]
+        return self._union(table, layers).select(*(table.unit or table.columns))
+
+    def unused_folders(self) -> list[str]:
+        """Folders that this version does not need. They may be deleted while no job reads or writes."""
+        used = {path for paths in self._bases.values() for path in paths}
+        used |= {patch.rows.removesuffix("/rows") for patches in self._patches.values() for patch in patches}
+        return [path for path in self._files.matches("[^_]*/*") if path not in used]
+
     def new_path(self, table: Table) -> str:
         """An unused folder for files of a table."""
         return f"{self.root}/{table.name}/{uuid.uuid4().hex}"
@@ -135,12 +147,12 @@ class Store(TableSource):
     def replace_by_month(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, in one folder per month and sorted by date within each file.
 
-        Rebalancing lets Spark split a heavy month over many tasks and give a light one a single file.
+        Rebalancing lets Spark split a heavy date over many tasks and pack light ones into one file.
         """
         path = self.new_path(table)
         (
             rows.withColumn("month", month_start())
-            .hint("rebalance", "month")
+            .hint("rebalance", "date_value")
             .sortWithinPartitions("month", "date_value", *(name for name in table.key if name != "date_value"))
             .write.partitionBy("month")
             .parquet(path)

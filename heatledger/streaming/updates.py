@@ -13,7 +13,7 @@ from heatledger.operators.updates import newest_updates, valid_updates
 from heatledger.operators.upsert import not_older
 from heatledger.plans.derived import degree_day_bases, degree_day_pairs, existing_alias_pairs, source_readings
 from heatledger.plans.trends import apply_updates
-from heatledger.schemas import ALIAS_READINGS, CURRENT_CONDITIONS, DEGREE_DAY_HISTORY, POINT_DAY
+from heatledger.schemas import ALIAS_READINGS, CURRENT_CONDITIONS, DEGREE_DAY_HISTORY, POINT_DAY, READINGS
 from heatledger.sources.store import Store
 from heatledger.sources.workspace import materialize, side_by_side
 from heatledger.streaming.runner import start_job
@@ -30,11 +30,16 @@ def start_trend_upsert(store: Store, updates: DataFrame, every: str | None = Non
     return start_job(store, "trend_upsert", updates, apply_updates, every)
 
 
-def start_degree_days(store: Store, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_degree_days(
+    store: Store, updates: DataFrame, every: str | None = None, fill_points: bool = True
+) -> StreamingQuery:
     """Merge updates into the trend table and, in the same commit, redo the degree days that they affect.
 
     Each such day is recomputed from the merged readings, so a correction replaces the value it corrects.
     The catalog is read once, when the job starts.
+
+    Args:
+        fill_points: Whether to upsert the figures into the degree-day points too, not only the history.
     """
     pairs, bases = materialize(degree_day_pairs(store), "pairs"), materialize(degree_day_bases(store), "bases")
 
@@ -46,7 +51,9 @@ def start_degree_days(store: Store, updates: DataFrame, every: str | None = None
             lambda: apply_updates(latest, batch),
         )
         fresh = degree_days.degree_days_on(days, bases, source_readings(latest, days))
-        latest.rewrite(DEGREE_DAY_HISTORY, fresh.select(*DEGREE_DAY_HISTORY.columns))
+        stored = latest.rewrite(DEGREE_DAY_HISTORY, fresh)
+        if fill_points:
+            latest.upsert(READINGS, degree_days.as_readings(stored).withColumn("written_by", F.lit("stream")))
 
     return start_job(store, "degree_days", updates, merge_and_recompute, every)
 

@@ -92,6 +92,8 @@ def test_a_compacted_table_stands_alone_and_is_pruned_by_month(spark, store_of):
     assert stored(store) == rows
 
     files = store.readings.inputFiles()
+    (folded_patch,) = store.unused_folders()
+    assert not any(Path(folded_patch).name in name for name in files)
     assert len(files) == 3 and all("-store/trend_readings/" in name for name in files)
     # Deliberately corrupted, so that opening January's file would fail the read.
     Path(next(name for name in files if "month=2024-01-01" in name).removeprefix("file://")).write_text("broken")

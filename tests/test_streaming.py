@@ -11,15 +11,21 @@ from heatledger.sources.landing import land_responses, landed_stream
 from heatledger.streaming.responses import start_call_health, start_response_archive
 from heatledger.streaming.runner import commit_batch
 from heatledger.streaming.sessions import start_reporting_sessions
-from heatledger.streaming.updates import start_trend_upsert
-from tests.rows import arrow_table, body, frame, hour, reading, response, tuples, update
+from heatledger.streaming.updates import start_degree_days, start_trend_upsert
+from tests.rows import DAY, arrow_table, body, frame, hour, point, reading, response, station, tuples, update
 
 NOON = datetime(2024, 4, 14, 12)
 
 
 @pytest.fixture
 def store(store_of):
-    return store_of(trend_readings=[reading(1, 0.0)])
+    return store_of(
+        trend_readings=[reading(1, 0.0)],
+        weather_stations=[station(1, "KAAA", 1)],
+        points=[point(2, "heating", 621, site=7)],
+        degree_day_points=[(2, 1)],
+        point_metadata=[(2, 624, "65")],
+    )
 
 
 @pytest.fixture
@@ -66,6 +72,13 @@ def test_calls_count_once_across_a_crash_and_redeliveries(store, deliver):
     ]
 
 
+def test_a_correction_replaces_its_value_in_the_degree_days(deliver):
+    deliver(start_degree_days, UPDATES, [update(1, reading(1, 120.0, at="12:00:00"))])
+    final = deliver(start_degree_days, UPDATES, [update(2, reading(1, 20.0, at="12:00:00"))])
+    assert tuples(final.read(schemas.DEGREE_DAY_HISTORY)) == [(2, DAY, 2, 10.0, 65.0, 55.0)]
+    assert tuples(final.readings.where("point_id = 2"), *READINGS.columns) == [reading(2, 55.0, site=7)]
+
+
 def test_a_late_row_joins_two_sessions(deliver):
     arrivals = [update(hours, reading(1, 1.0), NOON + timedelta(hours=hours)) for hours in (0, 4, 2)]
     apart = deliver(start_reporting_sessions, UPDATES, arrivals[:2])
