@@ -73,7 +73,7 @@ def marker_findings(markers: DataFrame, readings: DataFrame) -> DataFrame:
     return (
         readings.groupBy(*POINT_DAY)
         .agg(F.count("*").alias("readings"))
-        .join(markers.withColumn("listed", F.lit(True)), list(POINT_DAY), "full_outer")
+        .join(markers.withColumn("listed", F.lit(True)).hint("merge"), list(POINT_DAY), "full_outer")
         .fillna(0, ["readings"])
         .select(*POINT_DAY, finding.alias("finding"), "readings", "new_records")
         .where(F.col("finding").isNotNull())

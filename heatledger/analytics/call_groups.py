@@ -46,7 +46,7 @@ def _nearby_pairs(boxes: DataFrame) -> DataFrame:
     target = F.struct(*((F.col(f"a_box.cube.{axis}") + F.col("offset")[i]).alias(axis) for i, axis in enumerate(AXES)))
     return (
         boxes.select(F.col("box").alias("a_box"), offsets.alias("offset"))
-        .join(boxes.toDF("b_box"), target == F.col("b_box.cube"))
+        .join(boxes.toDF("b_box").hint("merge"), target == F.col("b_box.cube"))
         .selectExpr("a_box.id AS a", "b_box.id AS b", "a_box", "b_box")
     )
 

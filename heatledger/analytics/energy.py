@@ -81,7 +81,10 @@ def meter_readings_with_temperature(
 
 
 def sensor_bias(points: DataFrame, aliases: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
-    """How each building's own outdoor sensor differs from its station, over the clock hours both have."""
+    """How each building's own outdoor sensor differs from its station, over the clock hours both have.
+
+    The exact median holds one number per hour of a sensor's life, however fast the sensor logs.
+    """
     own = points.where((F.col("point_class") == TEMPERATURE_CLASS) & ~F.col("point_type").eqNullSafe(ALIAS_TYPE))
     assigned = own.select("point_id", "building_id").join(building_stations(aliases, stations), "building_id")
     sensors = materialize(assigned, "sensors")

@@ -3,6 +3,8 @@
 The search is exact but never pairs all stations of an area. It uses nested grids whose cells halve from
 level to level: a place first learns from the smallest well-filled cell around it how far it has to look
 at most, and then looks only at the few cells of that size.
+
+Joins on cells are pinned to sort-merge, because Spark's size estimates ignore the copy made for each level.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ def _search_radii(places: DataFrame, gridded: DataFrame, needed: int, reach: flo
     far_corner = length(F.expr(f"greatest({axis} - low_{axis}, high_{axis} - {axis})") for axis in AXES)
     return (
         _on_all_levels(places, reach)
-        .join(filled_cells, list(_CELL), "left")
+        .join(filled_cells.hint("merge"), list(_CELL), "left")
         .groupBy(*AXES)
         .agg(F.least(F.min(far_corner) + _SLACK_KM, F.lit(reach)).alias("radius"))
     )
@@ -77,7 +79,7 @@ def nearest_stations(stations: DataFrame, count: int = 3, within_km: float = 50.
     chord = length(F.col(axis) - F.col(f"other_{axis}") for axis in AXES)
     in_range = (
         _cells_to_search(_search_radii(located.select(*AXES).distinct(), gridded, needed, reach), reach)
-        .join(others, list(_CELL))
+        .join(others.hint("merge"), list(_CELL))
         .where(chord <= F.col("radius"))
         .select(*AXES, "neighbour_id", arc_of(chord).alias("distance_km"))
         .where(F.col("distance_km") <= within_km)

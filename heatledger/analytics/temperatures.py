@@ -123,7 +123,7 @@ def bin_hours(stations: DataFrame, readings: DataFrame, width: int = 5) -> DataF
         .groupBy(
             "point_id",
             F.year("date_value").alias("year"),
-            (F.floor(F.col("temp") / width) * width).alias("bin_low"),
+            F.try_multiply(F.floor(F.col("temp") / width), F.lit(width)).alias("bin_low"),
         )
         .agg(F.count("*").alias("hours"))
         .withColumn("share_at_or_below", share)

@@ -41,7 +41,6 @@ JOBS = {
     "repair-markers": lambda store, options: trends.repair_markers(store, _settings(options)),
     "repair-reference-points": lambda store, _: catalog.repair_reference_points(store),
     "merge-duplicate-points": lambda store, _: catalog.merge_duplicate_points(store),
-    "compact": lambda store, _: [store.compact(table) for table in schemas.GROWING_TABLES if store.has(table)],
 }
 STREAMS = {
     "response-archive": (schemas.RESPONSES, responses.start_response_archive),
@@ -106,6 +105,16 @@ def _load_export(options: argparse.Namespace) -> None:
     store.commit()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite tables of a store into one folder each."""
+    store = _store(options)
+    tables = [table for table in schemas.GROWING_TABLES if table.name in options.tables]
+    store.require(*tables)
+    for table in tables:
+        store.compact(table)
+    store.commit()
+
+
 def _unused(options: argparse.Namespace) -> None:
     """List the folders of a store that its latest version does not need."""
     for folder in _store(options).unused_folders():
@@ -171,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--input", required=True, help="a folder of <table>.parquet, or a store")
     query.add_argument("--output", help="a new folder for the result")
 
+    growing = [table.name for table in schemas.GROWING_TABLES]
+    command("compact", _compact, store).add_argument("tables", nargs="+", choices=growing)
     command("unused", _unused, store)
     command("list", _list)
     return parser

@@ -27,6 +27,9 @@ CLIMATE_CENTRES = Table(
 # Once no centre moves further than this, no profile is nearer to another centre by more than twice as much.
 _SETTLED = 0.0004
 
+# The mean of many equal profiles may miss them by this much.
+_NOISE = 1e-7
+
 
 def monthly_profiles(daily_means: DataFrame) -> DataFrame:
     """Per point with all twelve months among one year's ``daily_means``, each month's mean of them."""
@@ -84,7 +87,7 @@ def cluster_profiles(profiles: DataFrame, count: int = 6) -> DataFrame:
         assigned = _assign(profiles, centres)
         clusters = _summarise(assigned)
         moved = max(math.dist(cluster.centre, centres[cluster.nearest - 1]) for cluster in clusters)
-        misfits = sorted((cluster.misfit for cluster in clusters if cluster.misfit.distance > 0), reverse=True)
+        misfits = sorted((cluster.misfit for cluster in clusters if cluster.misfit.distance > _NOISE), reverse=True)
         new_centres = [misfit.profile for misfit in misfits[: count - len(clusters)]]
         centres = [cluster.centre for cluster in clusters] + new_centres
         if moved <= _SETTLED and not new_centres:

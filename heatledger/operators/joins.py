@@ -51,11 +51,11 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "
     return salted.join(copies.hint("merge"), [*on, "date_lane"], how).drop("date_lane")
 
 
-def join_points(rows: DataFrame, points: DataFrame, how: str = "inner") -> DataFrame:
-    """Join dated rows with a lookup on ``point_id`` without sending a busy point to a single task."""
+def join_points(rows: DataFrame, points: DataFrame, how: str = "inner", on: str = "point_id") -> DataFrame:
+    """Join dated rows with a lookup by point without sending a busy point to a single task."""
     if fits_broadcast(points):
-        return rows.join(F.broadcast(points), "point_id", how)
-    return _salted_join(rows, points, ["point_id"], how)
+        return rows.join(F.broadcast(points), on, how)
+    return _salted_join(rows, points, [on], how)
 
 
 def fan_out(rows: DataFrame, targets: DataFrame) -> DataFrame:

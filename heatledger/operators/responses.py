@@ -48,9 +48,9 @@ def _with_decoded_body(responses: DataFrame) -> DataFrame:
 
     Nearly all bodies fit the declared schema and are parsed once. The rest are taken apart record by
     record, so that one value of a wrong type spoils nothing else. Spark's JSON readers stop after the
-    first value; putting the body in brackets makes them notice anything that trails it.
+    first value, so the body is read as the first of exactly two items, which exposes any trailing text.
     """
-    bracketed = F.when(~call_failed(), F.concat(F.lit("["), "body", F.lit("]")))
+    bracketed = F.when(~call_failed(), F.concat(F.lit("["), "body", F.lit(",{}]")))
     typed = F.from_json(
         F.concat(F.lit('{"bodies":'), bracketed, F.lit("}")),
         f"bodies array<{_BODY_SCHEMA}>, mismatch string",
@@ -63,7 +63,7 @@ def _with_decoded_body(responses: DataFrame) -> DataFrame:
     return responses.select("*", evaluate_once(typed=typed)).select(
         *responses.columns,
         evaluate_once(
-            is_object=values.eqNullSafe(1) & F.col("body").rlike(r"\A\s*\{"),
+            is_object=values.eqNullSafe(2) & F.col("body").rlike(r"\A\s*\{"),
             timezone=F.when(fits, body["timezone"]).otherwise(F.get_json_object("body", "$.timezone")),
             hours=F.when(fits, F.get(body["days"], 0)["hours"]).otherwise(records),
         ),

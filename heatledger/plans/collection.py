@@ -40,12 +40,12 @@ def fetch_missing_days(
         metered: Whether to keep to the run's call allowance and leave the other days to later runs.
     """
     require(service=service, access_key=access_key)
-    planned = service.prepare(gaps.requests(find_gaps(store, run)))
-    if metered:
-        planned = gaps.within_allowance(planned, run.calls_per_run)
     newest = store.read(RESPONSES).select(F.coalesce(F.max("response_id"), F.lit(0))).scalar()
-    numbered = with_new_ids(planned, "response_id", calls.STATION_DAY, newest)
-    return store.append(RESPONSES, call_service(numbered, service, access_key))
+    numbered = with_new_ids(gaps.requests(find_gaps(store, run)), "response_id", calls.STATION_DAY, newest)
+    planned = service.prepare(numbered)
+    if metered:
+        planned = gaps.within_allowance(planned, run.calls_per_run // service.attempts)
+    return store.append(RESPONSES, call_service(planned, service, access_key))
 
 
 def logged_calls(store: Store, run: RunSettings) -> DataFrame:

@@ -18,24 +18,16 @@ from heatledger.sources.workspace import materialize
 
 
 def degree_day_pairs(tables: TableSource) -> DataFrame:
-    """The degree-day points with their enabled stations."""
-    return degree_days.dependencies(tables.degree_day_points, tables.stations, tables.points)
-
-
-def degree_day_bases(tables: TableSource) -> DataFrame:
-    """The base temperature of every degree-day point."""
-    return degree_days.base_temperatures(tables.degree_day_points, tables.metadata)
-
-
-def stale_degree_days(tables: TableSource) -> DataFrame:
-    """The days on which a degree-day point is behind one of its stations."""
-    return degree_days.stale_days(materialize(degree_day_pairs(tables), "pairs"), tables.markers)
+    """The degree-day points with their bases and enabled stations, computed once for several joins."""
+    pairs = degree_days.dependencies(tables.degree_day_points, tables.stations, tables.points)
+    return materialize(degree_days.with_bases(pairs, tables.metadata), "degree-day-pairs")
 
 
 def degree_day_history(tables: TableSource) -> DataFrame:
     """The degree days that all readings give, whatever the markers say."""
-    readings = narrow_to_points(tables.readings, tables.stations)
-    return degree_days.all_degree_days(degree_day_pairs(tables), degree_day_bases(tables), readings)
+    pairs = degree_day_pairs(tables)
+    readings = narrow_to_points(tables.readings, pairs.selectExpr("source_point_id AS point_id"))
+    return degree_days.all_degree_days(pairs, readings)
 
 
 def alias_sources(tables: TableSource) -> DataFrame:
@@ -56,8 +48,8 @@ def source_readings(store: Store, days: DataFrame) -> DataFrame:
 
 def refresh_degree_days(store: Store, run: RunSettings) -> DataFrame:
     """Recompute the stale degree days, upsert their numbers and return the readings written."""
-    stale = materialize(stale_degree_days(store), "stale-days")
-    fresh = degree_days.degree_days_on(stale, degree_day_bases(store), source_readings(store, stale))
+    stale = materialize(degree_days.stale_days(degree_day_pairs(store), store.markers), "stale-days")
+    fresh = degree_days.degree_days_on(stale, source_readings(store, stale))
     return upsert_readings(store, degree_days.as_readings(fresh), "degree_days", run, stale.dropna(subset="site_id"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.analytics import audits, temperatures
+from heatledger.operators import degree_days
 from heatledger.plans import derived
 from heatledger.queries.defaults import RUN, new_store
 from heatledger.schemas import DEGREE_DAY_POINTS, MARKERS, METADATA, POINTS, READINGS, STATIONS
@@ -15,12 +16,15 @@ from heatledger.sources.workspace import materialize
 
 def base_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each degree-day point's base temperature, read out of hand-typed metadata."""
-    return derived.degree_day_bases(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return degree_days.base_temperatures(tables.degree_day_points, tables.metadata)
 
 
 def stale_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose degree days are older than their station's readings."""
-    stale = derived.stale_degree_days(open_tables(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    pairs = degree_days.dependencies(tables.degree_day_points, tables.stations, tables.points)
+    stale = degree_days.stale_days(materialize(pairs, "degree-day-pairs"), tables.markers)
     return stale.select("point_id", "station_id", "date_value", "source_marker", "target_marker")
 
 

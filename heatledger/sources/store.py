@@ -31,7 +31,7 @@ from heatledger.sources.files import Files
 from heatledger.sources.tables import TableFolder, TableSource
 from heatledger.sources.workspace import write_and_measure, write_and_read
 
-# Each patch costs readers one join, so more than this many are folded into one.
+# Each patch costs readers one join, so beyond this many the newest are folded into one.
 MAX_PATCHES = 8
 
 
@@ -114,7 +114,7 @@ class Store(TableSource):
         return self.read(table)
 
     def read_patched(self, table: Table) -> DataFrame:
-        """The current rows of just those units that were rewritten since the table was last compacted."""
+        """The current rows of just those units that were rewritten since the table was last replaced."""
         return self._union(table, _layers(self._patches.get(table.name, [])))
 
     def units_ever_held(self, table: Table) -> DataFrame:
@@ -124,10 +124,10 @@ class Store(TableSource):
         return self._union(table, layers).select(*(table.unit or table.columns))
 
     def unused_folders(self) -> list[str]:
-        """Folders that this version does not need. They may be deleted while no job reads or writes."""
+        """The store's own folders that this version does not need. Running jobs and stores over it may."""
         used = {path for paths in self._bases.values() for path in paths}
         used |= {patch.rows.removesuffix("/rows") for patches in self._patches.values() for patch in patches}
-        return [path for path in self._files.matches("[^_]*/*") if path not in used]
+        return [path for path in self._files.matches("*/" + "[0-9a-f]" * 32) if path not in used]
 
     def new_path(self, table: Table) -> str:
         """An unused folder for files of a table."""
@@ -265,8 +265,9 @@ class Store(TableSource):
         if patch.extent["count"]:
             patches.append(patch)
         if len(patches) > MAX_PATCHES:
-            _, folded = self._write_patch(table, self.read_patched(table), self._units(table, patches).keys)
-            patches[:] = [folded]
+            newest = patches[_fold_start([patch.extent["count"] for patch in patches]) :]
+            _, folded = self._write_patch(table, self._union(table, _layers(newest)), self._units(table, newest).keys)
+            patches[-len(newest) :] = [folded]
 
 
 def open_tables(spark: SparkSession, folder: str) -> TableSource:
@@ -279,5 +280,13 @@ def _layers(patches: Sequence[Patch]) -> list[Layer]:
     return [([patch.rows], patches[index + 1 :]) for index, patch in enumerate(patches)]
 
 
+def _fold_start(sizes: Sequence[int]) -> int:
+    """From where to fold patches: the newest two, and older ones unless they dwarf all that follows them."""
+    start = len(sizes) - 2
+    while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+        start -= 1
+    return start
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"

@@ -11,7 +11,7 @@ from heatledger.operators import aliases, degree_days
 from heatledger.operators.points import at_weather_site
 from heatledger.operators.updates import newest_updates, valid_updates
 from heatledger.operators.upsert import not_older
-from heatledger.plans.derived import degree_day_bases, degree_day_pairs, existing_alias_pairs, source_readings
+from heatledger.plans.derived import degree_day_pairs, existing_alias_pairs, source_readings
 from heatledger.plans.trends import apply_updates
 from heatledger.schemas import ALIAS_READINGS, CURRENT_CONDITIONS, DEGREE_DAY_HISTORY, POINT_DAY, READINGS
 from heatledger.sources.store import Store
@@ -41,7 +41,7 @@ def start_degree_days(
     Args:
         fill_points: Whether to upsert the figures into the degree-day points too, not only the history.
     """
-    pairs, bases = materialize(degree_day_pairs(store), "pairs"), materialize(degree_day_bases(store), "bases")
+    pairs = degree_day_pairs(store)
 
     def merge_and_recompute(latest: Store, batch: DataFrame) -> None:
         affected = _touched_days(pairs, batch).select(*POINT_DAY).distinct()
@@ -50,7 +50,7 @@ def start_degree_days(
             lambda: materialize(pairs.join(affected, "point_id"), "affected-days"),
             lambda: apply_updates(latest, batch),
         )
-        fresh = degree_days.degree_days_on(days, bases, source_readings(latest, days))
+        fresh = degree_days.degree_days_on(days, source_readings(latest, days))
         stored = latest.rewrite(DEGREE_DAY_HISTORY, fresh)
         if fill_points:
             latest.upsert(READINGS, degree_days.as_readings(stored).withColumn("written_by", F.lit("stream")))

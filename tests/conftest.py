@@ -23,6 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Tiny jobs finish sooner without the optimising compiler and without call-site tracking.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")

@@ -78,7 +78,8 @@ def _weather(random: Random) -> list[tuple]:
             hours = random.randint(20, 70)
             values = random.choices([None, 0.0, 50.0, 51.5, 400.0, 1000.0], [1, 5, 20, 20, 1, 1], k=hours)
             rows += series(point_id, recent, timedelta(hours=1), values, site)
-    return rows
+    dew_on_a_day_without_anything_else = reading(103, 40.0, day(7))
+    return [*rows, dew_on_a_day_without_anything_else]
 
 
 def _meters(random: Random) -> list[tuple]:
@@ -143,6 +144,7 @@ def _broken_bodies(epoch: int) -> list[str | None]:
         good[:-9],
         f"{good} trailing",
         f"{good},{good}",
+        good + "]}",
         f"[{good}]",
         good.replace('"', "'"),
         "{}",

@@ -28,7 +28,8 @@ def test_jobs_streams_and_queries_share_a_store(spark, folder_of, tmp_path):
     root, landing, output = (str(tmp_path / name) for name in ("store", "landing", "means"))
     pq.write_to_dataset(arrow_table(UPDATES, [update(2, reading(1, 6.0, at="02:00:00"))]), landing)
 
-    assert main(["job", "apply-updates", "advance-markers", "compact", "--input", folder, "--store", root]) == 0
+    assert main(["job", "apply-updates", "advance-markers", "--input", folder, "--store", root]) == 0
+    assert main(["compact", "trend_readings", "update_quarantine", "--store", root]) == 0
     assert main(["stream", "trend-upsert", "--landing", landing, "--store", root]) == 0
     assert main(["query", "daily_point_means", "--input", root, "--output", output]) == 0
     assert tuples(spark.read.parquet(output), "readings", "mean_value") == [(3, 3.0)]

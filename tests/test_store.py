@@ -77,8 +77,8 @@ def test_many_upserts_equal_a_dictionary(spark, store_of, monkeypatch, broadcast
     model = batch(range(6), range(8))
     store = store_of(trend_readings=list(model.values()))
     with configured(spark, {BROADCAST_ROWS_SETTING: str(broadcast_rows)}):
-        for step in range(4):
-            changes = batch(range(3), range(step, step + 3))
+        for points, days in [(range(3), range(6)), ([0], [5]), ([1], [5]), (range(3), range(4, 9))]:
+            changes = batch(points, days)
             store.upsert(READINGS, frame(spark, READINGS, changes.values()))
             model |= changes
         assert stored(store) == sorted(model.values())
