@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heatledger.codes import LINK_LENGTH
 from heatledger.operators.aliases import copy_readings
 from heatledger.operators.degree_days import DAILY_TIME
-from heatledger.operators.joins import join_points, narrow_to_points
+from heatledger.operators.joins import join_points, narrow_to_points, salted_join
 from heatledger.operators.points import duplicate_points
 from heatledger.schemas import POINT_DAY, READING_ORDER
 
@@ -53,7 +53,7 @@ def catalog_findings(
     shared_links = stations.groupBy(link).count().where(F.col("count") > 1)
     subjects = {
         "bad_link": stations.where(~F.length(link).eqNullSafe(LINK_LENGTH)).select("station_id"),
-        "shared_link": stations.join(shared_links, "link", "left_semi").select("station_id"),
+        "shared_link": salted_join(stations, shared_links, on=["link"], by=["station_id"]).select("station_id"),
         "no_reference_point": stations.join(points, "point_id", "left_anti").select("station_id"),
         "duplicate_name": duplicate_points(points).select("point_id"),
         "broken_dependency": _broken_links(degree_day_points, "point_id", points, stations),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.sphere import AXES, chord_of, has_position, length, position
 from heatledger.operators.components import connected_components
+from heatledger.operators.joins import salted_join
 from heatledger.operators.points import enabled_stations
 from heatledger.sources.workspace import new_folder, write_and_measure
 
@@ -93,6 +94,7 @@ def call_groups(stations: DataFrame, within_km: float = 2.0) -> DataFrame:
         .withColumn("leader", F.coalesce("leader", "node"))
     )
     groups = cubes.groupBy("leader").agg(F.min("node").alias("group_id"), F.sum("stations").alias("group_size"))
-    grouped = members.join(cubes.join(groups, "leader"), "cube").select("station_id", "group_id", "group_size")
+    grouped_cubes = salted_join(cubes, groups, on=["leader"], by=["node"])
+    grouped = salted_join(members, grouped_cubes, on=["cube"], by=["station_id"])
     alone = enabled.where(~has_position().eqNullSafe(True)).select("station_id", "station_id", F.lit(1))
-    return grouped.union(alone)
+    return grouped.select("station_id", "group_id", "group_size").union(alone)

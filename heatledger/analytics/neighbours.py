@@ -5,6 +5,8 @@ level to level: a place first learns from the smallest well-filled cell around i
 at most, and then looks only at the few cells of that size.
 
 Joins on cells are pinned to sort-merge, because Spark's size estimates ignore the copy made for each level.
+Per-cell and per-place results are written down before they are joined back, which lets adaptive execution
+split a crowded cell or place among tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from heatledger.analytics.temperatures import daily_means, temperatures
 from heatledger.functions.sphere import AXES, arc_of, chord_of, has_position, length, position
 from heatledger.operators.points import enabled_stations
+from heatledger.sources.workspace import materialize
 
 _FINEST_LEVEL = 22
 _CELL = ("level", *(f"cell_{axis}" for axis in AXES))
@@ -46,7 +49,7 @@ def _search_radii(places: DataFrame, gridded: DataFrame, needed: int, reach: flo
     far_corner = length(F.expr(f"greatest({axis} - low_{axis}, high_{axis} - {axis})") for axis in AXES)
     return (
         _on_all_levels(places, reach)
-        .join(filled_cells.hint("merge"), list(_CELL), "left")
+        .join(materialize(filled_cells, "filled-cells").hint("merge"), list(_CELL), "left")
         .groupBy(*AXES)
         .agg(F.least(F.min(far_corner) + _SLACK_KM, F.lit(reach)).alias("radius"))
     )
@@ -85,7 +88,7 @@ def nearest_stations(stations: DataFrame, count: int = 3, within_km: float = 50.
         .where(F.col("distance_km") <= within_km)
     )
     closeness = (F.round("distance_km", 6), "neighbour_id")
-    shortlists = located.join(_first(in_range, needed, AXES, *closeness), list(AXES))
+    shortlists = located.join(materialize(_first(in_range, needed, AXES, *closeness), "shortlists"), list(AXES))
     neighbours = _first(shortlists.where("station_id != neighbour_id"), count, ("station_id",), *closeness)
     return neighbours.select("station_id", "neighbour_rank", "neighbour_id", "distance_km")
 

@@ -48,7 +48,9 @@ def daily_means(temps: DataFrame) -> DataFrame:
 
 def for_stations(by_point: DataFrame, stations: DataFrame) -> DataFrame:
     """Replace ``point_id`` with the ``station_id`` of every station that has it as its reference point."""
-    return stations.select("station_id", "point_id").join(by_point, "point_id").drop("point_id")
+    labels = [name for name, kind in by_point.dtypes if kind != "double"]
+    joined = join_points(by_point, stations.select("station_id", "point_id"), by=labels)
+    return joined.select(*("station_id" if name == "point_id" else name for name in by_point.columns))
 
 
 def _with_successor(series: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from heatledger.plans.database_nightly import run_against_database
 from heatledger.plans.nightly import FailedCallsError, NightlyRun
 from heatledger.queries import all_queries
 from heatledger.session import build_session
-from heatledger.settings import MissingSettingError, RunSettings, require
+from heatledger.settings import BadSettingError, RunSettings, require
 from heatledger.sources.database import Database
 from heatledger.sources.export import write_export
 from heatledger.sources.landing import LANDING_FORMATS, landed_stream
@@ -26,7 +26,9 @@ from heatledger.streaming import responses, sessions, updates
 log = logging.getLogger("heatledger")
 
 ACCESS_KEY_VARIABLE = "HEATLEDGER_ACCESS_KEY"
-EXIT_FAILED_CALLS, EXIT_BAD_SETTINGS = 1, 2
+
+# A crash exits with 1, so a scheduler can tell it from both of these.
+EXIT_BAD_SETTINGS, EXIT_FAILED_CALLS = 2, 3
 
 JOBS = {
     "apply-updates": lambda store, _: trends.apply_updates(store, store.updates),
@@ -197,7 +199,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except FailedCallsError as error:
         log.error("%s", error)
         return EXIT_FAILED_CALLS
-    except (MissingSettingError, FileNotFoundError) as error:
+    except (BadSettingError, FileNotFoundError, transfer.BadExportError) as error:
         log.error("%s", error)
         return EXIT_BAD_SETTINGS
     return 0

@@ -12,9 +12,11 @@ from heatledger.functions.clock import timestamp_literal
 from heatledger.functions.day_set import DaySet
 from heatledger.functions.evaluation import evaluate_once
 from heatledger.functions.text import plain_decimal
+from heatledger.operators.joins import fits_broadcast
 from heatledger.operators.ordering import with_preceding_total
 from heatledger.operators.points import at_weather_site, enabled_stations
 from heatledger.settings import RunSettings
+from heatledger.sources.workspace import materialize
 
 
 def in_window(rows: DataFrame, run: RunSettings) -> DataFrame:
@@ -34,9 +36,13 @@ def with_missing_dates(rows: DataFrame, calendar: DataFrame, readings: DataFrame
     value. A null point misses every day.
     """
     days = DaySet(window_dates(calendar, run))
-    present = in_window(at_weather_site(readings), run).groupBy("point_id").agg(days.seen().alias("seen"))
-    missing = evaluate_once(missing_dates=days.absent("seen"))
-    return rows.join(present, "point_id", "left").select(*rows.columns, missing)
+    recent, few = in_window(at_weather_site(readings), run), fits_broadcast(rows)
+    if few:
+        recent = recent.join(F.broadcast(rows.select("point_id")), "point_id", "left_semi")
+    present = recent.groupBy("point_id").agg(days.seen().alias("seen"))
+    # Writing a large lookup down lets adaptive execution split the rows that share a point or have none.
+    lookup = F.broadcast(present) if few else materialize(present, "present-days")
+    return rows.join(lookup, "point_id", "left").select(*rows.columns, evaluate_once(missing_dates=days.absent("seen")))
 
 
 def station_gaps(stations: DataFrame, calendar: DataFrame, readings: DataFrame, run: RunSettings) -> DataFrame:

@@ -14,17 +14,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_SETTING = "spark.heatledger.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-# A series has at most 86,400 readings a day, so this many lanes tame even a decade of a fast logger.
-_DATE_LANES = 32
+# A hot key is spread over this many tasks, and adaptive execution may split each of them further.
+_LANES = 32
 
 _TARGETS_PER_BUNDLE = 64
 
 
 def _broadcast_limit(lookup: DataFrame) -> int:
-    return int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    """As many rows as ids fit into ``spark.sql.autoBroadcastJoinThreshold``: by default 1.3 million."""
+    return lookup.sparkSession._jconf.autoBroadcastJoinThreshold() // 8
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -42,20 +40,26 @@ def narrow_to_points(rows: DataFrame, points: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(ids), "point_id", "left_semi") if fits_broadcast(ids) else rows
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """A shuffle join in which the dates of one key go to different tasks."""
-    if "date_value" in on:
-        return rows.join(lookup.hint("merge"), on, how)
-    salted = rows.withColumn("date_lane", F.pmod(F.unix_date("date_value"), F.lit(_DATE_LANES)))
-    copies = lookup.withColumn("date_lane", F.explode(F.sequence(F.lit(0), F.lit(_DATE_LANES - 1))))
-    return salted.join(copies.hint("merge"), [*on, "date_lane"], how).drop("date_lane")
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that spreads the rows of one key over lanes, according to their ``by`` columns.
+
+    Spark's own skew handling does not cover a lookup that was aggregated on the join key, nor a key whose
+    rows are few before the join and many after it.
+    """
+    salted = rows.withColumn("lane", F.pmod(F.xxhash64(*by), F.lit(_LANES)))
+    copies = lookup.withColumn("lane", F.expr(f"explode(sequence(0L, {_LANES - 1}L))"))
+    return salted.join(copies.hint("merge"), [*on, "lane"], how).drop("lane")
 
 
-def join_points(rows: DataFrame, points: DataFrame, how: str = "inner", on: str = "point_id") -> DataFrame:
-    """Join dated rows with a lookup by point without sending a busy point to a single task."""
+def join_points(
+    rows: DataFrame, points: DataFrame, how: str = "inner", on: str = "point_id", by: Sequence[str] = ("date_value",)
+) -> DataFrame:
+    """Join rows with a lookup by point without sending a busy point to a single task."""
     if fits_broadcast(points):
         return rows.join(F.broadcast(points), on, how)
-    return _salted_join(rows, points, [on], how)
+    return salted_join(rows, points, [on], by, how)
 
 
 def fan_out(rows: DataFrame, targets: DataFrame) -> DataFrame:
@@ -66,13 +70,20 @@ def fan_out(rows: DataFrame, targets: DataFrame) -> DataFrame:
     each bundle and day has been dealt out as a unit of work. ``targets`` is read several times.
     """
     on = [name for name in ("source_point_id", "date_value") if name in targets.columns]
+    is_small = fits_broadcast(targets)
+
+    def look_up(left: DataFrame, lookup: DataFrame, by: str, how: str) -> DataFrame:
+        if is_small:
+            return left.join(F.broadcast(lookup), on, how)
+        return left.join(lookup.hint("merge"), on, how) if by in on else salted_join(left, lookup, on, [by], how)
+
     counts = targets.groupBy(*on).agg(F.ceil(F.count("*") / _TARGETS_PER_BUNDLE).alias("bundles"))
     bundles = (
-        targets.join(counts.where("bundles > 1"), on, "left")
+        look_up(targets, counts.where("bundles > 1"), "point_id", "left")
         .groupBy(*on, F.pmod(F.xxhash64("point_id"), "bundles").alias("bundle"))
         .agg(F.collect_list(F.struct(*(name for name in targets.columns if name not in on))).alias("targets"))
     )
-    addressed = rows.join(F.broadcast(bundles), on) if fits_broadcast(targets) else _salted_join(rows, bundles, on)
+    addressed = look_up(rows, bundles, "date_value", "inner")
     spread = addressed.repartition("source_point_id", "date_value", "bundle")
     return spread.select(*rows.columns, F.inline("targets"))
 
@@ -114,7 +125,7 @@ class KeySet:
             rows = rows.where(f"date_value BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
         if self._is_small:
             return self.join(rows, "left_semi")
-        return self._screen(rows, in_reach=True) if self.first else rows
+        return self._screen(rows, in_reach=True) if self._reach else rows
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys."""
@@ -122,7 +133,7 @@ class KeySet:
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have none of the keys. With many keys, ``rows`` is read twice."""
-        if self._is_small or not self.first:
+        if self._is_small or not self._reach:
             return self.join(rows, "left_anti")
         unmatched = self.join(self._screen(rows, in_reach=True), "left_anti")
         return unmatched.unionByName(self._screen(rows, in_reach=False))
@@ -137,12 +148,14 @@ class KeySet:
         return self.count <= _broadcast_limit(self.keys)
 
     @cached_property
-    def _reach(self) -> tuple[DataFrame, date]:
+    def _reach(self) -> tuple[DataFrame, date] | None:
         """The first dates of as many series as may be broadcast, and a date before which no other starts."""
+        limit = _broadcast_limit(self.keys)
+        if not self.first or limit < 1:
+            return None
         series = [name for name in self.keys.columns if name != "date_value"]
         starts = self.keys.groupBy(*series).agg(F.min("date_value").alias("reach"))
         days, counts = zip(*sorted(starts.groupBy("reach").count().collect()))
-        limit = _broadcast_limit(self.keys)
         horizon = next((day for day, total in zip(days, accumulate(counts)) if total > limit), date.max)
         return F.broadcast(starts.where(F.col("reach") < horizon)), horizon
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.codes import ELEMENT_CLASSES, ELEMENTS, ENABLED, VISIBLE, WEATHER_SITE
+from heatledger.operators.joins import join_points, salted_join
 
 # Stray ids this large are placeholders. New ids never reach them, and counting on from them would overflow.
 _PLACEHOLDER_IDS_FROM = 2**62
@@ -75,10 +76,10 @@ def highest_point_id(points: DataFrame, others: Sequence[DataFrame] = ()) -> Col
 
 
 def with_point_details(rows: DataFrame, points: DataFrame, points_before: DataFrame) -> DataFrame:
-    """Add each row's point name and building, and an ``earlier_point_id`` that is null for new points."""
+    """Add each dated row's point name and building, and an ``earlier_point_id`` that is null for new points."""
     earlier_id = F.when(F.col("point_id") <= highest_point_id(points_before), F.col("point_id"))
     details = points.select("point_id", "point_name", "building_id")
-    return rows.join(details, "point_id", "left").withColumn("earlier_point_id", earlier_id)
+    return join_points(rows, details, "left").withColumn("earlier_point_id", earlier_id)
 
 
 def duplicate_points(points: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def duplicate_points(points: DataFrame) -> DataFrame:
     named = at_weather_site(points).select("point_id", "point_name")
     first = named.groupBy("point_name").agg(F.min("point_id").alias("kept_point_id"), F.count("*").alias("n"))
     return (
-        named.join(first.where(F.col("n") > 1), "point_name")
+        salted_join(named, first.where(F.col("n") > 1), on=["point_name"], by=["point_id"])
         .where(F.col("point_id") != F.col("kept_point_id"))
         .select("point_id", "kept_point_id")
     )

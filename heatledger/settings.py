@@ -7,7 +7,11 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
 
-class MissingSettingError(ValueError):
+class BadSettingError(ValueError):
+    """A job was started with a setting that it cannot work with."""
+
+
+class MissingSettingError(BadSettingError):
     """A job was started without a setting that it needs."""
 
 
@@ -35,7 +39,7 @@ class RunSettings:
     def __post_init__(self) -> None:
         require(**vars(self))
         if self.lookback_months < 0 or self.calls_per_run < 1:
-            raise ValueError("lookback_months must be at least 0 and calls_per_run at least 1")
+            raise BadSettingError("lookback_months must be at least 0 and calls_per_run at least 1")
         if self.as_of.tzinfo is not None:
             object.__setattr__(self, "as_of", self.as_of.astimezone(UTC).replace(tzinfo=None))
 

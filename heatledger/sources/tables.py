@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heatledger import schemas
 from heatledger.schemas import Table
 from heatledger.settings import require
+from heatledger.sources.files import Files
 
 
 def _shortcut(table: Table) -> property:
@@ -42,7 +43,10 @@ class TableFolder(TableSource):
         require(input_folder=folder)
         self.spark = spark
         self.folder = folder
+        self._files = Files(spark, folder)
 
     def read_input(self, table: Table) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
-        return rows.selectExpr(*table.columns)
+        name = f"{table.name}.parquet"
+        if not self._files.exists(name):
+            raise FileNotFoundError(f"{self.folder} has no {name}")
+        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{name}").selectExpr(*table.columns)

@@ -7,11 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from heatledger.operators.joins import BROADCAST_ROWS_SETTING
-
 # Makes small tables take the ways of large ones: no broadcasts, and partitions that stay apart.
 LARGE_TABLE_SETTINGS = {
-    BROADCAST_ROWS_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

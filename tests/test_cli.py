@@ -20,6 +20,8 @@ def test_missing_settings_exit_before_any_work(spark, tmp_path, monkeypatch):
     assert main(nightly) == EXIT_BAD_SETTINGS
     assert main([*nightly, "--as-of", "2024-04-15"]) == EXIT_BAD_SETTINGS
     assert main([*nightly, "--as-of", "2024-04-15", "--service-url", "https://weather.invalid"]) == EXIT_BAD_SETTINGS
+    assert main([*nightly, "--as-of", "2024-04-15", "--calls-per-run", "0"]) == EXIT_BAD_SETTINGS
+    assert main(["query", "missing_days", "--input", str(tmp_path / "misspelt")]) == EXIT_BAD_SETTINGS
     assert not (tmp_path / "store").exists()
 
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from heatledger import MissingSettingError, Store, open_tables
-from heatledger.operators.joins import BROADCAST_ROWS_SETTING, KeySet
+from heatledger.operators.joins import KeySet
 from heatledger.schemas import MARKERS, POINT_DAY, READINGS
 from heatledger.sources import store as store_module
 from heatledger.sources.store import ConcurrentCommitError
@@ -76,7 +76,7 @@ def test_many_upserts_equal_a_dictionary(spark, store_of, monkeypatch, broadcast
 
     model = batch(range(6), range(8))
     store = store_of(trend_readings=list(model.values()))
-    with configured(spark, {BROADCAST_ROWS_SETTING: str(broadcast_rows)}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": str(8 * broadcast_rows)}):
         for points, days in [(range(3), range(6)), ([0], [5]), ([1], [5]), (range(3), range(4, 9))]:
             changes = batch(points, days)
             store.upsert(READINGS, frame(spark, READINGS, changes.values()))
