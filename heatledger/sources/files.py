@@ -47,7 +47,8 @@ class Files:
     def move(self, name: str, new_name: str) -> None:
         """Rename a path, raising ``FileExistsError`` rather than replacing another."""
         if self.exists(new_name) or not self._system.rename(self._path(name), self._path(new_name)):
-            raise FileExistsError(f"cannot create {self._root}/{new_name}")
+            failure = FileExistsError if self.exists(new_name) else OSError
+            raise failure(f"cannot create {self._root}/{new_name}")
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""

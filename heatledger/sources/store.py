@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from copy import deepcopy
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -36,7 +37,7 @@ MAX_PATCHES = 8
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another writer committed first. Open the store again and repeat the work."""
+    """Another writer changed the same table first. Open the store again and repeat the work."""
 
 
 class Patch(NamedTuple):
@@ -68,6 +69,7 @@ class Store(TableSource):
         self._bases: dict[str, list[str]] = state.get("bases", {})
         self._patches = {name: [Patch(*item) for item in items] for name, items in state.get("patches", {}).items()}
         self.progress: dict[str, Any] = state.get("progress", {})
+        self._committed = deepcopy(self._sections)
 
     @classmethod
     def over(cls, spark: SparkSession, root: str, input_folder: str, tables: Sequence[Table] = INPUT_TABLES) -> Store:
@@ -212,14 +214,40 @@ class Store(TableSource):
             self.replace(table, self.read(table).hint("rebalance"))
 
     def commit(self, progress: dict[str, Any] | None = None) -> None:
-        """Publish all writes at once, together with a note of how far the writing job has come."""
+        """Publish all writes at once, together with a note of how far the writing job has come.
+
+        Raises:
+            ConcurrentCommitError: If another writer has meanwhile changed one of the same tables or notes.
+        """
         self.progress |= progress or {}
-        state = {"bases": self._bases, "patches": self._patches, "progress": self.progress}
-        try:
-            self._files.publish_text(_commit_file(self.version + 1), json.dumps(state, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentCommitError(f"{self.root} has moved past version {self.version}") from error
+        while True:
+            state = {"bases": self._bases, "patches": self._patches, "progress": self.progress}
+            try:
+                self._files.publish_text(_commit_file(self.version + 1), json.dumps(state, indent=1))
+                break
+            except FileExistsError:
+                self._catch_up()
         self.version += 1
+        self._committed = deepcopy(self._sections)
+
+    @property
+    def _sections(self) -> tuple[dict[str, Any], ...]:
+        return self._bases, self._patches, self.progress
+
+    def _changed_in(self, other: Store) -> set[str]:
+        """The tables and notes in which a store differs from the commit that this one started from."""
+        pairs = zip(other._sections, self._committed)
+        return {name for now, before in pairs for name, value in now.items() if value != before.get(name)}
+
+    def _catch_up(self) -> None:
+        """Take over what others have committed, unless it collides with this object's writes."""
+        latest = self.reopen()
+        theirs = self._changed_in(latest)
+        if contested := theirs & self._changed_in(self):
+            raise ConcurrentCommitError(f"another writer has changed {', '.join(sorted(contested))} in {self.root}")
+        for own, newer in zip(self._sections, latest._sections):
+            own.update({name: value for name, value in newer.items() if name in theirs})
+        self.version, self._committed = latest.version, latest._committed
 
     def _read_layer(self, table: Table, layer: Layer, only: KeySet | None, exactly: bool) -> DataFrame:
         paths, later_patches = layer

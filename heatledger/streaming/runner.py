@@ -39,7 +39,7 @@ def commit_batch(store: Store, job: str, batch_id: int, batch: DataFrame, handle
     """Let ``handle`` write a batch to the store's latest version, unless that already holds the batch.
 
     The batch id is committed together with the data, so a batch that Spark replays after a crash changes
-    nothing. If another job commits in between, the batch is redone on top of that commit.
+    nothing. If another job changes the same table in between, the batch is redone on top of that.
     """
     progress_key = f"stream/{job}"
     for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):

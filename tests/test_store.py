@@ -62,6 +62,19 @@ def test_the_slower_of_two_writers_is_refused(store_of):
     assert first.reopen().progress == {"winner": "first"}
 
 
+def test_writers_of_different_tables_do_not_hinder_each_other(spark, store_of):
+    first = store_of()
+    second, third = first.reopen(), first.reopen()
+    first.upsert(READINGS, frame(spark, READINGS, [reading(1, 1.0)]))
+    second.upsert(MARKERS, frame(spark, MARKERS, [(1, day(0), 5)]))
+    third.compact(READINGS)
+    first.commit()
+    second.commit()
+    with pytest.raises(ConcurrentCommitError, match="trend_readings"):
+        third.commit()
+    assert (stored(first.reopen()), first.reopen().markers.count()) == ([reading(1, 1.0)], 1)
+
+
 @pytest.mark.parametrize("broadcast_rows", [1000, 3], ids=["keys broadcast", "only points broadcast"])
 def test_many_upserts_equal_a_dictionary(spark, store_of, monkeypatch, broadcast_rows):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)

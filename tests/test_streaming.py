@@ -106,14 +106,17 @@ def test_loading_a_landing_folder_again_adds_nothing(spark, store, tmp_path):
     assert tuples(final.read(schemas.RESPONSE_QUARANTINE), "reason") == [("failed_call",), ("no_value",)]
 
 
-def test_a_batch_is_redone_on_top_of_another_jobs_commit(spark, store):
+def test_a_batch_is_redone_on_top_of_another_jobs_change_to_its_table(spark, store):
     versions = []
 
     def handle(latest, batch):
         versions.append(latest.version)
+        latest.upsert(READINGS, batch)
         if len(versions) == 1:
-            latest.reopen().commit({"other job": "done"})
+            store.upsert(READINGS, frame(spark, READINGS, [reading(1, 1.0, at="01:00:00")]))
+            store.commit({"other job": "done"})
 
-    commit_batch(store, "example", 0, spark.range(1), handle)
+    commit_batch(store, "example", 0, frame(spark, READINGS, [reading(1, 2.0, at="02:00:00")]), handle)
     assert versions == [1, 2]
+    assert tuples(store.reopen().readings, "numeric_value") == [(0.0,), (1.0,), (2.0,)]
     assert store.reopen().progress == {"other job": "done", "stream/example": 0}
