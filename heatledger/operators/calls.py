@@ -24,7 +24,7 @@ def latest_attempts(responses: DataFrame) -> DataFrame:
     )
 
 
-def judge_missing_days(missing: DataFrame, responses: DataFrame) -> DataFrame:
+def day_outcomes(missing: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each missing day its newest response and an ``outcome``.
 
     A station works through its days oldest first and stops at the first failed call: earlier days are

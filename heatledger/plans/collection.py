@@ -54,7 +54,7 @@ def logged_calls(store: Store, run: RunSettings) -> DataFrame:
 
 
 def _log_missing_days(store: Store, run: RunSettings) -> DataFrame:
-    outcomes = calls.judge_missing_days(gaps.missing_days(find_gaps(store, run)), store.responses)
+    outcomes = calls.day_outcomes(gaps.missing_days(find_gaps(store, run)), store.responses)
     return store.append(CALL_LOG, outcomes.withColumn("run_at", timestamp_literal(run.as_of)))
 
 

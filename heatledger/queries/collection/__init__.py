@@ -32,7 +32,7 @@ def request_plan(spark: SparkSession, data_dir: str, run: RunSettings = RUN) ->
 
 def missing_day_outcomes(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
     """For every missing day, whether its landed response is taken."""
-    return calls.judge_missing_days(missing_days(spark, data_dir, run), open_tables(spark, data_dir).responses)
+    return calls.day_outcomes(missing_days(spark, data_dir, run), open_tables(spark, data_dir).responses)
 
 
 def run_status(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:

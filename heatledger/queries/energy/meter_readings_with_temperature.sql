@@ -5,9 +5,12 @@ WITH metered AS (
     JOIN points USING (point_id)
     LEFT JOIN {{ building_stations }} USING (building_id)
     WHERE point_class = 40
+), spans AS (
+    SELECT station_id, local_time, temp, unnest([date_value, date_value + 1]) AS date_value,
+        lead(local_time, 1, 'infinity') OVER (PARTITION BY station_id ORDER BY local_time) AS replaced_at
+    FROM {{ station_temperatures }}
 )
-SELECT m.* EXCLUDE (read_at),
-    CASE WHEN t.local_time >= m.read_at - INTERVAL 6 HOURS THEN t.local_time END AS temp_time,
-    CASE WHEN t.local_time >= m.read_at - INTERVAL 6 HOURS THEN t.temp END AS temp
+SELECT m.* EXCLUDE (read_at), t.local_time AS temp_time, t.temp
 FROM metered m
-ASOF LEFT JOIN {{ station_temperatures }} t ON t.station_id = m.station_id AND m.read_at >= t.local_time
+LEFT JOIN spans t ON t.station_id = m.station_id AND t.date_value = m.date_value
+    AND m.read_at BETWEEN t.local_time AND t.local_time + INTERVAL 6 HOURS AND m.read_at < t.replaced_at
