@@ -8,6 +8,7 @@ import logging
 import os
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from heatledger import schemas
 from heatledger.plans import catalog, collection, derived, transfer, trends
@@ -48,7 +49,7 @@ STREAMS = {
     "response-archive": (schemas.RESPONSES, responses.start_response_archive),
     "station-readings": (schemas.RESPONSES, responses.start_station_readings),
     "call-health": (schemas.RESPONSES, responses.start_call_health),
-    "trend-upsert": (schemas.UPDATES, updates.start_trend_upsert),
+    "trend-upsert": (schemas.UPDATES, partial(updates.start_trend_upsert, keep_markers=True)),
     "degree-days": (schemas.UPDATES, updates.start_degree_days),
     "alias-fanout": (schemas.UPDATES, updates.start_alias_fanout),
     "current-conditions": (schemas.UPDATES, updates.start_current_conditions),

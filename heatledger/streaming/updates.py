@@ -12,7 +12,7 @@ from heatledger.operators.points import at_weather_site
 from heatledger.operators.updates import newest_updates, valid_updates
 from heatledger.operators.upsert import not_older
 from heatledger.plans.derived import degree_day_pairs, existing_alias_pairs, source_readings
-from heatledger.plans.trends import apply_updates
+from heatledger.plans.trends import advance_markers, apply_updates
 from heatledger.schemas import ALIAS_READINGS, CURRENT_CONDITIONS, DEGREE_DAY_HISTORY, POINT_DAY, READINGS
 from heatledger.sources.store import Store
 from heatledger.sources.workspace import materialize, side_by_side
@@ -25,9 +25,21 @@ def _touched_days(pairs: DataFrame, updates: DataFrame) -> DataFrame:
     return pairs.join(touched.distinct(), "source_point_id")
 
 
-def start_trend_upsert(store: Store, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge valid updates into the trend table, the highest id winning, and quarantine the others."""
-    return start_job(store, "trend_upsert", updates, apply_updates, every)
+def start_trend_upsert(
+    store: Store, updates: DataFrame, every: str | None = None, keep_markers: bool = False
+) -> StreamingQuery:
+    """Merge valid updates into the trend table, the highest id winning, and quarantine the others.
+
+    Args:
+        keep_markers: Whether to advance the change markers too, so that the next night sees the changes.
+    """
+
+    def merge(latest: Store, batch: DataFrame) -> None:
+        apply_updates(latest, batch)
+        if keep_markers:
+            advance_markers(latest, batch)
+
+    return start_job(store, "trend_upsert", updates, merge, every)
 
 
 def start_degree_days(

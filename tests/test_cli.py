@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 from heatledger import Store
 from heatledger.cli import ACCESS_KEY_VARIABLE, EXIT_BAD_SETTINGS, EXIT_FAILED_CALLS, main
 from heatledger.schemas import UPDATES
-from tests.rows import DAY, arrow_table, reading, response, station, tuples, update
+from tests.rows import DAY, RUN, arrow_table, reading, response, station, tuples, update
 
 
 def test_a_night_with_a_failed_call_is_committed_but_exits_with_an_error(spark, folder_of, tmp_path):
@@ -28,13 +28,14 @@ def test_missing_settings_exit_before_any_work(spark, tmp_path, monkeypatch):
 def test_jobs_streams_and_queries_share_a_store(spark, folder_of, tmp_path):
     folder = folder_of(trend_readings=[reading(1, 1.0)], trend_updates=[update(1, reading(1, 2.0, at="01:00:00"))])
     root, landing, output = (str(tmp_path / name) for name in ("store", "landing", "means"))
-    pq.write_to_dataset(arrow_table(UPDATES, [update(2, reading(1, 6.0, at="02:00:00"))]), landing)
+    pq.write_to_dataset(arrow_table(UPDATES, [update(2, reading(1, 6.0, at="02:00:00"), RUN.as_of)]), landing)
 
     assert main(["job", "apply-updates", "advance-markers", "--input", folder, "--store", root]) == 0
     assert main(["compact", "trend_readings", "update_quarantine", "--store", root]) == 0
     assert main(["stream", "trend-upsert", "--landing", landing, "--store", root]) == 0
     assert main(["query", "daily_point_means", "--input", root, "--output", output]) == 0
     assert tuples(spark.read.parquet(output), "readings", "mean_value") == [(3, 3.0)]
+    assert tuples(Store(spark, root).markers) == [(1, DAY, RUN.marker)]
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

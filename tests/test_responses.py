@@ -1,4 +1,6 @@
+import json
 from datetime import date
+from random import Random
 
 from heatledger.operators.responses import local_readings, parse_responses, rejects
 from heatledger.plans.collection import replay_responses
@@ -59,6 +61,45 @@ def test_each_reject_gets_the_first_reason_that_applies(spark):
     assert local_readings(parsed).count() == 11 + 12
 
 
+def decode_with_python(text):
+    """A body's problem, or else the epoch and temperature of each of its records."""
+
+    def field(owner, name, *kinds):
+        value = owner.get(name) if isinstance(owner, dict) else None
+        return value if type(value) in kinds else None
+
+    try:
+        document = json.loads(text)
+    except ValueError:
+        return "bad_json"
+    hours = field((field(document, "days", list) or [None])[0], "hours", list)
+    if not isinstance(document, dict):
+        return "bad_json"
+    if not hours:
+        return "no_hours"
+    if field(document, "timezone", str) != "Europe/Berlin":
+        return "bad_timezone"
+    return [(field(record, "datetimeEpoch", int), field(record, "temp", int, float)) for record in hours]
+
+
+def test_randomly_damaged_bodies_decode_as_in_python(spark):
+    # The bodies are made up and then deliberately corrupted.
+    random, texts = Random(4), []
+    for _ in range(4000):
+        records = [{"datetimeEpoch": 3600, "temp": -1.5}, {"temp": random.choice([7, "N/A", None]), "extra": [1, {}]}]
+        text = body(records, "Europe/Berlin")
+        for _ in range(random.randint(1, 2)):
+            at = random.randrange(len(text) + 1)
+            text = text[:at] + random.choice(["", *'{}[],:" 0.-\\\n']) + text[at + random.choice([0, 1, 1, 9]) :]
+        texts.append(text)
+
+    parsed = parse(spark, *(response(number, text) for number, text in enumerate(texts))).collect()
+    assert len(parsed) == len(texts)
+    for row in parsed:
+        records = [(record.datetimeEpoch, record.temp) if record else (None, None) for record in row.hours or []]
+        assert (row.problem or records) == decode_with_python(texts[row.response_id]), texts[row.response_id]
+
+
 def test_a_replay_writes_only_changes_and_a_second_finds_none(store_of):
     hours = [hour(midnight(DAY) + 3600 * index, value) for index, value in enumerate([1.0, 2.0, 0.0004])]
     store = store_of(
