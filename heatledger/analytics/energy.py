@@ -11,7 +11,7 @@ from heatledger.codes import ALIAS_TYPE, METER_CLASS, TEMPERATURE_CLASS
 from heatledger.functions.clock import clock_hour, from_seconds, month_start, wall_seconds
 from heatledger.functions.degrees import cooling_degrees, heating_degrees
 from heatledger.operators.blocks import block_of, in_blocks
-from heatledger.operators.joins import join_points, narrow_to_points
+from heatledger.operators.joins import join_points, look_up, narrow_to_points, salted_join
 from heatledger.schemas import POINT_DAY, READING_KEY
 from heatledger.sources.workspace import materialize
 
@@ -19,7 +19,7 @@ from heatledger.sources.workspace import materialize
 def building_stations(aliases: DataFrame, stations: DataFrame) -> DataFrame:
     """Each building's station, the lowest of its known ones, and that station's ``source_point_id``."""
     return (
-        aliases.join(stations.select("station_id", "point_id"), "station_id")
+        look_up(aliases, stations.select("station_id", "point_id"), on="station_id", by=["building_id"])
         .groupBy("building_id")
         .agg(F.min("station_id").alias("station_id"), F.min_by("point_id", "station_id").alias("source_point_id"))
     )
@@ -28,12 +28,18 @@ def building_stations(aliases: DataFrame, stations: DataFrame) -> DataFrame:
 def candidate_stations(aliases: DataFrame, stations: DataFrame) -> DataFrame:
     """Each building's ``assigned`` station and that station's nearest neighbours."""
     themselves = stations.selectExpr("station_id", "station_id AS neighbour_id")
-    alternatives = nearest_stations(stations).select("station_id", "neighbour_id").union(themselves)
-    return (
-        building_stations(aliases, stations)
-        .join(alternatives, "station_id")
-        .selectExpr("building_id", "neighbour_id AS station_id", "neighbour_id = station_id AS assigned")
-        .join(stations.selectExpr("station_id", "point_id AS source_point_id"), "station_id")
+    alternatives = (
+        nearest_stations(stations)
+        .select("station_id", "neighbour_id")
+        .union(themselves)
+        .join(stations.selectExpr("station_id AS neighbour_id", "point_id"), "neighbour_id")
+    )
+    paired = salted_join(building_stations(aliases, stations), alternatives, on=["station_id"], by=["building_id"])
+    return paired.selectExpr(
+        "building_id",
+        "neighbour_id AS station_id",
+        "neighbour_id = station_id AS assigned",
+        "point_id AS source_point_id",
     )
 
 

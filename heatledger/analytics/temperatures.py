@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from heatledger.functions.clock import DAY, HOUR, clock_hour, from_seconds, month_start, seconds_of_day, wall_seconds
 from heatledger.functions.degrees import cooling_degrees, heating_degrees, is_plausible_temperature
 from heatledger.operators.blocks import block_order, in_blocks, is_own
-from heatledger.operators.joins import join_points, narrow_to_points
+from heatledger.operators.joins import join_points, look_up, narrow_to_points
 from heatledger.operators.points import at_weather_site
 from heatledger.schemas import POINT_DAY
 
@@ -49,7 +49,7 @@ def daily_means(temps: DataFrame) -> DataFrame:
 def for_stations(by_point: DataFrame, stations: DataFrame) -> DataFrame:
     """Replace ``point_id`` with the ``station_id`` of every station that has it as its reference point."""
     labels = [name for name, kind in by_point.dtypes if kind != "double"]
-    joined = join_points(by_point, stations.select("station_id", "point_id"), by=labels)
+    joined = look_up(by_point, stations.select("station_id", "point_id"), on="point_id", by=labels)
     return joined.select(*("station_id" if name == "point_id" else name for name in by_point.columns))
 
 

@@ -53,13 +53,16 @@ def salted_join(
     return salted.join(copies.hint("merge"), [*on, "lane"], how).drop("lane")
 
 
-def join_points(
-    rows: DataFrame, points: DataFrame, how: str = "inner", on: str = "point_id", by: Sequence[str] = ("date_value",)
-) -> DataFrame:
-    """Join rows with a lookup by point without sending a busy point to a single task."""
-    if fits_broadcast(points):
-        return rows.join(F.broadcast(points), on, how)
-    return salted_join(rows, points, [on], by, how)
+def look_up(rows: DataFrame, lookup: DataFrame, on: str, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on one key with a lookup: by broadcast if that is small, else salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, [on], by, how)
+
+
+def join_points(rows: DataFrame, points: DataFrame, how: str = "inner") -> DataFrame:
+    """Join dated rows with a lookup by ``point_id`` without sending a busy point to a single task."""
+    return look_up(rows, points, on="point_id", by=["date_value"], how=how)
 
 
 def fan_out(rows: DataFrame, targets: DataFrame) -> DataFrame:
@@ -72,18 +75,18 @@ def fan_out(rows: DataFrame, targets: DataFrame) -> DataFrame:
     on = [name for name in ("source_point_id", "date_value") if name in targets.columns]
     is_small = fits_broadcast(targets)
 
-    def look_up(left: DataFrame, lookup: DataFrame, by: str, how: str) -> DataFrame:
+    def join(left: DataFrame, lookup: DataFrame, by: str, how: str) -> DataFrame:
         if is_small:
             return left.join(F.broadcast(lookup), on, how)
         return left.join(lookup.hint("merge"), on, how) if by in on else salted_join(left, lookup, on, [by], how)
 
     counts = targets.groupBy(*on).agg(F.ceil(F.count("*") / _TARGETS_PER_BUNDLE).alias("bundles"))
     bundles = (
-        look_up(targets, counts.where("bundles > 1"), "point_id", "left")
+        join(targets, counts.where("bundles > 1"), "point_id", "left")
         .groupBy(*on, F.pmod(F.xxhash64("point_id"), "bundles").alias("bundle"))
         .agg(F.collect_list(F.struct(*(name for name in targets.columns if name not in on))).alias("targets"))
     )
-    addressed = look_up(rows, bundles, "date_value", "inner")
+    addressed = join(rows, bundles, "date_value", "inner")
     spread = addressed.repartition("source_point_id", "date_value", "bundle")
     return spread.select(*rows.columns, F.inline("targets"))
 

@@ -13,6 +13,7 @@ from heatledger.functions.clock import local_time, time_text
 from heatledger.functions.evaluation import evaluate_once
 from heatledger.functions.text import plain_decimal
 from heatledger.operators.calls import call_failed
+from heatledger.operators.joins import look_up
 from heatledger.operators.points import element_points
 from heatledger.schemas import POINT_DAY
 
@@ -172,7 +173,7 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 
 def _with_links(records: DataFrame, stations: DataFrame) -> DataFrame:
-    return records.join(stations.select("station_id", "link"), "station_id")
+    return look_up(records, stations.select("station_id", "link"), on="station_id", by=["response_id"])
 
 
 def _weather_site() -> Column:
@@ -204,5 +205,5 @@ def point_readings(
 
 def point_days(records: DataFrame, stations: DataFrame, points: DataFrame) -> DataFrame:
     """The series-days in which :func:`point_readings` can fall, found without looking at any value."""
-    days = _with_links(records.select("station_id", "date_value").distinct(), stations)
+    days = _with_links(records, stations).select("link", "date_value").distinct()
     return days.join(element_points(points), "link").select(_weather_site(), *POINT_DAY)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.clock import from_seconds, wall_seconds
 from heatledger.operators import aliases, degree_days
+from heatledger.operators.joins import salted_join
 from heatledger.operators.points import at_weather_site
 from heatledger.operators.updates import newest_updates, valid_updates
 from heatledger.operators.upsert import not_older
@@ -22,7 +23,7 @@ from heatledger.streaming.runner import start_job
 def _touched_days(pairs: DataFrame, updates: DataFrame) -> DataFrame:
     """Each pair with every date on which updates touch its ``source_point_id`` at the weather site."""
     touched = at_weather_site(valid_updates(updates)).selectExpr("point_id AS source_point_id", "date_value")
-    return pairs.join(touched.distinct(), "source_point_id")
+    return salted_join(pairs, touched.distinct(), on=["source_point_id"], by=["point_id"])
 
 
 def start_trend_upsert(
