@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def evaluate_once(**columns: Column) -> Column:
     text several times. It does not do so for the output of a generator, here one of a single row.
     """
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once within an expression, however often ``use`` refers to it, as it may from a loop."""
+    return F.transform(F.array(value), use)[0]
