@@ -5,13 +5,15 @@ Everything is a column expression within one row, so there is no shuffle and no
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.evaluation import evaluate_once
+from heatledger.functions.evaluation import evaluate_once, let
 from heatledger.llm.rows import restored, set_aside
 from heatledger.llm.words import SPACE, WORD, words_of
 
@@ -25,9 +27,10 @@ BOILERPLATE_PHRASES = (
     "released under the", "subscribe to our", "terms of service", "terms of use", "use cookies", "uses cookies",
 )
 
-_SYMBOL = "[#*$%&|<>]"
-_LOUD_MARK = "[!?#*$%&|<>]"
-_MENU_SEPARATOR = "[|»›·•]| > "
+_SYMBOLS = "#*$%&|<>"
+_LOUD_MARKS = "!?#*$%&|<>"
+_MENU_SEPARATORS = "|>»·•"
+_AROUND_LABELS = " \t\r.…:[]<>«»‹›←→"
 _SENTENCE_END = "[.!?…。！？][\"'”’»)\\]]*+"
 
 
@@ -43,6 +46,8 @@ class LineRules:
         max_lost_share: A document fails if its failed lines hold more than this share of its lines' characters.
         min_words: A document with fewer words fails whatever its lines.
         max_repeat_percent: So does one with a greater share of its words in repeated three-word windows.
+        navigation_labels: In lower case, what makes a line navigation if it is all that the line says.
+        boilerplate_phrases: In lower case, what makes a short line boilerplate.
     """
 
     stray_words: int = 3
@@ -56,26 +61,27 @@ class LineRules:
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
 
     def failure(self, line: Column) -> Column:
-        """The first rule that a line breaks, or null. A blank line breaks none."""
+        """The first rule that a line in lower case breaks, or null. A blank line breaks none."""
         length = F.length(line)
-        separators, marks = (F.regexp_count(line, F.lit(pattern)) for pattern in (_MENU_SEPARATOR, _LOUD_MARK))
-        is_menu = (separators >= 2) & (length <= (separators + 1) * self.menu_item_chars)
-        is_label = (length <= self.menu_item_chars) & line.rlike(rf"^\W*+{_any_of(self.navigation_labels)}\W*+$")
-        is_notice = (length <= self.notice_chars) & line.rlike(_any_of(self.boilerplate_phrases))
-        is_loud = marks > F.greatest(F.lit(3), length * self.loud_share)
+        separators = _occurrences(line, _MENU_SEPARATORS)
+        is_menu = separators >= F.greatest(F.lit(2), length / self.menu_item_chars - 1)
+        is_label = (length <= self.menu_item_chars) & F.btrim(line, F.lit(_AROUND_LABELS)).isin(*self.navigation_labels)
+        has_phrase = reduce(or_, map(line.contains, self.boilerplate_phrases), F.lit(False))
+        is_loud = _occurrences(line, _LOUD_MARKS) > F.greatest(F.lit(3), length * self.loud_share)
         is_finished = line.endswith(".") | line.rlike(
             rf"{_SENTENCE_END}(?:{SPACE}++{WORD}+){{0,{self.stray_words}}}+{SPACE}*+\z"
         )
         return (
             F.when(~line.rlike(WORD), F.lit(None))
             .when(is_menu | is_label, "navigation")
-            .when(is_notice, "boilerplate")
-            .when(is_loud | ~is_finished, "punctuation")
+            .when((length <= self.notice_chars) & has_phrase, "boilerplate")
+            .when(~is_finished | is_loud, "punctuation")
         )
 
 
-def _any_of(phrases: tuple[str, ...]) -> str:
-    return f"(?iu:{'|'.join(map(re.escape, phrases))})" if phrases else "(?!)"
+def _occurrences(text: Column, characters: str) -> Column:
+    """Dropping all else in runs takes one match on clean text, where counting would try one at every character."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
 def _total_length(strings: Column) -> Column:
@@ -86,23 +92,30 @@ def _count(items: Column) -> Column:
     return F.size(items).cast("long")
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The three-word windows with their positions, sorted so that equal ones are neighbours."""
+def _window_keys(words: Column) -> Column:
+    """For each three-word window one number: a hash of its words in the upper half, its position in the lower."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.transform(firsts, lambda word, at: F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32) + at)
 
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
-    return F.sort_array(F.transform(firsts, window))
+def _with_twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both items of each pair of neighbours in a sorted array that are alike."""
+    ranks = F.when(F.size(ordered) > 1, F.sequence(F.lit(1), F.size(ordered) - 1)).otherwise(F.array())
+    seconds = F.filter(ranks, lambda rank: alike(F.element_at(ordered, rank), ordered[rank]))
+    return F.flatten(F.transform(seconds, lambda rank: F.array(F.element_at(ordered, rank), ordered[rank])))
 
 
-def _repeated_words(windows: Column) -> Column:
-    """How many words lie in a window that equals one of its neighbours in sorted order."""
+def _repeated_words(words: Column, sorted_keys: Column) -> Column:
+    """How many words lie in a window that occurs twice. Only windows with a repeated hash are compared as text."""
 
-    def has_twin(window: Column, rank: Column) -> Column:
-        return (window.words == F.get(windows, rank - 1).words) | (window.words == F.get(windows, rank + 1).words)
+    def window(key: Column) -> Column:
+        at = key.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
-    covered = F.transform(F.filter(windows, has_twin), lambda window: F.sequence(window.at, window.at + 2))
+    suspects = F.array_distinct(_with_twins(sorted_keys, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0))
+    windows = F.sort_array(F.transform(suspects, window))
+    repeated = let(windows, lambda own: _with_twins(own, lambda a, b: a.words == b.words))
+    covered = F.transform(F.array_distinct(repeated.at), lambda at: F.array(at, at + 1, at + 2))
     return _count(F.array_distinct(F.flatten(covered)))
 
 
@@ -123,24 +136,24 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     text, lines, words = F.col("text"), F.col("lines"), F.col("words")
     split = set_aside(docs, text=F.coalesce(text, F.lit(""))).select(
         "*",
-        evaluate_once(lines=F.split(text, "\n"), words=words_of(text), n_symbols=F.regexp_count(text, F.lit(_SYMBOL))),
+        evaluate_once(lines=F.split(text, "\n"), words=words_of(text), n_symbols=_occurrences(text, _SYMBOLS)),
     )
     judged = split.select(
         "*",
         evaluate_once(
             n_words=_count(words),
             word_chars=_total_length(words),
-            windows=_sorted_windows(words),
+            window_keys=_window_keys(words),
             worded=F.filter(lines, lambda line: line.rlike(WORD)),
-            failures=F.transform(lines, rules.failure),
+            failures=F.transform(F.transform(lines, lambda line: F.lower(line)), rules.failure),
         ),
     )
     passed = F.filter(lines, lambda _, number: F.col("failures")[number].isNull())
     failed = F.filter(lines, lambda _, number: F.col("failures")[number].isNotNull())
-    measured = judged.select(
+    measured = judged.select("*", evaluate_once(sorted_keys=F.sort_array("window_keys"))).select(
         "*",
         evaluate_once(
-            n_repeat_words=_repeated_words(F.col("windows")),
+            n_repeat_words=_repeated_words(words, F.col("sorted_keys")),
             lost_share=_total_length(failed) / F.greatest(_total_length(lines), F.lit(1)),
         ),
     )

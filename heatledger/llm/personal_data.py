@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatledger.functions.evaluation import evaluate_once
+from heatledger.functions.evaluation import evaluate_once, let
 from heatledger.llm.rows import restored, row_key, set_aside
 from heatledger.sources.workspace import materialize, new_folder, write_and_measure
 
@@ -100,11 +100,6 @@ def _with_spans(docs: DataFrame, bootstrap: Bootstrap, **working: Column) -> Dat
     return set_aside(docs, row_key=row_key(), **working).join(materialize(spans, "spans"), "row_key", "left")
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once, however often ``use`` refers to it, as it may from within a loop."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running totals or maxima of an array of numbers from 0 up, by doubling the reach in each of log n passes."""
 
@@ -112,7 +107,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         reach = F.pow(2, step).cast("int")
         return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0))))
 
-    return _let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, widen))
+    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, widen))
 
 
 def _digits(value: Column) -> Column:
@@ -130,7 +125,7 @@ def _passes_luhn(digits: Column) -> Column:
 
 _SEED_CHECKS = {
     "ip": lambda value: F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255),
-    "card": lambda value: _let(_digits(value), _passes_luhn),
+    "card": lambda value: let(_digits(value), _passes_luhn),
     "phone": lambda value: F.length(_digits(value)).between(9, 15),
 }
 
@@ -155,7 +150,7 @@ def _matches(text: Column, kind: str, form: str) -> Column:
     def with_gaps(found: Column) -> Column:
         return F.struct(found.alias("found"), F.when(F.size(found) > 0, F.split(text, form)).alias("gaps"))
 
-    matches = _let(_let(F.regexp_extract_all(text, F.lit(form), 0), with_gaps), locate)
+    matches = let(let(F.regexp_extract_all(text, F.lit(form), 0), with_gaps), locate)
     return F.filter(matches, lambda match: _SEED_CHECKS[kind](match.value)) if kind in _SEED_CHECKS else matches
 
 
@@ -233,4 +228,4 @@ def _redacted(text: Column, spans: Column) -> Column:
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), kept(F.size(spans), F.length(text)))
 
-    return _let(F.struct(F.encode(text, "UTF-32").alias("wide"), _running(spans.end, F.greatest).alias("reach")), rewrite)
+    return let(F.struct(F.encode(text, "UTF-32").alias("wide"), _running(spans.end, F.greatest).alias("reach")), rewrite)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text as an array; a null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    """The words of a text as an array; a null text has none. Splitting at one character needs no regex engine."""
+    spaced = reduce(lambda own, space: F.replace(own, F.lit(space), F.lit(" ")), "\t\n\v\f\r", text)
+    return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
 
 
 def small_batches(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
