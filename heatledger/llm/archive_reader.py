@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from heatledger.llm.zip_members import GZIP_WINDOW, STORED, ArchiveError, Member, inflated, members
+from heatledger.llm.zip_members import GZIP_WINDOW, STORED, ArchiveError, inflated, members
 from heatledger.sources.workspace import materialize
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -35,7 +35,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 2 << 20
 _BRIDGED_GAP_BYTES = 16 << 10
 
-_ENTRY = pa.schema({"path": pa.string(), "member": pa.string(), "offset": pa.int64(), "length": pa.int64(), "url": pa.string()})
+_ENTRY = pa.schema(
+    {"path": pa.string(), "member": pa.string(), "offset": pa.int64(), "length": pa.int64(), "url": pa.string()}
+)
 _RECORD = pa.schema(
     {
         "path": pa.string(),
@@ -68,7 +70,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_entries(archives: DataFrame) -> DataFrame:
-    """One row for each indexed record: ``path``, ``member``, its ``offset`` and ``length`` in the ZIP file, and ``url``.
+    """One row for each record: ``path``, ``member``, its ``offset`` and ``length`` in the ZIP file, and ``url``.
 
     A WARC member that no index mentions is walked record by record instead. Null paths are skipped and repeated ones
     read once. A damaged archive, or one whose WARC members are compressed by ZIP, fails the job with its path.
@@ -91,8 +93,8 @@ def read_records(entries: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
 
     Returns:
         ``path``, ``offset``, ``record_type``, ``record_id``, ``refers_to`` (a record id), ``url``, all WARC ``headers``
-        by lower-case name, ``http_status``, ``payload`` as archived, and ``payload_digest``. The digest is computed from
-        the payload; a revisit has no payload and reports the digest that it states.
+        by lower-case name, ``http_status``, ``payload`` as archived, and ``payload_digest``. The digest is computed
+        from the payload; a revisit has no payload and reports the digest that it states.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +104,12 @@ def read_records(entries: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
                 for run in _neighbours(place[1:] for place in own):
                     first, end = run[0][0], max(offset + length for offset, length in run)
                     data = file.read_at(end - first, first)
-                    rows = [(path, offset, *_parsed(data[offset - first : offset - first + length])) for offset, length in run]
-                    yield _batch(rows, _RECORD)
+                    records = ((offset, data[offset - first : offset - first + length]) for offset, length in run)
+                    yield _batch([(path, offset, *_parsed(record)) for offset, record in records], _RECORD)
 
     partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = entries.select("path", "offset", "length").repartition(partitions, "path", F.expr(f"offset div {range_bytes}"))
+    byte_range = F.expr(f"offset div {range_bytes}")
+    places = entries.select("path", "offset", "length").repartition(partitions, "path", byte_range)
     return places.sortWithinPartitions("path", "offset").mapInArrow(read, from_arrow_schema(_RECORD))
 
 
@@ -146,7 +149,9 @@ def _lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
 
 def _entries(file: pa.NativeFile) -> Iterator[tuple[str, int, int, str | None]]:
     listed = list(members(file))
-    warcs = {posixpath.basename(member.name): member for member in listed if member.name.endswith((".warc", ".warc.gz"))}
+    warcs = {
+        posixpath.basename(member.name): member for member in listed if member.name.endswith((".warc", ".warc.gz"))
+    }
     if any(member.method != STORED for member in warcs.values()):
         raise ArchiveError("WARC members must be stored, not compressed by ZIP")
     unindexed = dict(warcs)

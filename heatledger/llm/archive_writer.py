@@ -122,8 +122,9 @@ def _package(pages: pa.Table, first_ids: dict[bytes, int | None], captured_at: d
         "indexes/index.cdxj": "".join(sorted(index)).encode(),
         "pages/pages.jsonl": "".join(f"{json.dumps(page)}\n" for page in listed).encode(),
     }
+    digests = {name: hashlib.sha256(data).hexdigest() for name, data in contents.items()}
     resources = [
-        {"name": name.split("/")[1], "path": name, "hash": f"sha256:{hashlib.sha256(data).hexdigest()}", "bytes": len(data)}
+        {"name": name.split("/")[1], "path": name, "hash": f"sha256:{digests[name]}", "bytes": len(data)}
         for name, data in contents.items()
     ]
     manifest = {"profile": "data-package", "wacz_version": "1.1.1", "created": date, "resources": resources}

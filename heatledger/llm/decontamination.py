@@ -96,7 +96,7 @@ def benchmark_matches(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget()) -> DataFrame:
-    """All rows and columns, the ``matches`` of :func:`benchmark_matches`, and whether there are any: ``contaminated``."""
+    """All rows and columns, the ``matches`` of :func:`benchmark_matches`, and ``contaminated`` if there are any."""
     matched = docs.withColumn("matches", benchmark_matches(F.col("text"), benchmark, budget))
     return matched.withColumn("contaminated", F.size("matches") > 0)
 

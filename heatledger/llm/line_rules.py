@@ -127,7 +127,8 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     Returns:
         All rows and columns, and
 
-        - ``clean_text``: the lines that pass, and ``failed_lines``: the ``line`` number from 0 and ``rule`` of the rest;
+        - ``clean_text``: the lines that pass;
+        - ``failed_lines``: the ``line`` number from 0 and the ``rule`` of each of the others;
         - ``lost_share``: the share of the lines' characters that went;
         - of the original text: ``n_words``, ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines
           with a word that equal an earlier one) and ``n_repeat_words`` (in three-word windows that occur twice);

@@ -64,7 +64,8 @@ def source_rates(
         named = [F.lit(item) for name, value in weights.items() if name is not None for item in (name, float(value))]
         weight = F.when(source.isNull(), float(weights.get(None, 0)))
         weight = weight.otherwise(F.try_element_at(F.create_map(*named), source)) if named else weight
-    weighed = materialize(sizes.withColumn("weight", F.when(chars > 0, weight)).fillna(0, ["chars", "weight"]), "sources")
+    weighed = sizes.withColumn("weight", F.when(chars > 0, weight)).fillna(0, ["chars", "weight"])
+    weighed = materialize(weighed, "sources")
     all_chars, all_weight = weighed.select(F.sum("chars"), F.sum("weight")).first()
     share = F.col("weight") / (all_weight or 1.0)
     rate = share * (scale * (all_chars or 0)) / F.greatest(chars, F.lit(1))
@@ -87,7 +88,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     rates = rates.select(_source_key(F.col("source")).alias("source_key"), F.col("rate").cast("double"))
     rates = rates.where("rate > 0")
     rows = set_aside(docs, source_key=_source_key(F.col("source")), draw=F.xxhash64(F.lit(seed), "doc_id", "text"))
-    rated = look_up(rows, rates, on="source_key", by=["draw"]).withColumn("parts", F.ceil(F.col("rate") / _MEAN_PER_PART))
+    rated = look_up(rows, rates, on="source_key", by=["draw"])
+    rated = rated.withColumn("parts", F.ceil(F.col("rate") / _MEAN_PER_PART))
     parts = rated.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     if not rates.where(F.col("rate") > _MEAN_PER_PART).isEmpty():
         parts = parts.repartition("draw", "part")

@@ -80,7 +80,8 @@ def redact_personal_data(
     text, spans = F.col("text"), F.col("spans")
     rows = _with_spans(docs, bootstrap, text=text, length=F.col(length_column) if length_column else F.lit(None))
     rows = rows.select("*", evaluate_once(redacted=F.when(spans.isNull(), text).otherwise(_redacted(text, spans))))
-    length = F.when(spans.isNull(), F.col("length")).otherwise(F.length("redacted").cast(rows.schema["length"].dataType))
+    new_length = F.length("redacted").cast(rows.schema["length"].dataType)
+    length = F.when(spans.isNull(), F.col("length")).otherwise(new_length)
     return restored(rows, docs, text=F.col("redacted"), **({length_column: length} if length_column else {}))
 
 
@@ -96,7 +97,8 @@ def _with_spans(docs: DataFrame, bootstrap: Bootstrap, **working: Column) -> Dat
     accepted = seeds.unionByName(mentions.where("NOT seed").join(learned, "value"))
     rank = F.array_position(F.lit([*SEED_KINDS, LEARNED_KIND]), F.col("kind"))
     span = F.struct("kind", "start", "end", "confidence").alias("span")
-    spans = accepted.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", rank, span))).span.alias("spans"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", rank, span)))
+    spans = accepted.groupBy("row_key").agg(in_order.span.alias("spans"))
     return set_aside(docs, row_key=row_key(), **working).join(materialize(spans, "spans"), "row_key", "left")
 
 
@@ -117,7 +119,8 @@ def _digits(value: Column) -> Column:
 def _passes_luhn(digits: Column) -> Column:
     def add(total: Column, place: Column) -> Column:
         digit = F.substring(digits, -place, 1)
-        return total + F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return total + F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
 
     total = F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
     return F.when(F.length(digits).between(12, 19), total % 10 == 0)
@@ -201,8 +204,8 @@ def _score_graph(mentions: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame,
     supported, known = totals.withColumn("support", F.col("n_seeds")), None
     for _ in range(bootstrap.iterations):
         confidence = (F.col("support") / (F.col("n_values") + 1)).cast(_CONFIDENCE)
-        trusted = supported.where((F.col("support") >= bootstrap.min_support) & (confidence >= bootstrap.min_confidence))
-        trusted = materialize(trusted.select("pattern", confidence.alias("confidence")), "trusted")
+        is_trusted = (F.col("support") >= bootstrap.min_support) & (confidence >= bootstrap.min_confidence)
+        trusted = materialize(supported.where(is_trusted).select("pattern", confidence.alias("confidence")), "trusted")
         best = open_edges.join(trusted, "pattern").groupBy("value").agg(F.max("confidence").alias("confidence"))
         learned, measured = write_and_measure(best, new_folder(spark, "learned"), known=F.sum("confidence"))
         if measured["known"] == known:
@@ -228,4 +231,5 @@ def _redacted(text: Column, spans: Column) -> Column:
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), kept(F.size(spans), F.length(text)))
 
-    return let(F.struct(F.encode(text, "UTF-32").alias("wide"), _running(spans.end, F.greatest).alias("reach")), rewrite)
+    reach = _running(spans.end, F.greatest)
+    return let(F.struct(F.encode(text, "UTF-32").alias("wide"), reach.alias("reach")), rewrite)

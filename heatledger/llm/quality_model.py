@@ -35,7 +35,7 @@ class Training:
     """How the classifier is fitted.
 
     Attributes:
-        max_documents: The model is fitted, on the submitting machine, on at most this many labelled ids, chosen by hash.
+        max_documents: The submitting machine fits the model on at most this many labelled ids, chosen by hash.
         max_bytes: Their texts hold at most this many bytes. Documents are taken whole or not at all.
         passage_words: Texts are cut into equal passages of at most this many words.
     """
@@ -130,7 +130,8 @@ class Attention:
         by_product = np.outer(by_energy, weights["attention"])
         by_content = by_product * self._gate * (1 - self._content**2)
         by_gate = by_product * self._content * self._gate * (1 - self._gate)
-        by_encoded = self.attention[:, None] * by_pooled + by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        via_attention = by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_encoded = self.attention[:, None] * by_pooled + via_attention
         by_input = by_encoded * (1 - self._encoded**2)
         return {
             "encoder": bags.features.T @ by_input,
@@ -172,7 +173,9 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """All rows and columns, and the fields of :meth:`judgement`. Empty and null texts get a score too."""
         judgement = self.judgement(F.col("text"))
-        return docs.withColumns({name: judgement[name] for name in ("score", "n_passages", "top_passage", "top_attention")})
+        return docs.withColumns(
+            {name: judgement[name] for name in ("score", "n_passages", "top_passage", "top_attention")}
+        )
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         bags = Bags.of(texts, self.passage_words)
@@ -205,8 +208,9 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[Bag
     @F.arrow_udf("array<float>")
     def features(texts: pa.Array) -> pa.Array:
         all_bags = (Bags.of(batch, training.passage_words) for batch in small_batches(texts))
-        lists = [pa.ListArray.from_arrays(offsets_of(bags.sizes * _FEATURES), bags.features.ravel()) for bags in all_bags]
-        return pa.concat_arrays(lists)
+        return pa.concat_arrays(
+            [pa.ListArray.from_arrays(offsets_of(bags.sizes * _FEATURES), bags.features.ravel()) for bags in all_bags]
+        )
 
     schema = pa.struct({"doc_id": pa.int64(), "label": pa.float64()})
     sample = docs.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(chosen, schema)))

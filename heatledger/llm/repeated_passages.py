@@ -129,7 +129,8 @@ def _confirm_windows(bucket: int, packs: pa.Table) -> pa.Table:
     earliest = _earliest(fingerprints)
     later = ids > ids[earliest]
     origins = earliest[later]
-    return pack(bucket, shards[later], position=positions[later], origin_shard=shards[origins], origin=positions[origins])
+    fields = {"position": positions[later], "origin_shard": shards[origins], "origin": positions[origins]}
+    return pack(bucket, shards[later], **fields)
 
 
 def _runs(window: int, positions: np.ndarray, origin_shards: np.ndarray, origins: np.ndarray) -> np.ndarray:

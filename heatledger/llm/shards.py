@@ -56,7 +56,9 @@ class Shards:
         """Call ``work(shard, docs)`` for every shard."""
         return self.docs.groupBy("shard").applyInArrow(lambda key, docs: work(key[0].as_py(), _in_order(docs)), schema)
 
-    def apply_with(self, rows: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def apply_with(
+        self, rows: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
         """Call ``work(shard, docs, rows)`` for every shard, with the rows whose ``recipient`` it is."""
         groups = self.docs.groupBy("shard").cogroup(rows.groupBy("recipient"))
         return groups.applyInArrow(lambda key, docs, own: work(key[0].as_py(), _in_order(docs), own), schema)

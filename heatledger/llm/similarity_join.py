@@ -36,6 +36,8 @@ from heatledger.llm.words import Words, sequence_hashes, small_batches
 from heatledger.operators.components import connected_components
 from heatledger.sources.workspace import materialize, new_folder, write_and_measure
 
+BLOCK_SHINGLES = 1 << 17
+
 # Following one index entry costs about as much as comparing this many shingles during verification.
 _SHINGLES_PER_PROBE = 4
 _MOST_MATCHES = 32
@@ -83,7 +85,10 @@ class Similarity:
 
 
 def similar_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), shard_bytes: int = SHARD_BYTES, block_shingles: int = 1 << 17
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    shard_bytes: int = SHARD_BYTES,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Link all similar documents and group those that reach each other by links.
 
@@ -100,7 +105,10 @@ def similar_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), shard_bytes: int = SHARD_BYTES, block_shingles: int = 1 << 17
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    shard_bytes: int = SHARD_BYTES,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Keep, with all its columns, one row of each group of :func:`similar_groups`: that with the smallest id.
 
@@ -279,8 +287,7 @@ def _tiles(records: DataFrame, shingles: int, similarity: Similarity, block_shin
     """
     blocks = max(math.ceil(shingles / block_shingles), 1)
     rank = F.struct("size", "node")
-    light = records.select("node", "size", "matches", "n_shared", "family", "shared", "probe_length", "index_length")
-    indexed = light.where("index_length > 0").withColumn("prefix", F.slice("shared", 1, "index_length")).drop("shared")
+    indexed = records.where("index_length > 0").withColumn("prefix", F.slice("shared", 1, "index_length"))
     residents, _ = _with_share(indexed, "family", block_shingles)
     residents = residents.withColumn("block", F.pmod(F.xxhash64("family", "share"), F.lit(blocks)))
     index = (
@@ -291,7 +298,7 @@ def _tiles(records: DataFrame, shingles: int, similarity: Similarity, block_shin
 
     numerator, denominator = similarity.ratio.as_integer_ratio()
     visits = materialize(
-        light.select("node", "size", "matches", "n_shared", F.explode(F.slice("shared", 1, "probe_length")).alias("shingle"))
+        records.withColumn("shingle", F.explode(F.slice("shared", 1, "probe_length")))
         .join(index, "shingle")
         .where((F.col("least") < rank) & (F.col("largest") * denominator >= F.col("size") * numerator))
         .groupBy("node", "n_shared", "block")
@@ -353,7 +360,8 @@ def _partners(ratio: Fraction, block: _Block, visitors: pa.Table) -> Iterator[tu
         )
         if len(candidates):
             common = block.overlaps(shingles, candidates)
-            yield node, copies, candidates[common * denominator >= (size + block.sizes[candidates] - common) * numerator]
+            union = size + block.sizes[candidates] - common
+            yield node, copies, candidates[common * denominator >= union * numerator]
 
 
 def _link_tile(ratio: Fraction, tile: pa.Table) -> pa.Table:

@@ -66,7 +66,8 @@ class UnigramCounter:
         self._pieces.make_automaton()
 
         # Where no piece reaches from a word into the next, each word can be counted once and remembered.
-        splits_at_spaces = _SPACE_SIGN in scores and not any(_SPACE_SIGN in piece.lstrip(_SPACE_SIGN) for piece in scores)
+        joins_words = any(_SPACE_SIGN in piece.lstrip(_SPACE_SIGN) for piece in scores)
+        splits_at_spaces = _SPACE_SIGN in scores and not joins_words
         splits_at_lines = self._has_bytes and not any("\n" in piece for piece in scores)
         ends = _SPACE_SIGN + "\n" * splits_at_lines
         self._word = re.compile(f"{_SPACE_SIGN}*+[^{ends}]+|{_SPACE_SIGN}+|\n" if splits_at_spaces else "(?s).+")

@@ -38,15 +38,15 @@ def format_transcripts(messages: DataFrame, tools: Mapping[str, Schema], turns_p
     turn is a transcript of its own. A null role or text is written as null. Other columns are ignored.
 
     Args:
-        messages: ``conv_id``, ``turn``, ``role`` and ``text``; optionally ``tool_calls`` of type ``TOOL_CALLS``, with the
-            arguments as JSON text, and the ``tool_call_id`` that a message of the role ``tool`` answers.
+        messages: ``conv_id``, ``turn``, ``role`` and ``text``; optionally ``tool_calls`` of type ``TOOL_CALLS``,
+            with the arguments as JSON text, and the ``tool_call_id`` that a message of the role ``tool`` answers.
         tools: The JSON Schema of each tool's arguments, by tool name.
         turns_per_part: A conversation is cut into parts of this many turn numbers, so that a row stays bounded.
             A result is always in the part of its call.
 
     Returns:
-        ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``n_linked`` (calls with a result), ``problems`` (sorted structs
-        of ``turn``, ``call_id`` and ``problem``), ``valid`` (there are none) and the ``transcript``.
+        ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``n_linked`` (calls with a result), ``problems`` (sorted
+        structs of ``turn``, ``call_id`` and ``problem``), ``valid`` (there are none) and the ``transcript``.
     """
     messages = _normalised(messages)
     is_result, has_calls = F.col("role").eqNullSafe("tool"), F.size("tool_calls") > 0
@@ -86,7 +86,8 @@ def format_transcripts(messages: DataFrame, tools: Mapping[str, Schema], turns_p
     dependency_problems = (
         needs.join(firsts, _CALL_KEY, "left")
         .where("called IS NULL OR (called.turn, called.tie) > (place.turn, place.tie)")
-        .selectExpr("conv_id", "own_id AS call_id", "place", "nvl2(called, 'later', 'unknown') || '_dependency' AS problem")
+        .withColumn("problem", F.nvl2("called", F.lit("later_dependency"), F.lit("unknown_dependency")))
+        .selectExpr("conv_id", "own_id AS call_id", "place", "problem")
     )
 
     said = _union(messages.where(~is_result & ~has_calls).drop("tool_calls"), calling, answers.drop("tool_calls"))
@@ -101,7 +102,9 @@ def _union(*parts: DataFrame) -> DataFrame:
 def _normalised(messages: DataFrame) -> DataFrame:
     """Each message with its ``place``: its turn, a hash for ties, and rank 0. Its calls rank from 1 on."""
     is_result = F.col("role").eqNullSafe("tool")
-    calls, call_id = (F.col(name) if name in messages.columns else F.lit(None) for name in ("tool_calls", "tool_call_id"))
+    calls, call_id = (
+        F.col(name) if name in messages.columns else F.lit(None) for name in ("tool_calls", "tool_call_id")
+    )
     typed = messages.select(
         "conv_id",
         F.col("turn").cast("long"),
@@ -173,8 +176,10 @@ def _as_json(message: Mapping[str, Any]) -> dict[str, Any]:
         | ({"depends_on": call["depends_on"]} if call["depends_on"] else {})
         for call in message["tool_calls"] or ()
     ]
-    extras = {"tool_call_id": message["call_id"]} if message["role"] == "tool" else {"tool_calls": calls} if calls else {}
-    return {"role": message["role"], "content": message["text"]} | extras
+    fields = {"role": message["role"], "content": message["text"]}
+    if message["role"] == "tool":
+        return fields | {"tool_call_id": message["call_id"]}
+    return fields | {"tool_calls": calls} if calls else fields
 
 
 def _assembled(events: DataFrame, turns_per_part: int) -> DataFrame:
@@ -190,7 +195,10 @@ def _assembled(events: DataFrame, turns_per_part: int) -> DataFrame:
         "conv_id",
         F.floor(F.col("place.turn") / turns_per_part).alias("part"),
         F.when(is_stray, F.col("place").dropFields("rank")).alias("stray"),
-    ).agg(F.sort_array(F.collect_set("message")).alias("messages"), F.sort_array(F.collect_set(problem)).alias("problems"))
+    ).agg(
+        F.sort_array(F.collect_set("message")).alias("messages"),
+        F.sort_array(F.collect_set(problem)).alias("problems"),
+    )
     return parts.select(
         "conv_id",
         "part",

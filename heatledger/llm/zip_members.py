@@ -41,7 +41,8 @@ class Member:
         """The uncompressed content in pieces of bounded size."""
         if self.method not in (STORED, DEFLATED):
             raise ArchiveError(f"{self.name} uses compression method {self.method}")
-        raw = (file.read_at(min(_CHUNK_BYTES, self.size - at), self.offset + at) for at in range(0, self.size, _CHUNK_BYTES))
+        starts = range(0, self.size, _CHUNK_BYTES)
+        raw = (file.read_at(min(_CHUNK_BYTES, self.size - at), self.offset + at) for at in starts)
         return raw if self.method == STORED else inflated(raw, DEFLATE_WINDOW)
 
 
@@ -64,11 +65,13 @@ def members(file: pa.NativeFile) -> Iterator[Member]:
     count, size, offset = _directory_place(file)
     directory, at = file.read_at(size, offset), 0
     for _ in range(count):
-        (flags, method, packed, plain, name_bytes, extra_bytes, comment_bytes, header), at = _record(_ENTRY, directory, at)
+        fields, at = _record(_ENTRY, directory, at)
+        flags, method, packed, plain, name_bytes, extra_bytes, comment_bytes, header = fields
         name = directory[at : at + name_bytes].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:
             raise ArchiveError(f"{name} is encrypted")
-        _, packed, header = _widened((plain, packed, header), directory[at + name_bytes : at + name_bytes + extra_bytes])
+        extra = directory[at + name_bytes : at + name_bytes + extra_bytes]
+        _, packed, header = _widened((plain, packed, header), extra)
         # The local header has name and extra fields of its own, which may differ in length from the directory's.
         own_lengths, fixed = _record(_LOCAL_HEADER, file.read_at(_length(_LOCAL_HEADER), header))
         yield Member(name, method, header + fixed + sum(own_lengths), packed)

@@ -34,7 +34,8 @@ def zipped(contents, comment=b""):
 def record(number):
     block = b"HTTP/1.1 404 Not Found\r\n\r\nbody %d" % number
     head = f"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI:\r\n http://example.org/{number}\r\n"
-    return f"{head}Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head += f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 @pytest.mark.parametrize("zip64_from", [zipfile.ZIP64_LIMIT, 20, 0])

@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from heatledger.llm.decontamination import BenchmarkIndex, EditBudget, benchmark_matches, drop_contaminated, flag_contaminated
+from heatledger.llm.decontamination import (
+    BenchmarkIndex,
+    EditBudget,
+    benchmark_matches,
+    drop_contaminated,
+    flag_contaminated,
+)
 from heatledger.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 from tests.rows import tuples
@@ -40,15 +46,19 @@ def corrupted(text, edits, chance):
     return text
 
 
-@pytest.mark.parametrize("budget", [EditBudget(24, 3, 10, 4), EditBudget(30, 5, 12, 3), EditBudget(12, 0, 5, 5), EditBudget()])
+@pytest.mark.parametrize(
+    "budget", [EditBudget(24, 3, 10, 4), EditBudget(30, 5, 12, 3), EditBudget(12, 0, 5, 5), EditBudget()]
+)
 def test_the_filter_and_the_band_lose_no_match(budget):
     chance = random.Random(budget.passage_chars)
-    items = [(at, prose(at, 40, 12)[: chance.randrange(budget.min_chars - 2, budget.passage_chars * 3 // 2)]) for at in range(7)]
+    lengths = [chance.randrange(budget.min_chars - 2, budget.passage_chars * 3 // 2) for _ in range(7)]
+    items = [(at, prose(at, 40, 12)[:length]) for at, length in enumerate(lengths)]
     items.append((7, "ab" * budget.min_chars))
 
     def planted():
         cut = chance.choice(items)[1][chance.choice((0, 0, 2, 7)) :]
-        return prose(chance.random(), chance.randrange(3), 12) + corrupted(cut, chance.randrange(budget.edits + 3), chance)
+        lead = prose(chance.random(), chance.randrange(3), 12)
+        return lead + corrupted(cut, chance.randrange(budget.edits + 3), chance)
 
     texts = [" ".join(planted() for _ in range(chance.randrange(3))) for _ in range(70)]
     expected = [sorted(brute_force(text, items, budget)) for text in texts]
@@ -91,6 +101,7 @@ def test_a_budget_that_the_lemma_cannot_cover_is_refused():
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
     items = [text for (text,) in sample_rows(sample_dir, "benchmark", "text")]
-    quoting = {doc_id for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text") if any(item in text for item in items)}
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    quoting = {doc_id for doc_id, text in rows if any(item in text for item in items)}
     flagged = {row.doc_id for row in benchmark_contamination(spark, sample_dir).where("contaminated").collect()}
     assert quoting and quoting <= flagged and len(flagged) <= len(quoting) + 2

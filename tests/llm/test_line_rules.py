@@ -19,7 +19,9 @@ def brute_force(doc_id, text):
 
 
 def test_counts_equal_brute_force_on_odd_rows(spark):
-    texts = [*ODD_TEXTS, "a a a a", "a b c\na b c\n \n \na b c\r\n<#>", *(prose(size, 80, size) for size in range(2, 9))]
+    texts = [
+        *ODD_TEXTS, "a a a a", "a b c\na b c\n \n \na b c\r\n<#>", *(prose(size, 80, size) for size in range(2, 9))
+    ]
     rows = [*enumerate(texts), (3, "one"), (None, "a b")]
     docs = with_clashing_columns(documents(spark, rows), "words", "lines", "Kept", "n_words")
     result = clean_lines(docs)
@@ -40,7 +42,9 @@ def test_failing_lines_go_and_the_rest_stays(spark):
         "© 2024 Example. All Rights Reserved.": "boilerplate",
     }
     row = clean_lines(documents(spark, [(1, "\n".join(lines))])).first()
-    assert [tuple(failure) for failure in row.failed_lines] == [(at, rule) for at, rule in enumerate(lines.values()) if rule]
+    assert [tuple(failure) for failure in row.failed_lines] == [
+        (at, rule) for at, rule in enumerate(lines.values()) if rule
+    ]
     assert row.clean_text == f"{body}\n\nShe said “enough!” [12]"
     assert row.kept
 
@@ -58,9 +62,11 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_counts_right_and_agrees_with_the_labels_without_a_shuffle(spark, sample_dir):
     result = line_rule_verdicts(spark, sample_dir)
-    assert tuples(result, *COUNTS) == sorted(brute_force(*row) for row in sample_rows(sample_dir, "documents", "doc_id", "text"))
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    assert tuples(result, *COUNTS) == sorted(brute_force(*row) for row in rows)
     kept = dict(tuples(result.where("NOT base_failed"), "doc_id", "kept"))
-    agrees = [kept[doc_id] == good for doc_id, good in sample_rows(sample_dir, "labels", "doc_id", "quality") if doc_id in kept]
+    labels = sample_rows(sample_dir, "labels", "doc_id", "quality")
+    agrees = [kept[doc_id] == good for doc_id, good in labels if doc_id in kept]
     assert sum(agrees) >= 0.99 * len(agrees)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan

@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +19,10 @@ def test_the_quantile_inverts_the_poisson_distribution(spark):
         masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
         return next(k for k, total in enumerate(accumulate(masses)) if total > uniform)
 
-    rows = [(uniform, mean) for uniform in (0.0, 1e-9, 0.1, 0.5, 0.9, 1 - 1e-9) for mean in (1e-6, 0.3, 1.0, 7.5, 32.0, 600.0)]
-    result = spark.createDataFrame(rows, "u double, mean double").withColumn("k", poisson_quantile(F.col("u"), F.col("mean")))
+    rows = list(product((0.0, 1e-9, 0.1, 0.5, 0.9, 1 - 1e-9), (1e-6, 0.3, 1.0, 7.5, 32.0, 600.0)))
+    result = spark.createDataFrame(rows, "u double, mean double").withColumn(
+        "k", poisson_quantile(F.col("u"), F.col("mean"))
+    )
     assert tuples(result) == sorted((*row, expected(*row)) for row in rows)
 
 
@@ -29,10 +31,14 @@ def test_sources_reach_their_weights_with_poisson_counts(spark):
     rows = [(at, "0123456789", source) for at, source in enumerate(Counter(sizes).elements())]
     docs = documents(spark, rows, SCHEMA)
     rates = source_rates(docs, {"large": 3, "small": 3, "tiny": 2, None: 2, "absent": 5}, scale=2)
-    assert dict(tuples(rates, "source", "rate")) == pytest.approx({"large": 1, "small": 20, "tiny": 4000, None: 4, "unwanted": 0})
+    assert dict(tuples(rates, "source", "rate")) == pytest.approx(
+        {"large": 1, "small": 20, "tiny": 4000, None: 4, "unwanted": 0}
+    )
 
     mixed = mix_sources(docs, rates).collect()
-    assert Counter(row.source for row in mixed) == pytest.approx({"large": 6000, "small": 6000, "tiny": 4000, None: 4000}, rel=0.06)
+    assert Counter(row.source for row in mixed) == pytest.approx(
+        {"large": 6000, "small": 6000, "tiny": 4000, None: 4000}, rel=0.06
+    )
     assert len({(row.doc_id, row.copy_id) for row in mixed}) == len(mixed)
     times_drawn = Counter(Counter(row.doc_id for row in mixed if row.source == "large").values())
     assert [times_drawn[k] / 6000 for k in (1, 2, 3)] == pytest.approx([0.368, 0.184, 0.061], abs=0.02)
@@ -50,7 +56,14 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_layout(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, "x" * 100_000, "a"), (None, None, "a"), (2, "", "a"), (2, "", "a"), (3, None, "textless"), (4, "y", None)]
+    rows = [
+        (1, "x" * 100_000, "a"),
+        (None, None, "a"),
+        (2, "", "a"),
+        (2, "", "a"),
+        (3, None, "textless"),
+        (4, "y", None),
+    ]
     docs = with_clashing_columns(documents(spark, rows, SCHEMA), "draw", "copies", "part", "rate")
     mixed = mix_sources(docs, source_rates(docs, exponent=1, scale=20))
     copies = Counter(tuples(mixed, "doc_id", "draw", "part"))
@@ -67,4 +80,6 @@ def test_empty_tables_and_zero_weights_give_no_rows(spark):
 
 
 def test_the_query_is_about_as_large_as_the_sample(spark, sample_dir):
-    assert source_mix(spark, sample_dir).count() == pytest.approx(len(sample_rows(sample_dir, "documents", "doc_id")), rel=0.12)
+    assert source_mix(spark, sample_dir).count() == pytest.approx(
+        len(sample_rows(sample_dir, "documents", "doc_id")), rel=0.12
+    )

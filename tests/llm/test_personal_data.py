@@ -21,7 +21,8 @@ FORMS = {
 def is_valid(kind, value):
     digits = [int(digit) for digit in re.findall("[0-9]", value)]
     if kind == "card":
-        return 12 <= len(digits) <= 19 and sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(digits[::-1])) % 10 == 0
+        luhn = sum(sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits[::-1]))
+        return 12 <= len(digits) <= 19 and luhn % 10 == 0
     if kind == "ip":
         return max(map(int, value.split("."))) <= 255
     return kind == "email" or 9 <= len(digits) <= 15
@@ -29,7 +30,9 @@ def is_valid(kind, value):
 
 def seed_spans(text):
     matches = ((kind, match) for kind, form in FORMS.items() for match in re.finditer(form, text or ""))
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    return sorted(
+        ((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1]
+    )
 
 
 def seeds_of(row):
@@ -37,8 +40,8 @@ def seeds_of(row):
 
 
 def test_seeds_equal_plain_regular_expressions_on_random_texts(spark):
-    pieces = ("a@b.c", "@", ".", "+", "-", " ", "_", "x", "1", "25", "0000000000007", "256", "(", ")", "😀", "é", "\n", "10.0.0.1")
-    pieces += ("4111 1111 1111 1111", "+1 (555) 010-9999", "9" * 30)
+    pieces = ("a@b.c", "@", ".", "+", "-", " ", "_", "x", "1", "25", "0000000000007", "256", "(", ")", "😀", "é")
+    pieces += ("\n", "10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010-9999", "9" * 30)
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(1500)]
     found = find_personal_data(documents(spark, enumerate(texts))).collect()
@@ -62,7 +65,9 @@ def test_patterns_discover_unseen_identifiers_step_by_step(spark, as_if_large):
 
     def discovered(iterations):
         rows = find_personal_data(docs, Bootstrap(iterations=iterations)).collect()
-        return Counter(row.text[span.start : span.end] for row in rows for span in row.spans if span.kind == "identifier")
+        return Counter(
+            row.text[span.start : span.end] for row in rows for span in row.spans if span.kind == "identifier"
+        )
 
     users = {f"user_{number}": 2 for number in range(8)}
     assert discovered(1) == users
@@ -78,10 +83,14 @@ def test_redaction_handles_overlaps_odd_rows_and_clashing_columns(spark):
     }
     same = [*ODD_TEXTS, "1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "999.1.1.1"]
     rows = [(at % 3 or None, text, -1) for at, text in enumerate([*changed, *same])]
-    docs = with_clashing_columns(documents(spark, rows + rows[:1], "doc_id long, text string, size int"), "spans", "value")
+    docs = with_clashing_columns(
+        documents(spark, rows + rows[:1], "doc_id long, text string, size int"), "spans", "value"
+    )
     result = redact_personal_data(docs, length_column="size")
     assert result.dtypes == docs.dtypes
-    expected = [(doc_id, changed.get(text, text), len(changed[text]) if text in changed else -1) for doc_id, text, _ in rows]
+    expected = [
+        (doc_id, changed.get(text, text), len(changed[text]) if text in changed else -1) for doc_id, text, _ in rows
+    ]
     assert Counter(tuples(result, "doc_id", "text", "size")) == Counter(expected + expected[:1])
 
 

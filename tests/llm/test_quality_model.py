@@ -51,11 +51,14 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
 def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark):
     rows = [*enumerate(ODD_TEXTS * 2), (3, "one"), (None, "one")]
     docs = with_clashing_columns(documents(spark, rows), "score", "label", "features")
-    labels = spark.createDataFrame([(0, 0), (3, 1), (3, 0), (4, None), (5, 7), (None, 1), (6, 1), (7, 0), (99, 1)], LABELS)
+    labels = spark.createDataFrame(
+        [(0, 0), (3, 1), (3, 0), (4, None), (5, 7), (None, 1), (6, 1), (7, 0), (99, 1)], LABELS
+    )
     scores = set(tuples(QualityModel.fit(docs, labels, Training(steps=20)).score(docs), "text", "score"))
     assert len(scores) == len(ODD_TEXTS) and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[None] == dict(scores)[""]
-    assert set(tuples(QualityModel.fit(docs.repartition(5), labels, Training(steps=20)).score(docs), "text", "score")) == scores
+    refitted = QualityModel.fit(docs.repartition(5), labels, Training(steps=20))
+    assert set(tuples(refitted.score(docs), "text", "score")) == scores
 
 
 @pytest.mark.parametrize("training", [Training(max_documents=0), Training(max_bytes=10)])

@@ -34,7 +34,9 @@ def patchwork(seed):
     chance = random.Random(seed)
     passages = [prose((seed, number), 60, vocabulary=4 + 20 * number).split() for number in range(5)]
     for doc_id in chance.sample(range(-50, 500), 120):
-        cuts = [chance.choice(passages)[chance.randrange(50) :][: chance.randrange(30)] for _ in range(chance.randrange(5))]
+        cuts = [
+            chance.choice(passages)[chance.randrange(50) :][: chance.randrange(30)] for _ in range(chance.randrange(5))
+        ]
         yield doc_id, "".join(word + chance.choice((" ", " ", "\n", "\t ")) for cut in cuts for word in cut)
 
 

@@ -44,10 +44,19 @@ def drifting_copies(seed):
     return [(doc_id, chance.choice((str, str.upper))(" ".join(words))) for doc_id, words in zip(ids, texts)]
 
 
-@pytest.mark.parametrize(("width", "threshold", "block"), [(4, 0.85, 1 << 17), (5, 0.8, 900), (1, 0.5, 2000), (2, 1, 500)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "block"), [(4, 0.85, 1 << 17), (5, 0.8, 900), (1, 0.5, 2000), (2, 1, 500)]
+)
 def test_groups_and_links_equal_brute_force_on_odd_rows(spark, as_if_large, width, threshold, block):
     rows = drifting_copies(width)
-    rows += [*enumerate(ODD_TEXTS * 2, 6000), rows[5], (rows[6][0], rows[3][1]), (None, rows[4][1]), (None, "É"), (7000, "é")]
+    rows += [
+        *enumerate(ODD_TEXTS * 2, 6000),
+        rows[5],
+        (rows[6][0], rows[3][1]),
+        (None, rows[4][1]),
+        (None, "É"),
+        (7000, "é"),
+    ]
     docs = with_clashing_columns(documents(spark, rows), "shard", "node", "digest", "n_shingles")
     result = similar_groups(docs, Similarity(width, threshold), shard_bytes=40_000, block_shingles=block)
     assert Counter(tuples(result)) == brute_force(rows, width, threshold)
@@ -68,11 +77,25 @@ def test_a_prefix_grows_only_while_that_saves_work():
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (None, other), (None, other), (8, ""), (9, None)]
+    rows = [
+        (5, text),
+        (3, f"{text} more"),
+        (3, f"{text} more"),
+        (None, text),
+        (None, other),
+        (None, other),
+        (8, ""),
+        (9, None),
+    ]
     docs = with_clashing_columns(documents(spark, rows), "turn", "first")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert [row[:3] for row in tuples(kept)] == [(None, other, "mine"), (3, f"{text} more", "mine"), (8, "", "mine"), (9, None, "mine")]
+    assert [row[:3] for row in tuples(kept)] == [
+        (None, other, "mine"),
+        (3, f"{text} more", "mine"),
+        (8, "", "mine"),
+        (9, None, "mine"),
+    ]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -50,7 +50,8 @@ def test_results_follow_their_calls_in_dependency_order_as_canonical_json(spark,
     ]
     transcripts = format_transcripts(documents(spark, rows * 2, MESSAGES), TOOLS)
     text = (
-        r'{"messages":[{"content":"Wetter in Köln?\u001f","role":"user"},{"content":null,"role":"assistant","tool_calls":['
+        r'{"messages":[{"content":"Wetter in Köln?\u001f","role":"user"},'
+        r'{"content":null,"role":"assistant","tool_calls":['
         r'{"function":{"arguments":"{\"city\":\"Köln\",\"days\":2}","name":"weather"},"id":"a","type":"function"},'
         r'{"depends_on":["a"],"function":{"arguments":"{}","name":"any"},"id":"b","type":"function"}]},'
         r'{"content":"late","role":"tool","tool_call_id":"a"},{"content":"early","role":"tool","tool_call_id":"b"},'
@@ -94,13 +95,25 @@ def test_every_fault_is_reported_and_no_message_is_lost(spark):
 def test_a_long_conversation_is_cut_into_parts_that_keep_results_with_their_calls(spark):
     rows = [*(says(turn, str(turn)) for turn in range(1, 25)), calls(0, call("a")), result(29, "a")]
     parts = format_transcripts(documents(spark, rows, MESSAGES), TOOLS, turns_per_part=10)
-    assert tuples(parts, "part", "n_messages", "n_linked", "valid") == [(0, 11, 1, True), (1, 10, 0, True), (2, 5, 0, True)]
+    assert tuples(parts, "part", "n_messages", "n_linked", "valid") == [
+        (0, 11, 1, True),
+        (1, 10, 0, True),
+        (2, 5, 0, True),
+    ]
 
 
 def test_plain_chats_with_odd_rows_survive_the_round_trip(spark):
     rows = [(1, turn, None, text) for turn, text in enumerate(ODD_TEXTS)]
-    rows += [(None, 0, "user", "a"), (None, 0, "user", "b"), (2, None, "user", "c"), (3, 0, "user", "d"), (3, 0, "user", "e")]
-    chats = with_clashing_columns(documents(spark, rows, "conv_id long, turn int, role string, text string"), "place", "part")
+    rows += [
+        (None, 0, "user", "a"),
+        (None, 0, "user", "b"),
+        (2, None, "user", "c"),
+        (3, 0, "user", "d"),
+        (3, 0, "user", "e"),
+    ]
+    chats = with_clashing_columns(
+        documents(spark, rows, "conv_id long, turn int, role string, text string"), "place", "part"
+    )
     transcripts = tuples(format_transcripts(chats, {}), "conv_id", "transcript")
     contents = [[message["content"] for message in json.loads(text)["messages"]] for _, text in transcripts]
     assert contents[:4] == [["a"], ["b"], list(ODD_TEXTS), ["c"]] and sorted(contents[4]) == ["d", "e"]
@@ -115,8 +128,8 @@ def test_dependency_order_always_takes_the_first_call_that_is_ready():
     chance = random.Random(0)
     for _ in range(300):
         listed = [{"id": at, "depends_on": chance.sample(range(12), chance.randrange(3))} for at in range(8)]
-        order = []
-        while ready := [c["id"] for c in listed if c["id"] not in order and all(d in order or d > 7 for d in c["depends_on"])]:
+        order, needs = [], [{other for other in own["depends_on"] if other < 8} for own in listed]
+        while ready := [at for at in range(8) if at not in order and needs[at] <= set(order)]:
             order.append(ready[0])
         assert dependency_order(listed) == (order, sorted(set(range(8)) - set(order)))
 
