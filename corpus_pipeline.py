@@ -28,7 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% similarity of five-word shingles, keep the first. Texts without words link with none."""
+    """Of documents linked by 80% similarity of five-word shingles, keep the first. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
