@@ -76,14 +76,16 @@ def _seeds(profiles: DataFrame, count: int) -> list[Centre]:
     return [cluster.centre for cluster in _summarise(profiles.withColumns({"nearest": band, "distance": F.lit(0.0)}))]
 
 
-def cluster_profiles(profiles: DataFrame, count: int = 6) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, count: int = 6, max_steps: int = 500) -> DataFrame:
     """Add each station's ``cluster``, numbered by lowest station, and ``distance`` to the cluster's mean.
 
     There are ``count`` clusters unless there are fewer distinct profiles. Every step reads ``profiles``,
     so they should be stored or cached.
     """
     centres = _seeds(profiles, count)
-    while centres:
+    if not centres:
+        return profiles.withColumns({"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
+    for _ in range(max_steps):
         assigned = _assign(profiles, centres)
         clusters = _summarise(assigned)
         moved = max(math.dist(cluster.centre, centres[cluster.nearest - 1]) for cluster in clusters)
@@ -95,7 +97,7 @@ def cluster_profiles(profiles: DataFrame, count: int = 6) -> DataFrame:
             numbered = assigned.withColumn("cluster", F.array_position(order, F.col("nearest")).cast("int"))
             distance = F.element_at(_distances(centres), F.col("cluster"))
             return numbered.select(*profiles.columns, "cluster", distance.alias("distance"))
-    return profiles.withColumns({"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
+    raise ArithmeticError(f"the clusters have not settled after {max_steps} steps")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

@@ -21,11 +21,12 @@ THRESHOLD_SHARE = 0.05
 
 _RELATIVE_GAP = 1e-6
 _ABSOLUTE_GAP = 1e-8
-_MAX_STEPS = 20_000
 _RESULTS = (*COEFFICIENTS, "loss")
 
 
-def huber_fit(design: np.ndarray, energy: np.ndarray, threshold: float) -> tuple[np.ndarray, float]:
+def huber_fit(
+    design: np.ndarray, energy: np.ndarray, threshold: float, max_steps: int = 20_000
+) -> tuple[np.ndarray, float]:
     """Coefficients and loss by iteratively reweighted least squares. An all-zero column gets 0.
 
     A step's weighted errors are orthogonal to the design, so scaled into the threshold they solve the dual
@@ -34,7 +35,7 @@ def huber_fit(design: np.ndarray, energy: np.ndarray, threshold: float) -> tuple
     used = design.any(axis=0)
     basis, triangle = np.linalg.qr(design[:, used])
     weights = np.ones(len(energy))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         weighted = basis.T * weights
         solution = np.linalg.solve(weighted @ basis, weighted @ energy)
         errors = energy - basis @ solution
@@ -45,6 +46,8 @@ def huber_fit(design: np.ndarray, energy: np.ndarray, threshold: float) -> tuple
         if loss - dual @ (errors - dual / 2) <= _RELATIVE_GAP * loss + _ABSOLUTE_GAP:
             break
         weights = threshold / np.maximum(np.abs(errors), threshold)
+    else:
+        raise ArithmeticError(f"the robust fit has not settled after {max_steps} steps")
     coefficients = np.zeros(len(used))
     coefficients[used] = np.linalg.solve(triangle, solution)
     return coefficients, float(loss)

@@ -145,3 +145,14 @@ def test_climates_with_one_annual_mean_still_fill_all_clusters(spark):
     stations = spark.createDataFrame(rows, ["station_id", "annual_mean", *climate.MONTHS]).cache()
     found = climate.cluster_profiles(stations).toPandas().sort_values("station_id")
     assert_settled(profiles, found.cluster.to_numpy(), found.distance.to_numpy())
+
+
+def test_fits_that_do_not_settle_raise_an_error(spark):
+    design, use = np.column_stack([np.ones(50), np.arange(50.0)]), np.arange(50.0) ** 2
+    with pytest.raises(ArithmeticError, match="2 steps"):
+        huber_fit(design, use, threshold=1.0, max_steps=2)
+
+    level = F.pow("station_id", 3)
+    stations = spark.range(30).toDF("station_id").withColumns(dict.fromkeys((*climate.MONTHS, "annual_mean"), level))
+    with pytest.raises(ArithmeticError, match="1 steps"):
+        climate.cluster_profiles(stations, max_steps=1)
