@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from heatledger.functions.clock import DAY, HOUR, clock_hour, from_seconds, month_start, seconds_of_day, wall_seconds
 from heatledger.functions.degrees import cooling_degrees, heating_degrees, is_plausible_temperature
 from heatledger.operators.blocks import block_order, in_blocks, is_own
-from heatledger.operators.joins import join_points, look_up, narrow_to_points
+from heatledger.operators.joins import look_up, narrow_to_points
 from heatledger.operators.points import at_weather_site
 from heatledger.schemas import POINT_DAY
 
@@ -30,15 +30,14 @@ def _values(readings: DataFrame) -> DataFrame:
 
 
 def temperatures(stations: DataFrame, readings: DataFrame, plausible_only: bool = False) -> DataFrame:
-    """The stations' ``temp`` by point, to be aggregated and then joined. Other points may be among them."""
+    """The stations' ``temp`` by point, date and time."""
     values = narrow_to_points(_values(readings), stations)
     return values.where(is_plausible_temperature(F.col("temp"))) if plausible_only else values
 
 
 def temperature_series(stations: DataFrame, readings: DataFrame) -> DataFrame:
-    """Exactly the stations' ``temp`` by point and wall ``second``, for work in order of time."""
-    values = join_points(_values(readings), stations.select("point_id"), "left_semi")
-    return values.select("point_id", wall_seconds().alias("second"), "temp")
+    """The stations' ``temp`` by point and wall ``second``, for work in order of time."""
+    return temperatures(stations, readings).select("point_id", wall_seconds().alias("second"), "temp")
 
 
 def daily_means(temps: DataFrame) -> DataFrame:

@@ -7,13 +7,16 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from heatledger import schemas
-from heatledger.plans import catalog, collection, derived, transfer, trends
-from heatledger.plans.database_nightly import run_against_database
-from heatledger.plans.nightly import FailedCallsError, NightlyRun
+from heatledger.operators.updates import valid_updates
+from heatledger.plans import catalog, collection, derived, markers, transfer, trends
+from heatledger.plans.corrections import CorrectionRun
+from heatledger.plans.database_nightly import DatabaseNight
+from heatledger.plans.nightly import IncompleteRunError, NightlyRun
+from heatledger.plans.range_collection import collect_ranges
 from heatledger.queries import all_queries
 from heatledger.session import build_session
 from heatledger.settings import BadSettingError, RunSettings, require
@@ -28,37 +31,38 @@ log = logging.getLogger("heatledger")
 
 ACCESS_KEY_VARIABLE = "HEATLEDGER_ACCESS_KEY"
 
-# A crash exits with 1, so a scheduler can tell it from both of these.
-EXIT_BAD_SETTINGS, EXIT_FAILED_CALLS = 2, 3
+# A crash exits with 1, so a scheduler can tell it from all of these.
+EXIT_BAD_SETTINGS, EXIT_FAILED_CALLS, EXIT_DEFERRED_DAYS = 2, 3, 4
 
+# Each takes a store, the run's settings, and whether to keep the change markers.
 JOBS = {
-    "apply-updates": lambda store, _: trends.apply_updates(store, store.updates),
-    "apply-numbers": lambda store, _: trends.apply_updates(store, store.updates, keep_raw_text=True),
-    "advance-markers": lambda store, _: trends.advance_markers(store, store.updates),
-    "collect-weather": lambda store, options: collection.collect_weather(store, _settings(options)),
-    "replay-responses": lambda store, options: collection.replay_responses(store, _settings(options)),
-    "refresh-degree-days": lambda store, options: derived.refresh_degree_days(store, _settings(options)),
-    "rebuild-degree-days": lambda store, _: derived.rebuild_degree_days(store),
-    "propagate-aliases": lambda store, options: derived.propagate_aliases(store, _settings(options)),
-    "repair-aliases": lambda store, options: derived.repair_aliases(store, _settings(options)),
-    "repair-markers": lambda store, options: trends.repair_markers(store, _settings(options)),
-    "repair-reference-points": lambda store, _: catalog.repair_reference_points(store),
-    "merge-duplicate-points": lambda store, _: catalog.merge_duplicate_points(store),
+    "apply-updates": trends.apply_waiting_updates,
+    "apply-numbers": partial(trends.apply_waiting_updates, keep_raw_text=True),
+    "advance-markers": lambda store, run, _: trends.mark_days(store, valid_updates(store.updates), run.marker),
+    "collect-weather": collection.collect_weather,
+    "replay-responses": collection.replay_responses,
+    "refresh-degree-days": derived.refresh_degree_days,
+    "rebuild-degree-days": lambda store, *_: derived.rebuild_degree_days(store),
+    "propagate-aliases": derived.propagate_aliases,
+    "repair-aliases": derived.repair_aliases,
+    "repair-markers": lambda store, run, _: markers.repair_markers(store, run),
+    "repair-reference-points": lambda store, *_: catalog.repair_reference_points(store),
+    "merge-duplicate-points": catalog.merge_duplicate_points,
 }
 STREAMS = {
     "response-archive": (schemas.RESPONSES, responses.start_response_archive),
     "station-readings": (schemas.RESPONSES, responses.start_station_readings),
     "call-health": (schemas.RESPONSES, responses.start_call_health),
     "trend-upsert": (schemas.UPDATES, partial(updates.start_trend_upsert, keep_markers=True)),
-    "degree-days": (schemas.UPDATES, updates.start_degree_days),
+    "degree-days": (schemas.UPDATES, partial(updates.start_degree_days, keep_markers=True)),
     "alias-fanout": (schemas.UPDATES, updates.start_alias_fanout),
     "current-conditions": (schemas.UPDATES, updates.start_current_conditions),
     "reporting-sessions": (schemas.UPDATES, sessions.start_reporting_sessions),
 }
 
 
-def _settings(options: argparse.Namespace) -> RunSettings:
-    return RunSettings(options.as_of, options.lookback_months, options.calls_per_run)
+def _settings(options: argparse.Namespace, default_time: datetime | None = None) -> RunSettings:
+    return RunSettings(options.as_of or default_time, options.lookback_months, options.calls_per_run)
 
 
 def _store(options: argparse.Namespace) -> Store:
@@ -66,24 +70,40 @@ def _store(options: argparse.Namespace) -> Store:
     return Store.over(spark, options.store, options.input) if options.input else Store(spark, options.store)
 
 
+def _service(options: argparse.Namespace) -> tuple[HttpService | None, str | None]:
+    """The live service and its access key, if one is named."""
+    if not options.service_url:
+        return None, None
+    access_key = os.environ.get(ACCESS_KEY_VARIABLE)
+    require(**{ACCESS_KEY_VARIABLE: access_key})
+    return HttpService(options.service_url, options.connections, options.calls_per_second), access_key
+
+
 def _nightly(options: argparse.Namespace) -> None:
     """Run or resume one night: collect weather, refresh degree days and fill alias points."""
-    settings, service, access_key = _settings(options), None, os.environ.get(ACCESS_KEY_VARIABLE)
-    if options.service_url:
-        require(**{ACCESS_KEY_VARIABLE: access_key})
-        service = HttpService(options.service_url, options.connections, options.calls_per_second)
-    night = NightlyRun(_store(options), settings, options.keep_markers, service, access_key)
+    arguments, store = (_settings(options), options.keep_markers, *_service(options)), _store(options)
     if options.database:
-        run_against_database(night, Database.from_environment(night.store.spark))
+        DatabaseNight(store, *arguments, database=Database.from_environment(store.spark)).finish()
     else:
-        night.finish()
+        NightlyRun(store, *arguments).finish()
+
+
+def _collect_ranges(options: argparse.Namespace) -> None:
+    """Fetch and store the missing days with one call per outage of a group of stations at one place."""
+    settings, service = _settings(options), _service(options)
+    collect_ranges(_store(options), settings, *service, options.keep_markers).raise_for_failures()
+
+
+def _corrections(options: argparse.Namespace) -> None:
+    """Merge revised responses and waiting updates, and carry them into degree days and alias points."""
+    CorrectionRun(_store(options), _settings(options, datetime.now(UTC))).finish()
 
 
 def _job(options: argparse.Namespace) -> None:
-    """Run maintenance jobs on a store, in order, and commit them as one change."""
-    store = _store(options)
+    """Run maintenance jobs on a store, in order, and commit them as one change. The run time defaults to now."""
+    settings, store = _settings(options, datetime.now(UTC)), _store(options)
     for name in options.names:
-        JOBS[name](store, options)
+        JOBS[name](store, settings, options.keep_markers)
     store.commit()
     log.info("committed version %d of %s", store.version, store.root)
 
@@ -145,7 +165,13 @@ def _parser() -> argparse.ArgumentParser:
     clock = argparse.ArgumentParser(add_help=False)
     clock.add_argument("--as-of", type=datetime.fromisoformat, help="the run time, such as 2024-04-15T00:00")
     clock.add_argument("--lookback-months", type=int, default=RunSettings.lookback_months)
-    clock.add_argument("--calls-per-run", type=int, default=RunSettings.calls_per_run)
+    clock.add_argument("--calls-per-run", type=int, help="defer the days beyond so many calls; no limit by default")
+    marking = argparse.ArgumentParser(add_help=False)
+    marking.add_argument("--keep-markers", action="store_true", help="mark the days written, as a database would")
+    service = argparse.ArgumentParser(add_help=False)
+    service.add_argument("--service-url", help=f"fetch from this service with the key in {ACCESS_KEY_VARIABLE}")
+    service.add_argument("--connections", type=int, default=HttpService.connections)
+    service.add_argument("--calls-per-second", type=float)
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="the folder of the store")
     store.add_argument("--input", help="a folder of <table>.parquet that supplies the tables the store lacks")
@@ -158,14 +184,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    nightly = command("nightly", _nightly, store, clock)
-    nightly.add_argument("--keep-markers", action="store_true", help="mark the days written, as a database would")
+    nightly = command("nightly", _nightly, store, clock, marking, service)
     nightly.add_argument("--database", action="store_true", help="use the database named by HEATLEDGER_DB_URL")
-    nightly.add_argument("--service-url", help=f"fetch from this service with the key in {ACCESS_KEY_VARIABLE}")
-    nightly.add_argument("--connections", type=int, default=HttpService.connections)
-    nightly.add_argument("--calls-per-second", type=float)
 
-    command("job", _job, store, clock).add_argument("names", nargs="+", choices=JOBS)
+    command("collect-ranges", _collect_ranges, store, clock, marking, service)
+    command("corrections", _corrections, store, clock)
+    command("job", _job, store, clock, marking).add_argument("names", nargs="+", choices=JOBS)
 
     stream = command("stream", _stream, store)
     stream.add_argument("name", choices=STREAMS)
@@ -197,9 +221,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.action(options)
-    except FailedCallsError as error:
+    except IncompleteRunError as error:
         log.error("%s", error)
-        return EXIT_FAILED_CALLS
+        return EXIT_FAILED_CALLS if error.stations else EXIT_DEFERRED_DAYS
     except (BadSettingError, FileNotFoundError, transfer.BadExportError) as error:
         log.error("%s", error)
         return EXIT_BAD_SETTINGS

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heatledger.codes import STATUS_OK
 from heatledger.operators.points import enabled_stations
 
-ACCEPTED, FAILED, CUT_OFF, UNANSWERED = "accepted", "failed", "cut_off", "unanswered"
+ACCEPTED, FAILED, CUT_OFF, UNANSWERED, DEFERRED = "accepted", "failed", "cut_off", "unanswered", "deferred"
 STATION_DAY = ("station_id", "request_date")
 
 
@@ -47,6 +47,14 @@ def day_outcomes(missing: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def with_deferrals(outcomes: DataFrame, deferred: DataFrame) -> DataFrame:
+    """Give the outcome ``deferred`` to the days that were not asked for, unless an earlier answer is accepted."""
+    waits = F.col("waits") & (F.col("outcome") != ACCEPTED)
+    waiting = deferred.select(*STATION_DAY, F.lit(True).alias("waits")).distinct()
+    joined = outcomes.join(waiting, list(STATION_DAY), "left")
+    return joined.withColumn("outcome", F.when(waits, DEFERRED).otherwise(F.col("outcome"))).drop("waits")
+
+
 def accepted_responses(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The responses that a run takes."""
     accepted = outcomes.where(F.col("outcome") == ACCEPTED).select("response_id")

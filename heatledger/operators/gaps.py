@@ -35,8 +35,11 @@ def with_missing_dates(rows: DataFrame, calendar: DataFrame, readings: DataFrame
     A day is present as soon as the point has any reading on it at the weather site, even one without a
     value. A null point misses every day.
     """
-    days = DaySet(window_dates(calendar, run))
-    recent, few = in_window(at_weather_site(readings), run), fits_broadcast(rows)
+    dates = window_dates(calendar, run)
+    days = DaySet(dates)
+    # What is broadcast for a row is its point's id and a bit for each day.
+    few = fits_broadcast(rows, rows.count() * (24 + len(dates) // 8))
+    recent = in_window(at_weather_site(readings), run)
     if few:
         recent = recent.join(F.broadcast(rows.select("point_id")), "point_id", "left_semi")
     present = recent.groupBy("point_id").agg(days.seen().alias("seen"))
@@ -73,24 +76,31 @@ def outages(gaps: DataFrame, run: RunSettings) -> DataFrame:
     return ranges.withColumn("ongoing", F.col("last_date") == run.last_date)
 
 
+def _request_fields(*dates: str) -> list[Column]:
+    """What the service is asked: a ``path`` of the place and one or two dates, null without coordinates."""
+    place = F.concat(plain_decimal(F.col("latitude")), F.lit(","), plain_decimal(F.col("longitude")))
+    path = F.concat(place, *(F.concat(F.lit("/"), F.col(name).cast("string")) for name in dates))
+    return [path.alias("path"), F.lit(REQUEST_INCLUDE).alias("include"), F.lit(REQUEST_ELEMENTS).alias("elements")]
+
+
+def range_requests(members: DataFrame) -> DataFrame:
+    """One request per run of days that any station of a ``group_id`` misses, for the station that names the group."""
+    days = members.select("group_id", F.explode("missing_dates").alias("day"))
+    lacking = days.groupBy(F.col("group_id").alias("station_id")).agg(F.sort_array(F.collect_set("day")).alias("dates"))
+    ranges = lacking.join(members, "station_id").select("*", F.inline(_date_ranges(F.col("dates"))))
+    return ranges.select("station_id", "first_date", "last_date", *_request_fields("first_date", "last_date"))
+
+
 def requests(gaps: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One service request per missing day. ``turn`` counts a station's requests from 0, oldest day first.
 
     The path is null for a station without coordinates. ``keep`` names columns of ``gaps`` to carry along.
     """
-    place = F.concat(plain_decimal(F.col("latitude")), F.lit(","), plain_decimal(F.col("longitude")))
-    return gaps.select("*", F.posexplode("missing_dates").alias("turn", "request_date")).select(
-        "station_id",
-        "request_date",
-        F.concat(place, F.lit("/"), F.col("request_date").cast("string")).alias("path"),
-        F.lit(REQUEST_INCLUDE).alias("include"),
-        F.lit(REQUEST_ELEMENTS).alias("elements"),
-        "turn",
-        *keep,
-    )
+    days = gaps.select("*", F.posexplode("missing_dates").alias("turn", "request_date"))
+    return days.select("station_id", "request_date", *_request_fields("request_date"), "turn", *keep)
 
 
-def plan_requests(gaps: DataFrame, run: RunSettings) -> DataFrame:
+def plan_requests(gaps: DataFrame, calls_per_run: int) -> DataFrame:
     """All requests, numbered from 1 by station and date and dealt out to runs of the allowed size."""
     sized_gaps = gaps.withColumn("calls", F.size("missing_dates"))
     offsets = with_preceding_total(sized_gaps, "station_id", "calls", "station_offset")
@@ -98,17 +108,23 @@ def plan_requests(gaps: DataFrame, run: RunSettings) -> DataFrame:
     return (
         requests(offsets, keep=("station_offset",))
         .withColumn("call_number", earlier_calls + 1)
-        .withColumn("run_number", F.floor(earlier_calls / run.calls_per_run) + 1)
+        .withColumn("run_number", F.floor(earlier_calls / calls_per_run) + 1)
         .drop("turn", "station_offset")
     )
 
 
-def within_allowance(planned: DataFrame, calls: int) -> DataFrame:
-    """The requests that a limited number of calls should go to; the others stay missing for later runs.
+def with_allowance(planned: DataFrame, responses: DataFrame, calls: int) -> DataFrame:
+    """All requests; those that a limited number of calls does not reach are ``deferred``.
 
-    Stations take turns, so that one station's half year of backlog cannot crowd out the others' last day.
+    Stations take turns, the oldest dates first, so that one backlog cannot crowd out the others. In the first turn,
+    those that have waited longest for a response go ahead. So with more stations than calls every one is served in
+    time, even if others fail or never fill their gaps.
     """
-    return planned.orderBy("turn", "station_id").limit(calls)
+    served = responses.groupBy("station_id").agg(F.max("response_id").alias("served"))
+    place = F.expr("struct(turn, if(turn = 0, served, NULL) AS served, request_date, station_id)")
+    queued = planned.join(served, "station_id", "left").withColumns({"place": place, "calls": F.lit(1)})
+    ranked = with_preceding_total(queued, "place", "calls", "ahead")
+    return ranked.select(*planned.columns, (F.col("ahead") >= calls).alias("deferred"))
 
 
 def stamp_last_run(stations: DataFrame, missing: DataFrame, run: RunSettings) -> DataFrame:

@@ -1,43 +1,28 @@
 """Joins of the large dated tables with lookups that may be small but grow with the data.
 
-A lookup is broadcast only after its rows have been counted; each function has another way for larger ones.
+A lookup is broadcast only after its bytes have been measured. A larger one takes a shuffle and gives the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import cached_property
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.sources.workspace import bytes_of, total_bytes
+
 # A hot key is spread over this many tasks, and adaptive execution may split each of them further.
 _LANES = 32
 
 _TARGETS_PER_BUNDLE = 64
 
 
-def _broadcast_limit(lookup: DataFrame) -> int:
-    """As many rows as ids fit into ``spark.sql.autoBroadcastJoinThreshold``: by default 1.3 million."""
-    return lookup.sparkSession._jconf.autoBroadcastJoinThreshold() // 8
-
-
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Count a lookup of a few short columns and tell whether it may be broadcast."""
-    return lookup.count() <= _broadcast_limit(lookup)
-
-
-def narrow_to_points(rows: DataFrame, points: DataFrame) -> DataFrame:
-    """Drop the rows of other points, but only if that takes no shuffle.
-
-    For use ahead of a step that is followed by a join with the points anyway. With many points it is
-    cheaper, say, to shuffle some needless aggregates than all readings.
-    """
-    ids = points.select("point_id")
-    return rows.join(F.broadcast(ids), "point_id", "left_semi") if fits_broadcast(ids) else rows
+def fits_broadcast(lookup: DataFrame, known_bytes: int | None = None) -> bool:
+    """Whether a lookup's values, uncompressed, are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return limit >= 0 and (bytes_of(lookup) if known_bytes is None else known_bytes) <= limit
 
 
 def salted_join(
@@ -65,14 +50,24 @@ def join_points(rows: DataFrame, points: DataFrame, how: str = "inner") -> DataF
     return look_up(rows, points, on="point_id", by=["date_value"], how=how)
 
 
-def fan_out(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Copy dated rows to every target of their ``source_point_id``, and of their date if targets have one.
+def narrow_to_points(rows: DataFrame, points: DataFrame, column: str = "point_id") -> DataFrame:
+    """Exactly the dated rows whose ``point_id`` is in a column of ``points``."""
+    ids = points.select(F.col(column).alias("point_id"))
+    if fits_broadcast(points):
+        return rows.join(F.broadcast(ids), "point_id", "left_semi")
+    return join_points(rows, ids.distinct(), "left_semi")
+
+
+def fan_out(
+    rows: DataFrame, targets: DataFrame, source: str = "source_point_id", target: str = "point_id"
+) -> DataFrame:
+    """Copy dated rows to every ``target`` of their ``source``, and of their date if targets have one.
 
     Spark sizes tasks by their input and cannot see that a popular source's few rows are about to be
     multiplied. So its targets are packed into bundles of bounded size, and the copies are made only after
     each bundle and day has been dealt out as a unit of work. ``targets`` is read several times.
     """
-    on = [name for name in ("source_point_id", "date_value") if name in targets.columns]
+    on = [name for name in (source, "date_value") if name in targets.columns]
     is_small = fits_broadcast(targets)
 
     def join(left: DataFrame, lookup: DataFrame, by: str, how: str) -> DataFrame:
@@ -82,88 +77,51 @@ def fan_out(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
     counts = targets.groupBy(*on).agg(F.ceil(F.count("*") / _TARGETS_PER_BUNDLE).alias("bundles"))
     bundles = (
-        join(targets, counts.where("bundles > 1"), "point_id", "left")
-        .groupBy(*on, F.pmod(F.xxhash64("point_id"), "bundles").alias("bundle"))
+        join(targets, counts.where("bundles > 1"), target, "left")
+        .groupBy(*on, F.pmod(F.xxhash64(target), "bundles").alias("bundle"))
         .agg(F.collect_list(F.struct(*(name for name in targets.columns if name not in on))).alias("targets"))
     )
     addressed = join(rows, bundles, "date_value", "inner")
-    spread = addressed.repartition("source_point_id", "date_value", "bundle")
+    spread = addressed.repartition(source, "date_value", "bundle")
     return spread.select(*rows.columns, F.inline("targets"))
 
 
 @dataclass(frozen=True)
 class KeySet:
-    """Keys by which to filter a large table, and their extent, which decides how that is done.
-
-    Few keys are broadcast. Many take a shuffle, but most rows are spared it: changes reach far back for
-    few series and touch only the last days of all others. So the first dates of those few are broadcast,
-    and only rows from their series' first date on are shuffled.
+    """Keys by which to filter a large table.
 
     Attributes:
         keys: The keys, named like the columns that they match. Repeats do no harm.
-        count: The number of rows in ``keys``.
-        first: Their earliest ``date_value`` as ISO text, if they have one.
-        last: Their latest.
+        size: The bytes of ``keys``.
+        months: If they have a ``date_value``, the first days of its months as ISO texts, joined by spaces.
     """
 
     keys: DataFrame
-    count: int
-    first: str | None = None
-    last: str | None = None
+    size: int
+    months: str = ""
 
     @staticmethod
-    def extent(columns: Sequence[str]) -> dict[str, Column]:
-        """The aggregates that measure keys of these columns."""
-        dated = {"first": "string(min(date_value))", "last": "string(max(date_value))"}
-        texts = {"count": "count(*)"} | (dated if "date_value" in columns else {})
-        return {name: F.expr(text) for name, text in texts.items()}
+    def extent(keys: DataFrame) -> dict[str, Column]:
+        """The aggregates that measure such keys."""
+        months = F.expr("array_join(cast(sort_array(collect_set(trunc(date_value, 'month'))) AS array<string>), ' ')")
+        return {"size": total_bytes(keys)} | ({"months": months} if "date_value" in keys.columns else {})
 
     @classmethod
     def measure(cls, keys: DataFrame) -> KeySet:
-        return cls(keys, *keys.select(*cls.extent(keys.columns).values()).first())
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys, and any others that only a shuffle could rule out."""
-        if self.first:
-            rows = rows.where(f"date_value BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
-        if self._is_small:
-            return self.join(rows, "left_semi")
-        return self._screen(rows, in_reach=True) if self._reach else rows
+        return cls(keys, *keys.select(*cls.extent(keys).values()).first())
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows that have one of the keys."""
-        return self.narrow(rows) if self._is_small else self.join(self.narrow(rows), "left_semi")
+        """The rows that have one of the keys. Of a table laid out by month, only the keys' months are opened."""
+        if months := [f"DATE '{month}'" for month in self.months.split()]:
+            by_month = f"month IN ({', '.join(months)})"
+            by_date = f"date_value BETWEEN {months[0]} AND last_day({months[-1]})"
+            rows = rows.where(by_month if ("month", "date") in rows.dtypes else by_date)
+        return self._join(rows, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows that have none of the keys. With many keys, ``rows`` is read twice."""
-        if self._is_small or not self._reach:
-            return self.join(rows, "left_anti")
-        unmatched = self.join(self._screen(rows, in_reach=True), "left_anti")
-        return unmatched.unionByName(self._screen(rows, in_reach=False))
-
-    def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """A plain join with the keys, by broadcast if they are few."""
-        keys = F.broadcast(self.keys) if self._is_small else self.keys.hint("merge")
-        return rows.join(keys, self.keys.columns, how)
+        """The rows that have none of the keys."""
+        return self._join(rows, "left_anti")
 
-    @cached_property
-    def _is_small(self) -> bool:
-        return self.count <= _broadcast_limit(self.keys)
-
-    @cached_property
-    def _reach(self) -> tuple[DataFrame, date] | None:
-        """The first dates of as many series as may be broadcast, and a date before which no other starts."""
-        limit = _broadcast_limit(self.keys)
-        if not self.first or limit < 1:
-            return None
-        series = [name for name in self.keys.columns if name != "date_value"]
-        starts = self.keys.groupBy(*series).agg(F.min("date_value").alias("reach"))
-        days, counts = zip(*sorted(starts.groupBy("reach").count().collect()))
-        horizon = next((day for day, total in zip(days, accumulate(counts)) if total > limit), date.max)
-        return F.broadcast(starts.where(F.col("reach") < horizon)), horizon
-
-    def _screen(self, rows: DataFrame, in_reach: bool) -> DataFrame:
-        early_series, horizon = self._reach
-        reached = F.col("date_value") >= F.coalesce("reach", F.lit(horizon))
-        dated = rows.join(early_series, early_series.columns[:-1], "left")
-        return dated.where(reached if in_reach else ~reached).drop("reach")
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = F.broadcast(self.keys) if fits_broadcast(self.keys, self.size) else self.keys.hint("merge")
+        return rows.join(keys, self.keys.columns, how)

@@ -14,18 +14,14 @@ from pyspark.sql import functions as F
 
 from heatledger.sources.workspace import materialize
 
-_ID_LANES = 256
-
 
 def with_new_ids(rows: DataFrame, name: str, natural_key: Sequence[str], above: Column) -> DataFrame:
-    """Give each row a distinct id greater than ``above``, the same on every attempt.
+    """Give each row a distinct id greater than ``above``, rising with its natural key.
 
-    Rows are hashed into lanes that count independently and whose numbers interleave. That leaves a few
-    ids unused but needs no global order.
+    Every range of keys counts for itself, so ids leap where the rows take more than one task.
     """
-    lane = F.pmod(F.xxhash64(*natural_key), F.lit(_ID_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key)).cast("bigint") - 1
-    return rows.withColumn(name, turn * _ID_LANES + lane + 1).withColumn(name, F.col(name) + above)
+    counted = rows.orderBy(*natural_key).withColumn(name, F.monotonically_increasing_id() + 1)
+    return counted.withColumn(name, F.col(name) + above)
 
 
 def _in_ordered_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -69,7 +69,7 @@ def absent_weather_points(stations: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def highest_point_id(points: DataFrame, others: Sequence[DataFrame] = ()) -> Column:
-    """The highest id in the catalog or in ``others``, so that no new point inherits orphaned rows."""
+    """The highest id in the catalog or in ``others``, so that no new point inherits a dangling reference."""
     mentioned = (rows.select("point_id").where(F.col("point_id") < _PLACEHOLDER_IDS_FROM) for rows in others)
     ids = reduce(DataFrame.union, mentioned, points.select("point_id"))
     return ids.select(F.coalesce(F.max("point_id"), F.lit(0))).scalar()

@@ -13,7 +13,6 @@ from heatledger.functions.clock import local_time, time_text
 from heatledger.functions.evaluation import evaluate_once
 from heatledger.functions.text import plain_decimal
 from heatledger.operators.calls import call_failed
-from heatledger.operators.joins import look_up
 from heatledger.operators.points import element_points
 from heatledger.schemas import POINT_DAY
 
@@ -27,8 +26,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "mismatch",
 }
 
-# Epoch seconds that fall in the years 1 to 9999 in every zone. Others cannot be stored as a date.
-_STORABLE_EPOCHS = (-62_135_510_400, 253_402_214_399)
+# Epoch seconds that a Spark timestamp, which is 64 bits of microseconds, can hold in every zone.
+_STORABLE_EPOCHS = (-9_223_371_000_000, 9_223_371_000_000)
 
 
 @cache
@@ -39,38 +38,83 @@ def _zone_names() -> str:
     return ", ".join(f"'{name}'" for name in sorted(names))
 
 
+def _object_texts(path: str) -> Column:
+    """The JSON text of each item of an array in ``body``; null for an item that is no object.
+
+    As text, a string that holds an object looks like one. So the kinds are taken from a variant, whose own text
+    would not do because it writes 1.0 as 1.
+    """
+    texts = F.from_json(F.get_json_object("body", path), "array<string>")
+    items = F.try_variant_get(F.try_parse_json("body"), path, "array<variant>")
+    return F.zip_with(texts, items, lambda text, item: F.when(F.to_json(item).startswith("{"), text))
+
+
 def record_texts() -> Column:
     """The JSON text of each hourly record of the first day in ``body``."""
-    return F.from_json(F.get_json_object("body", "$.days[0].hours"), "array<string>")
+    return _object_texts("$.days[0].hours")
+
+
+def _seal() -> Column:
+    return F.sha2("body", 256)
+
+
+def _sealed_body() -> Column:
+    """The body of a successful call and a seal, as the two items of a JSON array.
+
+    Spark's JSON readers stop after the first value. Finding the seal in second place proves that nothing follows the
+    body, and since the seal is the body's own digest, no body can imitate it.
+    """
+    sealed = F.concat(F.lit("["), "body", F.lit(',{"timezone":"'), _seal(), F.lit('"}]'))
+    return F.when(~call_failed() & F.col("body").rlike(r"\A\s*\{"), sealed)
+
+
+def _is_object() -> Column:
+    return F.try_variant_get(F.try_parse_json(_sealed_body()), "$[1].timezone", "string") == _seal()
 
 
 def _with_decoded_body(responses: DataFrame) -> DataFrame:
     """Add ``is_object``, ``timezone`` and the first day's typed ``hours``.
 
     Nearly all bodies fit the declared schema and are parsed once. The rest are taken apart record by
-    record, so that one value of a wrong type spoils nothing else. Spark's JSON readers stop after the
-    first value, so the body is read as the first of exactly two items, which exposes any trailing text.
+    record, so that one value of a wrong type spoils nothing else.
     """
-    bracketed = F.when(~call_failed(), F.concat(F.lit("["), "body", F.lit(",{}]")))
     typed = F.from_json(
-        F.concat(F.lit('{"bodies":'), bracketed, F.lit("}")),
+        F.concat(F.lit('{"bodies":'), _sealed_body(), F.lit("}")),
         f"bodies array<{_BODY_SCHEMA}>, mismatch string",
         _STRICT_JSON,
     )
-    fits, body = F.col("typed.mismatch").isNull(), F.get("typed.bodies", 0)
-    untyped_values = F.try_variant_get(F.try_parse_json(bracketed), "$", "array<variant>")
-    values = F.when(fits, F.array_size("typed.bodies")).otherwise(F.array_size(untyped_values))
+    fits, body, seal = F.col("typed.mismatch").isNull(), F.get("typed.bodies", 0), F.get("typed.bodies", 1)
     records = F.transform(record_texts(), lambda text: F.from_json(text, _RECORD_SCHEMA, _STRICT_JSON))
     return responses.select("*", evaluate_once(typed=typed)).select(
         *responses.columns,
         evaluate_once(
-            is_object=values.eqNullSafe(2) & F.col("body").rlike(r"\A\s*\{"),
+            is_object=F.when(fits, seal["timezone"] == _seal()).otherwise(_is_object()).eqNullSafe(True),
             timezone=F.when(fits, body["timezone"]).otherwise(F.get_json_object("body", "$.timezone")),
             hours=F.when(fits, F.get(body["days"], 0)["hours"]).otherwise(records),
         ),
     )
 
 
+def single_days(range_responses: DataFrame) -> DataFrame:
+    """Each entry of an answer to a date range as a response of its own, in which that entry stands first.
+
+    Its ``response_id`` is a struct of the answer's ``id``, the entry's number from 0 as ``day``, and the range's
+    ``last_date``; its ``request_date`` is the range's first. An answer without entries stays whole, as day -1.
+    """
+    zone = F.to_json(F.struct(F.coalesce(F.get_json_object("body", "$.timezone"), F.lit("")).alias("timezone")))
+    opening = F.concat(F.regexp_replace(zone, r"\}\z", ""), F.lit(',"days":['))
+    split = range_responses.select("*", evaluate_once(entries=F.when(_is_object(), _object_texts("$.days"))))
+    # Only the opening is carried along, since exploding would copy a long body once for each of its days.
+    opened = split.withColumn("body", F.when(F.array_size("entries") > 0, opening).otherwise(F.col("body")))
+    return opened.select("*", F.posexplode_outer("entries").alias("day", "entry")).selectExpr(
+        "struct(response_id AS id, coalesce(day, -1) AS day, last_date) AS response_id",
+        "station_id",
+        "first_date AS request_date",
+        "status",
+        "nvl2(day, concat(body, coalesce(entry, 'null'), ']}'), body) AS body",
+    )
+
+
 def parse_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per response with its ``timezone`` and ``hours``, or the ``problem`` that makes it unusable.
 
@@ -173,14 +217,14 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 
 def _with_links(records: DataFrame, stations: DataFrame) -> DataFrame:
-    return look_up(records, stations.select("station_id", "link"), on="station_id", by=["response_id"])
+    return records.join(stations.select("station_id", "link"), "station_id")
 
 
 def _weather_site() -> Column:
     return F.lit(WEATHER_SITE).cast("bigint").alias("site_id")
 
 
-def as_readings(values: DataFrame) -> DataFrame:
+def as_readings(values: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """A response's ``value`` for a weather point and time, as a row of the trend table."""
     return values.select(
         _weather_site(),
@@ -189,6 +233,7 @@ def as_readings(values: DataFrame) -> DataFrame:
         plain_decimal(F.col("value")).alias("rd_value"),
         F.col("value").alias("numeric_value"),
         F.col("response_id").alias("origin_id"),
+        *keep,
     )
 
 

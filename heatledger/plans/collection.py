@@ -11,7 +11,16 @@ from heatledger.operators.joins import KeySet
 from heatledger.operators.ordering import with_new_ids
 from heatledger.plans.catalog import create_weather_points
 from heatledger.plans.trends import upsert_readings
-from heatledger.schemas import CALL_LOG, READINGS, REPLAY_LOG, RESPONSE_QUARANTINE, RESPONSES, STATIONS
+from heatledger.schemas import (
+    CALL_LOG,
+    DEFERRED_DAYS,
+    READINGS,
+    REPLAY_LOG,
+    RESPONSE_QUARANTINE,
+    RESPONSES,
+    STATIONS,
+    Table,
+)
 from heatledger.settings import RunSettings, require
 from heatledger.sources.store import Store
 from heatledger.sources.tables import TableSource
@@ -29,33 +38,50 @@ def stamp_stations(store: Store, missing: DataFrame, run: RunSettings) -> DataFr
     return store.replace(STATIONS, gaps.stamp_last_run(store.stations, missing, run))
 
 
-def fetch_missing_days(
-    store: Store, run: RunSettings, service: WeatherService, access_key: str, metered: bool = True
-) -> DataFrame:
-    """Ask the service for the stations' missing days, add its answers to the responses and return them.
+def numbered_requests(store: Store, table: Table, requests: DataFrame) -> DataFrame:
+    """Give each request the ``response_id`` under which its answer will land in a table."""
+    newest = store.read(table).select(F.coalesce(F.max("response_id"), F.lit(0))).scalar()
+    return with_new_ids(requests, "response_id", [name for name in table.columns if name in requests.columns], newest)
 
-    A task that is lost repeats its calls, but only one attempt's answers are landed.
 
-    Args:
-        metered: Whether to keep to the run's call allowance and leave the other days to later runs.
+def fetch_missing_days(store: Store, run: RunSettings, service: WeatherService, access_key: str) -> DataFrame:
+    """Ask the service for all the stations' missing days, add its answers to the responses and return them.
+
+    If the run has a call allowance, the days beyond it are recorded as :func:`deferred_days`. A task that is lost
+    repeats its calls, but only one attempt's answers are landed.
     """
     require(service=service, access_key=access_key)
-    newest = store.read(RESPONSES).select(F.coalesce(F.max("response_id"), F.lit(0))).scalar()
-    numbered = with_new_ids(gaps.requests(find_gaps(store, run)), "response_id", calls.STATION_DAY, newest)
-    planned = service.prepare(numbered)
-    if metered:
-        planned = gaps.within_allowance(planned, run.calls_per_run // service.attempts)
+    planned = service.prepare(numbered_requests(store, RESPONSES, gaps.requests(find_gaps(store, run))))
+    if run.calls_per_run is not None:
+        queued = gaps.with_allowance(planned, store.read(RESPONSES), run.calls_per_run // service.attempts)
+        store.append(DEFERRED_DAYS, _of_run(queued.where("deferred").select(*calls.STATION_DAY), run))
+        planned = queued.where("NOT deferred")
     return store.append(RESPONSES, call_service(planned, service, access_key))
 
 
+def _of_run(rows: DataFrame, run: RunSettings) -> DataFrame:
+    return rows.withColumn("run_at", timestamp_literal(run.as_of))
+
+
+def _logged(store: Store, table: Table, run: RunSettings) -> DataFrame:
+    return store.read(table).where(F.col("run_at") == timestamp_literal(run.as_of)).drop("run_at")
+
+
+def deferred_days(store: Store, run: RunSettings) -> DataFrame:
+    """The station-days that a run did not ask for because of its call allowance."""
+    return _logged(store, DEFERRED_DAYS, run)
+
+
 def logged_calls(store: Store, run: RunSettings) -> DataFrame:
     """The missing days that a run found, each with its outcome."""
-    return store.read(CALL_LOG).where(F.col("run_at") == timestamp_literal(run.as_of)).drop("run_at")
+    return _logged(store, CALL_LOG, run)
 
 
 def _log_missing_days(store: Store, run: RunSettings) -> DataFrame:
     outcomes = calls.day_outcomes(gaps.missing_days(find_gaps(store, run)), store.responses)
-    return store.append(CALL_LOG, outcomes.withColumn("run_at", timestamp_literal(run.as_of)))
+    if store.has(DEFERRED_DAYS):
+        outcomes = calls.with_deferrals(outcomes, deferred_days(store, run))
+    return store.append(CALL_LOG, _of_run(outcomes, run))
 
 
 def decode_and_quarantine(store: Store, landed: DataFrame) -> DataFrame:
@@ -69,7 +95,7 @@ def decode_and_quarantine(store: Store, landed: DataFrame) -> DataFrame:
     return records
 
 
-def collect_weather(store: Store, run: RunSettings) -> DataFrame:
+def collect_weather(store: Store, run: RunSettings, keep_markers: bool = False) -> DataFrame:
     """Fill the stations' missing days from the landed responses, and return the readings written.
 
     The missing days and their outcomes are logged before any reading changes. Absent weather points are
@@ -83,10 +109,11 @@ def collect_weather(store: Store, run: RunSettings) -> DataFrame:
     )
     stations, points = store.stations, store.points
     readings = responses.point_readings(records, stations, points, precedence=("station_id", "request_date"))
-    return upsert_readings(store, readings, "collect", run, responses.point_days(records, stations, points))
+    days = responses.point_days(records, stations, points)
+    return upsert_readings(store, readings, "collect", run, days, keep_markers)
 
 
-def replay_responses(store: Store, run: RunSettings) -> DataFrame:
+def replay_responses(store: Store, run: RunSettings, keep_markers: bool = False) -> DataFrame:
     """Store the newest value of every landed reading that the trend table lacks or holds differently.
 
     Gaps and failed calls play no role, so this picks up values that the service has revised.
@@ -108,5 +135,6 @@ def replay_responses(store: Store, run: RunSettings) -> DataFrame:
         .withColumnsRenamed({"numeric_value": "new_value", "origin_id": "response_id"})
     )
     logged = store.append(REPLAY_LOG, changes.select(*REPLAY_LOG.columns))
-    upsert_readings(store, responses.as_readings(logged.withColumnRenamed("new_value", "value")), "replay", run)
+    revised = responses.as_readings(logged.withColumnRenamed("new_value", "value"))
+    upsert_readings(store, revised, "replay", run, keep_markers=keep_markers)
     return logged

@@ -14,19 +14,19 @@ from heatledger.schemas import DEGREE_DAY_HISTORY, POINT_DAY, READINGS
 from heatledger.settings import RunSettings
 from heatledger.sources.store import Store
 from heatledger.sources.tables import TableSource
-from heatledger.sources.workspace import materialize
+from heatledger.sources.workspace import materialize, materialize_lookup
 
 
 def degree_day_pairs(tables: TableSource) -> DataFrame:
     """The degree-day points with their bases and enabled stations, computed once for several joins."""
     pairs = degree_days.dependencies(tables.degree_day_points, tables.stations, tables.points)
-    return materialize(degree_days.with_bases(pairs, tables.metadata), "degree-day-pairs")
+    return materialize_lookup(degree_days.with_bases(pairs, tables.metadata), "degree-day-pairs")
 
 
 def degree_day_history(tables: TableSource) -> DataFrame:
     """The degree days that all readings give, whatever the markers say."""
     pairs = degree_day_pairs(tables)
-    readings = narrow_to_points(tables.readings, pairs.selectExpr("source_point_id AS point_id"))
+    readings = narrow_to_points(tables.readings, pairs, "source_point_id")
     return degree_days.all_degree_days(pairs, readings)
 
 
@@ -37,20 +37,29 @@ def alias_sources(tables: TableSource) -> DataFrame:
 
 def existing_alias_pairs(tables: TableSource) -> DataFrame:
     """The alias points with their sources, computed once for the several joins that they enter."""
-    return materialize(aliases.alias_pairs(alias_sources(tables), tables.points), "alias-pairs")
+    return materialize_lookup(aliases.alias_pairs(alias_sources(tables), tables.points), "alias-pairs")
 
 
 def source_readings(store: Store, days: DataFrame) -> DataFrame:
-    """At least the readings of each ``source_point_id`` on its date, so that work follows what has changed."""
+    """The readings of each ``source_point_id`` on its date, so that work follows what has changed."""
     keys = days.selectExpr("source_point_id AS point_id", "date_value")
-    return store.read(READINGS, only=KeySet.measure(keys), exactly=False)
+    return store.read(READINGS, only=KeySet.measure(keys))
 
 
-def refresh_degree_days(store: Store, run: RunSettings) -> DataFrame:
-    """Recompute the stale degree days, upsert their numbers and return the readings written."""
-    stale = materialize(degree_days.stale_days(degree_day_pairs(store), store.markers), "stale-days")
-    fresh = degree_days.degree_days_on(stale, source_readings(store, stale))
-    return upsert_readings(store, degree_days.as_readings(fresh), "degree_days", run, stale.dropna(subset="site_id"))
+def stale_days(tables: TableSource) -> DataFrame:
+    """The degree-day points' days that are behind their stations."""
+    return materialize_lookup(degree_days.stale_days(degree_day_pairs(tables), tables.markers), "stale-days")
+
+
+def recompute_days(store: Store, stale: DataFrame, run: RunSettings, keep_markers: bool = False) -> DataFrame:
+    """Recompute some :func:`stale_days`, upsert their numbers and return the readings written."""
+    fresh = degree_days.as_readings(degree_days.degree_days_on(stale, source_readings(store, stale)))
+    return upsert_readings(store, fresh, "degree_days", run, stale.dropna(subset="site_id"), keep_markers)
+
+
+def refresh_degree_days(store: Store, run: RunSettings, keep_markers: bool = False) -> DataFrame:
+    """Recompute all stale degree days, upsert their numbers and return the readings written."""
+    return recompute_days(store, stale_days(store), run, keep_markers)
 
 
 def rebuild_degree_days(store: Store) -> DataFrame:
@@ -58,23 +67,29 @@ def rebuild_degree_days(store: Store) -> DataFrame:
     return store.replace(DEGREE_DAY_HISTORY, degree_day_history(store).select(*DEGREE_DAY_HISTORY.columns))
 
 
-def _copy_days(store: Store, due: DataFrame, writer: str, run: RunSettings) -> DataFrame:
-    copies = aliases.copy_readings(due, source_readings(store, due))
-    return upsert_readings(store, copies.withColumnRenamed("source_point_id", "origin_id"), writer, run, days=due)
+def due_days(tables: TableSource, sources: DataFrame) -> DataFrame:
+    """The alias points' days that are behind their :func:`alias_sources`."""
+    routes = materialize_lookup(aliases.routes(aliases.alias_pairs(sources, tables.points)), "routes")
+    return materialize_lookup(aliases.due_days(routes, tables.markers), "due-days")
+
+
+def copy_days(store: Store, due: DataFrame, writer: str, run: RunSettings, keep_markers: bool = False) -> DataFrame:
+    """Copy some :func:`due_days` into their alias points, and return the readings written."""
+    copies = aliases.copy_readings(due, source_readings(store, due)).withColumnRenamed("source_point_id", "origin_id")
+    return upsert_readings(store, copies, writer, run, due, keep_markers)
 
 
-def propagate_aliases(store: Store, run: RunSettings) -> DataFrame:
+def propagate_aliases(store: Store, run: RunSettings, keep_markers: bool = False) -> DataFrame:
     """Create the absent alias points, copy all due days into alias points, and return the readings written.
 
     New alias points have no markers yet, so they receive their source's whole history in the same run.
     """
-    sources = alias_sources(store)
+    sources = materialize(alias_sources(store), "alias-sources")
     create_alias_points(store, sources)
-    routes = materialize(aliases.routes(aliases.alias_pairs(sources, store.points)), "routes")
-    return _copy_days(store, materialize(aliases.due_days(routes, store.markers), "due-days"), "alias", run)
+    return copy_days(store, due_days(store, sources), "alias", run, keep_markers)
 
 
-def repair_aliases(store: Store, run: RunSettings) -> DataFrame:
+def repair_aliases(store: Store, run: RunSettings, keep_markers: bool = False) -> DataFrame:
     """Copy again every day on which an alias point lacks or contradicts a reading of its sources.
 
     Markers play no role, so this mends what the nightly run cannot see. Readings that only the alias point
@@ -85,6 +100,6 @@ def repair_aliases(store: Store, run: RunSettings) -> DataFrame:
     """
     routes = aliases.routes(existing_alias_pairs(store))
     drifted = alias_drift(routes, store.readings).where("missing + different > 0").select(*POINT_DAY)
-    due = materialize(routes.join(drifted, "point_id"), "drifted-days")
-    written = _copy_days(store, due, "alias_repair", run)
+    due = materialize_lookup(routes.join(drifted, "point_id"), "drifted-days")
+    written = copy_days(store, due, "alias_repair", run, keep_markers)
     return written.where(f"action = '{INSERT}' OR numeric_value IS DISTINCT FROM old_value")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.analytics.audits import marker_findings
 from heatledger.functions.clock import timestamp_literal
+from heatledger.operators.markers import markers_for
 from heatledger.operators.updates import invalid_updates, newest_updates, update_markers, valid_updates
 from heatledger.operators.upsert import INSERT, UPDATE, not_older, written_rows
 from heatledger.schemas import MARKERS, READINGS, UPDATE_QUARANTINE
@@ -17,8 +17,18 @@ from heatledger.sources.workspace import side_by_side
 UPDATE_WRITER = "update"
 
 
+def mark_days(store: Store, written: DataFrame, marker: int) -> DataFrame:
+    """Give the point-days of some rows a marker, which makes the derived days with a lower one stale."""
+    return store.rewrite(MARKERS, markers_for(written, marker))
+
+
 def upsert_readings(
-    store: Store, readings: DataFrame, writer: str, run: RunSettings, days: DataFrame | None = None
+    store: Store,
+    readings: DataFrame,
+    writer: str,
+    run: RunSettings,
+    days: DataFrame | None = None,
+    keep_markers: bool = False,
 ) -> DataFrame:
     """Upsert readings in the name of a job, and return those written, as stored, with their ``action``.
 
@@ -26,9 +36,13 @@ def upsert_readings(
 
     Args:
         days: Rows that name all series-days of ``readings``, if the caller has them at less cost.
+        keep_markers: Whether to mark the days written with the run time.
     """
     signed = readings.withColumns({"written_by": F.lit(writer), "written_at": timestamp_literal(run.as_of)})
-    return written_rows(store.upsert(READINGS, signed, units=days))
+    written = written_rows(store.upsert(READINGS, signed, units=days))
+    if keep_markers:
+        mark_days(store, written, run.marker)
+    return written
 
 
 def merge_updates(store: Store, updates: DataFrame, keep_raw_text: bool = False) -> DataFrame:
@@ -56,8 +70,21 @@ def apply_updates(store: Store, updates: DataFrame, keep_raw_text: bool = False)
     return merged
 
 
+def apply_waiting_updates(
+    store: Store, run: RunSettings, keep_markers: bool = False, keep_raw_text: bool = False
+) -> DataFrame:
+    """Pass the store's own updates to :func:`apply_updates`, and optionally mark the days written with the run time."""
+    merged = apply_updates(store, store.updates, keep_raw_text)
+    if keep_markers:
+        mark_days(store, written_rows(merged), run.marker)
+    return merged
+
+
 def advance_markers(store: Store, updates: DataFrame) -> DataFrame:
-    """Raise the markers of the days that updates touch, which makes their dependent points stale.
+    """Raise the markers of the days that updates touch to the time at which these were received.
+
+    That makes only those derived days stale that were written before the receipt. If a night may have run since,
+    use :func:`apply_waiting_updates` instead.
 
     Returns:
         Each such day with its marker before and after. A marker never goes down.
@@ -65,12 +92,3 @@ def advance_markers(store: Store, updates: DataFrame) -> DataFrame:
     merged = store.upsert(MARKERS, update_markers(updates), not_older("new_records"))
     action = F.when(F.col("action") == INSERT, INSERT).otherwise(UPDATE)
     return merged.select(*MARKERS.key, F.col("old_value").alias("old_marker"), "new_records", action.alias("action"))
-
-
-def repair_markers(store: Store, run: RunSettings) -> DataFrame:
-    """Mark with the run time, and return, the days that have readings but no usable marker.
-
-    The next night then carries these days into degree-day and alias points.
-    """
-    unmarked = marker_findings(store.markers, store.readings).where(F.col("readings") > 0)
-    return store.rewrite(MARKERS, unmarked.withColumn("new_records", F.lit(run.marker).cast("bigint")))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from heatledger.operators import calls, gaps, points
 from heatledger.plans import catalog, collection
-from heatledger.queries.defaults import RUN, new_store
-from heatledger.schemas import CALENDAR, POINTS, READINGS, RESPONSES, STATIONS
+from heatledger.plans.range_collection import collect_ranges
+from heatledger.queries.defaults import ARCHIVE_KEY, PLANNED_CALLS_PER_RUN, RUN, gaps_logged, new_store
+from heatledger.schemas import CALENDAR, POINTS, RANGE_RESPONSES, READINGS, RESPONSES, STATIONS
 from heatledger.settings import RunSettings
 from heatledger.sources.store import open_tables
 from heatledger.sources.weather_service import ArchivedService, WeatherService
@@ -27,7 +28,8 @@ def missing_day_ranges(spark: SparkSession, data_dir: str, run: RunSettings = RU
 
 def request_plan(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
     """The service request for every missing day, and the run in whose allowance it falls."""
-    return gaps.plan_requests(collection.find_gaps(open_tables(spark, data_dir), run), run)
+    station_gaps = collection.find_gaps(open_tables(spark, data_dir), run)
+    return gaps.plan_requests(station_gaps, run.calls_per_run or PLANNED_CALLS_PER_RUN)
 
 
 def missing_day_outcomes(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
@@ -47,15 +49,43 @@ def fetch_missing_days(
     run: RunSettings = RUN,
     service: WeatherService | None = None,
     access_key: str | None = None,
-    metered: bool = False,
 ) -> DataFrame:
-    """Ask a service for the missing days and land its answers; by default, replay the archived ones."""
+    """Ask a service for the missing days and land its answers; by default, replay the archived ones.
+
+    If the run has a call allowance, the days beyond it are listed too, and a column ``deferred`` tells them apart.
+    """
     if service is None:
-        service, access_key = ArchivedService(open_tables(spark, data_dir).responses), "unused-by-the-archive"
+        service, access_key = ArchivedService(open_tables(spark, data_dir).responses), ARCHIVE_KEY
     store = new_store(spark, data_dir, STATIONS, CALENDAR, READINGS)
-    landed = collection.fetch_missing_days(store, run, service, access_key, metered)
+    landed = collection.fetch_missing_days(store, run, service, access_key)
     store.commit()
-    return landed.select(*calls.STATION_DAY, "status", F.length("body").cast("bigint").alias("body_length"))
+    answers = landed.select(*calls.STATION_DAY, "status", F.length("body").cast("bigint").alias("body_length"))
+    if run.calls_per_run is None:
+        return answers
+    deferred = collection.deferred_days(store, run).withColumn("deferred", F.lit(True))
+    return answers.withColumn("deferred", F.lit(False)).unionByName(deferred, allowMissingColumns=True)
+
+
+def fetch_missing_day_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    run: RunSettings = RUN,
+    service: WeatherService | None = None,
+    access_key: str | None = None,
+) -> DataFrame:
+    """Fill the missing days with one call per outage of a call group, and show the readings written.
+
+    By default, the archived answers to date ranges stand in for the service.
+    """
+    if service is None:
+        service, access_key = ArchivedService(open_tables(spark, data_dir).read_input(RANGE_RESPONSES)), ARCHIVE_KEY
+    store = new_store(spark, data_dir, STATIONS, CALENDAR, READINGS, POINTS)
+    collected = collect_ranges(store, run, service, access_key)
+    with gaps_logged():
+        collected.raise_for_failures()
+    return collected.written.join(store.points.select("point_id", "point_name"), "point_id").select(
+        "point_name", "date_value", "time_value", "rd_value", "numeric_value", "action", "station_id", "response_id"
+    )
 
 
 def provision_weather_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from heatledger.plans.nightly import IncompleteRunError
 from heatledger.schemas import Table
 from heatledger.settings import RunSettings
 from heatledger.sources.store import Store
 from heatledger.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 RUN = RunSettings(as_of=datetime(2024, 4, 15))
 
+# The size of the runs over which a request plan is spread, if the settings have no call allowance.
+PLANNED_CALLS_PER_RUN = 1000
+
+# Jobs refuse to call a service without a key, but an archive that stands in for one looks at none.
+ARCHIVE_KEY = "unused-by-the-archive"
+
 # Models learn from this year and are scored on what follows. Hourly load models learn up to a later date.
 TRAINING_YEAR = 2023
 LOAD_TRAINING_ENDS = date(2024, 4, 1)
@@ -29,6 +41,15 @@ def after_year(year: int) -> Column:
     return F.col("date_value") > date(year, 12, 31)
 
 
+@contextmanager
+def gaps_logged() -> Iterator[None]:
+    """Log failed and deferred calls rather than raise them, since a query's rows are wanted either way."""
+    try:
+        yield
+    except IncompleteRunError as gaps:
+        log.warning("%s", gaps)
+
+
 def new_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store in the shared folder that starts from the given input tables."""
     store = Store.over(spark, new_folder(spark, "store"), data_dir, tables)

@@ -2,39 +2,45 @@
 
 from __future__ import annotations
 
-import logging
+from dataclasses import replace
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatledger.codes import STATUS_OK
+from heatledger.operators import calls
 from heatledger.operators.joins import KeySet
 from heatledger.operators.points import with_point_details
-from heatledger.plans.nightly import FailedCallsError, NightlyRun
-from heatledger.queries.defaults import RUN
-from heatledger.schemas import MARKERS, POINT_DAY, READINGS
+from heatledger.operators.upsert import INSERT, UPDATE
+from heatledger.plans.collection import find_gaps, logged_calls
+from heatledger.plans.corrections import CorrectionRun
+from heatledger.plans.nightly import NightlyRun
+from heatledger.queries.defaults import ARCHIVE_KEY, RUN, gaps_logged, new_store
+from heatledger.schemas import (
+    MARKERS,
+    NEXT_NIGHT_RESPONSES,
+    POINT_DAY,
+    READINGS,
+    RESPONSE_QUARANTINE,
+    RESPONSES,
+    SERIES_DAY,
+    TREND_STORE_TABLES,
+)
 from heatledger.settings import RunSettings
-from heatledger.sources.store import Store
+from heatledger.sources.store import Store, open_tables
+from heatledger.sources.weather_service import Answer, ArchivedService, WeatherService
 from heatledger.sources.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 
 def _finish(night: NightlyRun) -> None:
-    """Finish a run. Failed calls are logged rather than raised, since its results are wanted either way."""
-    try:
+    with gaps_logged():
         night.finish()
-    except FailedCallsError as failure:
-        log.warning("%s: %s", night.name, failure)
 
 
-def nightly_collection(
-    spark: SparkSession, data_dir: str, run: RunSettings = RUN, store_folder: str | None = None
-) -> DataFrame:
-    """Run the night and show every reading written, with its stage; ``point_id`` is null for new points."""
-    night = NightlyRun.open(spark, run, data_dir, store_folder or new_folder(spark, "store"))
-    points_before = night.store.points
-    _finish(night)
-    return with_point_details(night.written_readings(), night.store.points, points_before).select(
+def _by_stage(written: DataFrame, points: DataFrame, points_before: DataFrame, *values: Column | str) -> DataFrame:
+    """Readings with the stage that wrote them and their point's details; ``point_id`` is null for new points."""
+    return with_point_details(written, points, points_before).select(
         F.col("written_by").alias("stage"),
         "site_id",
         F.col("earlier_point_id").alias("point_id"),
@@ -42,8 +48,91 @@ def nightly_collection(
         "building_id",
         "date_value",
         "time_value",
-        "rd_value",
-        "numeric_value",
+        *values,
+    )
+
+
+def _compared_with(written: DataFrame, earlier: Store) -> DataFrame:
+    """Add each reading's ``old_value`` in an earlier version of the store, and the ``action`` since then."""
+    stored = earlier.read(READINGS, only=KeySet.measure(written.select(*SERIES_DAY).distinct()))
+    old = stored.selectExpr(*READINGS.key, "numeric_value AS old_value", f"'{UPDATE}' AS action")
+    return written.join(old.hint("merge"), list(READINGS.key), "left").fillna(INSERT, ["action"])
+
+
+def nightly_collection(
+    spark: SparkSession, data_dir: str, run: RunSettings = RUN, store_folder: str | None = None
+) -> DataFrame:
+    """Run the night and show every reading written, with its stage; ``point_id`` is null for new points."""
+    night = NightlyRun.open(spark, run, data_dir, store_folder or new_folder(spark, "store"))
+    points_before = night.store.points
+    _finish(night)
+    return _by_stage(night.written_readings(), night.store.points, points_before, "rd_value", "numeric_value")
+
+
+def nightly_collection_second_night(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
+    """Run two nights in a row, keeping markers, and show what the second wrote: the open and the new days.
+
+    The second night knows only what the first has committed, and the answers in ``next_night_responses``.
+    """
+    first = NightlyRun.open(spark, run, data_dir, new_folder(spark, "store"), keep_markers=True)
+    points_before = first.store.points
+    _finish(first)
+
+    store = first.store.reopen()
+    store.replace(RESPONSES, store.read_input(NEXT_NIGHT_RESPONSES))
+    second = NightlyRun(store, replace(run, as_of=run.as_of + timedelta(days=1)), keep_markers=True)
+    _finish(second)
+    written = _compared_with(second.written_readings(), first.store)
+    return _by_stage(written, store.points, points_before, "rd_value", "numeric_value", "action")
+
+
+def propagate_corrections(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
+    """Run the night, apply revisions and late readings twelve hours on, and show the derived readings redone."""
+    night = NightlyRun.open(spark, run, data_dir, new_folder(spark, "store"), keep_markers=True)
+    points_before = night.store.points
+    _finish(night)
+
+    corrections = CorrectionRun(night.store.reopen(), replace(run, as_of=run.as_of + timedelta(hours=12)))
+    corrections.finish()
+    derived = corrections.written_readings().where(F.col("written_by").isin("degree_days", "alias"))
+    compared = _compared_with(derived, night.store)
+    return _by_stage(compared, corrections.store.points, points_before, "old_value", "numeric_value")
+
+
+def nightly_live_collection(
+    spark: SparkSession,
+    data_dir: str,
+    run: RunSettings = RUN,
+    service: WeatherService | None = None,
+    access_key: str | None = None,
+) -> DataFrame:
+    """Run the night against a service, asking for every missing day, and report what each station got.
+
+    By default the archived responses stand in for the service, with an empty object for the days that they lack.
+    """
+    if service is None:
+        archive = open_tables(spark, data_dir).responses
+        service, access_key = ArchivedService(archive, otherwise=Answer(STATUS_OK, "{}")), ARCHIVE_KEY
+    store = new_store(spark, data_dir, *TREND_STORE_TABLES)
+    _finish(NightlyRun(store, run, service=service, access_key=access_key))
+
+    asked = logged_calls(store, run).groupBy("station_id").agg(
+        F.count("*").alias("missing"),
+        F.count("response_id").alias("calls"),
+        F.max(F.when(F.col("outcome") == calls.FAILED, F.col("request_date"))).alias("failed_date"),
+    )
+    unusable = store.read(RESPONSE_QUARANTINE).where("position = -1").groupBy("station_id").count()
+    return (
+        find_gaps(store, run)
+        .join(asked, "station_id", "left")
+        .join(unusable.withColumnRenamed("count", "unusable"), "station_id", "left")
+        .fillna(0, ["missing", "calls", "unusable"])
+        .select(
+            *("station_id", "missing", "calls", "unusable", "failed_date"),
+            F.size("missing_dates").cast("bigint").alias("missing_after"),
+            "last_run",
+            F.lit(store.readings.count()).cast("bigint").alias("trend_rows"),
+        )
     )
 
 

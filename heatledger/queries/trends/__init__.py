@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.analytics import series
 from heatledger.operators.upsert import written_rows
-from heatledger.plans import catalog, transfer, trends
+from heatledger.plans import catalog, markers, transfer, trends
 from heatledger.queries.defaults import RUN, new_store
-from heatledger.schemas import MARKERS, POINTS, READINGS, STATIONS, UPDATES
+from heatledger.schemas import DEGREE_DAY_POINTS, MARKERS, POINTS, READINGS, STATIONS, UPDATES
 from heatledger.settings import RunSettings
 from heatledger.sources.database import Database, DatabaseTable, embedded_database
 from heatledger.sources.export import write_export
@@ -43,9 +43,9 @@ def refresh_point_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_change_markers(spark: SparkSession, data_dir: str, run: RunSettings = RUN) -> DataFrame:
-    """Give a marker to the days that lack one, so that they reach their derived points at last."""
-    store = new_store(spark, data_dir, MARKERS, READINGS)
-    marked = trends.repair_markers(store, run)
+    """Give a marker to the source days that lack one, so that they reach their derived points at last."""
+    store = new_store(spark, data_dir, MARKERS, READINGS, POINTS, DEGREE_DAY_POINTS)
+    marked = markers.repair_markers(store, run)
     store.commit()
     return marked
 

@@ -78,6 +78,13 @@ RESPONSES = Table(
     "body string",
     key=("response_id",),
 )
+NEXT_NIGHT_RESPONSES = Table("next_night_responses", RESPONSES.schema, key=RESPONSES.key)
+RANGE_RESPONSES = Table(
+    "range_responses",
+    "response_id bigint, station_id bigint, first_date date, last_date date, fetched_at timestamp_ntz, "
+    "status int, body string",
+    key=("response_id",),
+)
 STATIONS = Table(
     "weather_stations",
     "station_id bigint, latitude double, longitude double, link string, point_id bigint, enabled int, "
@@ -106,20 +113,14 @@ BUILDINGS = Table(
 )
 CALENDAR = Table("dim_date", "date_value date", key=("date_value",))
 
-INPUT_TABLES = (
-    READINGS,
-    UPDATES,
-    RESPONSES,
-    STATIONS,
-    POINTS,
-    MARKERS,
-    METADATA,
-    DEGREE_DAY_POINTS,
-    ALIASES,
-    BUILDINGS,
-    CALENDAR,
-)
+TREND_STORE_TABLES = (READINGS, STATIONS, POINTS, MARKERS, METADATA, DEGREE_DAY_POINTS, ALIASES, BUILDINGS, CALENDAR)
+INPUT_TABLES = (*TREND_STORE_TABLES, UPDATES, RESPONSES, NEXT_NIGHT_RESPONSES, RANGE_RESPONSES)
 
+DEFERRED_DAYS = Table(
+    "deferred_days",
+    "run_at timestamp_ntz, station_id bigint, request_date date",
+    key=("run_at", "station_id", "request_date"),
+)
 CALL_LOG = Table(
     "call_log",
     "run_at timestamp_ntz, station_id bigint, request_date date, response_id bigint, status int, "
@@ -131,6 +132,12 @@ RESPONSE_QUARANTINE = Table(
     "response_id bigint, position int, element string, station_id bigint, request_date date, "
     "reason string",
     key=("response_id", "position", "element"),
+    unit=("response_id", "station_id", "request_date"),
+)
+RANGE_QUARANTINE = Table(
+    "range_quarantine",
+    "response_id bigint, day int, position int, element string, station_id bigint, reason string",
+    key=("response_id", "day", "position", "element"),
     unit=("response_id",),
 )
 UPDATE_QUARANTINE = Table("update_quarantine", f"{UPDATES.schema}, reason string", key=("update_id",))
@@ -181,7 +188,6 @@ SESSIONS = Table(
     "reporting_sessions",
     "point_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, updates bigint, silent_seconds bigint",
     key=("point_id", "started_at"),
-    unit=("point_id",),
 )
 
 # The tables that gain a folder with every night or batch, and so profit from being compacted now and then.
@@ -190,7 +196,9 @@ GROWING_TABLES = (
     POINTS,
     MARKERS,
     CALL_LOG,
+    DEFERRED_DAYS,
     RESPONSE_QUARANTINE,
+    RANGE_QUARANTINE,
     UPDATE_QUARANTINE,
     DEGREE_DAY_HISTORY,
     REPLAY_LOG,

@@ -29,16 +29,16 @@ class RunSettings:
     Attributes:
         as_of: The run time. Without a zone it is taken as UTC.
         lookback_months: How far back to look for missing days.
-        calls_per_run: How many calls the weather service allows in one run.
+        calls_per_run: How many calls the weather service allows in one run; by default as many as are needed.
     """
 
     as_of: datetime
     lookback_months: int = 6
-    calls_per_run: int = 1000
+    calls_per_run: int | None = None
 
     def __post_init__(self) -> None:
-        require(**vars(self))
-        if self.lookback_months < 0 or self.calls_per_run < 1:
+        require(as_of=self.as_of, lookback_months=self.lookback_months)
+        if self.lookback_months < 0 or (self.calls_per_run is not None and self.calls_per_run < 1):
             raise BadSettingError("lookback_months must be at least 0 and calls_per_run at least 1")
         if self.as_of.tzinfo is not None:
             object.__setattr__(self, "as_of", self.as_of.astimezone(UTC).replace(tzinfo=None))

@@ -3,10 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass
+class Trial:
+    """A new folder, and whether what was written to it turned out to be worth keeping."""
+
+    path: str
+    keep: bool = False
+
+
 class Files:
     """The Hadoop file system that holds ``root``, with paths relative to it."""
 
@@ -50,6 +61,15 @@ class Files:
             failure = FileExistsError if self.exists(new_name) else OSError
             raise failure(f"cannot create {self._root}/{new_name}")
 
+    @contextmanager
+    def trial_folder(self, parent: str) -> Iterator[Trial]:
+        """An unused folder to write to, which is removed again unless the block sets ``keep``."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        trial = Trial(self.absolute(name))
+        yield trial
+        if not trial.keep:
+            self._system.delete(self._path(name), True)
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"

@@ -17,11 +17,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from copy import deepcopy
 from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatledger.functions.clock import month_start
 from heatledger.operators.joins import KeySet
@@ -37,7 +37,7 @@ MAX_PATCHES = 8
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another writer changed the same table first. Open the store again and repeat the work."""
+    """Another writer committed first. Open the store again and repeat the work."""
 
 
 class Patch(NamedTuple):
@@ -47,6 +47,10 @@ class Patch(NamedTuple):
     units: str
     extent: dict[str, Any]
 
+    def may_hold(self, keys: KeySet) -> bool:
+        own, wanted = set(self.extent.get("months", "").split()), set(keys.months.split())
+        return not own or not wanted or not own.isdisjoint(wanted)
+
 
 # Folders of rows, and the later patches that override units of theirs.
 Layer = tuple[Sequence[str], Sequence[Patch]]
@@ -59,17 +63,18 @@ class Store(TableSource):
     DataFrame that was read earlier stays valid.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, known_version: int = 0) -> None:
         require(store_folder=root)
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.absolute("")
-        self.version = int((self._files.last_match("_commits/*.json") or "0").removesuffix(".json"))
+        self.version = known_version or int((self._files.last_match("_commits/*.json") or "0").removesuffix(".json"))
+        while self._files.exists(_commit_file(self.version + 1)):
+            self.version += 1
         state = json.loads(self._files.read_text(_commit_file(self.version))) if self.version else {}
         self._bases: dict[str, list[str]] = state.get("bases", {})
         self._patches = {name: [Patch(*item) for item in items] for name, items in state.get("patches", {}).items()}
         self.progress: dict[str, Any] = state.get("progress", {})
-        self._committed = deepcopy(self._sections)
 
     @classmethod
     def over(cls, spark: SparkSession, root: str, input_folder: str, tables: Sequence[Table] = INPUT_TABLES) -> Store:
@@ -90,26 +95,27 @@ class Store(TableSource):
 
     def reopen(self) -> Store:
         """The store as a new reader finds it: at its latest commit, whoever made that."""
-        return Store(self.spark, self.root)
+        return Store(self.spark, self.root, self.version)
 
     def has(self, table: Table) -> bool:
-        return bool(self._bases.get(table.name) or self._patches.get(table.name))
+        return table.name in self._bases or bool(self._patches.get(table.name))
 
     def require(self, *tables: Table) -> None:
         """Refuse to go on without input tables, which would otherwise pass for empty ones."""
         if absent := [table.name for table in tables if not self.has(table)]:
             raise FileNotFoundError(f"neither {self.root} nor its input folder has {', '.join(absent)}")
 
-    def read(self, table: Table, only: KeySet | None = None, exactly: bool = True) -> DataFrame:
+    def read(self, table: Table, only: KeySet | None = None) -> DataFrame:
         """The current rows of a table; none if it was never written.
 
         Args:
             only: Keys to which to restrict the rows. Folders of other months are then not even opened.
-            exactly: If false, other rows may come along where that saves a shuffle.
         """
         bases, patches = self._bases.get(table.name, []), self._patches.get(table.name, [])
+        if only is not None:
+            patches = [patch for patch in patches if patch.may_hold(only)]
         # The first folder may be partitioned, which Spark only discovers when reading it alone.
-        return self._union(table, [(bases[:1], patches), (bases[1:], patches), *_layers(patches)], only, exactly)
+        return self._union(table, [(bases[:1], patches), (bases[1:], patches), *_layers(patches)], only)
 
     def read_input(self, table: Table) -> DataFrame:
         self.require(table)
@@ -119,12 +125,6 @@ class Store(TableSource):
         """The current rows of just those units that were rewritten since the table was last replaced."""
         return self._union(table, _layers(self._patches.get(table.name, [])))
 
-    def units_ever_held(self, table: Table) -> DataFrame:
-        """The unit columns of all rows, with repeats and superseded rows, which saves :meth:`read` its joins."""
-        bases, patches = self._bases.get(table.name, []), self._patches.get(table.name, [])
-        layers = [(bases[:1], ()), (bases[1:], ()), ([patch.units for patch in patches], ())]
-        return self._union(table, layers).select(*(table.unit or table.columns))
-
     def unused_folders(self) -> list[str]:
         """The store's own folders that this version does not need. Running jobs and stores over it may."""
         used = {path for paths in self._bases.values() for path in paths}
@@ -162,13 +162,14 @@ class Store(TableSource):
         self.adopt(table, path)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that is never upserted. Returns them as stored."""
+        """Add rows to a table that is never upserted. Returns them as stored. No rows leave no folder."""
         if self._patches.get(table.name):
             raise ValueError(f"{table.name} has been upserted; add to it with upsert")
-        path = self.new_path(table)
-        stored = write_and_read(rows, path)
-        self._bases.setdefault(table.name, []).append(path)
-        return stored
+        with self._files.trial_folder(table.name) as folder:
+            stored, measured = write_and_measure(rows, folder.path, count=F.count("*"))
+            folder.keep = measured["count"] > 0
+        self._bases.setdefault(table.name, []).extend([folder.path] if folder.keep else [])
+        return stored if folder.keep else stored.limit(0)
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose unit the table does not hold yet, so that redeliveries add nothing."""
@@ -217,53 +218,25 @@ class Store(TableSource):
         """Publish all writes at once, together with a note of how far the writing job has come.
 
         Raises:
-            ConcurrentCommitError: If another writer has meanwhile changed one of the same tables or notes.
+            ConcurrentCommitError: If another writer has committed since this store was opened.
         """
         self.progress |= progress or {}
-        while True:
-            state = {"bases": self._bases, "patches": self._patches, "progress": self.progress}
-            try:
-                self._files.publish_text(_commit_file(self.version + 1), json.dumps(state, indent=1))
-                break
-            except FileExistsError:
-                self._catch_up()
+        state = {"bases": self._bases, "patches": self._patches, "progress": self.progress}
+        try:
+            self._files.publish_text(_commit_file(self.version + 1), json.dumps(state, indent=1))
+        except FileExistsError as error:
+            raise ConcurrentCommitError(f"another writer has committed to {self.root}") from error
         self.version += 1
-        self._committed = deepcopy(self._sections)
-
-    @property
-    def _sections(self) -> tuple[dict[str, Any], ...]:
-        return self._bases, self._patches, self.progress
-
-    def _changed_in(self, other: Store) -> set[str]:
-        """The tables and notes in which a store differs from the commit that this one started from."""
-        pairs = zip(other._sections, self._committed)
-        return {name for now, before in pairs for name, value in now.items() if value != before.get(name)}
-
-    def _catch_up(self) -> None:
-        """Take over what others have committed, unless it collides with this object's writes."""
-        latest = self.reopen()
-        theirs = self._changed_in(latest)
-        if contested := theirs & self._changed_in(self):
-            raise ConcurrentCommitError(f"another writer has changed {', '.join(sorted(contested))} in {self.root}")
-        for own, newer in zip(self._sections, latest._sections):
-            own.update({name: value for name, value in newer.items() if name in theirs})
-        self.version, self._committed = latest.version, latest._committed
-
-    def _read_layer(self, table: Table, layer: Layer, only: KeySet | None, exactly: bool) -> DataFrame:
+
+    def _read_layer(self, table: Table, layer: Layer, only: KeySet | None) -> DataFrame:
         paths, later_patches = layer
         rows = self.spark.read.schema(table.stored_schema).parquet(*paths)
-        if only is None:
-            return self._units(table, later_patches).drop(rows) if later_patches else rows
-        if only.first and ("month", "date") in rows.dtypes:
-            rows = rows.where(f"month BETWEEN trunc(DATE '{only.first}', 'month') AND DATE '{only.last}'")
-        wanted = only.keep(rows) if exactly else only.narrow(rows)
-        return self._units(table, later_patches).join(wanted, "left_anti") if later_patches else wanted
-
-    def _union(
-        self, table: Table, layers: Sequence[Layer], only: KeySet | None = None, exactly: bool = True
-    ) -> DataFrame:
+        rows = rows if only is None else only.keep(rows)
+        return self._units(table, later_patches).drop(rows) if later_patches else rows
+
+    def _union(self, table: Table, layers: Sequence[Layer], only: KeySet | None = None) -> DataFrame:
         filled = (layer for layer in layers if layer[0])
-        parts = [self._read_layer(table, layer, only, exactly).selectExpr(*table.stored_types) for layer in filled]
+        parts = [self._read_layer(table, layer, only).selectExpr(*table.stored_types) for layer in filled]
         if parts:
             return reduce(DataFrame.union, parts)
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.stored_types.items())
@@ -271,18 +244,16 @@ class Store(TableSource):
 
     def _units(self, table: Table, patches: Sequence[Patch]) -> KeySet:
         keys = self.spark.read.schema(table.unit_schema).parquet(*(patch.units for patch in patches))
-        dates = [patch.extent[end] for patch in patches for end in ("first", "last") if end in patch.extent]
-        count = sum(patch.extent["count"] for patch in patches)
-        return KeySet(keys, count, min(dates, default=None), max(dates, default=None))
+        return KeySet(keys, sum(patch.extent["size"] for patch in patches))
 
     def _write_units(self, table: Table, rows: DataFrame, path: str) -> tuple[DataFrame, dict[str, Any]]:
         units = rows.selectExpr(*table.unit).distinct()
-        return write_and_measure(units, f"{path}/units", **KeySet.extent(table.unit))
+        return write_and_measure(units, f"{path}/units", **KeySet.extent(units))
 
     def _write_patch(self, table: Table, rows: DataFrame, units: DataFrame | None) -> tuple[DataFrame, Patch]:
         path = self.new_path(table)
         if units is None and table.unit == table.key:
-            stored, extent = write_and_measure(rows, path, **KeySet.extent(table.unit))
+            stored, extent = write_and_measure(rows, path, **KeySet.extent(rows.select(*table.unit)))
             return stored, Patch(path, path, extent)
         stored = write_and_read(rows, f"{path}/rows")
         _, extent = self._write_units(table, stored if units is None else units, path)
@@ -290,10 +261,10 @@ class Store(TableSource):
 
     def _add_patch(self, table: Table, patch: Patch) -> None:
         patches = self._patches.setdefault(table.name, [])
-        if patch.extent["count"]:
+        if patch.extent["size"]:
             patches.append(patch)
         if len(patches) > MAX_PATCHES:
-            newest = patches[_fold_start([patch.extent["count"] for patch in patches]) :]
+            newest = patches[_fold_start([patch.extent["size"] for patch in patches]) :]
             _, folded = self._write_patch(table, self._union(table, _layers(newest)), self._units(table, newest).keys)
             patches[-len(newest) :] = [folded]
 

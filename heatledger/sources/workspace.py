@@ -9,15 +9,20 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from heatledger.settings import MissingSettingError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_written_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without the setting."""
@@ -25,12 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise MissingSettingError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="heatledger-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _own_folder()
+
+
+@cache
+def _own_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="heatledger-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -51,11 +60,33 @@ def write_and_measure(rows: DataFrame, path: str, **metrics: Column) -> tuple[Da
     return write_and_read(observed, path), observation.get
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate of the rows' plain size: eight bytes a value, plus the length of texts and nested values."""
+    lengths = [str(8 * len(rows.columns))]
+    for name, kind in rows.dtypes:
+        value = f"`{name.replace('`', '``')}`"
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            lengths.append(f"coalesce(octet_length(string({value})), 0L)")
+    return F.expr(f"coalesce(sum({' + '.join(lengths)}), 0L)")
+
+
+def bytes_of(rows: DataFrame) -> int:
+    """The :func:`total_bytes` of rows. This takes a job, unless they come from :func:`materialize_lookup`."""
+    return _written_bytes[rows] if rows in _written_bytes else rows.select(total_bytes(rows)).first()[0]
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into the shared folder. This cuts lineage and tells Spark their true size."""
+    """Compute rows once into the shared folder, which cuts their lineage."""
     return write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
+def materialize_lookup(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, also measuring the rows for the joins that may want to broadcast them."""
+    written, measured = write_and_measure(rows, new_folder(rows.sparkSession, purpose), size=total_bytes(rows))
+    _written_bytes[written] = measured["size"]
+    return written
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while they feed several writes. Lost blocks are recomputed."""

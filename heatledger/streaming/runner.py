@@ -35,11 +35,11 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def commit_batch(store: Store, job: str, batch_id: int, batch: DataFrame, handle: BatchHandler) -> None:
+def commit_batch(store: Store, job: str, batch_id: int, batch: DataFrame, handle: BatchHandler) -> Store:
     """Let ``handle`` write a batch to the store's latest version, unless that already holds the batch.
 
     The batch id is committed together with the data, so a batch that Spark replays after a crash changes
-    nothing. If another job changes the same table in between, the batch is redone on top of that.
+    nothing. If another job commits in between, the batch is redone on top of that. Returns the store after it.
     """
     progress_key = f"stream/{job}"
     for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
@@ -47,11 +47,11 @@ def commit_batch(store: Store, job: str, batch_id: int, batch: DataFrame, handle
         if batch_id <= latest.progress.get(progress_key, -1):
             # Stateful operators save their state only if their output is consumed.
             batch.write.format("noop").mode("append").save()
-            return
+            return latest
         handle(latest, batch)
         try:
             latest.commit({progress_key: batch_id})
-            return
+            return latest
         except ConcurrentCommitError:
             if not attempts_left:
                 raise
@@ -71,10 +71,16 @@ def start_job(
         every: The interval between batches, such as ``"1 minute"``. Without one, the query works off what
             has arrived and then stops.
     """
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        # Going on from the last version saves listing all earlier commits.
+        nonlocal store
+        store = commit_batch(store, job, batch_id, batch, handle)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _state_on_disk(stream.sparkSession):
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: commit_batch(store, job, number, batch, handle))
+            stream.writeStream.foreachBatch(commit)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{store.root}/_streams/{job}")
             .trigger(**trigger)

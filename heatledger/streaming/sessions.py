@@ -56,9 +56,17 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 
 
 def _extend_sessions(store: Store, arrivals: DataFrame) -> None:
+    """Merge a batch into the sessions from just before its first row on, and write only those that change."""
     spans = materialize(arrival_spans(arrivals), "arrival-spans")
-    known = store.read(SESSIONS).drop("silent_seconds").join(spans, "point_id", "left_semi")
-    store.rewrite(SESSIONS, merge_spans(known.unionByName(spans)))
+    firsts = spans.groupBy("point_id").agg(F.min("started_at").alias("first_arrival"))
+    # A session is out of reach once the one after it has started before all of its point's new rows.
+    out_of_reach = seconds_between(F.col("ended_at"), F.col("first_arrival")) > F.col("silent_seconds")
+    nearby = store.read(SESSIONS).join(firsts, "point_id").where(~out_of_reach.eqNullSafe(True)).drop("first_arrival")
+    merged = merge_spans(nearby.drop("silent_seconds").unionByName(spans))
+    both = merged.withColumn("change", F.lit(1)).unionByName(nearby.withColumn("change", F.lit(-1)))
+    changes = both.groupBy(*SESSIONS.columns).agg(F.sum("change").alias("change")).where("change != 0")
+    changes = materialize(changes, "session-changes")
+    store.rewrite(SESSIONS, changes.where("change > 0").drop("change"), units=changes)
 
 
 def start_reporting_sessions(store: Store, updates: DataFrame, every: str | None = None) -> StreamingQuery:

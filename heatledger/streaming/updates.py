@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +14,9 @@ from heatledger.operators import aliases, degree_days
 from heatledger.operators.joins import salted_join
 from heatledger.operators.points import at_weather_site
 from heatledger.operators.updates import newest_updates, valid_updates
-from heatledger.operators.upsert import not_older
+from heatledger.operators.upsert import not_older, written_rows
 from heatledger.plans.derived import degree_day_pairs, existing_alias_pairs, source_readings
-from heatledger.plans.trends import advance_markers, apply_updates
+from heatledger.plans.trends import apply_updates, mark_days
 from heatledger.schemas import ALIAS_READINGS, CURRENT_CONDITIONS, DEGREE_DAY_HISTORY, POINT_DAY, READINGS
 from heatledger.sources.store import Store
 from heatledger.sources.workspace import materialize, side_by_side
@@ -27,24 +30,34 @@ def _touched_days(pairs: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def start_trend_upsert(
-    store: Store, updates: DataFrame, every: str | None = None, keep_markers: bool = False
+    store: Store,
+    updates: DataFrame,
+    every: str | None = None,
+    keep_markers: bool = False,
+    clock: Callable[[], float] = time.time,
 ) -> StreamingQuery:
     """Merge valid updates into the trend table, the highest id winning, and quarantine the others.
 
     Args:
-        keep_markers: Whether to advance the change markers too, so that the next night sees the changes.
+        keep_markers: Whether to mark the days written, so that the next night sees the changes.
+        clock: Gives the marker in epoch seconds: the time of writing, however early a reading was received.
     """
 
     def merge(latest: Store, batch: DataFrame) -> None:
-        apply_updates(latest, batch)
+        merged = apply_updates(latest, batch)
         if keep_markers:
-            advance_markers(latest, batch)
+            mark_days(latest, written_rows(merged), int(clock()))
 
     return start_job(store, "trend_upsert", updates, merge, every)
 
 
 def start_degree_days(
-    store: Store, updates: DataFrame, every: str | None = None, fill_points: bool = True
+    store: Store,
+    updates: DataFrame,
+    every: str | None = None,
+    fill_points: bool = True,
+    keep_markers: bool = False,
+    clock: Callable[[], float] = time.time,
 ) -> StreamingQuery:
     """Merge updates into the trend table and, in the same commit, redo the degree days that they affect.
 
@@ -53,12 +66,14 @@ def start_degree_days(
 
     Args:
         fill_points: Whether to upsert the figures into the degree-day points too, not only the history.
+        keep_markers: As in :func:`start_trend_upsert`, for the updated days. The next night then redoes their
+            degree days too, and carries both into alias points.
     """
     pairs = degree_day_pairs(store)
 
     def merge_and_recompute(latest: Store, batch: DataFrame) -> None:
         affected = _touched_days(pairs, batch).select(*POINT_DAY).distinct()
-        days, _ = side_by_side(
+        days, merged = side_by_side(
             latest.spark,
             lambda: materialize(pairs.join(affected, "point_id"), "affected-days"),
             lambda: apply_updates(latest, batch),
@@ -67,6 +82,8 @@ def start_degree_days(
         stored = latest.rewrite(DEGREE_DAY_HISTORY, fresh)
         if fill_points:
             latest.upsert(READINGS, degree_days.as_readings(stored).withColumn("written_by", F.lit("stream")))
+        if keep_markers:
+            mark_days(latest, written_rows(merged), int(clock()))
 
     return start_job(store, "degree_days", updates, merge_and_recompute, every)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from datetime import date, datetime, timedelta
-from itertools import count
+from itertools import combinations_with_replacement, count
 from random import Random
 
 from heatledger.codes import ELEMENT_CLASSES, ELEMENTS
@@ -177,6 +177,31 @@ def _responses(random: Random) -> list[tuple]:
     return rows + random.choices(rows, k=15)
 
 
+def _next_night_responses() -> list[tuple]:
+    asked = [(station_id, day(offset)) for station_id in (1, 2, 3, 4, 77) for offset in (-2, 1, 4)]
+    return [
+        response(number, body([hour(midnight(on) + 7200, 30.5 + number)]), station_id, on, 503 if number == 7 else 200)
+        for number, (station_id, on) in enumerate(asked)
+    ]
+
+
+def _range_responses(random: Random) -> list[tuple]:
+    """Answers to all ranges near the ends of the window, some deliberately corrupted."""
+    ends = [date(2023, 10, 15), date(2024, 1, 19), date(2024, 1, 21), *dates(day(-3), day(3))]
+    ids, rows = count(1), []
+    for station_id, *_ in STATIONS:
+        for first, last in combinations_with_replacement(ends, 2):
+            days = [last, first, first, last + timedelta(days=1)]
+            hours = ([hour(midnight(on) + 21600 * n, random.choice([None, 0.5, 7.0])) for n in range(5)] for on in days)
+            entries = [*({"hours": own} for own in hours), {"hours": []}, None]
+            entries.append(json.dumps({"hours": [hour(midnight(first), 99.0)]}))
+            good = json.dumps({"timezone": "Europe/Berlin", "days": entries})
+            text = random.choices([good, good[:-1], good.replace("Berlin", "Nowhere"), "{}"], [9, 1, 1, 1])[0]
+            status = random.choices([200, 500, None], [12, 1, 1])[0]
+            rows.append((next(ids), station_id, first, last, datetime(2024, 4, 15), status, text))
+    return rows + random.choices(rows, k=50)
+
+
 def odd_portfolio(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of all input tables, by table name."""
     random = Random(seed)
@@ -195,4 +220,6 @@ def odd_portfolio(seed: int = 7) -> dict[str, list[tuple]]:
         "station_aliases": ALIASES,
         "buildings": BUILDINGS,
         "dim_date": [(value,) for value in dates(date(2023, 1, 1), date(2024, 6, 1)) if value != date(2024, 1, 20)],
+        "next_night_responses": _next_night_responses(),
+        "range_responses": _range_responses(random),
     }

@@ -1,3 +1,5 @@
+import time
+
 import pyarrow.parquet as pq
 
 from heatledger import Store
@@ -30,12 +32,15 @@ def test_jobs_streams_and_queries_share_a_store(spark, folder_of, tmp_path):
     root, landing, output = (str(tmp_path / name) for name in ("store", "landing", "means"))
     pq.write_to_dataset(arrow_table(UPDATES, [update(2, reading(1, 6.0, at="02:00:00"), RUN.as_of)]), landing)
 
-    assert main(["job", "apply-updates", "advance-markers", "--input", folder, "--store", root]) == 0
+    job = ["job", "apply-updates", "--keep-markers", "--as-of", "2024-04-15"]
+    assert main([*job, "--input", folder, "--store", root]) == 0
+    assert tuples(Store(spark, root).markers) == [(1, DAY, RUN.marker)]
+    started = int(time.time())
     assert main(["compact", "trend_readings", "update_quarantine", "--store", root]) == 0
     assert main(["stream", "trend-upsert", "--landing", landing, "--store", root]) == 0
     assert main(["query", "daily_point_means", "--input", root, "--output", output]) == 0
     assert tuples(spark.read.parquet(output), "readings", "mean_value") == [(3, 3.0)]
-    assert tuples(Store(spark, root).markers) == [(1, DAY, RUN.marker)]
+    assert tuples(Store(spark, root).markers.where(f"new_records >= {started}"), "point_id", "date_value") == [(1, DAY)]
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

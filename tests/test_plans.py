@@ -5,10 +5,12 @@ import re
 import pytest
 
 from heatledger import open_tables
-from heatledger.operators.joins import KeySet, fan_out
+from heatledger.analytics.temperatures import temperatures
+from heatledger.operators.joins import KeySet, fan_out, join_points, narrow_to_points
 from heatledger.queries import all_queries
 from heatledger.schemas import POINT_DAY, READINGS
-from tests.rows import day, frame, reading, tuples
+from heatledger.sources.workspace import materialize_lookup
+from tests.rows import day, frame, reading, station, tuples
 from tests.sessions import configured
 
 ORDERED_OVER_READINGS = [
@@ -55,11 +57,23 @@ def test_the_copies_of_one_reading_are_made_by_many_tasks(spark, odd_dir, as_if_
     assert sum(count for (count,) in shares) == 5000 and shares[-1][0] < 2000
 
 
-def test_too_many_keys_to_broadcast_still_spare_old_rows_the_shuffle(spark):
+@pytest.mark.parametrize("threshold", ["10m", "8", "-1"])
+def test_filters_give_the_same_rows_with_and_without_broadcasts(spark, store_of, threshold):
     history = [reading(point_id, 1.0, day(-age)) for point_id in range(50) for age in range(30)]
-    readings = frame(spark, READINGS, history)
+    store = store_of(
+        trend_readings=history, weather_stations=[station(1, point_id=3), station(2, point_id=3), station(3)]
+    )
     touched = [reading(point_id, 1.0) for point_id in range(50)] + [reading(7, 1.0, day(-29))]
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "80"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         keys = KeySet.measure(frame(spark, READINGS, touched).select(*POINT_DAY))
-        assert keys.narrow(readings).count() == 50 + 29
-        assert (keys.keep(readings).count(), keys.drop(readings).count()) == (51, 1500 - 51)
+        assert tuples(store.read(READINGS, only=keys), *READINGS.columns) == sorted(touched)
+        assert keys.drop(store.readings).count() == 1500 - 51
+        assert tuples(narrow_to_points(store.readings, store.stations), "point_id") == [(3,)] * 30
+        assert tuples(temperatures(store.stations, store.readings), "point_id") == [(3,)] * 30
+
+
+@pytest.mark.parametrize(("name_length", "is_broadcast"), [(10, True), (20_000, False)])
+def test_a_lookup_with_long_names_is_not_broadcast(spark, plan_of, name_length, is_broadcast):
+    names = spark.range(1000).selectExpr("id AS point_id", f"repeat('x', {name_length}) AS point_name")
+    for lookup in (names, materialize_lookup(names, "names")):
+        assert ("Broadcast" in plan_of(join_points(frame(spark, READINGS, [reading(1, 1.0)]), lookup))) == is_broadcast

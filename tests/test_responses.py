@@ -61,6 +61,29 @@ def test_each_reject_gets_the_first_reason_that_applies(spark):
     assert local_readings(parsed).count() == 11 + 12
 
 
+def test_text_after_a_body_cannot_pass_for_the_end_of_the_document(spark):
+    # Deliberately corrupted answers, made up for this test. The second body takes the path for untypical values.
+    bodies = (body([hour(0)]), body([hour(0, temp="N/A")]))
+    texts = [text + tail for text in bodies for tail in (",{}]} junk", ",{}]", ',{"timezone":"UTC"}]}', "]}")]
+    parsed = parse(spark, *(response(number, text) for number, text in enumerate(texts)))
+    assert tuples(rejects(parsed), "reason") == [("bad_json",)] * len(texts)
+
+
+def test_json_inside_a_string_is_not_decoded(spark):
+    quoted_entry, quoted_hours = body([json.dumps(hour(0)), hour(3600)]), body(json.dumps([hour(0)]))
+    parsed = parse(spark, response(1, quoted_entry), response(2, quoted_hours))
+    assert tuples(rejects(parsed), "response_id", "position", "reason") == [(1, 0, "no_epoch"), (2, -1, "no_hours")]
+    assert tuples(local_readings(parsed), "time_value") == [("01:00:00",)] * 12
+
+
+def test_an_epoch_in_milliseconds_is_taken_at_its_word(spark):
+    parsed = parse(spark, response(1, body([hour(1_712_710_800_000)])))
+    days, seconds = divmod(1_712_710_800_000, 86400)
+    readings = local_readings(parsed).selectExpr("unix_date(date_value)", "time_value")
+    assert tuples(readings) == [(days, f"{seconds // 3600:02d}:00:00")] * 12
+    assert rejects(parsed).isEmpty()
+
+
 def decode_with_python(text):
     """A body's problem, or else the epoch and temperature of each of its records."""
 

@@ -7,11 +7,11 @@ import pytest
 
 from heatledger import MissingSettingError, Store, open_tables
 from heatledger.operators.joins import KeySet
-from heatledger.schemas import MARKERS, POINT_DAY, READINGS
+from heatledger.schemas import MARKERS, POINT_DAY, POINTS, READINGS
 from heatledger.sources import store as store_module
 from heatledger.sources.store import ConcurrentCommitError
 from heatledger.sources.workspace import shared_folder
-from tests.rows import day, frame, reading, tuples
+from tests.rows import day, frame, point, reading, tuples
 from tests.sessions import configured
 
 
@@ -62,20 +62,29 @@ def test_the_slower_of_two_writers_is_refused(store_of):
     assert first.reopen().progress == {"winner": "first"}
 
 
-def test_writers_of_different_tables_do_not_hinder_each_other(spark, store_of):
+def test_a_refused_writer_loses_nothing_by_starting_again(spark, store_of):
     first = store_of()
-    second, third = first.reopen(), first.reopen()
+    second = first.reopen()
     first.upsert(READINGS, frame(spark, READINGS, [reading(1, 1.0)]))
-    second.upsert(MARKERS, frame(spark, MARKERS, [(1, day(0), 5)]))
-    third.compact(READINGS)
+    second.compact(READINGS)
     first.commit()
+    with pytest.raises(ConcurrentCommitError):
+        second.commit()
+    second = second.reopen()
+    second.compact(READINGS)
     second.commit()
-    with pytest.raises(ConcurrentCommitError, match="trend_readings"):
-        third.commit()
-    assert (stored(first.reopen()), first.reopen().markers.count()) == ([reading(1, 1.0)], 1)
+    assert stored(first.reopen()) == [reading(1, 1.0)]
+
+
+def test_appending_no_rows_leaves_no_folder(spark, store_of):
+    store = store_of(points=[point(1)])
+    assert store.append(POINTS, frame(spark, POINTS, [])).collect() == []
+    assert store.append_new(POINTS, frame(spark, POINTS, [point(1)])).count() == 0
+    assert not list(Path(store.root.removeprefix("file:")).glob("points/*"))
+    assert tuples(store.points) == [point(1)]
 
 
-@pytest.mark.parametrize("broadcast_rows", [1000, 3], ids=["keys broadcast", "only points broadcast"])
+@pytest.mark.parametrize("broadcast_rows", [1000, 3], ids=["keys broadcast", "keys shuffled"])
 def test_many_upserts_equal_a_dictionary(spark, store_of, monkeypatch, broadcast_rows):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
     random = Random(3)
@@ -114,6 +123,19 @@ def test_a_compacted_table_stands_alone_and_is_pruned_by_month(spark, store_of):
     assert tuples(store.read(READINGS, only=february), *READINGS.columns) == rows[1:2]
 
 
+def test_a_batch_with_a_year_old_reading_opens_two_months(spark, store_of):
+    days = [date(2023, 4, 5), date(2023, 9, 5), date(2024, 1, 5), date(2024, 4, 5)]
+    store = store_of(trend_readings=[reading(1, 1.0, on) for on in days])
+    store.compact(READINGS)
+    store.upsert(READINGS, frame(spark, READINGS, [reading(1, 2.0, days[1])]))
+    # Deliberately corrupted, so that opening a month in between, or its patch, would fail the upsert.
+    for name in store.readings.inputFiles():
+        if "-04-01/" not in name:
+            Path(name.removeprefix("file://")).write_text("broken")
+    merged = store.upsert(READINGS, frame(spark, READINGS, [reading(1, 3.0, days[0]), reading(1, 3.0, days[-1])]))
+    assert tuples(merged, "date_value", "old_value") == [(days[0], 1.0), (days[-1], 1.0)]
+
+
 def test_a_store_can_be_the_input_of_reports_and_of_another_store(spark, store_of, tmp_path):
     original = store_of(trend_readings=[reading(1, 1.0)])
     original.upsert(READINGS, frame(spark, READINGS, [reading(2, 2.0)]))

@@ -8,11 +8,16 @@ import pytest
 from heatledger import schemas
 from heatledger.schemas import READINGS, RESPONSES, UPDATES
 from heatledger.sources.landing import land_responses, landed_stream
-from heatledger.streaming.responses import start_call_health, start_response_archive
+from heatledger.streaming.responses import start_call_health, start_response_archive, start_station_readings
 from heatledger.streaming.runner import commit_batch
 from heatledger.streaming.sessions import start_reporting_sessions
-from heatledger.streaming.updates import start_degree_days, start_trend_upsert
-from tests.rows import DAY, arrow_table, body, frame, hour, point, reading, response, station, tuples, update
+from heatledger.streaming.updates import (
+    start_alias_fanout,
+    start_current_conditions,
+    start_degree_days,
+    start_trend_upsert,
+)
+from tests.rows import DAY, arrow_table, body, day, frame, hour, point, reading, response, station, tuples, update
 
 NOON = datetime(2024, 4, 14, 12)
 
@@ -88,6 +93,54 @@ def test_a_late_row_joins_two_sessions(deliver):
     assert tuples(joined.read(schemas.SESSIONS)) == [(1, NOON, NOON + timedelta(hours=4), 3, None)]
 
 
+def test_a_batch_leaves_older_sessions_alone(spark, deliver):
+    arrivals = [update(days, reading(1, 1.0), NOON + timedelta(days=days)) for days in range(5)]
+    earlier = deliver(start_reporting_sessions, UPDATES, arrivals[:4]).read(schemas.SESSIONS)
+    later = deliver(start_reporting_sessions, UPDATES, arrivals[4:]).read(schemas.SESSIONS)
+    assert tuples(later, "silent_seconds") == [(None,), *[(86400,)] * 4]
+    written = spark.read.parquet(
+        *(name for name in {*later.inputFiles()} - {*earlier.inputFiles()} if "/rows/" in name)
+    )
+    assert tuples(written, "started_at") == [(NOON + timedelta(days=3),), (NOON + timedelta(days=4),)]
+
+
+def test_the_newest_response_wins_across_a_crash_and_a_late_retry(store, deliver):
+    newer, older = response(2, body([hour(0, 2.0, dew=None)])), response(1, body([hour(0, 1.0)]))
+    deliver(start_station_readings, RESPONSES, [newer, response(3, status=500)])
+    lose_acknowledgement(store, "station_readings", 0)
+    final = deliver(start_station_readings, RESPONSES, [older, newer])
+
+    stored = final.read(schemas.STATION_READINGS).where("element IN ('dew', 'temp')")
+    assert tuples(stored, "element", "value", "response_id") == [("dew", 1.0, 1), ("temp", 2.0, 2)]
+    quarantined = tuples(final.read(schemas.RESPONSE_QUARANTINE), "response_id", "element", "reason")
+    assert quarantined == [(2, "dew", "no_value"), (3, "", "failed_call")]
+
+
+def test_alias_copies_keep_their_precedence_across_a_crash_and_late_rows(spark, store, deliver):
+    catalog = [point(1, "KAAA-temp"), point(3, "KAAA-temp"), point(9, "Hall temp", building=4, point_type=7, site=7)]
+    for table, rows in ((schemas.POINTS, catalog), (schemas.BUILDINGS, [(4, "Hall", 7)]), (schemas.ALIASES, [(4, 1)])):
+        store.replace(table, frame(spark, table, rows))
+    store.commit()
+    deliver(start_alias_fanout, UPDATES, [update(5, reading(3, 5.0))])
+    lose_acknowledgement(store, "alias_fanout", 0)
+    late = [update(4, reading(3, 4.0)), update(6, reading(1, 6.0)), update(7, reading(1, 7.0, day(-300)))]
+    final = deliver(start_alias_fanout, UPDATES, late)
+    expected = [(7, 9, day(-300), "00:00:00", 7.0, 1, 7), (7, 9, DAY, "00:00:00", 5.0, 3, 5)]
+    assert tuples(final.read(schemas.ALIAS_READINGS)) == expected
+
+
+def test_current_conditions_ignore_a_backfill_after_a_crash(store, deliver):
+    deliver(start_current_conditions, UPDATES, [update(1, reading(1, 1.0, at="12:00:00"))])
+    lose_acknowledgement(store, "current_conditions", 0)
+    later = [
+        update(2, reading(1, 2.0, day(-30))),
+        update(3, reading(1, None, at="13:00:00")),
+        update(4, reading(2, 4.0)),
+    ]
+    final = deliver(start_current_conditions, UPDATES, later).read(schemas.CURRENT_CONDITIONS)
+    assert tuples(final, "point_id", "numeric_value", "update_id") == [(1, 1.0, 1), (2, 4.0, 4)]
+
+
 def test_loading_a_landing_folder_again_adds_nothing(spark, store, tmp_path):
     folder = str(tmp_path / "json")
     rows = [response(1, body([hour(0, temp=None)]), fetched=NOON), response(2, status=503)]
