@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.llm.json_values import Schema, canonical, check_schema, parse, violations
-from heatledger.sources.workspace import materialize
+from heatledger.operators.joins import look_up
+from heatledger.sources.workspace import materialize, materialize_lookup
 
 TOOL_CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
+MESSAGES_PER_TURN = 64
 
 _CHECKED_CALL = pa.struct(
     dict.fromkeys(("id", "name", "arguments"), pa.string())
@@ -35,7 +37,9 @@ def format_transcripts(messages: DataFrame, tools: Mapping[str, Schema], turns_p
     """Link, order, validate and serialise conversations. Faults are reported; no message is dropped for them.
 
     Repeated rows count once, and a hash orders different messages of one turn. A message without a conversation or a
-    turn is a transcript of its own. A null role or text is written as null. Other columns are ignored.
+    turn has no place in any order and is a transcript of its own; so is one whose turn has more than
+    ``MESSAGES_PER_TURN``, as a placeholder number would. A null role or text is written as null. Other columns are
+    ignored.
 
     Args:
         messages: ``conv_id``, ``turn``, ``role`` and ``text``; optionally ``tool_calls`` of type ``TOOL_CALLS``,
@@ -92,7 +96,8 @@ def format_transcripts(messages: DataFrame, tools: Mapping[str, Schema], turns_p
 
     said = _union(messages.where(~is_result & ~has_calls).drop("tool_calls"), calling, answers.drop("tool_calls"))
     said = said.withColumn("message", F.struct("place", "role", "text", "call_id", "tool_calls"))
-    return _assembled(_union(said, call_problems, dependency_problems), turns_per_part)
+    events = _with_strays(_union(said, call_problems, dependency_problems), messages)
+    return _assembled(events, turns_per_part)
 
 
 def _union(*parts: DataFrame) -> DataFrame:
@@ -182,6 +187,16 @@ def _as_json(message: Mapping[str, Any]) -> dict[str, Any]:
     return fields | {"tool_calls": calls} if calls else fields
 
 
+def _with_strays(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add ``stray``: null if a message has a usable place in a conversation, and otherwise what sets it apart."""
+    slot = F.xxhash64("conv_id", "place.turn")
+    sizes = messages.groupBy(slot.alias("slot")).agg(F.count_distinct("place.tie").alias("crowd"))
+    crowded = materialize_lookup(sizes.where(F.col("crowd") > MESSAGES_PER_TURN), "crowded-turns")
+    is_stray = F.col("conv_id").isNull() | F.col("place.turn").isNull() | F.col("crowd").isNotNull()
+    joined = look_up(events.withColumn("slot", slot), crowded, on="slot", by=["place"], how="left")
+    return joined.withColumn("stray", F.when(is_stray, F.col("place").dropFields("rank")))
+
+
 def _assembled(events: DataFrame, turns_per_part: int) -> DataFrame:
     """One row for each part of a conversation, from rows that hold a ``message``, a ``problem`` or both."""
 
@@ -189,12 +204,11 @@ def _assembled(events: DataFrame, turns_per_part: int) -> DataFrame:
     def serialise(parts: pa.Array) -> pa.Array:
         return pa.array([canonical({"messages": list(map(_as_json, part.as_py()))}) for part in parts], pa.string())
 
-    is_stray = F.col("conv_id").isNull() | F.col("place.turn").isNull()
     problem = F.when(F.col("problem").isNotNull(), F.struct("place.turn", "call_id", "problem"))
     parts = events.groupBy(
         "conv_id",
         F.floor(F.col("place.turn") / turns_per_part).alias("part"),
-        F.when(is_stray, F.col("place").dropFields("rank")).alias("stray"),
+        "stray",
     ).agg(
         F.sort_array(F.collect_set("message")).alias("messages"),
         F.sort_array(F.collect_set(problem)).alias("problems"),

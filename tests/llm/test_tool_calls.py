@@ -102,6 +102,12 @@ def test_a_long_conversation_is_cut_into_parts_that_keep_results_with_their_call
     ]
 
 
+def test_a_crowd_of_messages_on_one_turn_is_not_gathered_into_one_row(spark):
+    rows = [*(says(0, str(number)) for number in range(100)), *[says(1, "again")] * 100, says(2, "end")]
+    transcripts = format_transcripts(documents(spark, rows, MESSAGES), TOOLS)
+    assert tuples(transcripts, "n_messages") == [(1,)] * 100 + [(2,)]
+
+
 def test_plain_chats_with_odd_rows_survive_the_round_trip(spark):
     rows = [(1, turn, None, text) for turn, text in enumerate(ODD_TEXTS)]
     rows += [
