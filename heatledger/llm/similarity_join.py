@@ -5,7 +5,8 @@ With all shingles ordered from rare to common, two similar sets must share one s
 cost of its candidates falls.
 
 1. Documents with equal sets become one *node*, so copies are never paired.
-2. Shingles are counted over all nodes. A node whose prefix holds only shingles of its own has no partner.
+2. Shingles are counted over all nodes. A node whose prefix holds only shingles of its own has no partner, and
+   nodes that differ only in such shingles are joined as one.
 3. The others are dealt into blocks of bounded size, similar ones mostly together. A node visits the blocks whose
    prefixes it matches often enough. A block and a bounded share of its visitors make one *tile*.
 4. A tile counts shared prefix shingles, verifies the pairs that have enough, and returns only link counts and a
@@ -34,7 +35,8 @@ from heatledger.llm.rows import neutral_names, restored, row_key, set_aside
 from heatledger.llm.shards import SHARD_BYTES, Shards, bucket_of, pack, pack_schema, per_recipient, unpack
 from heatledger.llm.words import Words, sequence_hashes, small_batches
 from heatledger.operators.components import connected_components
-from heatledger.sources.workspace import materialize, new_folder, write_and_measure
+from heatledger.operators.joins import look_up
+from heatledger.sources.workspace import materialize, materialize_lookup, new_folder, write_and_measure
 
 BLOCK_SHINGLES = 1 << 17
 
@@ -45,7 +47,7 @@ _MOST_MATCHES = 32
 _COUNTS = pack_schema(key="int", count="long")
 _RECORDS = (
     "node long, copies long, size long, matches long, probe_length long, index_length long, "
-    "family long, n_shared long, shared array<long>"
+    "family long, signature binary, n_shared long, shared array<long>"
 )
 _LINKS = "a long, b long, links long"
 
@@ -143,9 +145,10 @@ def _grouped_members(docs: DataFrame, similarity: Similarity, shard_bytes: int,
     records, measured = write_and_measure(
         _records(shards, nodes, similarity), new_folder(docs.sparkSession, "records"), shingles=F.sum("n_shared")
     )
-    tiles = _tiles(records, measured["shingles"] or 0, similarity, block_shingles)
+    stand_ins, twins = _without_twins(records, similarity)
+    tiles = _tiles(stand_ins, measured["shingles"] or 0, similarity, block_shingles)
     links = tiles.groupBy("block", "lane").applyInArrow(lambda tile: _link_tile(similarity.ratio, tile), _LINKS)
-    groups = _groups_of_nodes(nodes, materialize(links, "links"))
+    groups = _groups_of_nodes(nodes, _with_twins(materialize(links, "links"), twins))
     return members.join(groups, "digest", "left").select(
         "doc_id",
         "row_key",
@@ -155,6 +158,36 @@ def _grouped_members(docs: DataFrame, similarity: Similarity, shard_bytes: int,
     )
 
 
+def _without_twins(records: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Let one record stand in for all that have its size and its shared shingles, as the pages of one template do.
+
+    Such twins differ only in shingles of their own. So they link with the same nodes, and all or none with each other.
+
+    Returns:
+        The remaining records, and for every twin its ``stand_in`` and its ``twin_links``.
+    """
+    kinds = records.groupBy("signature").agg(
+        F.min("node").alias("stand_in"), F.sum("copies").alias("all_copies"), F.count("*").alias("twins")
+    )
+    kinds = materialize_lookup(kinds.where("twins > 1").drop("twins"), "twins")
+    joined = look_up(records, kinds, on="signature", by=["node"], how="left")
+    remaining = joined.where("node = coalesce(stand_in, node)").withColumn("copies", F.coalesce("all_copies", "copies"))
+
+    numerator, denominator = similarity.ratio.as_integer_ratio()
+    alike = F.col("n_shared") * denominator >= (2 * F.col("size") - F.col("n_shared")) * numerator
+    twin_links = F.when(alike, F.col("all_copies") - F.col("copies")).otherwise(0)
+    twins = joined.dropna(subset="stand_in").select("node", "stand_in", twin_links.alias("twin_links"))
+    return remaining.drop(*kinds.columns), twins
+
+
+def _with_twins(links: DataFrame, twins: DataFrame) -> DataFrame:
+    """Add a row for each twin that has any link. It ties the twin to its stand-in and counts the links it lacks."""
+    totals = materialize(links.groupBy(F.col("a").alias("stand_in")).agg(F.sum("links").alias("links")), "totals")
+    linked = twins.join(totals, "stand_in", "left").fillna(0, ["links"]).where("twin_links + links > 0")
+    added = linked.selectExpr("node AS a", "stand_in AS b", "twin_links + if(node = stand_in, 0, links) AS links")
+    return links.union(materialize(added, "twin-links"))
+
+
 def _groups_of_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``n_links`` and the group's ``first`` row for every ``digest`` that has a link or a copy.
 
@@ -267,6 +300,7 @@ def _order_shingles(similarity: Similarity, buckets: int, shard: int, docs: pa.T
             "probe_length": probe_slack[hopeful] + matches,
             "index_length": np.where(index_slack[hopeful] < 0, 0, index_slack[hopeful] + matches),
             "family": pa.array([own.min() for own in shared], pa.int64()),
+            "signature": pa.array(map(xxhash.xxh3_128_digest, shared, sizes[hopeful].tolist()), pa.binary()),
             "n_shared": n_shared[hopeful],
             "shared": pa.array(shared, pa.list_(pa.int64())),
         }

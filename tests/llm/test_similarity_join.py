@@ -62,6 +62,20 @@ def test_groups_and_links_equal_brute_force_on_odd_rows(spark, as_if_large, widt
     assert Counter(tuples(result)) == brute_force(rows, width, threshold)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_pages_of_a_template_link_with_each_other_or_only_through_a_third(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    # With 2 words of their own, pages link with each other. With 6, only with the bare template if it is there.
+    texts = [prose("bare", 40), prose("bare", 40)]
+    for template, own_words in (("alike", 2), ("apart", 6), ("bare", 6)):
+        texts += [f"{prose(template, 40)} {prose((template, page % 20), own_words)}" for page in range(23)]
+    rows = list(enumerate(reversed(texts)))
+    result = Counter(tuples(similar_groups(documents(spark, rows))))
+    assert result == brute_force(rows, 5, 0.8)
+    assert {row[3] for row in result} == {0, 1, 2, 3, 22, 24}
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
