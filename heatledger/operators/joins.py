@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.sources.workspace import bytes_of, total_bytes
@@ -68,20 +68,20 @@ def fan_out(
     each bundle and day has been dealt out as a unit of work. ``targets`` is read several times.
     """
     on = [name for name in (source, "date_value") if name in targets.columns]
-    is_small = fits_broadcast(targets)
+    packed = F.collect_list(F.struct(*(name for name in targets.columns if name not in on))).alias("targets")
 
-    def join(left: DataFrame, lookup: DataFrame, by: str, how: str) -> DataFrame:
-        if is_small:
-            return left.join(F.broadcast(lookup), on, how)
+    def shuffle_join(left: DataFrame, lookup: DataFrame, by: str, how: str) -> DataFrame:
         return left.join(lookup.hint("merge"), on, how) if by in on else salted_join(left, lookup, on, [by], how)
 
-    counts = targets.groupBy(*on).agg(F.ceil(F.count("*") / _TARGETS_PER_BUNDLE).alias("bundles"))
-    bundles = (
-        join(targets, counts.where("bundles > 1"), target, "left")
-        .groupBy(*on, F.pmod(F.xxhash64(target), "bundles").alias("bundle"))
-        .agg(F.collect_list(F.struct(*(name for name in targets.columns if name not in on))).alias("targets"))
-    )
-    addressed = join(rows, bundles, "date_value", "inner")
+    if fits_broadcast(targets):
+        rank = F.row_number().over(Window.partitionBy(*on).orderBy(target))
+        bundles = targets.withColumn("bundle", F.ceil(rank / _TARGETS_PER_BUNDLE)).groupBy(*on, "bundle").agg(packed)
+        addressed = rows.join(F.broadcast(bundles), on)
+    else:
+        counts = targets.groupBy(*on).agg(F.ceil(F.count("*") / _TARGETS_PER_BUNDLE).alias("bundles"))
+        counted = shuffle_join(targets, counts.where("bundles > 1"), target, "left")
+        bundles = counted.groupBy(*on, F.pmod(F.xxhash64(target), "bundles").alias("bundle")).agg(packed)
+        addressed = shuffle_join(rows, bundles, "date_value", "inner")
     spread = addressed.repartition(source, "date_value", "bundle")
     return spread.select(*rows.columns, F.inline("targets"))
 
