@@ -152,7 +152,8 @@ def test_fits_that_do_not_settle_raise_an_error(spark):
     with pytest.raises(ArithmeticError, match="2 steps"):
         huber_fit(design, use, threshold=1.0, max_steps=2)
 
-    level = F.pow("station_id", 3)
-    stations = spark.range(30).toDF("station_id").withColumns(dict.fromkeys((*climate.MONTHS, "annual_mean"), level))
+    # The first guess puts 9.9 with 0, and the first step moves it to 10.1.
+    level = F.lit([0.0, 9.9, 10.1, 25.0, 35.0, 45.0, 60.0])[F.col("station_id")]
+    stations = spark.range(7).toDF("station_id").withColumns(dict.fromkeys((*climate.MONTHS, "annual_mean"), level))
     with pytest.raises(ArithmeticError, match="1 steps"):
         climate.cluster_profiles(stations, max_steps=1)
