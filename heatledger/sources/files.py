@@ -66,9 +66,11 @@ class Files:
         """An unused folder to write to, which is removed again unless the block sets ``keep``."""
         name = f"{parent}/{uuid.uuid4().hex}"
         trial = Trial(self.absolute(name))
-        yield trial
-        if not trial.keep:
-            self._system.delete(self._path(name), True)
+        try:
+            yield trial
+        finally:
+            if not trial.keep:
+                self._system.delete(self._path(name), True)
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""

@@ -174,7 +174,9 @@ class Store(TableSource):
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose unit the table does not hold yet, so that redeliveries add nothing."""
         if self.has(table):
-            rows = rows.join(self.read(table), list(table.unit), "left_anti")
+            # Units start with an id that rises over time, so the scan can skip nearly all older files.
+            recent = self.read(table).where(F.col(table.unit[0]) >= rows.select(F.min(table.unit[0])).scalar())
+            rows = rows.join(recent, list(table.unit), "left_anti")
         return self.append(table, rows)
 
     def upsert(

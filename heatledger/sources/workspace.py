@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.settings import MissingSettingError
+from heatledger.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_PROPERTY = "heatledger.scratch"
 _written_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -44,7 +46,24 @@ def _own_folder() -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/heatledger/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or f"{shared_folder(spark)}/heatledger"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's intermediate results into one new folder, and remove that when the block ends.
+
+    The folder is passed on as a Spark local property, which reaches :func:`side_by_side` steps and no other thread.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    with Files(spark, shared_folder(spark)).trial_folder("heatledger") as folder:
+        context.setLocalProperty(_SCRATCH_PROPERTY, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_PROPERTY, outer)
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

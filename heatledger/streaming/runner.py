@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.sources.store import ConcurrentCommitError, Store
+from heatledger.sources.workspace import scratch
 
 BatchHandler = Callable[[Store, DataFrame], object]
 
@@ -48,7 +49,8 @@ def commit_batch(store: Store, job: str, batch_id: int, batch: DataFrame, handle
             # Stateful operators save their state only if their output is consumed.
             batch.write.format("noop").mode("append").save()
             return latest
-        handle(latest, batch)
+        with scratch(store.spark):
+            handle(latest, batch)
         try:
             latest.commit({progress_key: batch_id})
             return latest

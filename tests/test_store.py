@@ -10,7 +10,7 @@ from heatledger.operators.joins import KeySet
 from heatledger.schemas import MARKERS, POINT_DAY, POINTS, READINGS
 from heatledger.sources import store as store_module
 from heatledger.sources.store import ConcurrentCommitError
-from heatledger.sources.workspace import shared_folder
+from heatledger.sources.workspace import materialize, scratch, shared_folder, side_by_side
 from tests.rows import day, frame, point, reading, tuples
 from tests.sessions import configured
 
@@ -157,6 +157,17 @@ def test_the_shared_folder_comes_from_the_session(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_scratch_block_removes_its_own_intermediate_results_only(spark):
+    def written():
+        return Path(materialize(spark.range(1), "numbers").inputFiles()[0].removeprefix("file://"))
+
+    before = written()
+    with scratch(spark):
+        inside = [written(), *side_by_side(spark, written)]
+        assert all(path.exists() for path in inside)
+    assert [path.exists() for path in (before, *inside, written())] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(MissingSettingError, match="spark.checkpoint.dir"):
