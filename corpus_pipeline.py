@@ -14,7 +14,7 @@ from heatledger.llm.mixing import mix_sources, source_rates
 from heatledger.llm.personal_data import redact_personal_data
 from heatledger.llm.queries import MIN_QUALITY_SCORE, fit_quality_model, read_table
 from heatledger.llm.similarity_join import drop_near_duplicates
-from heatledger.sources.workspace import materialize
+from heatledger.sources.workspace import new_folder, scratch, write_and_read
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        with scratch(spark):
+            docs = write_and_read(stage(spark, docs, sf_dir), folder)
     return docs
