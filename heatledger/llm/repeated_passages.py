@@ -139,7 +139,8 @@ def _runs(window: int, positions: np.ndarray, origin_shards: np.ndarray, origins
     Returns:
         The distinct passages as three arrays: shard, position and number of words. ``positions`` must be sorted.
     """
-    steps = np.arange(len(positions))
+    # Only one-word windows can follow each other across the end of a document; they are left single.
+    steps = np.arange(len(positions)) * (window > 1)
     starts = np.flatnonzero(run_starts(positions - steps, origin_shards, origins - steps))
     lengths = np.diff(starts, append=len(positions)) + window - 1
     return np.unique(np.stack([origin_shards[starts], origins[starts], lengths]).astype(np.int32), axis=1)

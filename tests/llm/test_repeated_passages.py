@@ -55,6 +55,12 @@ def test_what_stays_keeps_its_layout_and_own_repeats(spark):
     assert kept == {1: "a b c\n\na b c", 2: "Title:\n\tEnd  é.", 3: None, 4: "xa b c"}
 
 
+def test_single_words_are_not_merged_across_documents(spark):
+    words = [f"w{number}" for number in range(200)]
+    result = remove_repeated_passages(documents(spark, enumerate([" ".join(words), *words])), window=1)
+    assert sum(row.n_removed for row in result.collect()) == 200
+
+
 def test_passages_that_outgrow_one_automaton_are_all_found(spark):
     parts = [prose(number, 150_000) for number in range(4)]
     result = remove_repeated_passages(documents(spark, [*enumerate(parts), (9, " new ".join(parts))]))
