@@ -17,7 +17,7 @@ from heatledger.plans.collection import find_gaps, numbered_requests, stamp_stat
 from heatledger.plans.nightly import FailedCallsError
 from heatledger.plans.trends import upsert_readings
 from heatledger.schemas import RANGE_QUARANTINE, RANGE_RESPONSES, READING_KEY
-from heatledger.settings import RunSettings, require
+from heatledger.settings import BadSettingError, RunSettings, require
 from heatledger.sources.store import Store
 from heatledger.sources.weather_service import WeatherService, call_service
 from heatledger.sources.workspace import cached, materialize, side_by_side
@@ -50,6 +50,8 @@ def collect_ranges(
     of the highest member wins, and then that of the later entry in the answer.
     """
     require(service=service, access_key=access_key)
+    if run.calls_per_run is not None:
+        raise BadSettingError("ranges are all asked for; a call allowance applies to single days only")
     members = materialize(find_gaps(store, run).join(call_groups(store.stations), "station_id"), "group-members")
     requests = numbered_requests(store, RANGE_RESPONSES, gaps.range_requests(members))
     answers = call_service(service.prepare(requests), service, access_key, RANGE_RESPONSES)
