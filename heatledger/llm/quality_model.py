@@ -165,10 +165,10 @@ class QualityModel:
         """A struct of ``score`` (0 to 1), ``n_passages``, and the ``top_passage`` from 0 with its ``top_attention``."""
 
         @F.arrow_udf("score double, n_passages long, top_passage long, top_attention double")
-        def judge(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._judge(batch) for batch in small_batches(texts)])
+        def assess(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self._assess(batch) for batch in small_batches(texts)])
 
-        return judge(text)
+        return assess(text)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """All rows and columns, and the fields of :meth:`judgement`. Empty and null texts get a score too."""
@@ -177,7 +177,7 @@ class QualityModel:
             {name: judgement[name] for name in ("score", "n_passages", "top_passage", "top_attention")}
         )
 
-    def _judge(self, texts: pa.Array) -> pa.StructArray:
+    def _assess(self, texts: pa.Array) -> pa.StructArray:
         bags = Bags.of(texts, self.passage_words)
         result = Attention(self.weights, bags)
         top = bags.reduce(np.maximum, result.attention)
