@@ -8,28 +8,31 @@ from __future__ import annotations
 
 import math
 import os
-import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.llm.arrays import offsets_of
 from heatledger.llm.words import small_batches
 from heatledger.settings import require
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# SentencePiece's sign for a space, and how far it scores an unknown character below the worst piece.
-_SPACE_SIGN = "▁"
+# How far SentencePiece scores an unknown character below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_WORDS = 1 << 19
-_REMEMBERED_WORD_CHARS = 48
+_WIDE = "utf-32-le"
+_PAIR_BITS = 20
+_REMEMBERED_CHUNKS = 1 << 19
+_REMEMBERED_CHUNK_BYTES = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,6 +42,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _code_points(texts: Iterable[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode(_WIDE), dtype=np.uint32)
+
+
+def _pair_hashes(codes: np.ndarray) -> np.ndarray:
+    """A small hash of every two neighbouring characters. A collision only leaves a chunk longer than it need be."""
+    return (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]) * np.uint32(0x9E3779B1) >> (32 - _PAIR_BITS)
+
+
 class UnigramCounter:
     """Counts pieces under the normalisation, vocabulary and scores of a SentencePiece model.
 
@@ -65,24 +77,40 @@ class UnigramCounter:
             self._pieces.add_word(piece, (len(piece), score))
         self._pieces.make_automaton()
 
-        # Where no piece reaches from a word into the next, each word can be counted once and remembered.
-        joins_words = any(_SPACE_SIGN in piece.lstrip(_SPACE_SIGN) for piece in scores)
-        splits_at_spaces = _SPACE_SIGN in scores and not joins_words
-        splits_at_lines = self._has_bytes and not any("\n" in piece for piece in scores)
-        ends = _SPACE_SIGN + "\n" * splits_at_lines
-        self._word = re.compile(f"{_SPACE_SIGN}*+[^{ends}]+|{_SPACE_SIGN}+|\n" if splits_at_spaces else "(?s).+")
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._viterbi)
-
-    def count(self, text: str) -> int:
-        """The number of pieces in a text."""
-        words = self._word.findall(self._model.normalize(text)) if text else []
-        if max(map(len, words), default=0) <= _REMEMBERED_WORD_CHARS:
-            return sum(map(self._remembered, words))
-        return sum((self._viterbi if len(word) > _REMEMBERED_WORD_CHARS else self._remembered)(word) for word in words)
-
-    def _viterbi(self, text: str) -> int:
+        self._is_piece = np.zeros(sys.maxunicode + 1, dtype=bool)
+        self._is_piece[list(map(ord, self._characters))] = True
+        self._in_a_piece = np.zeros(1 << _PAIR_BITS, dtype=bool)
+        pairs = {piece[at : at + 2] for piece in scores for at in range(len(piece) - 1)}
+        self._in_a_piece[_pair_hashes(_code_points(pairs))[::2]] = True
+        self._remembered = lru_cache(_REMEMBERED_CHUNKS)(self._viterbi)
+
+    def counts(self, texts: Sequence[str]) -> np.ndarray:
+        """The number of pieces in each text.
+
+        Every segmentation has a boundary between two characters that follow each other in no piece. So texts fall
+        into chunks, mostly words, that can be counted on their own, and each distinct chunk once.
+        """
+        normalised = [self._model.normalize(text) if text else "" for text in texts]
+        codes, text_offsets = _code_points(normalised), offsets_of(list(map(len, normalised)))
+        is_cut = np.ones(len(codes) + 1, dtype=bool)
+        is_cut[1:-1] = ~self._in_a_piece[_pair_hashes(codes)]
+        if not self._has_bytes:
+            is_cut[1:-1] &= self._is_piece[codes[:-1]] | self._is_piece[codes[1:]]
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+
+        buffers = [None, pa.py_buffer(cuts * codes.itemsize), pa.py_buffer(codes)]
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        counts = [
+            (self._remembered if len(chunk) <= _REMEMBERED_CHUNK_BYTES else self._viterbi)(chunk)
+            for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        totals = offsets_of(np.array(counts, dtype=np.int64)[chunks.indices.to_numpy()])
+        return np.diff(totals[np.searchsorted(cuts, text_offsets)])
+
+    def _viterbi(self, chunk: bytes) -> int:
         """The state reaches back only as far as the longest piece, so it lives in a ring of that size."""
-        ring = self._ring
+        text, ring = chunk.decode(_WIDE), self._ring
         scores, counts = [0.0] * ring, [0] * ring
         matches, exhausted = self._pieces.iter(text), (-1, (0, 0.0))
         last, (length, score) = next(matches, exhausted)
@@ -115,7 +143,6 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = UnigramCounter(model.value)
         for texts in batches:
-            counts = [counter.count(text) for batch in small_batches(texts) for text in batch.to_pylist()]
-            yield pa.array(counts, pa.int64())
+            yield pa.array(np.concatenate([counter.counts(batch.to_pylist()) for batch in small_batches(texts)]))
 
     return docs.withColumn("n_tokens", count(F.make_valid_utf8("text")))

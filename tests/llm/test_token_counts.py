@@ -48,7 +48,7 @@ def test_ties_and_unknown_characters_follow_sentencepiece(scores, texts, has_byt
         model.pieces.add(piece=piece, score=score)
     tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
     counter = UnigramCounter(model.SerializeToString())
-    assert list(map(counter.count, texts)) == [len(tokenizer.encode(text)) for text in texts]
+    assert counter.counts(texts).tolist() == [len(tokenizer.encode(text)) for text in texts]
 
 
 def test_an_empty_table_gives_no_rows(spark):
