@@ -16,12 +16,10 @@ from heatledger.sources.workspace import materialize
 
 
 def with_new_ids(rows: DataFrame, name: str, natural_key: Sequence[str], above: Column) -> DataFrame:
-    """Give each row a distinct id greater than ``above``, rising with its natural key.
-
-    Every range of keys counts for itself, so ids leap where the rows take more than one task.
-    """
-    counted = rows.orderBy(*natural_key).withColumn(name, F.monotonically_increasing_id() + 1)
-    return counted.withColumn(name, F.col(name) + above)
+    """Number rows on from ``above`` in the order of a unique natural key, the same on every attempt."""
+    keyed = rows.withColumns({"natural_key": F.struct(*natural_key), "one": F.lit(1)})
+    ranked = with_preceding_total(keyed, "natural_key", "one", "rows_before")
+    return ranked.select(*rows.columns, (above + F.col("rows_before") + 1).alias(name))
 
 
 def _in_ordered_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
