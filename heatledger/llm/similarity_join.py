@@ -12,13 +12,16 @@ cost of its candidates falls.
 4. A tile counts shared prefix shingles, verifies the pairs that have enough, and returns only link counts and a
    spanning forest. So a large group of near copies is spread over many tasks and its pairs never become rows.
 
+Dropping near copies needs only the groups, not every link. There, the nodes that are known to reach each other through
+a few central ones form a *crowd*, which is searched only for links that leave it. That is linear in the crowd's size.
+
 Shingles are compared by 64-bit hashes and whole sets by 128-bit digests.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -43,6 +46,8 @@ BLOCK_SHINGLES = 1 << 17
 # Following one index entry costs about as much as comparing this many shingles during verification.
 _SHINGLES_PER_PROBE = 4
 _MOST_MATCHES = 32
+_NODES_PER_HUB = 32
+_NO_CROWD = -1
 
 _COUNTS = pack_schema(key="int", count="long")
 _RECORDS = (
@@ -102,7 +107,7 @@ def similar_groups(
         One row for each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group, null
         if that has none) and ``n_links`` (the other rows that it links with directly, copies included).
     """
-    members = _grouped_members(docs, similarity, shard_bytes, block_shingles)
+    members = _grouped_members(docs, similarity, shard_bytes, partial(_all_links, similarity, block_shingles))
     return members.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
@@ -117,7 +122,7 @@ def drop_near_duplicates(
     Null ids come last, and hashes decide between equal ids. Texts without words all stay, but of rows with the
     same id and text only one does.
     """
-    members = _grouped_members(docs, similarity, shard_bytes, block_shingles)
+    members = _grouped_members(docs, similarity, shard_bytes, partial(_connecting_links, similarity, block_shingles))
     keepers = members.where("row_key = first.row_key").select("row_key")
     kept = set_aside(docs, row_key=row_key()).join(keepers, "row_key", "left_semi")
     tie = F.xxhash64(F.struct(*neutral_names(docs)).cast("string"))
@@ -125,8 +130,13 @@ def drop_near_duplicates(
     return restored(kept.withColumn("turn", turn).where("turn = 1"), docs)
 
 
-def _grouped_members(docs: DataFrame, similarity: Similarity, shard_bytes: int, block_shingles: int) -> DataFrame:
-    """Every row with its number of links and the ``first`` row of its group."""
+def _grouped_members(
+    docs: DataFrame, similarity: Similarity, shard_bytes: int, find_links: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Every row with the ``first`` row of its group and the number of links that were found for it.
+
+    ``find_links`` takes records and their total of shared shingles, and returns rows like :func:`_link_tile`.
+    """
     shards = Shards.of(docs, shard_bytes)
     summaries = shards.docs.select("doc_id", "shard", row_key(), _summary(similarity).alias("summary"))
     members = materialize(summaries.select("doc_id", "shard", "row_key", "summary.*"), "members")
@@ -146,8 +156,7 @@ def _grouped_members(docs: DataFrame, similarity: Similarity, shard_bytes: int,
         _records(shards, nodes, similarity), new_folder(docs.sparkSession, "records"), shingles=F.sum("n_shared")
     )
     stand_ins, twins = _without_twins(records, similarity)
-    tiles = _tiles(stand_ins, measured["shingles"] or 0, similarity, block_shingles)
-    links = tiles.groupBy("block", "lane").applyInArrow(lambda tile: _link_tile(similarity.ratio, tile), _LINKS)
+    links = find_links(stand_ins, measured["shingles"] or 0)
     groups = _groups_of_nodes(nodes, _with_twins(materialize(links, "links"), twins))
     return members.join(groups, "digest", "left").select(
         "doc_id",
@@ -158,6 +167,46 @@ def _grouped_members(docs: DataFrame, similarity: Similarity, shard_bytes: int,
     )
 
 
+def _all_links(similarity: Similarity, block_shingles: int, records: DataFrame, shingles: int) -> DataFrame:
+    """Links that connect every group, and the exact number of each node's links."""
+    return _searched_links(similarity, block_shingles, records.withColumn("crowd", F.lit(_NO_CROWD)), shingles)
+
+
+def _connecting_links(similarity: Similarity, block_shingles: int, records: DataFrame, shingles: int) -> DataFrame:
+    """Links that connect every group. Their counts only tell whether a node has any."""
+    crowds = materialize(connected_components(_links_to_hubs(similarity, block_shingles, records)), "crowds")
+    placed = records.join(crowds.toDF("node", "crowd"), "node", "left").fillna(_NO_CROWD, ["crowd"])
+    # Near misses get blocks of their own. Scattered over a crowd's blocks, they would draw all of it to each.
+    placed = placed.withColumn("family", F.xxhash64("family", "crowd"))
+    within = crowds.selectExpr("node AS a", "leader AS b", "1L AS links")
+    return _searched_links(similarity, block_shingles, placed, shingles).union(within)
+
+
+def _links_to_hubs(similarity: Similarity, block_shingles: int, records: DataFrame) -> DataFrame:
+    """Verified links that tie most of a large group together, at two comparisons for each node.
+
+    Where many nodes have the same least or greatest shingle hash, that with the smallest share of own shingles is
+    their hub. An edit seldom changes both hashes, so the hubs of one group have many nodes in common.
+    """
+    keyed = records.withColumn("extreme", F.explode(F.array(F.array_min("shared"), F.array_max("shared"))))
+    central = F.max(F.struct(F.col("n_shared") / F.col("size"), "node")).node
+    is_large = (F.count("*") >= _NODES_PER_HUB) & (F.sum("n_shared") > block_shingles)
+    chosen = keyed.groupBy("extreme").agg(central.alias("node"), is_large.alias("large")).where("large")
+    hubs = chosen.join(records, "node").select("extreme", F.struct("node", "size", "shared").alias("hub"))
+
+    numerator, denominator = similarity.ratio.as_integer_ratio()
+    common = F.size(F.array_intersect("shared", "hub.shared")).cast("long")
+    alike = common * (numerator + denominator) >= (F.col("size") + F.col("hub.size")) * numerator
+    spokes = keyed.join(materialize(hubs, "hubs"), "extreme").where(alike).selectExpr("node AS a", "hub.node AS b")
+    return materialize(spokes.where("a != b"), "spokes")
+
+
+def _searched_links(similarity: Similarity, block_shingles: int, records: DataFrame, shingles: int) -> DataFrame:
+    """What the tiles find, which is every link but those within one ``crowd``."""
+    tiles = _tiles(records, shingles, similarity, block_shingles)
+    return tiles.groupBy("block", "lane").applyInArrow(lambda tile: _link_tile(similarity.ratio, tile), _LINKS)
+
+
 def _without_twins(records: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Let one record stand in for all that have its size and its shared shingles, as the pages of one template do.
 
@@ -314,6 +363,14 @@ def _with_share(rows: DataFrame, key: str, block_shingles: int) -> tuple[DataFra
     return rows.join(shares, key).withColumn("share", F.pmod(F.xxhash64("node", key), "shares")), shares
 
 
+def _index_hits(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join each probe with the index entries of its shingle, without even passing over those of its own crowd."""
+    holders = index.select("shingle", "held_by").distinct()
+    outward = probes.where(F.col("crowd") != _NO_CROWD).join(holders, "shingle").where("crowd != held_by")
+    alone = probes.where(F.col("crowd") == _NO_CROWD)
+    return alone.join(index, "shingle").unionByName(outward.join(index, ["shingle", "held_by"]))
+
+
 def _tiles(records: DataFrame, shingles: int, similarity: Similarity, block_shingles: int) -> DataFrame:
     """The records by ``block`` and ``lane``, each as a ``resident`` of the block or as a visitor.
 
@@ -326,14 +383,13 @@ def _tiles(records: DataFrame, shingles: int, similarity: Similarity, block_shin
     residents = residents.withColumn("block", F.pmod(F.xxhash64("family", "share"), F.lit(blocks)))
     index = (
         residents.withColumn("shingle", F.explode("prefix"))
-        .groupBy("shingle", "block")
+        .groupBy("shingle", "block", F.col("crowd").alias("held_by"))
         .agg(F.min(rank).alias("least"), F.max("size").alias("largest"), F.min("matches").alias("fewest"))
     )
 
     numerator, denominator = similarity.ratio.as_integer_ratio()
     visits = materialize(
-        records.withColumn("shingle", F.explode(F.slice("shared", 1, "probe_length")))
-        .join(index, "shingle")
+        _index_hits(records.withColumn("shingle", F.explode(F.slice("shared", 1, "probe_length"))), index)
         .where((F.col("least") < rank) & (F.col("largest") * denominator >= F.col("size") * numerator))
         .groupBy("node", "n_shared", "block")
         .agg((F.count("*") >= F.min(F.least("matches", "fewest"))).alias("enough"))
@@ -346,7 +402,7 @@ def _tiles(records: DataFrame, shingles: int, similarity: Similarity, block_shin
         .selectExpr("node", "block", "explode(sequence(0L, lanes - 1)) AS lane", "true AS resident")
         .unionByName(visitors.selectExpr("node", "block", "share AS lane", "false AS resident"))
     )
-    return places.join(records.drop("family"), "node")
+    return places.join(records.drop("family", "crowd"), "node")
 
 
 class _Block:

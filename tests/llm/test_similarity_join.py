@@ -112,6 +112,28 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     ]
 
 
+def crowded_copies():
+    """Two large groups with shared edits, near misses, twins, and chains that lead away from one and into the other."""
+    chance = random.Random(0)
+    line = prose("line", 150).split()
+    texts = [line[start : start + 80] for start in range(0, 70, 6)]
+    for original in (line[:80], line[36:116]):
+        for _ in range(150):
+            words = list(original)
+            for at in chance.sample(range(80), chance.choice((1, 1, 2, 2, 3, 6))):
+                words[at] = chance.choice(("this", "that"))
+            texts.append(words)
+    texts += [[*line[:80], *prose(("page", page), 12).split()] for page in range(5)]
+    return list(zip(chance.sample(range(5000, 9000), len(texts)), map(" ".join, texts)))
+
+
+@pytest.mark.parametrize(("width", "block"), [(5, 900), (3, 2000)])
+def test_large_groups_lose_no_link_that_decides_what_stays(spark, as_if_large, width, block):
+    rows = crowded_copies() + drifting_copies(width)
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(width), block_shingles=block)
+    assert tuples(kept, "doc_id") == sorted({(row[2],) for row in brute_force(rows, width, 0.8)})
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert similar_groups(documents(spark, [])).collect() == []
 
