@@ -192,7 +192,8 @@ def _links_to_hubs(similarity: Similarity, block_shingles: int, records: DataFra
     central = F.max(F.struct(F.col("n_shared") / F.col("size"), "node")).node
     is_large = (F.count("*") >= _NODES_PER_HUB) & (F.sum("n_shared") > block_shingles)
     chosen = keyed.groupBy("extreme").agg(central.alias("node"), is_large.alias("large")).where("large")
-    hubs = chosen.join(records, "node").select("extreme", F.struct("node", "size", "shared").alias("hub"))
+    hubs = records.join(materialize(chosen, "central"), "node")
+    hubs = hubs.select("extreme", F.struct("node", "size", "shared").alias("hub"))
 
     numerator, denominator = similarity.ratio.as_integer_ratio()
     common = F.size(F.array_intersect("shared", "hub.shared")).cast("long")
