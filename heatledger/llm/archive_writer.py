@@ -9,7 +9,6 @@ import json
 import math
 import uuid
 import zipfile
-from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.llm.archive_reader import file_system_of, payload_digest
+from heatledger.llm.rows import told_apart
 from heatledger.sources.files import Files
 from heatledger.sources.workspace import materialize
 
@@ -56,22 +56,24 @@ def write_archives(
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
+    pages = told_apart(pages.withColumn("key", F.xxhash64("page_id", "payload")), "key")
     pages = pages.withColumn("sha1", F.unhex(F.sha1("payload")))
-    digests = materialize(pages.select("page_id", "sha1", F.length("payload").alias("bytes")), "digests")
+    digests = materialize(pages.select("page_id", "key", "sha1", F.length("payload").alias("bytes")), "digests")
     total = digests.select(F.sum(F.col("bytes") + _RECORD_OVERHEAD_BYTES)).first()[0] or 0
-    archive = F.pmod(F.xxhash64("page_id", "sha1"), F.lit(max(math.ceil(total / archive_bytes), 1))).alias("archive")
+    archive = F.pmod("key", F.lit(max(math.ceil(total / archive_bytes), 1))).alias("archive")
 
     repeated = digests.where(F.col("bytes") >= min_revisit_bytes).groupBy("sha1")
-    repeated = repeated.agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    copies = digests.join(materialize(repeated, "repeated"), "sha1").select(archive, "sha1", "first_id").distinct()
+    first_key = F.min(F.struct(F.isnull("page_id"), "page_id", "key")).getField("key")
+    repeated = repeated.agg(first_key.alias("first_key"), F.count("*").alias("copies")).where("copies > 1")
+    copies = digests.join(materialize(repeated, "repeated"), "sha1").select(archive, "sha1", "first_key").distinct()
     groups = pages.select(archive, "*").groupBy("archive").cogroup(copies.groupBy("archive"))
     write = partial(_write_archive, files.absolute(""), captured_at)
     written = groups.applyInArrow(lambda own, repeats: write(own, repeats), "path string, records long, bytes long")
     return materialize(written, "archives")
 
 
-def _record_id(page_id: int | None, sha1: bytes, repeat: int) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {sha1.hex()} {repeat}')}>"
+def _record_id(key: int, sha1: bytes) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{key} {sha1.hex()}')}>"
 
 
 def _sort_key(url: str) -> str:
@@ -80,13 +82,11 @@ def _sort_key(url: str) -> str:
     return f"{','.join(reversed(host.removeprefix('www.').split('.')))})/{rest}"
 
 
-def _records(pages: pa.Table, first_ids: dict[bytes, int | None], date: str) -> Iterator[tuple[dict[str, str], bytes]]:
+def _records(pages: pa.Table, first_keys: dict[bytes, int], date: str) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each page's index fields and its record."""
-    seen = Counter()
-    for page_id, url, payload, sha1 in zip(*pages.select(["page_id", "url", "payload", "sha1"]).to_pydict().values()):
-        record_id = _record_id(page_id, sha1, seen[page_id, sha1])
-        seen[page_id, sha1] += 1
-        original = _record_id(first_ids[sha1], sha1, 0) if sha1 in first_ids else record_id
+    columns = pages.select(["page_id", "url", "payload", "key", "sha1"]).to_pydict()
+    for page_id, url, payload, key, sha1 in zip(*columns.values()):
+        record_id, original = _record_id(key, sha1), _record_id(first_keys.get(sha1, key), sha1)
         is_revisit = original != record_id
         url, digest = quote(url, safe=punctuation) if url else record_id.strip("<>"), f"sha1:{payload_digest(payload)}"
         http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
@@ -108,11 +108,11 @@ def _records(pages: pa.Table, first_ids: dict[bytes, int | None], date: str) ->
         yield fields, gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n", 4, mtime=0)
 
 
-def _package(pages: pa.Table, first_ids: dict[bytes, int | None], captured_at: datetime) -> dict[str, bytes]:
+def _package(pages: pa.Table, first_keys: dict[bytes, int], captured_at: datetime) -> dict[str, bytes]:
     """The members of one archive by name."""
     date, timestamp = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", f"{captured_at:%Y%m%d%H%M%S}"
     warc, index, listed = bytearray(), [], [{"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}]
-    for fields, record in _records(pages, first_ids, date):
+    for fields, record in _records(pages, first_keys, date):
         place = {"filename": _WARC_NAME, "offset": str(len(warc)), "length": str(len(record))}
         index.append(f"{_sort_key(fields['url'])} {timestamp} {json.dumps(fields | place)}\n")
         listed.append({"url": fields["url"], "ts": date})
@@ -132,11 +132,11 @@ def _package(pages: pa.Table, first_ids: dict[bytes, int | None], captured_at: d
 
 
 def _write_archive(folder: str, captured_at: datetime, pages: pa.Table, repeats: pa.Table) -> pa.Table:
-    pages = pages.sort_by([(name, "ascending") for name in ("page_id", "sha1", "url")])
-    first_ids = dict(zip(repeats["sha1"].to_pylist(), repeats["first_id"].to_pylist()))
+    pages = pages.sort_by([(name, "ascending") for name in ("page_id", "key")])
+    first_keys = dict(zip(repeats["sha1"].to_pylist(), repeats["first_key"].to_pylist()))
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
-        for name, data in _package(pages, first_ids, captured_at).items():
+        for name, data in _package(pages, first_keys, captured_at).items():
             method = zipfile.ZIP_STORED if name.endswith(".gz") else zipfile.ZIP_DEFLATED
             archive.writestr(zipfile.ZipInfo(name), data, method)
 

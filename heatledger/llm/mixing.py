@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.evaluation import evaluate_once
-from heatledger.llm.rows import restored, set_aside
+from heatledger.llm.rows import restored, set_aside, told_apart
 from heatledger.operators.joins import look_up
 from heatledger.sources.workspace import materialize
 
@@ -75,20 +75,20 @@ def source_rates(
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Repeat each document a Poisson number of times, with its source's rate as the mean, in one random order.
 
-    Rows with a null source are a source of their own, and a source without a rate is left out. Rows with the same
-    id and text draw the same number of copies.
+    Rows with a null source are a source of their own, and a source without a rate is left out. Every row draws
+    on its own, a repeated one too.
 
     Args:
         rates: One ``rate`` for each ``source``, such as :func:`source_rates` gives.
 
     Returns:
-        One row for each copy, with all columns, the source's ``rate``, ``copy_id`` (which tells the copies of a
-        document apart) and ``shuffle_key``, by which the whole result is sorted.
+        One row for each copy, with all columns, the source's ``rate``, ``copy_id`` (which tells the copies of an
+        input row apart) and ``shuffle_key``, by which the whole result is sorted.
     """
     rates = rates.select(_source_key(F.col("source")).alias("source_key"), F.col("rate").cast("double"))
     rates = rates.where("rate > 0")
     rows = set_aside(docs, source_key=_source_key(F.col("source")), draw=F.xxhash64(F.lit(seed), "doc_id", "text"))
-    rated = look_up(rows, rates, on="source_key", by=["draw"])
+    rated = look_up(told_apart(rows, "draw"), rates, on="source_key", by=["draw"])
     rated = rated.withColumn("parts", F.ceil(F.col("rate") / _MEAN_PER_PART))
     parts = rated.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     if not rates.where(F.col("rate") > _MEAN_PER_PART).isEmpty():

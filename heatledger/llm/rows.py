@@ -5,12 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.operators.joins import KeySet
+from heatledger.sources.workspace import bytes_of, materialize_lookup
+
 
 def row_key() -> Column:
     """A short key that is never null and that rows share if they have the same id and text."""
     return F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row_key")
 
 
+def told_apart(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, but those that share a hash in the column ``key`` get a new one each, the same on every attempt.
+
+    No hash of its content can spread a much repeated row over tasks. So equal rows are counted before they are
+    shuffled, and then made again, each with a number. A table without shared hashes is returned as it is.
+    """
+    shared = materialize_lookup(rows.groupBy(key).count().where("count > 1").select(key), "shared-hashes")
+    keys = KeySet(shared, bytes_of(shared))
+    if not keys.size:
+        return rows
+    # Not every type can be grouped by. As text a null looks like "null", and as JSON a time loses its microseconds.
+    row = F.struct(*rows.columns)
+    content = F.sha2(F.concat(row.cast("string"), F.to_json(row)), 256).alias("content")
+    counted = keys.keep(rows).groupBy(content).agg(F.first(row).alias("row"), F.count("*").alias("count"))
+
+    # Two steps of the square root of the count each, so that no task makes all repeats of a row.
+    last, step = F.col("count") - 1, F.ceil(F.sqrt("count"))
+    parts = counted.withColumn("start", F.explode(F.sequence(F.lit(0), last, step)))
+    parts = parts.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "content", "start")
+    numbered = parts.withColumn("number", F.explode(F.sequence("start", F.least(F.col("start") + step - 1, last))))
+    renewed = F.col("row").withField(key, F.xxhash64("content", "number"))
+    return numbered.select(F.inline(F.array(renewed))).unionByName(keys.drop(rows))
+
+
 def neutral_names(docs: DataFrame) -> list[str]:
     """The names under which :func:`set_aside` carries a table's columns."""
     return [f"own_{number}" for number in range(len(docs.columns))]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.llm.arrays import run_starts
+from heatledger.llm.rows import told_apart
 
 SHARD_BYTES = 4 << 20
 
@@ -26,7 +27,7 @@ _SHARDS_PER_BUCKET = 2
 
 @dataclass(frozen=True)
 class Shards:
-    """Documents dealt by hash, so that copies and large sources spread evenly.
+    """Documents dealt by hash, so that copies, repeated rows and large sources spread evenly.
 
     A shard has the same rows in the same order whenever it is read, also by a retried task. So a position among
     its words stays valid from one pass to the next. All passes of one query share a single shuffle of the texts.
@@ -45,7 +46,8 @@ class Shards:
         rows, text_bytes = docs.select(F.count("*"), F.sum(F.octet_length("text"))).first()
         needed = math.ceil((rows * _ROW_OVERHEAD_BYTES + (text_bytes or 0)) / shard_bytes)
         count = max(needed, docs.sparkSession.sparkContext.defaultParallelism)
-        return cls(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), count)
+        dealt = told_apart(docs.withColumn("shard", F.xxhash64("doc_id", "text")), "shard")
+        return cls(dealt.withColumn("shard", F.pmod("shard", F.lit(count)).cast("int")), count)
 
     @property
     def buckets(self) -> int:

@@ -55,6 +55,15 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_layout(spark):
     assert mix_sources(docs, rates, seed=1).collect() != mixed
 
 
+def test_a_much_repeated_row_keeps_its_weight_and_is_spread_through_the_mix(spark):
+    rows = [(None, "same", "hot")] * 2000 + [(at, "else", "cold") for at in range(4000)]
+    docs = documents(spark, rows, SCHEMA)
+    mixed = mix_sources(docs, source_rates(docs, exponent=0)).collect()
+    assert Counter(row.source for row in mixed) == pytest.approx({"hot": 3000, "cold": 3000}, rel=0.06)
+    assert len({row.shuffle_key for row in mixed}) == len(mixed)
+    assert sum(row.source == "hot" for row in mixed[:1000]) == pytest.approx(500, rel=0.15)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [
         (1, "x" * 100_000, "a"),
@@ -68,7 +77,7 @@ def test_odd_rows_and_clashing_columns(spark):
     mixed = mix_sources(docs, source_rates(docs, exponent=1, scale=20))
     copies = Counter(tuples(mixed, "doc_id", "draw", "part"))
     assert copies.keys() == {(doc_id, "mine", "mine") for doc_id in (None, 1, 2, 4)}
-    assert copies[2, "mine", "mine"] % 2 == 0
+    assert mixed.where("doc_id = 2 AND copy_id = 0").count() == 2
     assert mixed.first().rate == pytest.approx(20)
 
 
