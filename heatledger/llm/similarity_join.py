@@ -12,8 +12,9 @@ cost of its candidates falls.
 4. A tile counts shared prefix shingles, verifies the pairs that have enough, and returns only link counts and a
    spanning forest. So a large group of near copies is spread over many tasks and its pairs never become rows.
 
-Dropping near copies needs only the groups, not every link. There, the nodes that are known to reach each other through
-a few central ones form a *crowd*, which is searched only for links that leave it. That is linear in the crowd's size.
+The nodes of a large group that reach each other through a few central ones form a *crowd*, which is searched only for
+links that leave it. That is linear in the crowd's size. Where links are counted, a crowd keeps only the nodes that lie
+so close to its consensus that any two of them must link.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit digests.
 """
@@ -169,17 +170,41 @@ def _grouped_members(
 
 def _all_links(similarity: Similarity, block_shingles: int, records: DataFrame, shingles: int) -> DataFrame:
     """Links that connect every group, and the exact number of each node's links."""
-    return _searched_links(similarity, block_shingles, records.withColumn("crowd", F.lit(_NO_CROWD)), shingles)
+    cliques = _cliques(similarity, records, _crowds(similarity, block_shingles, records))
+    totals = materialize(cliques.groupBy("crowd").agg(F.min("node").alias("b"), F.sum("copies").alias("n")), "totals")
+    within = cliques.join(totals, "crowd").selectExpr("node AS a", "b", "n - copies AS links")
+    return _searched_links(similarity, block_shingles, records, cliques, shingles).union(within)
 
 
 def _connecting_links(similarity: Similarity, block_shingles: int, records: DataFrame, shingles: int) -> DataFrame:
     """Links that connect every group. Their counts only tell whether a node has any."""
-    crowds = materialize(connected_components(_links_to_hubs(similarity, block_shingles, records)), "crowds")
-    placed = records.join(crowds.toDF("node", "crowd"), "node", "left").fillna(_NO_CROWD, ["crowd"])
-    # Near misses get blocks of their own. Scattered over a crowd's blocks, they would draw all of it to each.
-    placed = placed.withColumn("family", F.xxhash64("family", "crowd"))
-    within = crowds.selectExpr("node AS a", "leader AS b", "1L AS links")
-    return _searched_links(similarity, block_shingles, placed, shingles).union(within)
+    crowds = _crowds(similarity, block_shingles, records)
+    within = crowds.selectExpr("node AS a", "crowd AS b", "1L AS links")
+    return _searched_links(similarity, block_shingles, records, crowds, shingles).union(within)
+
+
+def _crowds(similarity: Similarity, block_shingles: int, records: DataFrame) -> DataFrame:
+    """Each ``node`` that hubs tie to others, and its ``crowd``, which is named after one of them."""
+    components = connected_components(_links_to_hubs(similarity, block_shingles, records))
+    return materialize(components.toDF("node", "crowd"), "crowds")
+
+
+def _cliques(similarity: Similarity, records: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The ``node``, ``crowd`` and ``copies`` of those members of a crowd of which any two are proven to link.
+
+    A crowd's *core* is the shingles that most of its nodes have, so it is less than twice as large as their mean. Two
+    nodes that have ``a`` and ``b`` of its ``c`` shingles share at least ``a + b - c``. Each brings its half of that.
+    """
+    members = records.join(crowds, "node")
+    sizes = materialize(crowds.groupBy("crowd").agg(F.count("*").alias("nodes")), "crowd-sizes")
+    held = members.select("crowd", F.explode("shared").alias("shingle")).groupBy("crowd", "shingle").count()
+    usual = held.join(sizes, "crowd").where("2 * count > nodes")
+    cores = materialize(usual.groupBy("crowd").agg(F.collect_list("shingle").alias("core")), "cores")
+
+    numerator, denominator = similarity.ratio.as_integer_ratio()
+    assured = 2 * F.size(F.array_intersect("shared", "core")).cast("long") - F.size("core")
+    close = members.join(cores, "crowd").where(assured * (numerator + denominator) >= 2 * F.col("size") * numerator)
+    return materialize(close.select("node", "crowd", "copies"), "cliques")
 
 
 def _links_to_hubs(similarity: Similarity, block_shingles: int, records: DataFrame) -> DataFrame:
@@ -202,9 +227,14 @@ def _links_to_hubs(similarity: Similarity, block_shingles: int, records: DataFra
     return materialize(spokes.where("a != b"), "spokes")
 
 
-def _searched_links(similarity: Similarity, block_shingles: int, records: DataFrame, shingles: int) -> DataFrame:
+def _searched_links(
+    similarity: Similarity, block_shingles: int, records: DataFrame, crowds: DataFrame, shingles: int
+) -> DataFrame:
     """What the tiles find, which is every link but those within one ``crowd``."""
-    tiles = _tiles(records, shingles, similarity, block_shingles)
+    placed = records.join(crowds.select("node", "crowd"), "node", "left").fillna(_NO_CROWD, ["crowd"])
+    # Near misses get blocks of their own. Scattered over a crowd's blocks, they would draw all of it to each.
+    placed = placed.withColumn("family", F.xxhash64("family", "crowd"))
+    tiles = _tiles(placed, shingles, similarity, block_shingles)
     return tiles.groupBy("block", "lane").applyInArrow(lambda tile: _link_tile(similarity.ratio, tile), _LINKS)
 
 
@@ -403,7 +433,7 @@ def _tiles(records: DataFrame, shingles: int, similarity: Similarity, block_shin
         .selectExpr("node", "block", "explode(sequence(0L, lanes - 1)) AS lane", "true AS resident")
         .unionByName(visitors.selectExpr("node", "block", "share AS lane", "false AS resident"))
     )
-    return places.join(records.drop("family", "crowd"), "node")
+    return places.join(records.drop("family"), "node")
 
 
 class _Block:
@@ -413,6 +443,7 @@ class _Block:
         self.nodes, self.copies, self.sizes, self.matches, self.n_shared, prefix_lengths = (
             residents[name].to_numpy() for name in ("node", "copies", "size", "matches", "n_shared", "index_length")
         )
+        self.crowds = residents["crowd"].to_numpy()
         self.vocabulary, self.codes = np.unique(pc.list_flatten(residents["shared"]).to_numpy(), return_inverse=True)
         self.starts = offsets_of(self.n_shared)[:-1]
         prefixes = self.codes[ranges(self.starts, prefix_lengths)]
@@ -441,13 +472,14 @@ class _Block:
 def _partners(ratio: Fraction, block: _Block, visitors: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
     """For each visitor that has candidates: its node, its copies, and the residents that it links with."""
     numerator, denominator = ratio.as_integer_ratio()
-    fields = (visitors[name].to_pylist() for name in ("node", "copies", "size", "matches", "probe_length"))
-    for node, copies, size, matches, probe_length, shared in zip(*fields, visitors["shared"]):
+    fields = (visitors[name].to_pylist() for name in ("node", "crowd", "copies", "size", "matches", "probe_length"))
+    for node, crowd, copies, size, matches, probe_length, shared in zip(*fields, visitors["shared"]):
         shingles = shared.values.to_numpy()
         candidates = np.flatnonzero(
             (block.prefix_matches(shingles[:probe_length]) >= np.minimum(block.matches, matches))
             & ((block.sizes < size) | ((block.sizes == size) & (block.nodes < node)))
             & (block.sizes * denominator >= size * numerator)
+            & ((block.crowds != crowd) | (crowd == _NO_CROWD))
         )
         if len(candidates):
             common = block.overlaps(shingles, candidates)

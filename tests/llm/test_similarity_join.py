@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from heatledger.llm import similarity_join
 from heatledger.llm.queries import similar_documents
 from heatledger.llm.similarity_join import Similarity, drop_near_duplicates, required_matches, similar_groups
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, split_words, with_clashing_columns
@@ -134,6 +135,25 @@ def test_large_groups_lose_no_link_that_decides_what_stays(spark, as_if_large, w
     assert tuples(kept, "doc_id") == sorted({(row[2],) for row in brute_force(rows, width, 0.8)})
 
 
+@pytest.mark.parametrize(("width", "threshold", "block"), [(4, 0.85, 900), (3, 0.8, 2000)])
+def test_link_counts_in_large_groups_equal_brute_force(spark, as_if_large, width, threshold, block):
+    rows = crowded_copies()
+    rows += [(None, f"{prose('line', 80)} {prose(page % 30, 1 + page % 3, 9)}") for page in range(50)]
+    result = similar_groups(documents(spark, rows), Similarity(width, threshold), block_shingles=block)
+    assert Counter(tuples(result)) == brute_force(rows, width, threshold)
+
+
+def test_a_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(ratio, tile):
+        raise AssertionError("pairs were compared")
+
+    monkeypatch.setattr(similarity_join, "_link_tile", refuse)
+    words = [f"w{number}" for number in range(300)]
+    rows = [(at, " ".join([*words[:at], f"edit{at}", *words[at + 1 :]])) for at in range(300)]
+    result = similar_groups(documents(spark, rows), block_shingles=5000)
+    assert tuples(result) == [(at, 296, 0, 299) for at in range(300)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert similar_groups(documents(spark, [])).collect() == []
 
