@@ -7,7 +7,10 @@ import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import chain, repeat
 from typing import Any
+from urllib.parse import unquote
 
 Schema = Mapping[str, Any] | bool
 
@@ -26,13 +29,20 @@ _BOUNDS = {
     "maximum": ("number", operator.le),
     "exclusiveMinimum": ("number", operator.gt),
     "exclusiveMaximum": ("number", operator.lt),
+    "multipleOf": ("number", lambda value, step: Fraction(str(value)) % Fraction(str(step)) == 0),
     "minLength": ("string", operator.ge),
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
 }
-_KEYWORDS = {"type", "enum", "const", "pattern", "items", "properties", "required", "additionalProperties", "anyOf"}
-_ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format"}
+_ONE_SCHEMA = ("items", "additionalProperties", "not")
+_LISTED_SCHEMAS = ("prefixItems", "allOf", "anyOf", "oneOf")
+_NAMED_SCHEMAS = ("properties", "$defs", "definitions")
+_DEMANDS = ("$ref", "type", "enum", "const", "pattern", "uniqueItems", "required")
+_ANNOTATIONS = ("$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated", "format")
+_KEYWORDS = {*_BOUNDS, *_ONE_SCHEMA, *_LISTED_SCHEMAS, *_NAMED_SCHEMAS, *_DEMANDS, *_ANNOTATIONS}
 
 
 def parse(text: str) -> Any:
@@ -59,44 +69,93 @@ def canonical(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False).encode().decode()
 
 
-def check_schema(schema: Schema) -> None:
-    """Refuse a schema with keywords that :func:`violations` would silently ignore."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - _KEYWORDS - _BOUNDS.keys() - _ANNOTATIONS:
-        raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
-    singles = (schema[name] for name in ("items", "additionalProperties") if name in schema)
-    for inner in (*singles, *schema.get("properties", {}).values(), *schema.get("anyOf", ())):
-        check_schema(inner)
+def check_schema(root: Schema) -> None:
+    """Refuse a schema that :func:`violations` would ignore in part, or fail on in the middle of a job."""
+    waiting, followed = [root], set()
+    while waiting:
+        if isinstance(schema := waiting.pop(), bool):
+            continue
+        if not isinstance(schema, Mapping):
+            raise ValueError(f"{schema!r} is no schema")
+        if unknown := schema.keys() - _KEYWORDS:
+            raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
+        if unknown := set(_listed(schema.get("type", []))) - _TYPES.keys():
+            raise ValueError(f"unknown types: {', '.join(sorted(unknown))}")
+        try:
+            re.compile(schema.get("pattern", ""))
+        except re.error as error:
+            raise ValueError(f"unusable pattern {schema['pattern']}") from error
+        if "$ref" in schema and schema["$ref"] not in followed:
+            followed.add(schema["$ref"])
+            waiting.append(_referenced(root, schema["$ref"]))
+        waiting += [schema[keyword] for keyword in _ONE_SCHEMA if keyword in schema]
+        waiting += [inner for keyword in _LISTED_SCHEMAS for inner in schema.get(keyword, ())]
+        waiting += [inner for keyword in _NAMED_SCHEMAS for inner in schema.get(keyword, {}).values()]
+
+
+def violations(value: Any, schema: Schema) -> Iterator[str]:
+    """Where a parsed value breaks a JSON Schema, each as its path and the keyword."""
+    return _violations(value, schema, schema, "$")
 
 
-def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
-    """Where a parsed value breaks a JSON Schema, each as its path and the keyword."""
+def _violations(value: Any, schema: Schema, root: Schema, path: str) -> Iterator[str]:
     if isinstance(schema, bool):
         yield from () if schema else (f"{path} not allowed",)
         return
-    yield from (f"{path} {keyword}" for keyword, demand in schema.items() if not _meets(value, keyword, demand))
+    yield from (f"{path} {keyword}" for keyword, demand in schema.items() if not _meets(value, keyword, demand, root))
+    if "$ref" in schema:
+        yield from _violations(value, _referenced(root, schema["$ref"]), root, path)
+    for inner in schema.get("allOf", ()):
+        yield from _violations(value, inner, root, path)
     if isinstance(value, list):
-        for number, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{number}]")
+        inners = chain(schema.get("prefixItems", ()), repeat(schema.get("items", True)))
+        for number, (item, inner) in enumerate(zip(value, inners)):
+            yield from _violations(item, inner, root, f"{path}[{number}]")
     elif isinstance(value, dict):
         yield from (f"{path}.{name} required" for name in schema.get("required", ()) if name not in value)
         for name, item in sorted(value.items()):
             inner = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(item, inner, f"{path}.{name}")
+            yield from _violations(item, inner, root, f"{path}.{name}")
+
 
+def _meets(value: Any, keyword: str, demand: Any, root: Schema) -> bool:
+    def fits(option: Schema) -> bool:
+        return not any(_violations(value, option, root, "$"))
 
-def _meets(value: Any, keyword: str, demand: Any) -> bool:
     if keyword in _BOUNDS:
         kind, holds = _BOUNDS[keyword]
         return type(value) not in _TYPES[kind] or holds(value if kind == "number" else len(value), demand)
     match keyword:
         case "type":
-            return any(type(value) in _TYPES[kind] for kind in ([demand] if isinstance(demand, str) else demand))
+            return any(type(value) in _TYPES[kind] for kind in _listed(demand))
         case "enum" | "const":
             return canonical(value) in map(canonical, demand if keyword == "enum" else [demand])
         case "pattern":
             return not isinstance(value, str) or re.search(demand, value) is not None
+        case "uniqueItems":
+            return not (demand and isinstance(value, list)) or len(set(map(canonical, value))) == len(value)
         case "anyOf":
-            return any(not any(violations(value, option)) for option in demand)
+            return any(map(fits, demand))
+        case "oneOf":
+            return sum(map(fits, demand)) == 1
+        case "not":
+            return not fits(demand)
     return True
+
+
+def _listed(types: str | list[str]) -> list[str]:
+    return [types] if isinstance(types, str) else types
+
+
+def _referenced(root: Schema, reference: str) -> Schema:
+    """The part of a schema that a JSON pointer such as ``#/$defs/place`` names. Nothing is fetched from elsewhere."""
+    document, *steps = unquote(reference).split("/")
+    if document != "#":
+        raise ValueError(f"{reference} is no pointer into the schema")
+    part = root
+    try:
+        for step in steps:
+            part = part[int(step) if isinstance(part, list) else step.replace("~1", "/").replace("~0", "~")]
+    except (LookupError, TypeError, ValueError) as error:
+        raise ValueError(f"{reference} points at nothing") from error
+    return part

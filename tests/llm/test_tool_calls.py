@@ -159,6 +159,52 @@ def test_values_without_a_canonical_form_are_refused(text):
         canonical(parse(text))
 
 
-def test_a_schema_that_cannot_be_enforced_is_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        check_schema({"properties": {"a": {"oneOf": []}}})
+ROUTE = {
+    "$defs": {
+        "stop": {
+            "properties": {
+                "at": {"prefixItems": [{"maximum": 90}, {"maximum": 180}], "items": False},
+                "next": {"$ref": "#/$defs/stop"},
+            },
+            "minProperties": 1,
+        }
+    },
+    "properties": {
+        "start": {"allOf": [{"$ref": "#/$defs/stop"}, {"required": ["at"]}]},
+        "fare": {"multipleOf": 0.01, "not": {"const": 0}},
+        "seats": {"oneOf": [{"type": "integer"}, {"minimum": 10}]},
+        "tags": {"uniqueItems": True},
+    },
+}
+
+
+@pytest.mark.parametrize(
+    ("text", "faults"),
+    [
+        ('{"start": {"at": [1, 170], "next": {"at": []}}, "fare": 19.99, "seats": 2, "tags": [1, true]}', []),
+        ('{"start": {"at": [91, 91, 0]}}', ["$.start.at[0] maximum", "$.start.at[2] not allowed"]),
+        ('{"start": {"next": {"next": {}}}}', ["$.start.next.next minProperties", "$.start.at required"]),
+        ('{"fare": 0.005, "seats": 12}', ["$.fare multipleOf", "$.seats oneOf"]),
+        ('{"tags": [1, 1.0]}', ["$.tags uniqueItems"]),
+        ('{"fare": 0.0, "seats": 2.5}', ["$.fare not", "$.seats oneOf"]),
+    ],
+)
+def test_references_and_combined_schemas(text, faults):
+    check_schema(ROUTE)
+    assert list(violations(parse(text), ROUTE)) == faults
+
+
+@pytest.mark.parametrize(
+    ("inner", "reason"),
+    [
+        ({"oneOf": [{"if": {}}]}, "keywords: if"),
+        ({"type": "str"}, "types: str"),
+        ({"pattern": "("}, "pattern"),
+        ({"items": [{}]}, "no schema"),
+        ({"$ref": "#/$defs/absent"}, "at nothing"),
+        ({"$ref": "https://example.org/schema"}, "no pointer"),
+    ],
+)
+def test_a_schema_that_cannot_be_enforced_is_refused(inner, reason):
+    with pytest.raises(ValueError, match=reason):
+        check_schema({"properties": {"a": inner}})
