@@ -1,6 +1,7 @@
 """Joins of the large dated tables with lookups that may be small but grow with the data.
 
 A lookup is broadcast only after its bytes have been measured. A larger one takes a shuffle and gives the same rows.
+A sieve of its keys then spares the rows that cannot match from that shuffle.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatledger.sources.workspace import bytes_of, total_bytes
+from heatledger.operators.sieve import Sieve
+from heatledger.sources.workspace import bytes_of, total_bytes, write_and_measure
 
 # A hot key is spread over this many tasks, and adaptive execution may split each of them further.
 _LANES = 32
@@ -110,18 +112,51 @@ class KeySet:
     def measure(cls, keys: DataFrame) -> KeySet:
         return cls(keys, *keys.select(*cls.extent(keys).values()).first())
 
+    @classmethod
+    def write(cls, keys: DataFrame, path: str) -> KeySet:
+        """Like :meth:`measure`, for keys that are costly to compute: they are written to a new folder."""
+        written, extent = write_and_measure(keys, path, **cls.extent(keys))
+        return cls(written, **extent)
+
+    @property
+    def few(self) -> bool:
+        """Whether the keys themselves may be broadcast."""
+        return fits_broadcast(self.keys, self.size)
+
+    @property
+    def sieve(self) -> Sieve:
+        return Sieve(self.keys, self.size // (8 * len(self.keys.columns)))
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Of a table laid out by month, only the keys' months are opened."""
+        return self.confirm(self.candidates(rows))
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The part of :meth:`keep` that shuffles no rows. All rows of some other keys may be left too."""
         if months := [f"DATE '{month}'" for month in self.months.split()]:
             by_month = f"month IN ({', '.join(months)})"
             by_date = f"date_value BETWEEN {months[0]} AND last_day({months[-1]})"
             rows = rows.where(by_month if ("month", "date") in rows.dtypes else by_date)
-        return self._join(rows, "left_semi")
+        if self.few:
+            return self._join(rows, "left_semi")
+        return self.sieve.candidates(rows) if self._dated else rows
+
+    def confirm(self, candidates: DataFrame) -> DataFrame:
+        """Of :meth:`candidates`, which may have been aggregated since, exactly those that have one of the keys."""
+        return candidates if self.few else self._join(candidates, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        return self._join(rows, "left_anti")
+        if self.few or not self._dated:
+            return self._join(rows, "left_anti")
+        candidates, others = self.sieve.split(rows)
+        return self._join(candidates, "left_anti").unionByName(others)
+
+    @property
+    def _dated(self) -> bool:
+        """Days are picked from a far longer history, which is when a sieve pays."""
+        return "date_value" in self.keys.columns
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        keys = F.broadcast(self.keys) if fits_broadcast(self.keys, self.size) else self.keys.hint("merge")
+        keys = F.broadcast(self.keys) if self.few else self.keys.hint("merge")
         return rows.join(keys, self.keys.columns, how)

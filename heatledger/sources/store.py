@@ -5,6 +5,7 @@ goes to a new folder, and a numbered commit file lists the folders that make up
 
     <root>/_commits/00000003.json
     <root>/trend_readings/<id>/units    the series-days that an upsert touched
+    <root>/trend_readings/<id>/held     if these are many, those of them that older folders hold
     <root>/trend_readings/<id>/rows     all rows of those days after the merge
 
 An upsert rewrites only the *units* that it touches; for readings, a unit is one day of one series. The
@@ -41,7 +42,10 @@ class ConcurrentCommitError(RuntimeError):
 
 
 class Patch(NamedTuple):
-    """The folders of an upsert's rows and of the units that they replace, and the extent of those units."""
+    """The folders of an upsert's rows and of the units that they replace, and the extent of the units touched.
+
+    Units that no older folder holds need not be listed. The extent then has the bytes of the rest as ``listed``.
+    """
 
     rows: str
     units: str
@@ -105,17 +109,21 @@ class Store(TableSource):
         if absent := [table.name for table in tables if not self.has(table)]:
             raise FileNotFoundError(f"neither {self.root} nor its input folder has {', '.join(absent)}")
 
-    def read(self, table: Table, only: KeySet | None = None) -> DataFrame:
+    def read(self, table: Table, only: KeySet | None = None, exact: bool = True) -> DataFrame:
         """The current rows of a table; none if it was never written.
 
         Args:
             only: Keys to which to restrict the rows. Folders of other months are then not even opened.
+            exact: If false, the rows of some other keys may come too. That saves a shuffle where a join follows.
         """
-        bases, patches = self._bases.get(table.name, []), self._patches.get(table.name, [])
-        if only is not None:
-            patches = [patch for patch in patches if patch.may_hold(only)]
-        # The first folder may be partitioned, which Spark only discovers when reading it alone.
-        return self._union(table, [(bases[:1], patches), (bases[1:], patches), *_layers(patches)], only)
+        rows = self._union(table, self._table_layers(table, only), only)
+        return only.confirm(rows).select(*rows.columns) if only is not None and exact else rows
+
+    def held_units(self, table: Table, among: KeySet) -> DataFrame:
+        """Those of some units that have rows in any of the table's folders, even if these were replaced since."""
+        folders = [(paths, []) for paths, _ in self._table_layers(table, among)]
+        units = self._union(table, folders, among).select(*table.unit).distinct()
+        return among.confirm(units).select(*table.unit)
 
     def read_input(self, table: Table) -> DataFrame:
         self.require(table)
@@ -185,7 +193,7 @@ class Store(TableSource):
         """Merge rows, one per key, into a table by the rules of :func:`merge_rows`.
 
         Args:
-            units: Rows that name every unit of ``rows``. Without them ``rows`` is computed twice.
+            units: Rows that name every unit of ``rows``. Without them ``rows`` is computed once more.
 
         Returns:
             All rows of the touched units as stored, with their ``action``.
@@ -193,11 +201,21 @@ class Store(TableSource):
         if not self.has(table):
             return self.rewrite(table, insert_rows(rows, table.stored_types, table.measure))
         path = self.new_path(table)
-        touched, extent = self._write_units(table, rows if units is None else units, path)
-        stored = self.read(table, only=KeySet(touched, **extent))
-        merged = write_and_read(merge_rows(stored, rows, table.key, overwrite_if, table.measure), f"{path}/rows")
-        self._add_patch(table, Patch(f"{path}/rows", f"{path}/units", extent))
-        return merged
+        keys, extent = self._write_units(table, rows if units is None else units, path)
+        touched = KeySet(keys, **extent)
+        if touched.few:
+            merged = merge_rows(self.read(table, only=touched), rows, table.key, overwrite_if, table.measure)
+            patch = Patch(f"{path}/rows", f"{path}/units", extent)
+        else:
+            # Rows of new units have nothing to be merged with, and no reader has to look for older rows of theirs.
+            held = KeySet.write(self.held_units(table, touched), f"{path}/held")
+            candidates, new = held.sieve.split(rows)
+            merged = merge_rows(self.read(table, only=held), candidates, table.key, overwrite_if, table.measure)
+            merged = merged.unionByName(insert_rows(new, table.stored_types, table.measure))
+            patch = Patch(f"{path}/rows", f"{path}/held", extent | {"listed": held.size})
+        stored = write_and_read(merged, patch.rows)
+        self._add_patch(table, patch)
+        return stored
 
     def rewrite(self, table: Table, rows: DataFrame, units: DataFrame | None = None) -> DataFrame:
         """Make ``rows`` the whole content of their units, whatever these held before. Returns them as stored.
@@ -230,10 +248,17 @@ class Store(TableSource):
             raise ConcurrentCommitError(f"another writer has committed to {self.root}") from error
         self.version += 1
 
+    def _table_layers(self, table: Table, only: KeySet | None) -> list[Layer]:
+        bases, patches = self._bases.get(table.name, []), self._patches.get(table.name, [])
+        if only is not None:
+            patches = [patch for patch in patches if patch.may_hold(only)]
+        # The first folder may be partitioned, which Spark only discovers when reading it alone.
+        return [(bases[:1], patches), (bases[1:], patches), *_layers(patches)]
+
     def _read_layer(self, table: Table, layer: Layer, only: KeySet | None) -> DataFrame:
         paths, later_patches = layer
         rows = self.spark.read.schema(table.stored_schema).parquet(*paths)
-        rows = rows if only is None else only.keep(rows)
+        rows = rows if only is None else only.candidates(rows)
         return self._units(table, later_patches).drop(rows) if later_patches else rows
 
     def _union(self, table: Table, layers: Sequence[Layer], only: KeySet | None = None) -> DataFrame:
@@ -246,7 +271,7 @@ class Store(TableSource):
 
     def _units(self, table: Table, patches: Sequence[Patch]) -> KeySet:
         keys = self.spark.read.schema(table.unit_schema).parquet(*(patch.units for patch in patches))
-        return KeySet(keys, sum(patch.extent["size"] for patch in patches))
+        return KeySet(keys, sum(patch.extent.get("listed", patch.extent["size"]) for patch in patches))
 
     def _write_units(self, table: Table, rows: DataFrame, path: str) -> tuple[DataFrame, dict[str, Any]]:
         units = rows.selectExpr(*table.unit).distinct()

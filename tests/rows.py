@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
+from random import Random
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
@@ -77,6 +78,13 @@ def series(point_id, start: datetime, step: timedelta, values: Iterable, site=14
     return [reading(point_id, value, moment.date(), f"{moment:%H:%M:%S}", site) for moment, value in moments]
 
 
+def noise(point_id, count: int) -> list[tuple]:
+    """A reading a second from the start of ``DAY``, with values that do not compress."""
+    random = Random(point_id)
+    values = (random.random() for _ in range(count))
+    return series(point_id, datetime.combine(DAY, time.min), timedelta(seconds=1), values)
+
+
 def update(update_id, row: tuple, received=datetime(2024, 4, 14, 12)) -> tuple:
     return (update_id, received, *row)
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,28 @@ LARGE_TABLE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Broadcasts are allowed, but no set of keys is small enough for one.
+LARGE_BATCH_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "8"}
+
+
+def _shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    sizes = {}
+    for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
+@contextmanager
+def shuffling_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Run a block as a large batch, and fail if the shuffle files that it leaves have more than ``limit`` bytes."""
+    earlier = _shuffle_files(spark)
+    with configured(spark, LARGE_BATCH_SETTINGS):
+        yield
+    shuffled = sum(size for path, size in _shuffle_files(spark).items() if path not in earlier)
+    assert shuffled <= limit, f"{shuffled} bytes were shuffled"
+
 
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
