@@ -143,11 +143,11 @@ def nightly_collection_with_markers(spark: SparkSession, data_dir: str, run: Run
     _finish(night)
     marked = KeySet.measure(store.read_patched(MARKERS).where(F.col("new_records") == run.marker).select(*POINT_DAY))
     days = (
-        store.read(READINGS, only=marked)
+        store.read(READINGS, only=marked, exact=False)
         .groupBy(*POINT_DAY)
         .agg(F.count("*").alias("readings"), F.avg("numeric_value").alias("mean_value"))
     )
-    return with_point_details(days, store.points, points_before).select(
+    return with_point_details(marked.confirm(days), store.points, points_before).select(
         F.col("earlier_point_id").alias("point_id"),
         "point_name",
         "building_id",
