@@ -47,6 +47,14 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str, by: Sequence[str], how:
     return salted_join(rows, lookup, [on], by, how)
 
 
+def near_points(rows: DataFrame, points: DataFrame, column: str = "point_id") -> DataFrame:
+    """Without shuffling them, the rows whose ``point_id`` is in a column of ``points``, and maybe some others."""
+    ids, size = points.select(F.col(column).alias("point_id")), bytes_of(points)
+    if fits_broadcast(points, size):
+        return rows.join(F.broadcast(ids), "point_id", "left_semi")
+    return Sieve(ids, size // (8 * len(points.columns))).candidates(rows)
+
+
 def join_points(rows: DataFrame, points: DataFrame, how: str = "inner") -> DataFrame:
     """Join dated rows with a lookup by ``point_id`` without sending a busy point to a single task."""
     return look_up(rows, points, on="point_id", by=["date_value"], how=how)

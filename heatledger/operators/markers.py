@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.operators.joins import fan_out, narrow_to_points
+from heatledger.operators.joins import fan_out, near_points
 from heatledger.schemas import POINT_DAY
 
 
@@ -17,8 +17,10 @@ def with_markers(pairs: DataFrame, markers: DataFrame) -> DataFrame:
 
     Adds ``source_marker``, ``target_marker`` and ``target_listed``, which tells a null marker from none.
     """
-    sources = markers.selectExpr("point_id AS source_point_id", "date_value", "new_records AS source_marker")
-    targets = narrow_to_points(markers, pairs).selectExpr(*POINT_DAY, "new_records AS target_marker", "true AS listed")
+    sources = near_points(markers, pairs, "source_point_id").selectExpr(
+        "point_id AS source_point_id", "date_value", "new_records AS source_marker"
+    )
+    targets = near_points(markers, pairs).selectExpr(*POINT_DAY, "new_records AS target_marker", "true AS listed")
     # Markers compress so well that Spark would take millions of them for a table small enough to broadcast.
     days = fan_out(sources, pairs).join(targets.hint("merge"), list(POINT_DAY), "left")
     return days.withColumn("target_listed", F.col("listed").isNotNull()).drop("listed")
