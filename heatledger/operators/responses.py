@@ -190,12 +190,20 @@ def winning_readings(records: DataFrame, owner: str, precedence: tuple[str, ...]
     Records are compared by the ``precedence`` columns and then by ``response_id``, which are kept. They
     compete before they are split into elements, so that twelve times fewer rows are shuffled.
     """
+    return _split_winners(_winners(records, (owner, "date_value", "time_value"), precedence))
+
+
+def _winners(records: DataFrame, key: tuple[str, ...], precedence: tuple[str, ...]) -> DataFrame:
     order = ", ".join((*precedence, "response_id"))
     contenders = (f"if({name} IS NULL, NULL, struct({order}, {name} AS value))" for name in ELEMENTS)
-    winners = records.groupBy(owner, "date_value", "time_value").agg(
+    return records.groupBy(*key).agg(
         *(F.expr(f"max({contender}) AS {name}") for contender, name in zip(contenders, ELEMENTS))
     )
-    return _by_element(winners, "winner").select(owner, "element", "date_value", "time_value", "winner.*")
+
+
+def _split_winners(winners: DataFrame) -> DataFrame:
+    owner, *rest = (name for name in winners.columns if name not in ELEMENTS)
+    return _by_element(winners, "winner").select(owner, "element", *rest, "winner.*")
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -242,10 +250,18 @@ def point_readings(
 ) -> DataFrame:
     """The :func:`winning_readings` of the stations' weather points, as rows of the trend table.
 
-    Stations that share a link compete for its points. Elements without a point are left out.
+    Stations that share a link compete for its points. Elements without a point are left out. A record gets
+    the ids of all its points before it is split into elements, so that no single reading is shuffled.
     """
-    readings = winning_readings(_with_links(records, stations), "link", precedence)
-    return as_readings(readings.join(element_points(points), ["link", "element"]))
+    ids = F.array(*(F.min(F.when(F.col("element") == name, F.col("point_id"))) for name in ELEMENTS))
+    links = element_points(points).groupBy("link").agg(ids.alias("point_ids"))
+    addressed = records.join(stations.select("station_id", "link").join(links, "link"), "station_id")
+    winners = _winners(addressed, ("link", "date_value", "time_value", "point_ids"), precedence)
+    # Days that are stored in one piece shrink to one row before the shuffle of any later summary.
+    by_day = winners.repartition("link", "date_value").sortWithinPartitions("link", "date_value", "time_value")
+    cases = " ".join(f"WHEN '{name}' THEN {index}" for index, name in enumerate(ELEMENTS))
+    own_id = F.expr(f"point_ids[CASE element {cases} END]")
+    return as_readings(_split_winners(by_day).withColumn("point_id", own_id).dropna(subset="point_id"))
 
 
 def point_days(records: DataFrame, stations: DataFrame, points: DataFrame) -> DataFrame:
