@@ -20,6 +20,9 @@ _LANES = 32
 
 _TARGETS_PER_BUNDLE = 64
 
+# A hash table cannot spill, so a task gets no more of a lookup than this.
+_HASHED_BYTES_PER_TASK = 32 * 2**20
+
 
 def fits_broadcast(lookup: DataFrame, known_bytes: int | None = None) -> bool:
     """Whether a lookup's values, uncompressed, are within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -27,6 +30,12 @@ def fits_broadcast(lookup: DataFrame, known_bytes: int | None = None) -> bool:
     return limit >= 0 and (bytes_of(lookup) if known_bytes is None else known_bytes) <= limit
 
 
+def shuffle_strategy(lookup: DataFrame, size: int) -> str:
+    """The join hint for a lookup of ``size`` bytes. Hashing it saves sorting, and so spilling, the larger side."""
+    tasks = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if size <= tasks * _HASHED_BYTES_PER_TASK else "merge"
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.codes import ELEMENT_CLASSES, ELEMENTS, ENABLED, VISIBLE, WEATHER_SITE
-from heatledger.operators.joins import join_points, salted_join
+from heatledger.operators.joins import fits_broadcast, salted_join, shuffle_strategy
+from heatledger.sources.workspace import bytes_of
 
 # Stray ids this large are placeholders. New ids never reach them, and counting on from them would overflow.
 _PLACEHOLDER_IDS_FROM = 2**62
@@ -79,7 +80,10 @@ def with_point_details(rows: DataFrame, points: DataFrame, points_before: DataFr
     """Add each dated row's point name and building, and an ``earlier_point_id`` that is null for new points."""
     earlier_id = F.when(F.col("point_id") <= highest_point_id(points_before), F.col("point_id"))
     details = points.select("point_id", "point_name", "building_id")
-    return join_points(rows, details, "left").withColumn("earlier_point_id", earlier_id)
+    size = bytes_of(details)
+    # The catalog has one row per point, so adaptive execution can split a busy point and no salt is needed.
+    strategy = "broadcast" if fits_broadcast(details, size) else shuffle_strategy(details, size)
+    return rows.join(details.hint(strategy), "point_id", "left").withColumn("earlier_point_id", earlier_id)
 
 
 def duplicate_points(points: DataFrame) -> DataFrame:
