@@ -41,9 +41,9 @@ def existing_alias_pairs(tables: TableSource) -> DataFrame:
 
 
 def source_readings(store: Store, days: DataFrame) -> DataFrame:
-    """The readings of each ``source_point_id`` on its date, so that work follows what has changed."""
+    """The readings of each ``source_point_id`` on its date, and maybe others that a join with ``days`` drops."""
     keys = days.selectExpr("source_point_id AS point_id", "date_value")
-    return store.read(READINGS, only=KeySet.measure(keys))
+    return store.read(READINGS, only=KeySet.measure(keys), exact=False)
 
 
 def stale_days(tables: TableSource) -> DataFrame:
