@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heatledger.codes import LINK_LENGTH
 from heatledger.operators.aliases import copy_readings
 from heatledger.operators.degree_days import DAILY_TIME
-from heatledger.operators.joins import join_points, narrow_to_points, salted_join
+from heatledger.operators.joins import join_points, narrow_to_points, near_points, salted_join
 from heatledger.operators.points import duplicate_points
 from heatledger.schemas import POINT_DAY, READING_ORDER
 
@@ -84,14 +84,14 @@ def alias_drift(alias_routes: DataFrame, readings: DataFrame) -> DataFrame:
     """The days on which an alias point's readings are not those of its sources, compared time by time."""
     targets = alias_routes.selectExpr("point_id", "site_id AS own_site_id").distinct()
     stored = (
-        join_points(readings, targets)
+        join_points(near_points(readings, alias_routes), targets)
         .where(F.col("site_id") == F.col("own_site_id"))
         .selectExpr(*READING_ORDER, "numeric_value AS stored_value", "true AS stored")
     )
     is_expected, is_stored = F.col("source_point_id").isNotNull(), F.col("stored").isNotNull()
     equal = F.col("numeric_value").eqNullSafe(F.col("stored_value"))
     return (
-        copy_readings(alias_routes, readings)
+        copy_readings(alias_routes, near_points(readings, alias_routes, "source_point_id"))
         .join(stored, list(READING_ORDER), "full_outer")
         .groupBy(*POINT_DAY)
         .agg(

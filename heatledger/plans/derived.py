@@ -98,7 +98,7 @@ def repair_aliases(store: Store, run: RunSettings, keep_markers: bool = False) -
     Returns:
         The readings that were inserted or got another number.
     """
-    routes = aliases.routes(existing_alias_pairs(store))
+    routes = materialize_lookup(aliases.routes(existing_alias_pairs(store)), "routes")
     drifted = alias_drift(routes, store.readings).where("missing + different > 0").select(*POINT_DAY)
     due = materialize_lookup(routes.join(drifted, "point_id"), "drifted-days")
     written = copy_days(store, due, "alias_repair", run, keep_markers)
