@@ -61,7 +61,7 @@ def merge_duplicate_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_trend_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the trend table as text, load that into a store, and give monthly control totals."""
     source, folder = open_tables(spark, data_dir).readings, new_folder(spark, "export")
-    write_export(source, folder)
+    write_export(source, folder, gzipped=True)
     store = new_store(spark, data_dir)
     transfer.load_export(store, folder, expected_rows=source.count())
     store.commit()

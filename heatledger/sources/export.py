@@ -2,7 +2,7 @@ r"""The trend table as a delimited database export.
 
 Files are tab-separated with a header, in the text format that MySQL and PostgreSQL dump: ``\N`` is null,
 and backslashes, tabs and line breaks within a text are escaped. Each record thus takes exactly one line,
-which lets Spark split large files among tasks.
+which lets Spark split large files among tasks. Files may be gzipped, which takes about a fifth of the space.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A gzipped file cannot be split among tasks, so none may grow large.
+_GZIPPED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 1_000_000}
+
 
 def _escape(text: Column) -> Column:
     text = F.replace(text, F.lit(_BACKSLASH), F.lit(2 * _BACKSLASH))
@@ -42,12 +45,13 @@ def _unescape(text: Column) -> Column:
     return F.when(text.contains(_BACKSLASH), restored).otherwise(text)
 
 
-def write_export(readings: DataFrame, folder: str) -> None:
-    """Export readings to a new folder of text files."""
+def write_export(readings: DataFrame, folder: str, gzipped: bool = False) -> None:
+    """Export readings to a new folder of text files, plain or gzipped."""
     fields = [
         _escape(F.col(name)).alias(name) if kind == "string" else name for name, kind in READINGS.types.items()
     ]
-    readings.select(*fields).write.options(**_FORMAT, nullValue=_NULL, emptyValue="").csv(folder)
+    options = _FORMAT | (_GZIPPED if gzipped else {})
+    readings.select(*fields).write.options(**options, nullValue=_NULL, emptyValue="").csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
