@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.clock import timestamp_literal
 from heatledger.operators import calls, gaps, responses
-from heatledger.operators.joins import KeySet
 from heatledger.operators.ordering import with_new_ids
 from heatledger.plans.catalog import create_weather_points
-from heatledger.plans.trends import upsert_readings
+from heatledger.plans.trends import upsert_readings, with_stored_values
 from heatledger.schemas import (
     CALL_LOG,
     DEFERRED_DAYS,
-    READINGS,
     REPLAY_LOG,
     RESPONSE_QUARANTINE,
     RESPONSES,
@@ -123,15 +121,11 @@ def replay_responses(store: Store, run: RunSettings, keep_markers: bool = False)
     """
     records = materialize(responses.local_records(responses.parse_responses(store.responses)), "records")
     stations, points = store.stations, store.points
-    days = KeySet.measure(responses.point_days(records, stations, points))
-    stored = store.read(READINGS, only=days).selectExpr(
-        *READINGS.key, "numeric_value AS old_value", "'revise' AS change"
-    )
+    landed, days = responses.point_readings(records, stations, points), responses.point_days(records, stations, points)
     changes = (
-        responses.point_readings(records, stations, points)
-        .join(stored, list(READINGS.key), "left")
+        with_stored_values(store, landed, days)
         .where("numeric_value IS DISTINCT FROM old_value")
-        .fillna("insert", ["change"])
+        .withColumn("change", F.when(F.col("was_stored"), "revise").otherwise("insert"))
         .withColumnsRenamed({"numeric_value": "new_value", "origin_id": "response_id"})
     )
     logged = store.append(REPLAY_LOG, changes.select(*REPLAY_LOG.columns))
