@@ -21,6 +21,9 @@ STATION_WEATHER = Table(
 
 SLOTS_PER_DAY = 24 * len(ELEMENTS)
 
+# Spark sizes tasks by compressed bytes, but a reading of a dozen bytes may become a record of hundreds in memory.
+_READINGS_PER_TASK = 500_000
+
 
 def _station_elements(stations: DataFrame, points: DataFrame) -> DataFrame:
     """The ``point_id`` of each ``element`` that a station has a point for."""
@@ -35,7 +38,10 @@ def wide_records(stations: DataFrame, points: DataFrame, readings: DataFrame) ->
     """One row per station and time at which any element has a reading, with a column for each element."""
     values = (F.expr(f"max({_value_of(name)}) AS {name}") for name in ELEMENTS)
     elements = _station_elements(stations, points)
-    return join_points(at_weather_site(readings), elements).groupBy(*STATION_WEATHER.key).agg(*values)
+    weather = at_weather_site(readings)
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, weather.count() // _READINGS_PER_TASK + 1)
+    by_day = join_points(weather, elements).repartition(tasks, "station_id", "date_value")
+    return by_day.groupBy(*STATION_WEATHER.key).agg(*values)
 
 
 def daily_weather(stations: DataFrame, points: DataFrame, readings: DataFrame) -> DataFrame:
