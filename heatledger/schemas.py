@@ -16,6 +16,7 @@ class Table:
         unit: The part of the key by which an upsert rewrites rows; by default all of it.
         measure: The column whose earlier value an upsert reports as ``old_value``.
         provenance: Further columns, kept only in a store, that say where a row came from.
+        raw_text: The column that holds ``measure`` as the text in which it came.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Table:
     unit: tuple[str, ...] = ()
     measure: str | None = None
     provenance: str | None = None
+    raw_text: str | None = None
 
     def __post_init__(self) -> None:
         if not self.unit:
@@ -66,6 +68,7 @@ READINGS = Table(
     unit=SERIES_DAY,
     measure="numeric_value",
     provenance="written_by string, written_at timestamp_ntz, origin_id bigint",
+    raw_text="rd_value",
 )
 UPDATES = Table(
     "trend_updates",

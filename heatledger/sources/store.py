@@ -26,16 +26,20 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.clock import month_start
 from heatledger.operators.joins import KeySet
+from heatledger.operators.layout import in_date_ranges
 from heatledger.operators.upsert import insert_rows, merge_rows
 from heatledger.schemas import INPUT_TABLES, Table
 from heatledger.settings import require
 from heatledger.sources.files import Files
 from heatledger.sources.tables import TableFolder, TableSource
-from heatledger.sources.workspace import write_and_measure, write_and_read
+from heatledger.sources.workspace import default_settings, write_and_measure, write_and_read
 
 # Each patch costs readers one join, so beyond this many the newest are folded into one.
 MAX_PATCHES = 8
 
+# A reading takes three bytes in Parquet and a hundred in a shuffle's buffer, which larger splits would make spill.
+_COMPACTION_SETTINGS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.parquet.compression.codec": "zstd"}
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed first. Open the store again and repeat the work."""
@@ -159,15 +163,7 @@ class Store(TableSource):
 
         Rebalancing lets Spark split a heavy date over many tasks and pack light ones into one file.
         """
-        path = self.new_path(table)
-        (
-            rows.withColumn("month", month_start())
-            .hint("rebalance", "date_value")
-            .sortWithinPartitions("month", "date_value", *(name for name in table.key if name != "date_value"))
-            .write.partitionBy("month")
-            .parquet(path)
-        )
-        self.adopt(table, path)
+        self._write_by_month(table, rows.hint("rebalance", "date_value"))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table that is never upserted. Returns them as stored. No rows leave no folder."""
@@ -230,7 +226,10 @@ class Store(TableSource):
     def compact(self, table: Table) -> None:
         """Rewrite a table into one folder of the store, organised by month if it is a dated table."""
         if "date_value" in table.key:
-            self.replace_by_month(table, self.read(table))
+            ever_stored = self._union(table, [(paths, []) for paths, _ in self._table_layers(table, None)])
+            rows = in_date_ranges(table, self.read(table), dates=ever_stored)
+            with default_settings(self.spark, _COMPACTION_SETTINGS):
+                self._write_by_month(table, rows)
         else:
             self.replace(table, self.read(table).hint("rebalance"))
 
@@ -273,6 +272,16 @@ class Store(TableSource):
         keys = self.spark.read.schema(table.unit_schema).parquet(*(patch.units for patch in patches))
         return KeySet(keys, sum(patch.extent.get("listed", patch.extent["size"]) for patch in patches))
 
+    def _write_by_month(self, table: Table, rows: DataFrame) -> None:
+        path = self.new_path(table)
+        (
+            rows.withColumn("month", month_start())
+            .sortWithinPartitions("month", "date_value", *(name for name in table.key if name != "date_value"))
+            .write.partitionBy("month")
+            .parquet(path)
+        )
+        self.adopt(table, path)
+
     def _write_units(self, table: Table, rows: DataFrame, path: str) -> tuple[DataFrame, dict[str, Any]]:
         units = rows.selectExpr(*table.unit).distinct()
         return write_and_measure(units, f"{path}/units", **KeySet.extent(units))
