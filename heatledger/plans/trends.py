@@ -77,7 +77,9 @@ def merge_updates(store: Store, updates: DataFrame, keep_raw_text: bool = False)
     """
     values = ("numeric_value",) if keep_raw_text else ("rd_value", "numeric_value")
     provenance = (f"'{UPDATE_WRITER}' AS written_by", "received_at AS written_at", "update_id AS origin_id")
-    incoming = newest_updates(updates).selectExpr(*READINGS.key, *values, *provenance)
+    # The newest update is picked as a whole row, so Spark would shuffle its unwanted columns too.
+    wanted = updates.select("update_id", "received_at", *READINGS.key, *values)
+    incoming = newest_updates(wanted).selectExpr(*READINGS.key, *values, *provenance)
     not_superseded = f"written_by IS DISTINCT FROM '{UPDATE_WRITER}' OR incoming_origin_id >= origin_id"
     return store.upsert(READINGS, incoming, not_superseded, units=valid_updates(updates))
 

@@ -1,8 +1,10 @@
 from datetime import datetime
+from random import Random
 
-from heatledger.plans.trends import advance_markers, apply_updates
+from heatledger.plans.trends import advance_markers, apply_updates, merge_updates
 from heatledger.schemas import READINGS, UPDATE_QUARANTINE, UPDATES
-from tests.rows import DAY, frame, reading, tuples, update
+from tests.rows import DAY, frame, noise, reading, tuples, update
+from tests.sessions import shuffling_at_most
 
 
 def test_a_repeated_or_older_batch_changes_nothing(spark, store_of):
@@ -28,6 +30,16 @@ def test_a_repeated_or_older_batch_changes_nothing(spark, store_of):
     ]
 
 
+def test_merging_numbers_does_not_shuffle_the_texts_of_the_updates(store_of):
+    # The texts are made up for the test, and do not compress.
+    rows, random = noise(1, 2000), Random(1)
+    updates = [update(number, (*row[:4], random.randbytes(250).hex(), row[5])) for number, row in enumerate(rows)]
+    store = store_of(trend_readings=[reading(1, 0.0, text="first")], trend_updates=updates)
+    with shuffling_at_most(store.spark, 200_000):
+        merge_updates(store, store.updates, keep_raw_text=True)
+    assert tuples(store.readings, *READINGS.columns) == [reading(1, rows[0][5], text="first"), *rows[1:]]
+
+
 def test_markers_never_go_down(store_of):
     received = datetime(1970, 1, 1, 0, 1, 40, 900_000)
     store = store_of(
