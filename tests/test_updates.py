@@ -1,6 +1,7 @@
 from datetime import datetime
 from random import Random
 
+from heatledger.operators.updates import newest_updates
 from heatledger.plans.trends import advance_markers, apply_updates, merge_updates
 from heatledger.schemas import READINGS, UPDATE_QUARANTINE, UPDATES
 from tests.rows import DAY, frame, noise, reading, tuples, update
@@ -40,6 +41,14 @@ def test_merging_numbers_does_not_shuffle_the_texts_of_the_updates(store_of):
     assert tuples(store.readings, *READINGS.columns) == [reading(1, rows[0][5], text="first"), *rows[1:]]
 
 
+def test_the_newest_updates_are_found_without_shuffling_their_ids_twice(spark, store_of):
+    rows = noise(1, 5000)
+    older = update(-1, reading(1, 9.0, text="9"), received=datetime(2024, 4, 15))
+    updates = store_of(trend_updates=[*(update(number, row) for number, row in enumerate(rows)), older]).updates
+    with shuffling_at_most(spark, 22 * len(rows)):
+        assert tuples(newest_updates(updates), *READINGS.columns) == rows
+
+
 def test_markers_never_go_down(store_of):
     received = datetime(1970, 1, 1, 0, 1, 40, 900_000)
     store = store_of(
