@@ -19,7 +19,7 @@ from heatledger.plans.trends import upsert_readings
 from heatledger.schemas import RANGE_QUARANTINE, RANGE_RESPONSES, READING_KEY
 from heatledger.settings import BadSettingError, RunSettings, require
 from heatledger.sources.store import Store
-from heatledger.sources.weather_service import WeatherService, call_service
+from heatledger.sources.weather_service import WeatherService, call_service, small_batches
 from heatledger.sources.workspace import cached, materialize, side_by_side
 
 
@@ -55,7 +55,8 @@ def collect_ranges(
     members = materialize(find_gaps(store, run).join(call_groups(store.stations), "station_id"), "group-members")
     requests = numbered_requests(store, RANGE_RESPONSES, gaps.range_requests(members))
     answers = call_service(service.prepare(requests), service, access_key, RANGE_RESPONSES)
-    landed = store.append(RANGE_RESPONSES, answers)
+    with small_batches(store.spark):
+        landed = store.append(RANGE_RESPONSES, answers)
     store.commit()
 
     records, takers, *_ = side_by_side(
